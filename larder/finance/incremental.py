@@ -37,7 +37,7 @@ class IncrementalStatement:
             unseen = movements
             if self.fact.exists():
                 unseen = movements.join(self.fact.read_partitions(touched), "id_fluxo", "left_anti")
-            self.fact.append(unseen.hint("rebalance", "ano_mes"))
+            self.fact.append(unseen)
         revised = gold.income_statement(self.fact.read_partitions(touched))
         with persisted(cast_to_contract(revised, packaged_contracts(__package__)["fato_dre_mensal"])) as months:
             self.statement.upsert(months, ["ano_mes"])

@@ -64,8 +64,8 @@ def daily_run(
     A table that fails or is refused keeps its previous version and holds up only what depends on it.
     """
     finance = plan(spark, source_dir, lake_dir, csv_dir)
-    outcomes = finance.run(finance.keys("bronze", "quarantine", "silver", "gold"), keep_going=True)
-    return finance.report({key: outcomes[key].status for key in finance.keys("bronze", "silver", "gold")})
+    finance.run(finance.keys("bronze", "quarantine", "silver", "gold"), keep_going=True)
+    return finance.report().where("camada <> 'quarantine'")
 
 
 def csv_to_bronze(

@@ -24,44 +24,44 @@ TIMESTAMP_FORMATS = (
 _FIELD = re.compile("yyyy|MM|dd|HH|mm|ss|SSS")
 
 
-def _shape(pattern: str) -> str:
-    """A regular expression for the digits and punctuation of a format, with a named group per field."""
+def _shapes(formats: Sequence[str]) -> str:
+    """A regular expression for the digits and punctuation of any format; ``dd1`` captures the day of format 1."""
 
-    def digits(field: re.Match[str]) -> str:
-        no_year_zero = "(?!0000)" if field[0] == "yyyy" else ""
-        return rf"{no_year_zero}(?<{field[0]}>\d{{{len(field[0])}}})"
+    def shape(number: int, pattern: str) -> str:
+        literal = re.escape(pattern.replace("'", "")).replace("yyyy", "(?!0000)yyyy")
+        return _FIELD.sub(lambda field: rf"(?<{field[0]}{number}>\d{{{len(field[0])}}})", literal)
 
-    return _FIELD.sub(digits, re.escape(pattern.replace("'", "")))
+    return f"^(?:{'|'.join(shape(number, pattern) for number, pattern in enumerate(formats))})"
 
 
-def has_shape(value: ColumnOrName, pattern: str) -> Column:
+def has_shape(value: ColumnOrName, *formats: str) -> Column:
     """Whether the whole text has the digits and punctuation of a format; it need not be a real day."""
-    return F.rlike(value, F.lit(rf"^{_shape(pattern)}\z"))
+    return F.rlike(value, F.lit(rf"{_shapes(formats)}\z"))
 
 
-def _as_iso(text: Column, pattern: str) -> Column:
-    """The text with its day in ISO order, or null if it lacks the shape of the format.
+def _in_iso_order(text: Column, formats: Sequence[str]) -> Column:
+    """The text with its day written ``yyyy-MM-dd``, or null if it has the shape of none of the formats.
 
     Choosing by shape and casting once spares the exception that every failed parse attempt costs.
     """
-    day = pattern[: len(ISO_DAY)]
-    ordered = text if day == ISO_DAY else F.regexp_replace(text, f"^{_shape(day)}", "${yyyy}-${MM}-${dd}")
-    return F.when(has_shape(text, pattern), ordered)
+    days = [pattern[: len(ISO_DAY)] for pattern in formats]
+    iso_day = "-".join("".join(f"${{{field}{n}}}" for n in range(len(days))) for field in ISO_DAY.split("-"))
+    ordered = F.when(F.substring(text, 5, 1) == "-", text).otherwise(F.regexp_replace(text, _shapes(days), iso_day))
+    return F.when(has_shape(text, *formats), ordered)
 
 
 def parse_date(value: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """A real day written exactly in one of the formats; anything else is null.
 
-    A format is ``yyyy``, ``MM`` and ``dd`` in any order, with one separator between them.
+    A format is ``yyyy``, ``MM`` and ``dd`` with one separator between them, either in this order or
+    with the year last.
     """
-    text = as_column(value)
-    return F.coalesce(*[_as_iso(text, pattern) for pattern in formats]).try_cast("date")
+    return _in_iso_order(as_column(value).cast("string"), formats).try_cast("date")
 
 
 def parse_timestamp(value: ColumnOrName, formats: Sequence[str] = TIMESTAMP_FORMATS) -> Column:
     """A real wall-clock time written in one of the formats, padding aside; anything else is null."""
-    text = F.trim(value)
-    return F.coalesce(*[_as_iso(text, pattern) for pattern in formats]).try_cast("timestamp_ntz")
+    return _in_iso_order(F.trim(value), formats).try_cast("timestamp_ntz")
 
 
 def parse_time_of_day(value: ColumnOrName) -> Column:

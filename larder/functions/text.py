@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,12 +52,14 @@ def lower_trim(value: ColumnOrName) -> Column:
     return F.lower(F.trim(value))
 
 
-def slugify(value: ColumnOrName, null_markers: Iterable[str] = SLUG_NULL_MARKERS) -> Column:
+def slugify(value: ColumnOrName, null_markers: Sequence[str] = SLUG_NULL_MARKERS) -> Column:
     """A category in one spelling: ``' Cartão Crédito'`` gives ``'cartao_credito'``, a marker null."""
-    slug = replace_literal(lower_trim(value), " ", "_")
+    joined = replace_literal(lower_trim(value), " ", "_")
     # Translating is the costly part, and text whose characters all fit one byte has no accents.
-    beyond_ascii = F.octet_length(slug) > F.length(slug)
-    return F.when(beyond_ascii, F.translate(slug, ACCENTED, UNACCENTED)).when(~slug.isin(*null_markers), slug)
+    beyond_ascii = F.octet_length(value) > F.length(value)
+    slug = F.when(beyond_ascii, F.translate(joined, ACCENTED, UNACCENTED)).otherwise(joined)
+    could_be_marker = F.length(F.trim(value)) <= max(map(len, null_markers))
+    return F.when(could_be_marker & slug.isin(*null_markers), None).otherwise(slug)
 
 
 def map_synonyms(value: Column, synonyms: Mapping[str, str | None]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.temporal import parse_timestamp
 from larder.governance.contracts import check_contract, packaged_contracts
-from larder.governance.service_levels import service_level
+from larder.governance.service_levels import service_levels
 from larder.operators.joins import union_all
 from larder.operators.key_audit import Key, Link, audit_keys, audit_links
 from larder.operators.profiling import column_profile, format_profile
@@ -70,9 +70,7 @@ def cash_book_contract_report(spark: SparkSession, source_dir: str) -> DataFrame
 def service_level_report(spark: SparkSession, source_dir: str, at: datetime = datetime(2026, 1, 1, 6)) -> DataFrame:
     """Measure how complete and how fresh the cash book and the contact log are at a wall-clock time."""
     cash, contacts = _read_exports(spark, source_dir, ["fin_fluxo_caixa", "mkt_interacao"]).values()
-    levels = {
-        "cash_ids": service_level(cash, "id_fluxo", F.col("criado_em"), "daily", at),
-        "cash_dates": service_level(cash, "data_movimento", F.col("criado_em"), "daily", at),
-        "interactions": service_level(contacts, "id_campanha", parse_timestamp("data_hora"), "hourly", at),
-    }
-    return union_all(level.select(F.lit(product).alias("product"), "*") for product, level in levels.items())
+    cash_products = {"cash_ids": "id_fluxo", "cash_dates": "data_movimento"}
+    return service_levels(cash, cash_products, F.col("criado_em"), "daily", at).unionByName(
+        service_levels(contacts, {"interactions": "id_campanha"}, parse_timestamp("data_hora"), "hourly", at)
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from larder.functions import quoted
 from larder.functions.numbers import ratio, total
 from larder.governance.contracts import MAX_AGE, Contract, Finding, check_contract
 from larder.governance.privacy import ALREADY_MASKED
+from larder.operators.grouping import measure
 from larder.session import literal_rows
 from larder.sources.tables import Table
 
@@ -18,20 +20,28 @@ from larder.sources.tables import Table
 _PERSONAL_DATA = r"\w@[\w-]++\.\w|\d{3}\.\d{3}\.\d{3}-\d{2}"
 
 
-def service_level(rows: DataFrame, column: str, event_time: Column, freshness: str, as_of: datetime) -> DataFrame:
-    """One row on how complete a ``column`` is and whether the newest event is recent enough.
+def service_levels(
+    rows: DataFrame, products: Mapping[str, str], event_time: Column, freshness: str, at: datetime
+) -> DataFrame:
+    """For each product served from a table, how complete its column is and whether the newest event is recent.
 
-    ``freshness`` is ``hourly`` or ``daily``. Times are wall-clock times; events after ``as_of`` are ignored.
+    ``freshness`` is ``hourly`` or ``daily``. Times are wall-clock times, and events after ``at`` are ignored.
     """
-    now = F.lit(as_of.isoformat()).cast("timestamp_ntz")
-    latest = F.max(F.when(event_time <= now, event_time))
-    size, filled = F.count("*"), F.count(column)
-    return rows.agg(
-        size.alias("registros"),
-        ratio(100 * filled, size).alias("completeness_pct"),
-        ((filled == size) & (size > 0)).alias("complete"),
-        latest.alias("latest"),
-        (latest >= now - F.lit(MAX_AGE[freshness])).eqNullSafe(True).alias("fresh"),
+    now = F.lit(at.isoformat()).cast("timestamp_ntz")
+    size, latest = F.count("*"), F.max(F.when(F.col("_time") <= now, F.col("_time")))
+    return measure(
+        rows.withColumn("_time", event_time),
+        [
+            {
+                "product": product,
+                "registros": size,
+                "completeness_pct": ratio(100 * F.count(column), size),
+                "complete": (F.count(column) == size) & (size > 0),
+                "latest": latest,
+                "fresh": (latest >= now - F.lit(MAX_AGE[freshness])).eqNullSafe(True),
+            }
+            for product, column in products.items()
+        ],
     )
 
 

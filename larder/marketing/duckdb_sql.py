@@ -22,8 +22,8 @@ DEFINITIONS = {
         r"regexp_full_match(email, '[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}') AND length(telefone) IN (10, 11)",
     ),
     "raw_memberships": """
-        SELECT DISTINCT id_cliente, unnest(entry)
-        FROM (SELECT id_cliente, unnest(segmentos) AS entry FROM mkt_cliente)""",
+        SELECT id_cliente, unnest(entry)
+        FROM (SELECT DISTINCT id_cliente, unnest(segmentos) AS entry FROM mkt_cliente)""",
     "clean_memberships": f"""
         SELECT * FROM (
             SELECT id_cliente, id_segmento, {day("data_inclusao")} AS data_inclusao,

@@ -6,7 +6,6 @@ Each reads the raw exports in ``source_dir``. Those that store tables take the l
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from datetime import date
 from functools import partial
 
@@ -78,9 +77,8 @@ def daily_run(spark: SparkSession, source_dir: str, lake_dir: str | None = None)
     A table that fails or is refused keeps its previous version and holds up only what depends on it.
     """
     marketing = plan(spark, source_dir, lake_dir)
-    tables = marketing.keys("bronze", "silver", "gold")
-    outcomes = marketing.run(tables, keep_going=True)
-    return marketing.report({key: outcomes[key].status for key in tables})
+    marketing.run(marketing.keys("bronze", "silver", "gold"), keep_going=True)
+    return marketing.report()
 
 
 def silver_clients(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -158,9 +156,8 @@ def serve_products(
     Without a ``database`` this is a trial run against an embedded one, which works in local mode only.
     """
     marketing = plan(spark, source_dir, lake_dir)
-    marketing.run([*marketing.keys("gold"), "silver.interacao", "silver.lead", "silver.cliente"])
-    with nullcontext(database) if database else embedded_database(spark) as serving:
-        return export_products(marketing.lake, serving)
+    marketing.run(marketing.keys("gold"))
+    return export_products(marketing.lake, database or embedded_database(spark))
 
 
 def export_products(lake: Lake, database: Database, schema: str = "gold") -> DataFrame:

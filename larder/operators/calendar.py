@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,16 +36,35 @@ def each_month(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.explode(F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))))
 
 
-def monthly_levels(changes: DataFrame, keys: Sequence[str], month: str, measures: Sequence[str]) -> DataFrame:
-    """Turn changes, such as +1 in the month of hiring and -1 after leaving, into the level in every month.
+class Span(NamedTuple):
+    """Amounts that count in every month from that of ``first`` to that of ``last``. All are SQL expressions."""
 
-    Months run from a group's first change to the month before its last, at which its levels are
-    expected to be back at zero. The work grows with the changes, not with how long each lasts,
-    and after the aggregation a group holds at most one row per calendar month.
+    first: str
+    last: str
+    amounts: Mapping[str, str]
+
+
+def monthly_totals(rows: DataFrame, keys: Sequence[str], spans: Sequence[Span]) -> DataFrame:
+    """Total the spans of all rows per month (``ano_mes``) and key, for the months that some span covers.
+
+    A span is not expanded into its months. It is added where it starts and subtracted where it is
+    over, and a running sum gives the months between. So the work does not grow with the length of
+    the spans, and the window of a key holds at most one pre-aggregated row per calendar month.
     """
-    timeline = Window.partitionBy(*keys).orderBy(month)
-    levels = changes.groupBy(*keys, month).agg(
-        F.lead(month).over(timeline).alias("_next_change"),
-        *[F.sum(F.sum(name)).over(timeline).alias(name) for name in measures],
+    names = list(dict.fromkeys(name for span in spans for name in span.amounts))
+
+    def change(span: Span, month: str, sign: int) -> Column:
+        amounts = ", ".join(f"{sign} * zeroifnull({span.amounts.get(name, 0)}) AS {name}" for name in names)
+        covers_a_month = f"trunc({span.first}, 'month') <= {span.last}"
+        return F.expr(f"if({covers_a_month}, struct({month} AS month, {sign} AS open_spans, {amounts}), NULL)")
+
+    starts = [change(span, f"trunc({span.first}, 'month')", 1) for span in spans]
+    ends = [change(span, f"date_add(last_day({span.last}), 1)", -1) for span in spans]
+    changes = rows.select(*keys, F.inline(F.array(*starts, *ends))).where("month IS NOT NULL")
+    timeline = Window.partitionBy(*keys).orderBy("month")
+    levels = changes.groupBy(*keys, "month").agg(
+        F.date_sub(F.lead("month").over(timeline), 1).alias("until"),
+        *[F.sum(F.sum(name)).over(timeline).alias(name) for name in ("open_spans", *names)],
     )
-    return levels.select(*keys, each_month(month, F.add_months("_next_change", -1)).alias(month), *measures)
+    months = levels.where("open_spans > 0").withColumn("month", each_month("month", "until"))
+    return months.select(year_month("month").alias("ano_mes"), *keys, *names)

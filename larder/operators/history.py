@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.joins import split_by_keys
+
 
 def merge_versions(
     history: DataFrame | None, changes: DataFrame, key: str, order: str, attributes: Sequence[str]
@@ -28,9 +30,8 @@ def merge_versions(
     days = changes.select(key, "valid_from", *setters)
     if history is None:
         return _versions(days, key, attributes)
-    changed_keys = changes.select(key).distinct()
-    earlier_days = history.join(changed_keys, key, "left_semi").select(key, "valid_from", "set_by.*")
-    unchanged = history.join(changed_keys, key, "left_anti")
+    affected, unchanged = split_by_keys(history, changes.select(key).distinct())
+    earlier_days = affected.select(key, "valid_from", "set_by.*")
     return unchanged.unionByName(_versions(earlier_days.unionByName(days), key, attributes))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import total
@@ -26,8 +26,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Mapping[str, str], *columns: s
     """
     keys = {f"_key_{position}": key for position, key in enumerate(on.values())}
     side = table.selectExpr(*columns, *[f"{source} AS {name}" for name, source in {**keys, **renamed}.items()])
-    matches = " AND ".join(f"{column} <=> {key}" for column, key in zip(on, keys))
-    return rows.join(side, F.expr(matches), "left").drop(*keys)
+    return rows.join(side, _equal(on, keys), "left").drop(*keys)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that match a row of ``keys`` in all its columns, and those that do not.
+
+    Keys are compared as in :func:`lookup`, so a hot one is split in the same way.
+    """
+    side = keys.toDF(*[f"_key_{position}" for position in range(len(keys.columns))])
+    matches = _equal(keys.columns, side.columns)
+    return rows.join(side, matches, "left_semi"), rows.join(side, matches, "left_anti")
+
+
+def _equal(left: Iterable[str], right: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(f"{one} <=> {other}" for one, other in zip(left, right, strict=True)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.session import scratch_dir
+
 _HASHED_FEATURES = 2**12
 _MAX_ITERATIONS = 30
 # The strength of the pull of each weight toward 0, in cases: a rare category stays near the average.
@@ -30,5 +32,8 @@ def score_cases(past: DataFrame, new: DataFrame, features: Sequence[str]) -> Dat
     regression = LogisticRegression(
         regParam=_PRIOR_CASES / cases, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
     )
-    scored = regression.fit(hasher.transform(past)).transform(hasher.transform(new))
+    # Scoring uses the saved model: a fresh one holds its training summary, and with it the whole session.
+    model_dir = scratch_dir(past.sparkSession, "model")
+    regression.fit(hasher.transform(past)).save(model_dir)
+    scored = LogisticRegressionModel.load(model_dir).transform(hasher.transform(new))
     return scored.select(*new.columns, vector_to_array("probability")[1].alias("score"))

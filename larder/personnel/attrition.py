@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
 from larder.operators.scoring import score_cases
+from larder.session import materialize
 
 FIRST_YEAR_DAYS = 365
 # Salaries enter the model relative to this typical one, so that an unknown salary counts as typical.
@@ -19,7 +20,7 @@ def attrition_scores(employees: DataFrame, jobs: DataFrame, departments: DataFra
     Only the terms of the post count: employment type, salary, kind of job, kind of department and shift.
     """
     posts = lookup(employees, jobs, {"cargo_id": "id"}, "tipo_cargo")
-    cases = lookup(posts, departments, {"departamento_id": "id"}, "tipo_departamento").selectExpr(
+    described = lookup(posts, departments, {"departamento_id": "id"}, "tipo_departamento").selectExpr(
         "id AS colaborador_id",
         "year(data_admissao) AS hired",
         f"if(datediff(data_desligamento, data_admissao) <= {FIRST_YEAR_DAYS}, 1, 0) AS label",
@@ -30,5 +31,6 @@ def attrition_scores(employees: DataFrame, jobs: DataFrame, departments: DataFra
         f"log((salario_atual + 1D) / {_TYPICAL_SALARY}) AS relative_pay",
     )
     features = ["tipo_vinculo", "tipo_cargo", "tipo_departamento", "turno", "relative_pay"]
+    cases = materialize(described, "employee-cases")
     past, new = cases.where(F.col("hired") < hiring_year), cases.where(F.col("hired") == hiring_year)
     return score_cases(past, new, features).select("colaborador_id", "label", "score")

@@ -274,7 +274,8 @@ DEFINITIONS = {
         "candidato",
         _cleaned(
             "id nome:text email:code telefone:digits data_cadastro:date",
-            "(SELECT DISTINCT candidato_id AS id, unnest(candidato) FROM rh_candidatura WHERE candidato IS NOT NULL)",
+            """(SELECT candidato_id AS id, unnest(candidato)
+            FROM (SELECT DISTINCT candidato_id, candidato FROM rh_candidatura WHERE candidato IS NOT NULL))""",
         ),
         {
             "nome obrigatorio": "nome IS NULL",
@@ -606,13 +607,14 @@ BUSINESS_RULE_VIOLATIONS = _statement("""
         WHEN 'desligamento' THEN cargo_anterior_id IS NULL OR departamento_origem_id IS NULL END""")
 
 SHARED_IDENTITIES = _statement("""
-    SELECT tabela, coluna, id, min(id) OVER same AS first_id, count(*) OVER same AS holders
-    FROM (
+    SELECT tabela, coluna, count(*) AS people, count(DISTINCT held) FILTER (holders > 1) AS shared_values,
+        count(*) FILTER (holders > 1) AS people_sharing
+    FROM (SELECT *, count(*) OVER (PARTITION BY tabela, coluna, held) AS holders FROM (
         SELECT 'colaborador', 'cpf', id, cpf FROM ok_colaborador
         UNION ALL SELECT 'colaborador', 'matricula', id, matricula FROM ok_colaborador
         UNION ALL SELECT 'colaborador', 'email', id, email FROM ok_colaborador
-        UNION ALL SELECT 'candidato', 'email', id, email FROM ok_candidato) t(tabela, coluna, id, held)
-    WHERE held IS NOT NULL WINDOW same AS (PARTITION BY tabela, coluna, held) QUALIFY holders > 1""")
+        UNION ALL SELECT 'candidato', 'email', id, email FROM ok_candidato) t(tabela, coluna, id, held))
+    WHERE held IS NOT NULL GROUP BY ALL""")
 
 REPORTING_CHAIN = """
     WITH RECURSIVE people AS (

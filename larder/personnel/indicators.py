@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import ratio
 from larder.functions.temporal import year_month
-from larder.operators.calendar import monthly_levels
+from larder.operators.calendar import Span, monthly_totals
 from larder.operators.joins import drill_across, lookup
 from larder.personnel.facts import with_present_post
 
@@ -35,60 +35,48 @@ def _month_of(day: str) -> Column:
     return year_month(day).alias("ano_mes")
 
 
-def staff_levels(as_of: date, employees: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Per month and group: the people on the staff at any time, those still there at its end, and their pay."""
-    spells = employees.withColumns(
-        {
-            "joins": F.trunc("data_admissao", "month"),
-            "is_gone": F.date_add(F.last_day(F.coalesce("data_desligamento", F.lit(as_of))), 1),
-        }
-    ).where("joins < is_gone")
-    # Whoever leaves on a month's last day is still active in that month.
-    is_inactive = "coalesce(trunc(date_add(data_desligamento, 1), 'month'), is_gone)"
-
-    def change(month: str, on_staff: int, active: int) -> Column:
-        return F.expr(
-            f"struct({month} AS month, {on_staff} AS headcount, {active} AS active_headcount, "
-            f"{on_staff} * zeroifnull(salario_atual) AS pay, if(salario_atual IS NULL, 0, {on_staff}) AS salaries)"
-        )
+def on_staff(as_of: date, **amounts: str) -> Span:
+    """An employee's months from hiring to leaving or, for those who stay, to the report day."""
+    return Span("data_admissao", f"coalesce(data_desligamento, DATE '{as_of}')", {"headcount": "1", **amounts})
 
-    changes = F.array(change("joins", 1, 1), change(is_inactive, 0, -1), change("is_gone", -1, 0))
-    measures = ["headcount", "active_headcount", "pay", "salaries"]
-    levels = monthly_levels(spells.select(*groups, F.inline(changes)), groups, "month", measures)
-    return levels.where("headcount > 0").select(
-        _month_of("month"),
-        *groups,
-        "headcount",
-        "active_headcount",
-        F.expr("if(salaries > 0, pay, NULL) AS salario_total"),
-        ratio("pay", "salaries").alias("salario_medio"),
-    )
 
+def _staff_and_pay(as_of: date, employees: DataFrame, groups: Sequence[str], *further: Span) -> DataFrame:
+    paid = on_staff(as_of, pay="salario_atual", salaries="int(salario_atual IS NOT NULL)")
+    totals = monthly_totals(employees, groups, [paid, *further])
+    pay = {"salario_total": F.expr("if(salaries > 0, pay, NULL)"), "salario_medio": ratio("pay", "salaries")}
+    return totals.withColumns(pay).drop("pay", "salaries")
 
-def headcount(as_of: date, employees: DataFrame, departments: DataFrame, units: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Headcount and pay per month, unit, department, job and present status."""
-    return staff_levels(as_of, _with_site_and_job(employees, departments, units, jobs), [*SITE, "nome_cargo", "status"])
 
+def _staff_flows(as_of: date, employees: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    hired = Span("data_admissao", "data_admissao", {"admissoes": "1"})
+    left = Span("data_desligamento", "data_desligamento", {"desligamentos": "1"})
+    return monthly_totals(employees, groups, [on_staff(as_of), hired, left])
 
-def staff_cost(as_of: date, employees: DataFrame, departments: DataFrame, units: DataFrame, jobs: DataFrame) -> DataFrame:
-    """What the staff of each month, unit, department and job would cost at today's salaries."""
-    levels = staff_levels(as_of, _with_site_and_job(employees, departments, units, jobs), [*SITE, "nome_cargo"])
-    return levels.drop("active_headcount").withColumnRenamed("salario_total", "salario_total_estimado")
 
+def headcount(
+    as_of: date, employees: DataFrame, departments: DataFrame, units: DataFrame, jobs: DataFrame
+) -> DataFrame:
+    """Headcount and pay per month, unit, department, job and present status.
 
-def _staff_flows(as_of: date, employees: DataFrame, groups: Sequence[str] = ()) -> list[DataFrame]:
-    """Headcount, hirings and leavings as three facts by month and group."""
-    leavers = employees.where("data_desligamento IS NOT NULL")
-    return [
-        staff_levels(as_of, employees, groups).select("ano_mes", *groups, "headcount"),
-        employees.select(_month_of("data_admissao"), *groups, F.lit(1).alias("admissoes")),
-        leavers.select(_month_of("data_desligamento"), *groups, F.lit(1).alias("desligamentos")),
-    ]
+    ``active_headcount`` counts only those who were still there on the month's last day.
+    """
+    last_month_end = "date_sub(trunc(date_add(data_desligamento, 1), 'month'), 1)"
+    active = Span("data_admissao", f"coalesce({last_month_end}, DATE '{as_of}')", {"active_headcount": "1"})
+    placed = _with_site_and_job(employees, departments, units, jobs)
+    return _staff_and_pay(as_of, placed, [*SITE, "nome_cargo", "status"], active)
+
+
+def staff_cost(
+    as_of: date, employees: DataFrame, departments: DataFrame, units: DataFrame, jobs: DataFrame
+) -> DataFrame:
+    """What the staff of each month, unit, department and job would cost at today's salaries."""
+    costs = _staff_and_pay(as_of, _with_site_and_job(employees, departments, units, jobs), [*SITE, "nome_cargo"])
+    return costs.withColumnRenamed("salario_total", "salario_total_estimado")
 
 
 def turnover(as_of: date, employees: DataFrame, departments: DataFrame, units: DataFrame) -> DataFrame:
-    """Hirings, leavings and their share of the staff per month, unit and department."""
-    flows = drill_across(_staff_flows(as_of, _with_site(employees, departments, units), SITE), ["ano_mes", *SITE])
+    """Hirings, leavings and the leavers' share of the staff per month, unit and department."""
+    flows = _staff_flows(as_of, _with_site(employees, departments, units), SITE)
     rated = flows.withColumn("turnover", ratio("desligamentos", "headcount"))
     return rated.withColumnRenamed("headcount", "headcount_medio")
 
@@ -166,7 +154,7 @@ def executive_panel(
             F.expr("int(status_candidatura = 'contratada') AS qtd_contratacoes"),
         ),
     ]
-    panel = drill_across([*_staff_flows(as_of, employees), *events], ["ano_mes"])
+    panel = drill_across([_staff_flows(as_of, employees), *events], ["ano_mes"])
     staff = ["ano_mes", "headcount", "admissoes", "desligamentos"]
     rest = [name for name in panel.columns if name not in staff]
     return panel.select(*staff, ratio("desligamentos", "headcount").alias("turnover"), *rest)

@@ -42,8 +42,7 @@ def daily_run(
     for kind in ("gold.dim_", "gold.fato_", "gold.gold_"):
         personnel.run([key for key in products if key.startswith(kind)])
     personnel.run([report])
-    stored = [*personnel.keys("bronze", "silver", "gold"), *[f"quarantine.{table.name}" for table in SOURCE_TABLES]]
-    return personnel.report(dict.fromkeys(stored, "ok")).drop("status")
+    return personnel.report().drop("status")
 
 
 def ingest_exports(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -284,7 +283,7 @@ def business_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shared_identities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find accepted employees and applicants who share a tax number, staff number or e-mail address."""
+    """Count the accepted employees and applicants who share a tax number, staff number or e-mail address."""
     return quality.shared_identities(*plan(spark, source_dir).view("silver.colaborador", "silver.candidato"))
 
 

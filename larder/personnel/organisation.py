@@ -29,13 +29,14 @@ def reporting_chains(raw_employees: DataFrame) -> DataFrame:
 
 def team_totals(employees: DataFrame) -> DataFrame:
     """For every manager: the size and depth of the whole team, its present members and their pay."""
-    people = employees.selectExpr(
+    members = employees.selectExpr(
         "id",
         "gerente_id AS parent",
         "1L AS team_size",
         "if(status = 'desligado', 0L, 1L) AS active_members",
         "cast(if(status = 'desligado', 0, zeroifnull(salario_atual)) AS decimal(28,2)) AS active_payroll",
     )
+    people = materialize(members, "people")
     teams = descendant_totals(people, ["team_size", "active_members", "active_payroll"]).where("levels > 0")
     direct = people.groupBy(F.col("parent").alias("id")).agg(F.count("*").alias("direct_reports"))
     return teams.join(direct, "id").selectExpr(

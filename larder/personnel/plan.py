@@ -17,8 +17,8 @@ from larder.sources.lake import Lake, read_export
 
 QUALITY_REPORT = "gold_qualidade_dados"
 
-# Parents that several joins read. Once stored they have a real size, so the catalogues get broadcast.
-_SHARED = ("silver.departamento", "silver.cargo", "silver.turno", "silver.colaborador", "silver.recrutamento_vaga")
+# Spark cannot tell how small a validated catalogue is. Computed first, it has a real size and gets broadcast.
+_CATALOGUES = ("silver.departamento", "silver.cargo", "silver.turno")
 
 
 def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None, as_of: date = DEFAULT_AS_OF) -> Plan:
@@ -29,12 +29,13 @@ def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None, as_o
         parents = [f"silver.{parent}" for parent in table.parents]
         steps += [
             Fingerprinted(table.name, partial(bronze.source_rows, table), f"raw.{table.export}", source=table.export),
-            Validated(table.name, partial(silver.validated, table, as_of), f"bronze.{table.name}", *parents),
+            Step(table.name, partial(silver.cleaned, table, as_of), f"bronze.{table.name}"),
+            Validated(table.name, partial(silver.validated, table), f"work.{table.name}", *parents),
         ]
     contracts = packaged_contracts(__package__)
     for name, (build, *inputs) in _products(lake, as_of).items():
         steps.append(Gold(contracts[name], build, *[f"silver.{table}" for table in inputs]))
-    return Plan(lake, "rh", steps, _SHARED)
+    return Plan(lake, "rh", steps, compute_first=_CATALOGUES)
 
 
 def _products(lake: Lake, as_of: date) -> dict[str, tuple]:

@@ -107,18 +107,21 @@ def business_rule_violations(employees: DataFrame, absences: DataFrame, moves: D
 
 
 def shared_identities(employees: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The accepted people who share a tax number, staff number or e-mail address that should be theirs alone.
-
-    The value itself is not shown. ``first_id`` is the least id that holds it and ``holders`` their number.
-    """
-    identities = union_all(
-        rows.unpivot("id", columns, "coluna", "value").withColumn("tabela", F.lit(name))
-        for name, rows, columns in [
-            ("colaborador", employees, ["cpf", "matricula", "email"]),
-            ("candidato", candidates, ["email"]),
-        ]
-    ).where("value IS NOT NULL")
-    key = ("tabela", "coluna", "value")
-    shared = identities.groupBy(*key).agg(F.min("id").alias("first_id"), F.count("*").alias("holders")).where("holders > 1")
-    marked = lookup(identities, shared, {name: name for name in key}, "first_id", "holders")
-    return marked.where("holders IS NOT NULL").select("tabela", "coluna", "id", "first_id", "holders")
+    """For each column that the source database keeps unique: the accepted people who share a value after cleaning."""
+    identifiers = {"colaborador": (employees, ["cpf", "matricula", "email"]), "candidato": (candidates, ["email"])}
+    held = union_all(
+        rows.unpivot([], columns, "coluna", "value").withColumn("tabela", F.lit(table))
+        for table, (rows, columns) in identifiers.items()
+    )
+    shared = F.col("count") > 1
+    return (
+        held.where("value IS NOT NULL")
+        .groupBy("tabela", "coluna", "value")
+        .count()
+        .groupBy("tabela", "coluna")
+        .agg(
+            F.sum("count").alias("people"),
+            F.count_if(shared).alias("shared_values"),
+            total("count", shared).alias("people_sharing"),
+        )
+    )

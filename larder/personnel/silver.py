@@ -18,11 +18,11 @@ def cleaned(table: SourceTable, as_of: date, rows: DataFrame) -> DataFrame:
     return clean(rows, table.columns).selectExpr("*", *derived)
 
 
-def validated(table: SourceTable, as_of: date, rows: DataFrame, *parents: DataFrame) -> DataFrame:
-    """Every row, cleaned and with its faults. ``parents`` are the accepted rows of ``table.parents``.
+def validated(table: SourceTable, rows: DataFrame, *parents: DataFrame) -> DataFrame:
+    """The cleaned rows with their faults. ``parents`` are the accepted rows of ``table.parents``.
 
     A key into the table itself is sought among all its rows, so that one faulty manager does not
     take everyone below into quarantine.
     """
     known = {**dict(zip(table.parents, parents, strict=True)), table.name: rows.select("id").distinct()}
-    return validate(cleaned(table, as_of, rows), table.rules, known)
+    return validate(rows, table.rules, known)

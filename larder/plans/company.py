@@ -15,9 +15,10 @@ from larder.governance.contracts import Contract, packaged_contracts
 from larder.governance.service_levels import audit_product
 from larder.marketing import jobs as marketing
 from larder.marketing.gold import CONVERTED
+from larder.operators.calendar import monthly_totals
 from larder.operators.joins import drill_across
 from larder.personnel import jobs as personnel
-from larder.personnel.indicators import staff_levels
+from larder.personnel.indicators import on_staff
 from larder.session import literal_rows, side_by_side
 from larder.sources.lake import Lake
 
@@ -42,7 +43,7 @@ def monthly_overview(spark: SparkSession, source_dir: str, as_of: date = DEFAULT
         [
             statement.select("ano_mes", "receita", "resultado_liquido"),
             leads.select(year_month("data_entrada"), F.lit(1), won).toDF("ano_mes", "leads", "leads_convertidos"),
-            staff_levels(as_of, employees).select("ano_mes", "headcount"),
+            monthly_totals(employees, [], [on_staff(as_of)]),
         ],
         ["ano_mes"],
     )

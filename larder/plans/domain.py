@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import replace
 from threading import Event
 
 from pyspark import inheritable_thread_target
@@ -27,15 +27,16 @@ class Plan:
     """The steps of one domain, each listed after its inputs, and the lake they are stored in.
 
     A run stores only the tables it is asked for. Their inputs become part of the same Spark query,
-    which then reads only the columns it needs; inputs named in ``shared`` are instead computed once
-    into scratch space. A table that this plan has stored is read back, not built again.
+    which then reads only the columns it needs. The exceptions are computed once into scratch space:
+    silver tables that several steps read, and those named in ``compute_first``. A table that this
+    plan has already stored is read back, not built again.
     """
 
-    def __init__(self, lake: Lake, domain: str, steps: Iterable[Step], shared: Collection[str] = ()) -> None:
+    def __init__(self, lake: Lake, domain: str, steps: Iterable[Step], compute_first: Collection[str] = ()) -> None:
         self.lake = lake
         self.domain = domain
         self.steps = {step.key: step for step in steps}
-        self.shared = shared
+        self._compute_first = compute_first
         self._stored: dict[str, Outcome] = {}
 
     def keys(self, *layers: str) -> list[str]:
@@ -60,6 +61,8 @@ class Plan:
         A step is skipped if one of its inputs was refused or failed. The first failure stops the
         run with :class:`StepFailed`, unless ``keep_going`` lets the unaffected tables finish.
         """
+        needed = self.needed_for([*store, *view])
+        readers = Counter([*view, *(key for reader in needed for key in self.steps[reader].inputs)])
         futures: dict[str, Future[Outcome]] = {}
         stopped = Event()
 
@@ -70,7 +73,11 @@ class Plan:
             if stopped.is_set() or any(outcome.status != "ok" for outcome in inputs):
                 return Outcome("skipped")
             try:
-                return self._build(step, [outcome.rows for outcome in inputs], step.key in store)
+                built = step.build(*[outcome.rows for outcome in inputs])
+                if step.key in store:
+                    return step.store(built, self.lake, self.domain)
+                reused = step.key in self._compute_first or (step.layer == "silver" and readers[step.key] > 1)
+                return step.view(materialize(built, step.name) if reused else built)
             except Exception as error:
                 log.error("%s.%s failed: %s", self.domain, step.key, error)
                 if not keep_going:
@@ -78,9 +85,10 @@ class Plan:
                 return Outcome("failed", error=error)
 
         with ThreadPoolExecutor(len(self.steps)) as pool:
-            for key in self.needed_for([*store, *view]):
+            for key in needed:
                 futures[key] = pool.submit(inheritable_thread_target(self.lake.spark)(carry_out), self.steps[key])
         outcomes = {key: future.result() for key, future in futures.items()}
+        self._stored.update({key: outcomes[key] for key in store})
         for key, outcome in outcomes.items():
             if outcome.error and not keep_going:
                 raise StepFailed(f"{self.domain}.{key} failed: {outcome.error}") from outcome.error
@@ -91,18 +99,14 @@ class Plan:
         outcomes = self.run([], view=keys)
         return [outcomes[key].rows for key in keys]
 
-    def report(self, statuses: Mapping[str, str]) -> DataFrame:
-        """For tables given as ``layer.name``: ``camada``, ``tabela``, ``status`` and the rows now in the lake."""
-        labels = [(*key.split("."), status) for key, status in statuses.items()]
+    def report(self) -> DataFrame:
+        """For every table this plan was asked to store: ``camada``, ``tabela``, ``status`` and its rows in the lake."""
+        labels = [
+            (layer, self.steps[key].name, outcome.status)
+            for key, outcome in self._stored.items()
+            for layer in self.steps[key].stored_layers
+        ]
         stored = side_by_side(
             self.lake.spark, lambda label: self.lake.read_or_empty(self.domain, *label[:2], "id bigint"), labels
         )
         return row_counts(dict(zip(labels, stored)), "camada string, tabela string, status string")
-
-    def _build(self, step: Step, inputs: Sequence[DataFrame], store: bool) -> Outcome:
-        built = step.build(*inputs)
-        if store:
-            self._stored[step.key] = step.store(built, self.lake, self.domain)
-            return self._stored[step.key]
-        outcome = step.view(built)
-        return replace(outcome, rows=materialize(outcome.rows, step.name)) if step.key in self.shared else outcome

@@ -57,6 +57,10 @@ class Step:
         self.build = build
         self.inputs = inputs
 
+    @property
+    def stored_layers(self) -> tuple[str, ...]:
+        return (self.layer,)
+
     def view(self, built: DataFrame) -> Outcome:
         """Hand later steps the rows without storing them."""
         return Outcome("ok", built)
@@ -113,6 +117,7 @@ class Validated(Step):
     """A table whose rows come with their faults: those without go to silver, the others to quarantine."""
 
     layer = "silver"
+    stored_layers = ("silver", "quarantine")
 
     def view(self, built: DataFrame) -> Outcome:
         return Outcome("ok", accepted(built), all_rows=built)

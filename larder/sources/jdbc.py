@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,16 +54,14 @@ class Database:
         return spark.read.format("jdbc").options(url=self.url, **options).load()
 
 
-@contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
+def embedded_database(spark: SparkSession) -> Database:
     """A throwaway database inside the Spark process, for trial runs. It opens no port.
 
     Executors in other processes cannot see it, so it needs local mode.
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("an embedded database is only visible in local mode; pass a real database")
-    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='larder-')}/database"
-    yield Database(f"{url};create=true")
+    return Database(f"jdbc:derby:{tempfile.mkdtemp(prefix='larder-')}/database;create=true")
 
 
 def ingest_tables(

@@ -16,6 +16,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from larder.operators.joins import split_by_keys
 from larder.session import literal_rows
 from larder.sources.filesystem import FileSystem
 
@@ -85,14 +86,14 @@ class Table:
         self._commit("APPEND", rows.schema.jsonValue(), [*earlier, *self._save(rows)], batch)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the rows that share their non-null ``keys`` with a change, and add the other changes.
+        """Replace the rows that share their ``keys`` with a change, and add the other changes.
 
         ``changes`` is read more than once, so persist it if it is costly.
         """
         schema = changes.schema.jsonValue()
         folders = self.version().folders if self.exists() else []
         affected = self._folders_affected_by(changes, folders)
-        kept = self._scan(schema, affected).join(changes, list(keys), "left_anti")
+        _, kept = split_by_keys(self._scan(schema, affected), changes.select(*keys))
         saved = self._save(kept.unionByName(changes))
         self._commit("UPSERT", schema, [*sorted(set(folders) - set(affected)), *saved])
 
@@ -123,10 +124,10 @@ class Table:
         return [f"{self.path}/{folder}" for folder in sorted(stored - needed)]
 
     def _purge_folder(self, folder: str, schema: dict, keys: DataFrame) -> int:
-        rows = self._scan(schema, [folder])
-        matches = rows.join(keys, keys.columns, "left_semi").count()
+        purged, kept = split_by_keys(self._scan(schema, [folder]), keys)
+        matches = purged.count()
         if matches:
-            self._overwrite(_WORKING_COPY, rows.join(keys, keys.columns, "left_anti"))
+            self._overwrite(_WORKING_COPY, kept)
             self._files.write_text(self._rewrite_note, folder)
             self._copy_back(folder, schema)
             self._files.remove_folder(f"{self.path}/{_WORKING_COPY}")
@@ -196,7 +197,8 @@ class PartitionedTable(Table):
 
     def _save(self, rows: DataFrame) -> list[str]:
         folder = self._next_folder()
-        self._overwrite(folder, rows.select("*", self._partition), "part")
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        self._overwrite(folder, rows.select("*", self._partition).hint("rebalance", "part"), "part")
         return [f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}/part=*")]
 
 

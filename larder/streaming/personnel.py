@@ -9,7 +9,7 @@ from larder import DEFAULT_AS_OF
 from larder.operators.validation import Unique, accepted, rejected, validate
 from larder.personnel import bronze, silver
 from larder.personnel.source_tables import ABSENCES, EMPLOYEES
-from larder.session import persisted
+from larder.session import materialize, persisted
 from larder.sources.lake import Lake, with_processing
 from larder.streaming.arrivals import Arrivals, append_once
 
@@ -21,7 +21,7 @@ ABSENCE_SCHEMA = (
 
 
 def route_absences(lake: Lake, arrivals: Arrivals, employees: DataFrame) -> StreamingQuery:
-    """Validate arriving absences against the accepted employees and append each to silver or to quarantine.
+    """Validate arriving absences against the employees known at the start, and append each to silver or quarantine.
 
     Each row is judged on its own. Repeated ids are left to the daily run, because finding one would
     mean taking back a row that has already been accepted.
@@ -29,7 +29,8 @@ def route_absences(lake: Lake, arrivals: Arrivals, employees: DataFrame) -> Stre
     silver_table, quarantine_table = (lake.table("rh", layer, ABSENCES.name) for layer in ("silver", "quarantine"))
     rules = [rule for rule in ABSENCES.rules if not isinstance(rule, Unique)]
     arrived = bronze.source_rows(ABSENCES, arrivals.read(lake.spark, ABSENCE_SCHEMA))
-    validated = validate(silver.cleaned(ABSENCES, DEFAULT_AS_OF, arrived), rules, {EMPLOYEES.name: employees})
+    known = {EMPLOYEES.name: materialize(employees.select("id"), "employee-ids")}
+    validated = validate(silver.cleaned(ABSENCES, DEFAULT_AS_OF, arrived), rules, known)
 
     def route(rows: DataFrame, batch: int) -> None:
         with persisted(rows):

@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with DuckDB's answer over the same files."""
+"""Finding the sample exports, and comparing a DataFrame with DuckDB's answer over the same files."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from larder.session import literal_rows
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
 
@@ -58,5 +60,5 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, data_type: str = "string") -> list:
     """The value of an expression over the column ``v`` for each input value."""
-    frame = spark.createDataFrame([(value,) for value in values], f"v {data_type}")
+    frame = literal_rows(spark, [(value,) for value in values], f"v {data_type}")
     return [row[0] for row in frame.select(expression).collect()]
