@@ -49,7 +49,7 @@ def _jobs(module: ModuleType) -> Iterator[Callable[..., DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with the job's own parameters as options and its docstring as help."""
-    parser = argparse.ArgumentParser(prog="larder", description="Run one data job and show the first rows of its result.")
+    parser = argparse.ArgumentParser(prog="larder", description="Run a job and show the first rows of its result.")
     areas = parser.add_subparsers(required=True, metavar="area")
     for area, module in AREAS.items():
         commands = areas.add_parser(area, help=_summary(module)).add_subparsers(required=True, metavar="job")

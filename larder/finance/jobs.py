@@ -44,13 +44,16 @@ def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None, csv_
     steps = [
         Raw("fin_csv", lines),
         Bronze("fluxo_caixa", partial(read_export, spark, source_dir, "fin_fluxo_caixa"), source="fin_fluxo_caixa"),
-        *[Bronze(name, partial(bronze.csv_table, table=name), "raw.fin_csv", source=file) for name in bronze.CSV_FIELDS],
+        *[
+            Bronze(name, partial(bronze.csv_table, table=name), "raw.fin_csv", source=file)
+            for name in bronze.CSV_FIELDS
+        ],
         SetAside("linhas_malformadas", bronze.malformed_lines, "raw.fin_csv", source=file),
         *[Silver(name, cleaning, f"bronze.{name}") for name, cleaning in _CLEANING.items()],
         Gold(contracts["dim_categoria"], gold.category_dimension, "silver.categorias_despesa"),
         Gold(contracts["dim_fornecedor"], gold.supplier_dimension, "silver.fornecedores"),
         Gold(contracts["dim_tempo"], gold.calendar_dimension, "bronze.fluxo_caixa"),
-        Gold(contracts["fato_movimento_caixa"], gold.cash_fact, "silver.fluxo_caixa"),
+        Gold(contracts["fato_movimento_caixa"], gold.cash_fact, "silver.fluxo_caixa", cache=False),
         Gold(contracts["fato_dre_mensal"], gold.income_statement, "gold.fato_movimento_caixa"),
     ]
     return Plan(Lake(spark, lake_dir), "fin", steps)
@@ -189,7 +192,8 @@ def supplier_spend(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_A
 def formatted_tax_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the delivered tax numbers of suppliers and staff in their standard punctuation."""
     suppliers, staff = plan(spark, source_dir).view("bronze.fornecedores", "bronze.funcionarios")
-    return union_all([reports.tax_ids(suppliers, "fornecedores", "cnpj"), reports.tax_ids(staff, "funcionarios", "cpf")])
+    companies = reports.tax_ids(suppliers, "fornecedores", "cnpj")
+    return companies.unionByName(reports.tax_ids(staff, "funcionarios", "cpf"))
 
 
 def cash_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ def _is_given(column: str) -> Column:
 
 
 def _clean_records(records: DataFrame, cleaners: Cleaners) -> DataFrame:
-    """Clean all-text records. Empty fields are null, and a record sent again counts once."""
-    values = records.selectExpr(*[f"nullif({name}, '') AS {name}" for name in cleaners])
+    """Clean records as text. Empty fields are null, and a record sent again counts once."""
+    values = records.selectExpr(*[f"nullif(string({name}), '') AS {name}" for name in cleaners])
     return clean(values.dropna("all").distinct(), cleaners)
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from larder.functions import ColumnOrName, as_column
 
 
-def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
-    # A failing try_cast throws and catches an exception, which costs far more than the pattern.
-    return F.regexp_substr(text, F.lit(rf"^(?:{pattern})\z")).try_cast(data_type)
+def _cast_if(value: ColumnOrName, looks_like: str, number: Column, data_type: str) -> Column:
+    # A failing try_cast throws and catches an exception, which costs far more than a look at the text.
+    return F.when(F.rlike(value, F.lit(looks_like)), number).try_cast(data_type)
 
 
 def parse_integer(value: ColumnOrName, data_type: str = "int") -> Column:
     """Read the digits and minus sign of a text, dropping all else: ``'12 un'`` is 12, ``'5.0'`` is 50."""
-    return _cast_matching(F.regexp_replace(value, "[^0-9-]", ""), r"-?\d+", data_type)
+    return _cast_if(value, r"\d", F.regexp_replace(value, "[^0-9-]", ""), data_type)
 
 
 def parse_id(value: ColumnOrName) -> Column:
@@ -25,7 +25,7 @@ def parse_id(value: ColumnOrName) -> Column:
 
 def parse_whole_number(value: ColumnOrName, data_type: str = "int") -> Column:
     """Read an optional sign and digits; any other character but padding gives null."""
-    return _cast_matching(F.trim(value), r"[+-]?\d+", data_type)
+    return _cast_if(value, r"^ *[+-]?\d+ *\z", F.trim(value), data_type)
 
 
 def parse_decimal(value: ColumnOrName, precision: int = 18, scale: int = 2) -> Column:
@@ -34,7 +34,8 @@ def parse_decimal(value: ColumnOrName, precision: int = 18, scale: int = 2) -> C
     An amount with two separators (``'3.412,70'``) or too many digits for the type is null.
     """
     number = F.replace(F.regexp_replace(value, "[^0-9.,-]", ""), F.lit(","), F.lit("."))
-    return _cast_matching(number, r"-?(?:\d++\.?\d*+|\.\d++)", f"decimal({precision},{scale})")
+    digit_and_one_separator_at_most = r"^(?=\D*+\d)[^.,]*+[.,]?[^.,]*+\z"
+    return _cast_if(value, digit_and_one_separator_at_most, number, f"decimal({precision},{scale})")
 
 
 def unless_negative(number: Column) -> Column:

@@ -39,7 +39,8 @@ def without_null_markers(value: ColumnOrName) -> Column:
 
 def clean_text(value: ColumnOrName) -> Column:
     """A name or free text without null markers, with each run of white space made one space."""
-    return F.regexp_replace(without_null_markers(value), r"\s+", " ")
+    white_space_but_a_lone_space = r"\s(?:\s+|(?<! ))"
+    return F.regexp_replace(without_null_markers(value), white_space_but_a_lone_space, " ")
 
 
 def clean_code(value: ColumnOrName) -> Column:

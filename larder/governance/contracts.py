@@ -20,12 +20,13 @@ Only ``name`` and ``columns`` are required. Completeness defaults to 100 % of ev
 
 from __future__ import annotations
 
+import functools
 import logging
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import timedelta
-from functools import cache
 from importlib import resources
 from typing import NamedTuple
 
@@ -108,7 +109,7 @@ def parse_contracts(text: str) -> dict[str, Contract]:
     return {document["name"]: Contract(**document) for document in yaml.safe_load_all(text)}
 
 
-@cache
+@functools.cache
 def packaged_contracts(package: str, file: str = "contracts.yaml") -> dict[str, Contract]:
     """The contracts that a domain keeps beside its code."""
     return parse_contracts(resources.files(package).joinpath(file).read_text(encoding="utf-8"))
@@ -170,14 +171,15 @@ class Publication(NamedTuple):
     refused_for: Sequence[Finding] = ()
 
 
-def publish(rows: DataFrame, contract: Contract, table: Table) -> Publication:
+def publish(rows: DataFrame, contract: Contract, table: Table, cache: bool = True) -> Publication:
     """Replace the table by the rows if they keep the contract; otherwise write nothing.
 
-    The rows are computed once, and all checks on them share one aggregation.
+    All checks share one aggregation. With ``cache`` the rows are kept between it and the write.
+    Without, it computes just the checked columns, which is cheaper for a wide table of many rows.
     """
     failed = schema_findings(rows, contract)
     if not failed:
-        with persisted(rows):
+        with persisted(rows) if cache else nullcontext():
             checks = data_checks(rows, contract)
             failed = [finding for finding, count in zip(checks, rows.agg(*checks.values()).first()) if count]
             if not failed:

@@ -22,7 +22,9 @@ TABLE_PROFILE = " UNION ALL ".join(
 )
 
 _SHAPES = {**ALL_DAY_SHAPES, **TIME_SHAPES}
-_NAMED_SHAPES = " ".join(f"WHEN regexp_full_match(cell, '{shape}') THEN $${name}$$" for name, (shape, _) in _SHAPES.items())
+_NAMED_SHAPES = " ".join(
+    f"WHEN regexp_full_match(cell, '{shape}') THEN $${name}$$" for name, (shape, _) in _SHAPES.items()
+)
 
 DATE_FORMAT_PROFILE = f"""
     SELECT coluna,

@@ -71,11 +71,11 @@ def audit_product(table: Table, contract: Contract, now: datetime) -> DataFrame:
 
 
 def _completeness_checks(rows: DataFrame, contract: Contract) -> dict[Finding, Column]:
-    return {
-        Finding("incomplete", name): F.expr(f"greatest(0, bigint(ceil(count(*) * {pct}BD / 100)) - count({quoted(name)}))")
-        for name, pct in contract.min_filled_pct.items()
-        if name in rows.columns
-    }
+    def shortfall(name: str, pct: float) -> Column:
+        return F.expr(f"greatest(0, bigint(ceil(count(*) * {pct}BD / 100)) - count({quoted(name)}))")
+
+    promised = contract.min_filled_pct.items()
+    return {Finding("incomplete", name): shortfall(name, pct) for name, pct in promised if name in rows.columns}
 
 
 def _privacy_checks(rows: DataFrame, contract: Contract) -> dict[Finding, Column]:

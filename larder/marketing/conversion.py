@@ -23,7 +23,9 @@ def conversion_scores(leads: DataFrame, interactions: DataFrame, since: date) ->
     """
     counts = {"contacts": F.count("*"), **{kind: F.count_if(F.col("tipo") == kind) for kind in CONTACT_TYPES}}
     activity = interactions.groupBy("id_lead").agg(*[F.log1p(count).alias(name) for name, count in counts.items()])
-    labelled = leads.select("id_lead", "data_entrada", "fonte", (F.col("status") == CONVERTED).cast("int").alias("label"))
+    converted = F.col("status") == CONVERTED
+    labelled = leads.select("id_lead", "data_entrada", "fonte", converted.cast("int").alias("label"))
     cases = materialize(labelled.join(activity, "id_lead", "left").fillna(0.0, list(counts)), "lead-cases")
     recent = F.col("data_entrada") >= since
-    return score_cases(cases.where(~recent), cases.where(recent), ["fonte", *counts]).select("id_lead", "label", "score")
+    scored = score_cases(cases.where(~recent), cases.where(recent), ["fonte", *counts])
+    return scored.select("id_lead", "label", "score")

@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import total
 from larder.governance.contracts import packaged_contracts
 from larder.governance.privacy import view_for_group
 from larder.marketing import audits, bronze, conversion, gold, reach, silver
@@ -32,7 +31,6 @@ _CONTROL_COLUMNS = {SCORECARD: "total_interacoes", FUNNEL: "total_leads", CLIENT
 
 _CLEANING = {
     "cliente": silver.clients,
-    "cliente_segmento": silver.memberships,
     "segmento": silver.segments,
     "lead": silver.leads,
     "interacao": silver.interactions,
@@ -63,6 +61,7 @@ def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> P
             for name in bronze.MEDIA_COLUMNS
         ],
         *[Silver(name, cleaning, f"bronze.{name}") for name, cleaning in _CLEANING.items()],
+        Silver("cliente_segmento", silver.memberships, "bronze.cliente_segmento", "bronze.segmento"),
         Silver("alcance_mensal", reach.monthly_sketches, "silver.interacao"),
         Gold(contracts[SCORECARD], gold.campaign_performance, "silver.campanha", *channels),
         Gold(contracts[FUNNEL], gold.conversion_funnel, *contacts, "silver.cliente"),
@@ -167,8 +166,9 @@ def export_products(lake: Lake, database: Database, schema: str = "gold") -> Dat
     def export(product: str) -> tuple:
         published = lake.read_or_empty("mkt", "gold", product, contracts[product].schema)
         export_table(database, published, f"{schema}.{product}")
-        served = database.read(lake.spark, f"{schema}.{product}")
-        return product, *served.agg(F.count("*"), total(_CONTROL_COLUMNS[product])).first()
+        measures = f'count(*) AS served, coalesce(sum("{_CONTROL_COLUMNS[product]}"), 0) AS control'
+        served, control = database.query(lake.spark, f"SELECT {measures} FROM {schema}.{product}").collect()[0]
+        return product, served, int(control)
 
     totals = [export(product) for product in _CONTROL_COLUMNS]
     return literal_rows(lake.spark, totals, "tabela string, registros bigint, control_total bigint")
@@ -200,7 +200,8 @@ def clients_by_reader_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show every client's city and e-mail address as an administrator and as an analyst would see them."""
     contract = packaged_contracts(__package__)[CLIENT_PROFILE]
     clients = read_export(spark, source_dir, "mkt_cliente").select("id_cliente", "cidade", "email").distinct()
+    views = {group: view_for_group(clients, contract, group) for group in (*contract.privileged_groups, "analyst")}
     return union_all(
-        view_for_group(clients, contract, group).select("id_cliente", F.lit(group).alias("reader_group"), "cidade", "email")
-        for group in (*contract.privileged_groups, "analyst")
+        view.select("id_cliente", F.lit(group).alias("reader_group"), "cidade", "email")
+        for group, view in views.items()
     )

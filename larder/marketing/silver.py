@@ -13,6 +13,7 @@ from larder.functions.numbers import parse_decimal, parse_integer, unless_negati
 from larder.functions.temporal import parse_date, parse_timestamp
 from larder.functions.text import lower_trim, map_synonyms, replace_literal, slugify
 from larder.operators.cleaning import AS_IS, clean_or_drop
+from larder.operators.joins import lookup
 
 # Other spellings that the source systems use for a code; 999 is their code for unknown.
 ORIGIN_SYNONYMS = {"face": "facebook", "insta": "instagram", "999": None}
@@ -46,8 +47,13 @@ def clients(rows: DataFrame) -> DataFrame:
     return clean_or_drop(rows, cleaners).dropDuplicates(["id_cliente"])
 
 
-def memberships(rows: DataFrame) -> DataFrame:
-    """Which client joined which segment when; the name is null for an unknown segment."""
+def memberships(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Which client joined which segment when; the name is null for an unknown segment.
+
+    The export carries each segment's name. The source database does not, and it is then looked up.
+    """
+    if "nome" not in rows.columns:
+        rows = lookup(rows, catalogue.dropDuplicates(["id_segmento"]), {"id_segmento": "id_segmento"}, "nome")
     cleaners = {"id_cliente": AS_IS, "id_segmento": AS_IS, "data_inclusao": parse_date, "nome": _segment_name}
     cleaned = clean_or_drop(rows.select(*cleaners).distinct(), cleaners, required=["id_segmento", "data_inclusao"])
     return cleaned.withColumnRenamed("nome", "nome_segmento")

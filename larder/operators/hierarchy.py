@@ -117,7 +117,9 @@ def _cycle_totals(nodes: DataFrame, subtrees: DataFrame, measures: Sequence[str]
 
 def _place_on_cycle(on_cycle: DataFrame) -> DataFrame:
     """Name each node's ``cycle`` by its least id, and give the steps up to that id as ``position``."""
-    state = on_cycle.selectExpr("id", "parent AS ahead", "least(id, parent) AS cycle", "if(parent < id, 1L, 0L) AS position")
+    state = on_cycle.selectExpr(
+        "id", "parent AS ahead", "least(id, parent) AS cycle", "if(parent < id, 1L, 0L) AS position"
+    )
     reach, improved = 1, None
     while improved != 0:
         beyond = lookup(state, state, {"ahead": "id"}, further="ahead", least_beyond="cycle", steps_beyond="position")

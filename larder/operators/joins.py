@@ -1,4 +1,9 @@
-"""Joins that neither add nor drop rows and that survive a hot key."""
+"""Joins that never multiply rows and that survive a hot key.
+
+No side is hinted: Spark broadcasts one only if its measured size allows it. Otherwise both are
+shuffled, and adaptive execution splits the partition of a hot key over many tasks. It can only do
+so when both sides come straight from a shuffle, which the joins here see to.
+"""
 
 from __future__ import annotations
 
@@ -19,28 +24,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Mapping[str, str], *columns: s
 
         lookup(staff, staff, {"gerente_id": "id"}, nome_gerente="nome")
 
-    No side is hinted: Spark broadcasts ``table`` only if its measured size allows it. Otherwise
-    both sides are shuffled, and adaptive execution splits the partition of a hot key. It can only
-    do so when both sides come straight from a shuffle. The null-safe comparison guarantees that,
-    also when ``table`` was just aggregated by its key; it also makes a null key match a null key.
+    A null key matches a null key.
     """
-    keys = {f"_key_{position}": key for position, key in enumerate(on.values())}
-    side = table.selectExpr(*columns, *[f"{source} AS {name}" for name, source in {**keys, **renamed}.items()])
-    return rows.join(side, _equal(on, keys), "left").drop(*keys)
+    side = table.selectExpr(*_keys(on.values()), *columns, *[f"{value} AS {name}" for name, value in renamed.items()])
+    return rows.join(side, _matches(on), "left").drop(*side.columns[: len(on)])
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that match a row of ``keys`` in all its columns, and those that do not.
-
-    Keys are compared as in :func:`lookup`, so a hot one is split in the same way.
-    """
-    side = keys.toDF(*[f"_key_{position}" for position in range(len(keys.columns))])
-    matches = _equal(keys.columns, side.columns)
+    """The rows that match a row of ``keys`` in all its columns, and those that do not."""
+    side, matches = keys.selectExpr(*_keys(keys.columns)), _matches(keys.columns)
     return rows.join(side, matches, "left_semi"), rows.join(side, matches, "left_anti")
 
 
-def _equal(left: Iterable[str], right: Iterable[str]) -> Column:
-    return F.expr(" AND ".join(f"{one} <=> {other}" for one, other in zip(left, right, strict=True)))
+def _keys(columns: Iterable[str]) -> list[str]:
+    # greatest(k, k) is k, but Spark no longer sees that the side may already be partitioned by it.
+    # It would then skip that side's shuffle and lose the means to split a hot key.
+    return [f"greatest({column}, {column}) AS _key_{position}" for position, column in enumerate(columns)]
+
+
+def _matches(columns: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(f"{column} <=> _key_{position}" for position, column in enumerate(columns)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

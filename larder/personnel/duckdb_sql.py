@@ -40,7 +40,8 @@ _CLEANING = {
 def _cleaned(columns: str, source: str) -> str:
     """Select columns written as ``name`` or ``name:kind of cleaning``."""
     parts = (column.partition(":") for column in columns.split())
-    return f"SELECT {', '.join(f'{_CLEANING[kind](name)} AS {name}' if kind else name for name, _, kind in parts)} FROM {source}"
+    values = [f"{_CLEANING[kind](name)} AS {name}" if kind else name for name, _, kind in parts]
+    return f"SELECT {', '.join(values)} FROM {source}"
 
 
 def _judged(name: str, cleaned: str, faults: dict[str, str], derived: str = "") -> dict[str, str]:
@@ -127,7 +128,7 @@ DEFINITIONS = {
             "salario_base negativo": "coalesce(salario_base < 0, false)",
             "faixa_salarial_min negativa": "coalesce(faixa_salarial_min < 0, false)",
             "faixa_salarial_max negativa": "coalesce(faixa_salarial_max < 0, false)",
-            "faixa_salarial_min maior que faixa_salarial_max": "coalesce(faixa_salarial_min > faixa_salarial_max, false)",
+            "faixa_salarial_min maior que faixa_salarial_max": "(faixa_salarial_min > faixa_salarial_max) IS TRUE",
         },
     ),
     **_judged(
@@ -260,7 +261,9 @@ DEFINITIONS = {
         {
             "titulo obrigatorio": "titulo IS NULL",
             "data_abertura obrigatoria ou invalida": "data_abertura IS NULL",
-            "data_fechamento menor que data_abertura": "data_fechamento IS NOT NULL AND data_fechamento < data_abertura",
+            "data_fechamento menor que data_abertura": (
+                "data_fechamento IS NOT NULL AND data_fechamento < data_abertura"
+            ),
             "status invalido": _outside("status", "aberta pausada encerrada cancelada"),
             "quantidade_vagas deve ser maior que zero": "quantidade_vagas <= 0",
             "tipo_vinculo invalido": _BOND_IS_UNKNOWN,
@@ -465,7 +468,8 @@ _EXPORTED_VALUES = {
     "rh_candidatura": "* EXCLUDE (candidato), unnest(candidato)",
 }
 ROW_HASHES = " UNION ALL ".join(
-    f"""SELECT '{export}' AS source, id, sha256(concat_ws('||', UNPACK(coalesce(COLUMNS(*)::VARCHAR, '')))) AS hash_linha
+    f"""SELECT '{export}' AS source, id,
+        sha256(concat_ws('||', UNPACK(coalesce(COLUMNS(*)::VARCHAR, '')))) AS hash_linha
     FROM (SELECT {values} FROM {export})"""
     for export, values in _EXPORTED_VALUES.items()
 )
@@ -523,7 +527,8 @@ CANDIDATE_DIMENSION = _statement(f"""
 VACANCY_DIMENSION = _statement(f"""
     SELECT {_key("vaga", "v.id")} AS vaga_sk, v.id AS vaga_id, titulo, status, tipo_vinculo, departamento_id,
         nome_departamento, turno_id, nome_turno, quantidade_vagas, salario_ofertado::DOUBLE AS salario_ofertado
-    FROM ok_recrutamento_vaga v JOIN dim_departamento USING (departamento_id) LEFT JOIN ok_turno s ON s.id = turno_id""")
+    FROM ok_recrutamento_vaga v JOIN dim_departamento USING (departamento_id)
+    LEFT JOIN ok_turno s ON s.id = turno_id""")
 
 _POST_KEYS = f"{_key('departamento', 'departamento_id')} AS departamento_sk, {_key('cargo', 'cargo_id')} AS cargo_sk"
 

@@ -20,7 +20,7 @@ from larder.operators.joins import union_all
 from larder.operators.validation import FAULTS
 from larder.personnel import attrition, organisation, quality
 from larder.personnel.plan import QUALITY_REPORT, plan
-from larder.personnel.source_tables import EMPLOYEES, EXPORTS, SOURCE_TABLES
+from larder.personnel.source_tables import EMPLOYEES, EXPORTS
 from larder.plans.domain import Plan
 from larder.plans.steps import Fingerprinted
 from larder.sources.lake import Lake, read_export
@@ -74,8 +74,11 @@ def _validate(personnel: Plan, *tables: str) -> list[DataFrame]:
 
 
 def _validate_together(personnel: Plan, renames: dict[str, dict[str, str]]) -> DataFrame:
-    listings = zip(renames.items(), _validate(personnel, *renames))
-    both = union_all(rows.withColumnsRenamed(names).selectExpr(f"'{table}' AS tabela", "*") for (table, names), rows in listings)
+    """Like :func:`_validate`, as one listing in which columns that mean the same have one name."""
+    both = union_all(
+        rows.withColumnsRenamed(renames[table]).selectExpr(f"'{table}' AS tabela", "*")
+        for table, rows in zip(renames, _validate(personnel, *renames), strict=True)
+    )
     return both.select(*both.drop(FAULTS).columns, FAULTS)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from larder import DEFAULT_AS_OF
 from larder.governance.contracts import packaged_contracts
@@ -32,51 +33,42 @@ def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None, as_o
             Step(table.name, partial(silver.cleaned, table, as_of), f"bronze.{table.name}"),
             Validated(table.name, partial(silver.validated, table), f"work.{table.name}", *parents),
         ]
-    contracts = packaged_contracts(__package__)
-    for name, (build, *inputs) in _products(lake, as_of).items():
-        steps.append(Gold(contracts[name], build, *[f"silver.{table}" for table in inputs]))
-    return Plan(lake, "rh", steps, compute_first=_CATALOGUES)
+    return Plan(lake, "rh", [*steps, *_products(lake, as_of)], compute_first=_CATALOGUES)
 
 
-def _products(lake: Lake, as_of: date) -> dict[str, tuple]:
-    """For each gold table: the function that builds it, then the silver tables that function takes."""
+def _product(name: str, build: Callable[..., DataFrame], *silver_tables: str, cache: bool = True) -> Gold:
+    inputs = [f"silver.{table}" for table in silver_tables]
+    return Gold(packaged_contracts(__package__)[name], build, *inputs, cache=cache)
+
+
+def _products(lake: Lake, as_of: date) -> list[Gold]:
     site = ("departamento", "unidade_restaurante")
-    return {
-        "dim_data": (partial(dimensions.calendar, as_of), *dimensions.CALENDAR_DATES),
-        "dim_unidade": (dimensions.unit, "unidade_restaurante"),
-        "dim_departamento": (dimensions.department, *site),
-        "dim_cargo": (dimensions.job, "cargo"),
-        "dim_turno": (dimensions.shift, "turno"),
-        "dim_colaborador": (dimensions.employee, "colaborador", "cargo", "departamento", "turno"),
-        "dim_treinamento": (dimensions.course, "treinamento"),
-        "dim_candidato": (dimensions.candidate, "candidato"),
-        "dim_vaga": (dimensions.vacancy, "recrutamento_vaga", "departamento", "turno"),
-        "fato_quadro_colaboradores_mensal": (partial(facts.staff_monthly, as_of), "colaborador"),
-        "fato_ausencia": (facts.absence, "ausencia", "colaborador"),
-        "fato_movimentacao_colaborador": (facts.move, "movimentacao_colaborador"),
-        "fato_participacao_treinamento": (facts.attendance, "participacao_treinamento", "colaborador"),
-        "fato_recrutamento_candidatura": (facts.application, "candidatura", "recrutamento_vaga"),
-        "fato_recrutamento_vaga": (facts.vacancy, "recrutamento_vaga"),
-        "gold_headcount_mensal": (partial(indicators.headcount, as_of), "colaborador", *site, "cargo"),
-        "gold_turnover_mensal": (partial(indicators.turnover, as_of), "colaborador", *site),
-        "gold_absenteismo_mensal": (indicators.absenteeism, "ausencia", "colaborador", *site),
-        "gold_treinamentos_conformidade": (
-            indicators.training_compliance,
-            "participacao_treinamento",
-            "treinamento",
-            "colaborador",
-            *site,
-            "cargo",
-        ),
-        "gold_recrutamento_funil": (indicators.recruitment_funnel, "candidatura", "recrutamento_vaga", "departamento"),
-        "gold_custo_pessoal_estimado": (partial(indicators.staff_cost, as_of), "colaborador", *site, "cargo"),
-        "gold_painel_rh_executivo": (
-            partial(indicators.executive_panel, as_of),
-            "colaborador",
-            "ausencia",
-            "participacao_treinamento",
-            "candidatura",
-        ),
+    posts = ("colaborador", *site, "cargo")
+    attendance, vacancies = "participacao_treinamento", "recrutamento_vaga"
+    events = ("ausencia", attendance, "candidatura")
+    return [
+        _product("dim_data", partial(dimensions.calendar, as_of), *dimensions.CALENDAR_DATES),
+        _product("dim_unidade", dimensions.unit, "unidade_restaurante"),
+        _product("dim_departamento", dimensions.department, *site),
+        _product("dim_cargo", dimensions.job, "cargo"),
+        _product("dim_turno", dimensions.shift, "turno"),
+        _product("dim_colaborador", dimensions.employee, "colaborador", "cargo", "departamento", "turno"),
+        _product("dim_treinamento", dimensions.course, "treinamento"),
+        _product("dim_candidato", dimensions.candidate, "candidato"),
+        _product("dim_vaga", dimensions.vacancy, vacancies, "departamento", "turno"),
+        _product("fato_quadro_colaboradores_mensal", partial(facts.staff_monthly, as_of), "colaborador", cache=False),
+        _product("fato_ausencia", facts.absence, "ausencia", "colaborador"),
+        _product("fato_movimentacao_colaborador", facts.move, "movimentacao_colaborador"),
+        _product("fato_participacao_treinamento", facts.attendance, attendance, "colaborador"),
+        _product("fato_recrutamento_candidatura", facts.application, "candidatura", vacancies),
+        _product("fato_recrutamento_vaga", facts.vacancy, vacancies),
+        _product("gold_headcount_mensal", partial(indicators.headcount, as_of), *posts),
+        _product("gold_turnover_mensal", partial(indicators.turnover, as_of), "colaborador", *site),
+        _product("gold_absenteismo_mensal", indicators.absenteeism, "ausencia", "colaborador", *site),
+        _product("gold_treinamentos_conformidade", indicators.training_compliance, attendance, "treinamento", *posts),
+        _product("gold_recrutamento_funil", indicators.recruitment_funnel, "candidatura", vacancies, "departamento"),
+        _product("gold_custo_pessoal_estimado", partial(indicators.staff_cost, as_of), *posts),
+        _product("gold_painel_rh_executivo", partial(indicators.executive_panel, as_of), "colaborador", *events),
         # The report waits for every table and then measures all three layers in the lake itself.
-        QUALITY_REPORT: (lambda *_: quality.quality_report(lake), *[table.name for table in SOURCE_TABLES]),
-    }
+        _product(QUALITY_REPORT, lambda *_: quality.quality_report(lake), *[table.name for table in SOURCE_TABLES]),
+    ]

@@ -94,7 +94,9 @@ UNITS = SourceTable(
     rules=(
         *_IDENTIFIED,
         required("nome_unidade obrigatorio", "nome_unidade"),
-        one_of("tipo_unidade invalido", "tipo_unidade", ["restaurante", "cozinha_central", "delivery", "administrativo"]),
+        one_of(
+            "tipo_unidade invalido", "tipo_unidade", ["restaurante", "cozinha_central", "delivery", "administrativo"]
+        ),
         required("cidade obrigatoria", "cidade"),
         required("estado deve ter 2 letras maiusculas", "estado", "length(estado) = 2"),
         one_of("status invalido", "status", ["ativa", "inativa", "em_reforma"]),
@@ -147,7 +149,9 @@ JOBS = SourceTable(
         _not_negative("salario_base negativo", "salario_base"),
         _not_negative("faixa_salarial_min negativa", "faixa_salarial_min"),
         _not_negative("faixa_salarial_max negativa", "faixa_salarial_max"),
-        Check("faixa_salarial_min maior que faixa_salarial_max", "(faixa_salarial_min > faixa_salarial_max) IS NOT TRUE"),
+        Check(
+            "faixa_salarial_min maior que faixa_salarial_max", "(faixa_salarial_min > faixa_salarial_max) IS NOT TRUE"
+        ),
     ),
 )
 
@@ -169,7 +173,9 @@ SHIFTS = SourceTable(
         _readable("hora_inicio"),
         _readable("hora_fim"),
         required("ativo obrigatorio", "ativo"),
-        if_present("carga_horaria_semanal deve ser maior que zero", "carga_horaria_semanal", "carga_horaria_semanal > 0"),
+        if_present(
+            "carga_horaria_semanal deve ser maior que zero", "carga_horaria_semanal", "carga_horaria_semanal > 0"
+        ),
     ),
 )
 
@@ -231,7 +237,9 @@ EMPLOYEES = SourceTable(
         Check("cpf deve ter 11 digitos", f"length(cpf) = {CPF_DIGITS}"),
         required("matricula obrigatoria", "matricula"),
         _not_negative("salario_atual negativo", "salario_atual"),
-        if_present("data_desligamento menor que data_admissao", "data_desligamento", "data_desligamento >= data_admissao"),
+        if_present(
+            "data_desligamento menor que data_admissao", "data_desligamento", "data_desligamento >= data_admissao"
+        ),
         if_present("gerente_id igual ao id do colaborador", "gerente_id", "gerente_id <> id"),
         *_belongs_to("cargo_id", JOBS.name),
         *_belongs_to("departamento_id", DEPARTMENTS.name),
@@ -260,7 +268,9 @@ ABSENCES = SourceTable(
     rules=(
         *_IDENTIFIED,
         one_of(
-            "tipo_ausencia invalido", "tipo_ausencia", ["falta", "atestado", "ferias", "licenca", "afastamento", "atraso"]
+            "tipo_ausencia invalido",
+            "tipo_ausencia",
+            ["falta", "atestado", "ferias", "licenca", "afastamento", "atraso"],
         ),
         one_of("status_aprovacao invalido", "status_aprovacao", ["pendente", "aprovada", "recusada"]),
         _readable("data_solicitacao"),

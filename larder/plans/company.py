@@ -19,15 +19,16 @@ from larder.operators.calendar import monthly_totals
 from larder.operators.joins import drill_across
 from larder.personnel import jobs as personnel
 from larder.personnel.indicators import on_staff
-from larder.session import literal_rows, side_by_side
+from larder.session import BUILD_SETTINGS, defaults, literal_rows, side_by_side
 from larder.sources.lake import Lake
 
-_PACKAGES = {"fin": "larder.finance", "mkt": "larder.marketing", "rh": "larder.personnel"}
+_JOBS = {"fin": finance, "mkt": marketing, "rh": personnel}
 
 
 def products() -> list[tuple[str, Contract]]:
     """Every declared gold product with its domain."""
-    return [(domain, contract) for domain, package in _PACKAGES.items() for contract in packaged_contracts(package).values()]
+    declared = {domain: packaged_contracts(jobs.__package__) for domain, jobs in _JOBS.items()}
+    return [(domain, contract) for domain, contracts in declared.items() for contract in contracts.values()]
 
 
 def monthly_overview(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -81,5 +82,6 @@ def publish_and_audit(
         lambda: marketing.daily_run(spark, source_dir, lake.root),
         lambda: personnel.daily_run(spark, source_dir, lake.root, as_of),
     ]
-    side_by_side(spark, lambda run: run(), runs)
+    with defaults(spark, BUILD_SETTINGS):
+        side_by_side(spark, lambda run: run(), runs)
     return audit_lake(lake)

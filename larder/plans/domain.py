@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from larder.operators.profiling import row_counts
 from larder.plans.steps import Outcome, Step
-from larder.session import materialize, side_by_side
-from larder.sources.lake import Lake
+from larder.session import BUILD_SETTINGS, defaults, materialize, side_by_side
+from larder.sources.jdbc import Database, ingest_tables
+from larder.sources.lake import AUDIT_COLUMNS, Lake
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,19 @@ class Plan:
         """The keys, such as ``silver.lead``, of all steps in these layers."""
         return [key for key, step in self.steps.items() if step.layer in layers]
 
+    def start_from(self, layer: str) -> Plan:
+        """Take the tables that the lake already holds in a layer as they are, and build only on top of them."""
+        for key in self.keys(layer):
+            table = self.lake.table(self.domain, layer, self.steps[key].name)
+            if table.exists():
+                self._stored[key] = Outcome("ok", table.read().drop(*AUDIT_COLUMNS))
+        return self
+
+    def start_from_database(self, database: Database, schema: str | None = None) -> Plan:
+        """Fill the bronze layer from the like-named tables of a source database, in place of the exports."""
+        ingest_tables(database, self.lake, self.domain, [self.steps[key].name for key in self.keys("bronze")], schema)
+        return self.start_from("bronze")
+
     def needed_for(self, keys: Iterable[str]) -> list[str]:
         """These steps and all they depend on, inputs first."""
         needed = {self.steps[key].key for key in keys}
@@ -84,7 +98,7 @@ class Plan:
                     stopped.set()
                 return Outcome("failed", error=error)
 
-        with ThreadPoolExecutor(len(self.steps)) as pool:
+        with defaults(self.lake.spark, BUILD_SETTINGS), ThreadPoolExecutor(len(self.steps)) as pool:
             for key in needed:
                 futures[key] = pool.submit(inheritable_thread_target(self.lake.spark)(carry_out), self.steps[key])
         outcomes = {key: future.result() for key, future in futures.items()}

@@ -136,14 +136,15 @@ class Gold(Step):
 
     layer = "gold"
 
-    def __init__(self, contract: Contract, build: Callable[..., DataFrame], *inputs: str) -> None:
+    def __init__(self, contract: Contract, build: Callable[..., DataFrame], *inputs: str, cache: bool = True) -> None:
         super().__init__(contract.name, build, *inputs)
         self.contract = contract
+        self.cache = cache
 
     def view(self, built: DataFrame) -> Outcome:
         return Outcome("ok", cast_to_contract(built, self.contract))
 
     def store(self, built: DataFrame, lake: Lake, domain: str) -> Outcome:
         table = lake.table(domain, self.layer, self.name)
-        rows, refused_for = publish(cast_to_contract(built, self.contract), self.contract, table)
+        rows, refused_for = publish(cast_to_contract(built, self.contract), self.contract, table, self.cache)
         return Outcome("refused" if refused_for else "ok", rows)

@@ -18,13 +18,20 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
-# Every job gives the same results without these; they only suit its workload.
+# No setting here changes a result. The first are applied while tables are built, in any session.
+BUILD_SETTINGS = {
+    # Let Spark split a hot key also when the joined rows are persisted or joined by the same key again.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cleaning many columns in one generated method would make it too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+    **BUILD_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -36,6 +43,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session leaves open."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Name a fresh folder that every executor can reach, below ``spark.checkpoint.dir``."""
     context = spark.sparkContext

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.delimited import safe_names
+from larder.functions.delimited import safe_names, table_of_file
 from larder.operators.joins import lookup
+from larder.sources.lake import Lake, with_ingestion
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,15 +29,33 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.selectExpr("arquivo", "serial + shift AS linha", "texto")
 
 
-def read_as_text(spark: SparkSession, path: str, separator: str = ",", encoding: str = "UTF-8") -> DataFrame:
+def read_as_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """CSV files that share a header, as an all-text table with safe column names and the file in ``arquivo``.
 
-    Nothing is trimmed or taken for null: an empty field is ``''`` and ``NULL`` stays a word.
+    Nothing is trimmed or taken for null: an empty field is ``''`` and ``NULL`` stays a word. A
+    quoted field may span lines. ``options`` are those of Spark's reader, such as ``sep`` and ``encoding``.
     """
-    rows = spark.read.csv(path, header=True, sep=separator, encoding=encoding, escape='"', multiLine=True)
+    rows = spark.read.options(**options).csv(path, header=True, escape='"', multiLine=True, recursiveFileLookup=True)
     return with_safe_names(rows.select(F.col("_metadata.file_path").alias("arquivo"), "*")).fillna("")
 
 
+def ingest_csv_folder(lake: Lake, domain: str, folder: str, **options: str) -> dict[str, DataFrame]:
+    """Store any CSV files with headers as all-text bronze tables, and return these by name.
+
+    Files whose names differ only in folder and leading number, like ``a/01_lead.csv`` and
+    ``b/lead.csv``, make up one table.
+    """
+    files = lake.spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    # With every leading digit made a wildcard, a table has a handful of patterns however many files it has.
+    pattern = F.regexp_replace(F.substring_index("path", "/", -1), r"\G\d(?=\d*_)", "[0-9]")
+    stored = {}
+    for table, patterns in files.groupBy(table_of_file("path")).agg(F.collect_set(pattern)).collect():
+        rows = read_as_text(lake.spark, folder, pathGlobFilter=f"{{{','.join(patterns)}}}", **options)
+        stamped = with_ingestion(rows, "bronze", F.col("arquivo")).drop("arquivo")
+        stored[table] = lake.table(domain, "bronze", table).write(stamped)
+    return stored
+
+
 def with_safe_names(rows: DataFrame) -> DataFrame:
     """Rename the columns to distinct names of ASCII letters, digits and underscores, as strict formats demand."""
     names = rows.sparkSession.range(1).select(safe_names(F.lit(rows.columns))).first()[0]

@@ -95,21 +95,27 @@ def export_interactions(spark: SparkSession, source_dir: str, target_dir: str |
     return export_formats(read_export(spark, source_dir, "mkt_interacao"), target_dir or scratch_dir(spark, "export"))
 
 
-def back_up_tables(spark: SparkSession, sources: Mapping[str, str], target_dir: str, codec: str = "snappy") -> DataFrame:
+def _back_up(spark: SparkSession, source_path: str, backup_path: str, codec: str) -> tuple[int, int, int, int]:
+    """Copy one table, and give the rows of source and copy, then their bytes."""
+    source = spark.read.parquet(source_path)
+    stamped = source.withColumns({"_data_ingestao": F.current_timestamp(), "_data_exportacao": F.current_date()})
+    stamped.write.mode("overwrite").parquet(backup_path, compression=codec)
+    copy = spark.read.schema(stamped.schema).parquet(backup_path)
+    return source.count(), copy.count(), stored_bytes(spark, source_path), stored_bytes(spark, backup_path)
+
+
+def back_up_tables(
+    spark: SparkSession, sources: Mapping[str, str], target_dir: str, codec: str = "snappy"
+) -> DataFrame:
     """Back up Parquet tables, given by name and path, to ``<target_dir>/<codec>/<name>`` and compare each copy.
 
     A table that fails is reported with its ``error`` and does not stop the others. ``status`` is
-    ``OK`` if both sides have the same rows count, ``VAZIO`` if both are empty, else ``FALHA``.
+    ``OK`` if both sides have the same number of rows, ``VAZIO`` if both are empty, else ``FALHA``.
     """
 
     def back_up(name: str) -> tuple:
-        path = f"{target_dir}/{codec}/{name}"
         try:
-            source = spark.read.parquet(sources[name])
-            stamped = source.withColumns({"_data_ingestao": F.current_timestamp(), "_data_exportacao": F.current_date()})
-            stamped.write.mode("overwrite").parquet(path, compression=codec)
-            copy = spark.read.schema(stamped.schema).parquet(path)
-            return name, source.count(), copy.count(), stored_bytes(spark, sources[name]), stored_bytes(spark, path), None
+            return name, *_back_up(spark, sources[name], f"{target_dir}/{codec}/{name}", codec), None
         except Exception as error:
             log.warning("could not back up %s: %s", name, error)
             return name, 0, 0, 0, 0, str(error)

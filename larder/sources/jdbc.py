@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.session import scratch_dir
 from larder.sources.lake import Lake
 
 FETCH_ROWS = 10_000
@@ -35,14 +36,17 @@ class Database:
             raise ConnectionError("the database returned no row for the test query")
 
     def read(self, spark: SparkSession, table: str, split_column: str | None = None) -> DataFrame:
-        """A whole table. With ``split_column``, a whole-number column, ranges of it are read in parallel."""
-        if split_column is not None:
-            bounds = f'SELECT min("{split_column}") AS low, max("{split_column}") AS high FROM {table}'
-            low, high = self.query(spark, bounds).collect()[0]
-            if low is not None:
-                ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-                return self._read(spark, dbtable=table, partitionColumn=split_column, **ranges)
-        return self._read(spark, dbtable=table)
+        """A whole table, read in parallel by ranges of a whole-number column: by default, its first such column."""
+        whole = self._read(spark, dbtable=table)
+        column = split_column or next((name for name, kind in whole.dtypes if kind in ("int", "bigint")), None)
+        if column is None:
+            return whole
+        bounds = f'SELECT min("{column}") AS low, max("{column}") AS high FROM {table}'
+        low, high = self.query(spark, bounds).collect()[0]
+        if low is None:
+            return whole
+        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self._read(spark, dbtable=table, partitionColumn=column, **ranges)
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
         """Replace a table, rows and columns, inserting in batches."""
@@ -61,23 +65,17 @@ def embedded_database(spark: SparkSession) -> Database:
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("an embedded database is only visible in local mode; pass a real database")
-    return Database(f"jdbc:derby:{tempfile.mkdtemp(prefix='larder-')}/database;create=true")
+    return Database(f"jdbc:derby:{urlparse(scratch_dir(spark, 'database')).path};create=true")
 
 
 def ingest_tables(
-    database: Database, lake: Lake, domain: str, tables: Mapping[str, str | None], schema: str | None = None
+    database: Database, lake: Lake, domain: str, tables: Iterable[str], schema: str | None = None
 ) -> dict[str, DataFrame]:
-    """Copy source tables unchanged into a domain's bronze layer, replacing the previous copies.
-
-    ``tables`` maps each table to the column by which its reading is split, or to None. Returns the
-    stored copies.
-    """
+    """Copy source tables unchanged into a domain's bronze layer, replacing the previous copies, and return them."""
     targets = {name: lake.table(domain, "bronze", name) for name in tables}
     database.check_connection(lake.spark)
-    return {
-        name: targets[name].write(database.read(lake.spark, f"{schema}.{name}" if schema else name, split_column))
-        for name, split_column in tables.items()
-    }
+    prefix = f"{schema}." if schema else ""
+    return {name: target.write(database.read(lake.spark, prefix + name)) for name, target in targets.items()}
 
 
 def export_table(database: Database, rows: DataFrame, table: str, attempts: int = 2) -> None:

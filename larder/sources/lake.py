@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,7 @@ from larder.sources.tables import Table
 # Marketing, finance and personnel.
 DOMAINS = ("mkt", "fin", "rh")
 LAYERS = ("bronze", "silver", "quarantine", "gold")
+AUDIT_COLUMNS = ("data_ingestao", "fonte_origem", "data_processamento", "data_quarentena", "tabela_origem", "camada")
 
 
 class Lake:
@@ -26,6 +29,8 @@ class Lake:
             raise ValueError(f"unknown domain {domain!r}; choose from {', '.join(DOMAINS)}")
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
+        if not re.fullmatch(r"\w[\w -]*", name):
+            raise ValueError(f"{name!r} cannot be the name of a table")
         return f"{self.root}/{domain}/{layer}/{name}"
 
     def table(self, domain: str, layer: str, name: str) -> Table:

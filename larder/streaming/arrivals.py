@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.session import persisted
+from larder.session import defaults
 from larder.sources.tables import Table
 
 # No row is ever too late, so the ids seen are remembered for good. That state belongs on disk, not on the heap.
@@ -34,8 +34,8 @@ class Arrivals:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
-        return reader.parquet(self.folder)
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        return reader.schema(schema).parquet(self.folder)
 
     def start(
         self, rows: DataFrame, table: Table, store: Callable[[DataFrame, int], None], output_mode: str = "append"
@@ -43,24 +43,8 @@ class Arrivals:
         """Hand each batch of ``rows`` to ``store``. Progress is kept with the table, so a restart resumes there."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(store)
-        settings = rows.sparkSession.conf
-        unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-        for key in unset:
-            settings.set(key, _STATE_SETTINGS[key])
-        try:
+        with defaults(rows.sparkSession, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{table.path}/_progress")
-        finally:
-            for key in unset:
-                settings.unset(key)
-
-    def start_upserting(self, totals: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
-        """Upsert the groups that each batch changes. They carry whole totals, so a replay changes nothing."""
-
-        def upsert(rows: DataFrame, _batch: int) -> None:
-            with persisted(rows):
-                table.upsert(rows, keys)
-
-        return self.start(totals, table, upsert, output_mode="update")
 
 
 def append_once(table: Table, rows: DataFrame, batch: int) -> None:

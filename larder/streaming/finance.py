@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.finance import gold, silver
 from larder.functions.numbers import total
+from larder.session import persisted
 from larder.sources.lake import Lake
 from larder.streaming.arrivals import Arrivals
 
@@ -34,6 +35,15 @@ def daily_totals(entries: DataFrame) -> DataFrame:
 
 
 def cash_days(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
-    """Keep the daily cash totals current; an entry counts once, on its own day, however late it is booked."""
+    """Keep the daily cash totals current; an entry counts once, on its own day, however late it is booked.
+
+    A batch brings the whole new totals of the days it changes, so replaying it after a stop does no harm.
+    """
+    table = lake.table("fin", "gold", DAILY_TABLE)
+
+    def store(changed_days: DataFrame, _batch: int) -> None:
+        with persisted(changed_days):
+            table.upsert(changed_days, ["data", "grupo_dre"])
+
     totals = daily_totals(arrivals.read(lake.spark, CASH_BOOK_SCHEMA))
-    return arrivals.start_upserting(totals, lake.table("fin", "gold", DAILY_TABLE), ["data", "grupo_dre"])
+    return arrivals.start(totals, table, store, output_mode="update")

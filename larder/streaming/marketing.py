@@ -10,6 +10,8 @@ from larder.functions.temporal import parse_timestamp
 from larder.functions.text import lower_trim
 from larder.marketing import silver
 from larder.operators.cleaning import AS_IS, clean_or_drop
+from larder.operators.joins import split_by_keys
+from larder.session import persisted
 from larder.sources.lake import Lake, with_ingestion
 from larder.sources.tables import PartitionedTable
 from larder.streaming.arrivals import Arrivals, append_once
@@ -19,6 +21,7 @@ INTERACTION_SCHEMA = (
     "descricao string"
 )
 HOURLY_TABLE = "fato_campanha_hora"
+_HOUR = ("id_campanha", "hour_start")
 
 
 def interactions_to_silver(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
@@ -28,13 +31,31 @@ def interactions_to_silver(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
     return arrivals.start(cleaned, table, lambda rows, batch: append_once(table, with_ingestion(rows, "silver"), batch))
 
 
-def hourly_counts(contacts: DataFrame) -> DataFrame:
-    """Contacts, different leads and reservations per campaign and hour, from raw rows in a table or a stream.
+def campaign_hours(lake: Lake, arrivals: Arrivals, partition_format: str = "yyyy-MM") -> StreamingQuery:
+    """Keep contacts, different leads and reservations per campaign and hour current; no contact is too late.
 
-    A stream cannot count distinct values, and a set of leads per hour would grow without bound for
-    the always-on campaign. So every row stands for two facts, its contact and its lead's presence
-    in that hour. Each fact is let through only the first time, and plain counts do the rest.
+    An exact count of different leads cannot be updated from the last count, and as stream state
+    the leads of all hours would pile up for good. So the contacts are kept in a narrow table, and
+    the hours that a batch touches are counted again from it. Repeats, and with them a replayed
+    batch, drop out in that count. Both tables are split by month, or by day with the format
+    ``yyyy-MM-dd``, and a batch reads and rewrites only the partitions it touches.
     """
+    period = F.date_format(F.to_date("hour_start"), partition_format)
+    contacts = PartitionedTable(lake.spark, lake.path("mkt", "silver", "interacao_hora"), period)
+    hours = PartitionedTable(lake.spark, lake.path("mkt", "gold", HOURLY_TABLE), period)
+
+    def store(arrived: DataFrame, _batch: int) -> None:
+        with persisted(arrived):
+            contacts.append(arrived)
+            nearby = contacts.read_partitions(contacts.partitions_of(arrived))
+            known, _ = split_by_keys(nearby, arrived.select(*_HOUR).distinct())
+            with persisted(_count_per_hour(known)) as changed_hours:
+                hours.upsert(changed_hours, _HOUR)
+
+    return arrivals.start(_placed_in_hours(arrivals.read(lake.spark, INTERACTION_SCHEMA)), hours, store)
+
+
+def _placed_in_hours(contacts: DataFrame) -> DataFrame:
     cleaners = {
         "id_interacao": AS_IS,
         "id_lead": AS_IS,
@@ -42,30 +63,23 @@ def hourly_counts(contacts: DataFrame) -> DataFrame:
         "tipo": lower_trim,
         "data_hora": parse_timestamp,
     }
-    facts = clean_or_drop(contacts, cleaners, required=["id_campanha", "data_hora"]).selectExpr(
+    # date_trunc would pass the wall-clock time through the session's time zone.
+    return clean_or_drop(contacts, cleaners, required=["id_campanha", "data_hora"]).selectExpr(
         "id_campanha",
         "timestampadd(HOUR, hour(data_hora), cast(date(data_hora) AS timestamp_ntz)) AS hour_start",
-        "stack(2, true, id_interacao, tipo IN ('reserva', 'reserva feita'), false, id_lead, false)"
-        " AS (is_contact, id, is_reservation)",
+        "id_lead",
+        "id_interacao",
+        "tipo IN ('reserva', 'reserva feita') AS is_reservation",
     )
+
+
+def _count_per_hour(contacts: DataFrame) -> DataFrame:
     return (
-        facts.where("id IS NOT NULL")
-        .dropDuplicates(["id_campanha", "hour_start", "is_contact", "id"])
-        .groupBy("id_campanha", "hour_start")
+        contacts.distinct()
+        .groupBy(*_HOUR)
         .agg(
-            F.count_if("is_contact").alias("interactions"),
-            F.count_if(~F.col("is_contact")).alias("leads"),
+            F.count("*").alias("interactions"),
+            F.count_distinct("id_lead").alias("leads"),
             F.count_if("is_reservation").alias("reservations"),
         )
     )
-
-
-def campaign_hours(lake: Lake, arrivals: Arrivals, partition_format: str = "yyyy-MM") -> StreamingQuery:
-    """Keep the hourly counts per campaign current; a late contact revises its own hour.
-
-    A batch rewrites the partitions it touches: months, or days with the format ``yyyy-MM-dd``.
-    """
-    period = F.date_format(F.to_date("hour_start"), partition_format)
-    table = PartitionedTable(lake.spark, lake.path("mkt", "gold", HOURLY_TABLE), period)
-    counts = hourly_counts(arrivals.read(lake.spark, INTERACTION_SCHEMA))
-    return arrivals.start_upserting(counts, table, ["id_campanha", "hour_start"])

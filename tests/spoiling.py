@@ -15,7 +15,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-ODD_TEXTS = ["", " ", "NULL", " n/a ", "Ná", "???", "999", "\tx  y\n", "É 🍕", "a@b@c", "-", "-3", "0", "1,005", "9" * 20]
+ODD_TEXTS = ["", " ", "NULL", " n/a ", "Ná", "???", "999", "\tx  y\n", "É 🍕", "a@b@c"]
+ODD_TEXTS += ["-", "-3", "0", "1,005", "9" * 20]
 ODD_DATES = ["2024-02-30", " 31/01/2024", "29-02-2024", "2026/03/31", "2025-12-31", "2025-12-31T23:59:59", "0000-01-01"]
 ODD_VALUES = {
     pa.int32(): [0, 2**31 - 1],
@@ -52,5 +53,6 @@ def spoil(name: str, table: pa.Table) -> pa.Table:
     for row in chance.sample(rows, len(rows) // (30 if name == "rh_cadastro" else 5)):
         field = chance.choice([field for field in fields if row[field.name] is not None] or fields)
         texts = ODD_DATES if field.name.startswith("data_") else ODD_TEXTS
-        row[field.name] = chance.choice([None, *(texts if field.type == pa.string() else ODD_VALUES.get(field.type, []))])
+        odd = texts if field.type == pa.string() else ODD_VALUES.get(field.type, [])
+        row[field.name] = chance.choice([None, *odd])
     return pa.Table.from_pylist(rows + chance.choices(rows, k=len(rows) // 50), table.schema)

@@ -4,7 +4,7 @@ import itertools
 
 from larder.finance import jobs
 from larder.functions.delimited import safe_names, split_record, table_of_file
-from larder.sources.csv_files import read_as_text, read_lines
+from larder.sources.csv_files import ingest_csv_folder, read_lines
 from tests.support import evaluate, rows_of
 
 
@@ -51,11 +51,20 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, settings, tmp_pat
     assert found == [(n, f"{name},{n}") for n in range(1, 301) for name in "ab"]
 
 
-def test_any_csv_file_is_read_as_text(spark, tmp_path):
-    (tmp_path / "t.csv").write_text('1st,valor (R$),valor [R$]\n 007,NULL,\n"a,""b""\nc",,1.0\n')
-    rows = read_as_text(spark, str(tmp_path)).drop("arquivo")
-    assert rows.columns == ["col_1st", "valor__R__", "valor__R___1"]
-    assert rows_of(rows) == [(" 007", "NULL", ""), ('a,"b"\nc', "", "1.0")]
+def test_any_csv_files_become_all_text_tables(lake, tmp_path):
+    header = "1st,valor (R$),valor [R$]\n"
+    files = {
+        "a/01_t.csv": header + " 007,NULL,\n",
+        "b/t.csv": header + '"a,""b""\nc",,1.0\n',
+        "a/02_other_t.csv": "x\n1\n",
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(text)
+    stored = ingest_csv_folder(lake, "rh", str(tmp_path / "in"))
+    values = stored["t"].select("col_1st", "valor__R__", "valor__R___1")
+    assert rows_of(values) == [(" 007", "NULL", ""), ('a,"b"\nc', "", "1.0")]
+    assert rows_of(stored["other_t"].select("x", "camada")) == [("1", "bronze")]
 
 
 def test_delivered_files_reach_bronze_and_malformed_lines_quarantine(spark, lake, tmp_path):
@@ -71,7 +80,8 @@ def test_delivered_files_reach_bronze_and_malformed_lines_quarantine(spark, lake
     categories = lake.table("fin", "bronze", "categorias_despesa").read()
     assert rows_of(categories.select("linha", "nome", "descricao", "camada")) == [(2, "Luz, gás", "", "bronze")]
     assert categories.first().fonte_origem.endswith("01_categorias_despesa.csv")
-    assert rows_of(lake.table("fin", "bronze", "contas_pagar").read().select("linha", "data_pagamento")) == [(1, "NULL")]
+    payables = lake.table("fin", "bronze", "contas_pagar").read()
+    assert rows_of(payables.select("linha", "data_pagamento")) == [(1, "NULL")]
     assert rows_of(lake.table("fin", "quarantine", "linhas_malformadas").read().select("tabela", "linha", "texto")) == [
         ("categorias_despesa", 3, '2,"Alu'),
         ("categorias_despesa", 4, ""),

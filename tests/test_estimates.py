@@ -37,7 +37,8 @@ def test_reach_is_close_to_the_exact_count(spark, large_exports):
         SELECT id_campanha, period, count(*), count(DISTINCT id_lead)
         FROM (SELECT *, unnest([strftime(data_hora, '%Y-%m'), 'all']) AS period FROM ({marketing_sql.INTERACTIONS}))
         GROUP BY ALL ORDER BY ALL""")
-    for estimated, counted in zip(rows_of(marketing.campaign_reach(spark, large_exports)), exact.fetchall(), strict=True):
+    estimates = rows_of(marketing.campaign_reach(spark, large_exports))
+    for estimated, counted in zip(estimates, exact.fetchall(), strict=True):
         assert estimated[:3] == counted[:3]
         assert abs(estimated[3] - counted[3]) <= max(1, 0.05 * counted[3])
 
@@ -78,8 +79,8 @@ def test_a_lead_score_does_not_know_the_outcome(spark, spoiled_exports):
     since = date(2025, 7, 1)
     leads, interactions = marketing.plan(spark, spoiled_exports).view("silver.lead", "silver.interacao")
     hidden = leads.withColumn("status", F.when(F.col("data_entrada") < since, F.col("status")).otherwise("novo"))
-    known, unknown = (dict(conversion_scores(rows, interactions, since).drop("label").collect()) for rows in (leads, hidden))
-    assert known == pytest.approx(unknown)
+    known, unknown = (conversion_scores(rows, interactions, since).drop("label") for rows in (leads, hidden))
+    assert dict(known.collect()) == pytest.approx(dict(unknown.collect()))
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([1, 1], 1.0), ([0], 0.0), ([0, 1], 0.5)])

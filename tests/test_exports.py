@@ -11,7 +11,8 @@ from larder.sources.lake import export_path
 from tests.support import connect, rows_of
 
 # Texts made up to trip writers and readers.
-AWKWARD_TEXTS = [None, "", " ", " a ", '"', '""', 'a,"b"', "x\ny", "x\r\ny", "\r", "\\", "\\N", "NULL", "#", "🍕é", "z" * 40_000]
+AWKWARD_TEXTS = [None, "", " ", " a ", '"', '""', 'a,"b"', "x\ny", "x\r\ny", "\r", "\\", "\\N", "NULL", "#", "🍕é"]
+AWKWARD_TEXTS += ["z" * 40_000]
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def test_a_copy_that_differs_is_an_error(awkward, tmp_path, monkeypatch):
 
 def test_a_backup_goes_on_after_a_failure_and_can_be_repeated(spark, exports, tmp_path):
     spark.range(0).write.parquet(str(tmp_path / "empty"))
-    sources = {"gone": str(tmp_path / "gone"), "empty": str(tmp_path / "empty"), "leads": export_path(exports, "mkt_lead")}
+    sources = {"gone": f"{tmp_path}/gone", "empty": f"{tmp_path}/empty", "leads": export_path(exports, "mkt_lead")}
     size = spark.read.parquet(sources["leads"]).count()
     for _ in range(2):
         report = copies.back_up_tables(spark, sources, str(tmp_path), codec="zstd")
@@ -62,10 +63,10 @@ def test_a_database_table_reaches_bronze_unchanged_over_several_connections(spar
     database = embedded_database(spark)
     for _ in range(2):
         export_table(database, awkward, "source.things")
-        stored = ingest_tables(database, lake, "mkt", {"things": "id"}, schema="source")["things"]
+        stored = ingest_tables(database, lake, "mkt", ["things"], schema="source")["things"]
         assert Counter(stored.collect()) == Counter(awkward.collect())
     assert stored.dtypes == awkward.dtypes
-    assert database.read(spark, "source.things", "id").rdd.getNumPartitions() == database.connections
+    assert database.read(spark, "source.things").rdd.getNumPartitions() == database.connections
 
 
 def test_an_export_that_doubles_rows_is_an_error(spark):
@@ -82,4 +83,4 @@ def test_an_unknown_domain_is_refused_before_connecting(lake):
     database = Database("jdbc:nowhere://host", {"password": "made-up"})
     assert "made-up" not in repr(database)
     with pytest.raises(ValueError, match="unknown domain"):
-        ingest_tables(database, lake, "sales", {"things": None})
+        ingest_tables(database, lake, "sales", ["things"])

@@ -76,15 +76,18 @@ def test_amounts(spark):
 def test_ratios(spark):
     pairs = literal_rows(spark, [(201, 200), (-201, 200), (1, 0), (1, -2)], "part int, whole int")
     found = pairs.select(
-        numbers.ratio("part", "whole"), numbers.ratio_or_zero("part", "whole"), numbers.rounded_ratio("part", "whole", 2)
+        numbers.ratio("part", "whole"),
+        numbers.ratio_or_zero("part", "whole"),
+        numbers.rounded_ratio("part", "whole", 2),
     )
     assert found.collect() == [(1.005, 1.005, 1.01), (-1.005, -1.005, -1.01), (None, 0.0, None), (-0.5, 0.0, -0.5)]
 
 
 def test_dates_must_be_real_and_exactly_written(spark):
     readable = dict.fromkeys(["2024-02-29", "29/02/2024", "29-02-2024"], date(2024, 2, 29))
-    wrong = ["2023-02-29", "0000-01-01", "2024/02/29", " 2024-02-29", "2024-02-29\n", "2024-2-9", "5/3/24", "NaT", "", None]
-    check(spark, temporal.parse_date("v"), {**readable, **dict.fromkeys(wrong)})
+    unreal = dict.fromkeys(["2023-02-29", "0000-01-01"])
+    wrong = ["2024/02/29", " 2024-02-29", "2024-02-29\n", "2024-2-9", "5/3/24", "NaT", "", None]
+    check(spark, temporal.parse_date("v"), {**readable, **unreal, **dict.fromkeys(wrong)})
     check(spark, temporal.parse_date("v", temporal.ALL_DATE_FORMATS), {"2024/02/29": date(2024, 2, 29)})
 
 
@@ -92,8 +95,9 @@ def test_dates_must_be_real_and_exactly_written(spark):
 def test_times_are_wall_clock_times_in_every_zone(spark, settings, zone):
     settings({"spark.sql.session.timeZone": zone})
     skipped_by_summer_time = datetime(2018, 11, 4, 0, 30, 5)
+    spellings = [" 2018-11-04 00:30:05 ", "04/11/2018 00:30:05", "2018-11-04T00:30:05"]
     cases = {
-        **dict.fromkeys([" 2018-11-04 00:30:05 ", "04/11/2018 00:30:05", "2018-11-04T00:30:05"], skipped_by_summer_time),
+        **dict.fromkeys(spellings, skipped_by_summer_time),
         "2018-11-04 00:30:05.678": skipped_by_summer_time.replace(microsecond=678_000),
         **dict.fromkeys(["2018-11-04", "2018-11-04 24:00:00", "2018-11-04 23:59:60", "2018-11-04 00:30:05Z"]),
     }

@@ -113,7 +113,8 @@ def test_only_privileged_groups_see_personal_data(people):
 
 def test_service_levels_at_their_limits(spark):
     at = datetime(2026, 1, 1, 6)
-    events = literal_rows(spark, [(1, at - timedelta(hours=1)), (None, at + timedelta(seconds=1))], "id int, t timestamp_ntz")
+    times = [(1, at - timedelta(hours=1)), (None, at + timedelta(seconds=1))]
+    events = literal_rows(spark, times, "id int, t timestamp_ntz")
 
     def level(rows, moment):
         return tuple(service_levels(rows, {"p": "id"}, F.col("t"), "hourly", moment).first())[1:]
@@ -126,7 +127,8 @@ def test_service_levels_at_their_limits(spark):
 def test_usage_reports_cover_the_last_thirty_days(spark):
     first, too_old, as_of = date(2024, 1, 16), date(2024, 1, 15), date(2024, 2, 15)
     tables = ["fin.gold.a", "fin.gold.b", "fin.gold.b", "fin.tmp.c", "mkt.gold.a"]
-    log = literal_rows(spark, [(too_old, "fin.gold.a"), *[(first, name) for name in tables]], "event_date date, tabela string")
+    accesses = [(too_old, "fin.gold.a"), *[(first, name) for name in tables]]
+    log = literal_rows(spark, accesses, "event_date date, tabela string")
     assert accesses_by_table(log, "fin", as_of).collect() == [
         ("fin.gold.b", "3_gold", 2, 3),
         ("fin.gold.a", "3_gold", 1, 3),

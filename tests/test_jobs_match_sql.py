@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from larder.finance import duckdb_sql as finance_sql
@@ -98,6 +100,19 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, spoiled_exports):
+    """The selected comparisons, running several at a time: on small data one job keeps one core busy."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, spoiled_exports), spoiled_exports, STATEMENTS[job])
+
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: f"{job.__module__.split('.')[1]}.{job.__name__}")
-def test_job_on_spoiled_exports(spark, spoiled_exports, job):
-    assert_matches_sql(job(spark, spoiled_exports), spoiled_exports, STATEMENTS[job])
+def test_job_on_spoiled_exports(comparisons, job):
+    comparisons[job].result()

@@ -83,8 +83,9 @@ def test_one_table_can_be_looked_up_in_several_roles(spark):
         lambda rows: flag_duplicates(rows, ["key"], "twice"),
         lambda rows: with_group_total(rows, ["key"], "id", "total"),
         lambda rows: split_by_keys(rows, rows.select("key").distinct())[0],
+        lambda rows: lookup(rows, flag_duplicates(rows, ["id"], "twice"), {"key": "id"}, "twice"),
     ],
-    ids=["duplicates", "group total", "split"],
+    ids=["duplicates", "group total", "split", "parent joined by its own key"],
 )
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings, operator, hot_key):
     settings(
@@ -95,7 +96,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings, op
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
-    rows = spark.range(30_000, numPartitions=8).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key", "md5(id || '')")
+    key = f"if(id % 3 = 0, {hot_key}, id) AS key"
+    rows = spark.range(30_000, numPartitions=8).selectExpr("id", key, "md5(string(id)) AS payload")
     result = operator(rows)
     assert len(result.collect()) == 30_000
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
@@ -130,7 +132,8 @@ def test_monthly_totals_equal_the_expanded_spans(spark):
     spans = []
     for _ in range(40):
         first = date(2015, 1, 1) + timedelta(chance.randrange(3000))
-        spans.append((chance.choice(["a", None]), first, first + timedelta(chance.randrange(-60, 200)), chance.randrange(9)))
+        last = first + timedelta(chance.randrange(-60, 200))
+        spans.append((chance.choice(["a", None]), first, last, chance.randrange(9)))
     expected = Counter()
     for key, first, last, amount in spans:
         for month in range(first.year * 12 + first.month - 1, last.year * 12 + last.month):
@@ -142,7 +145,12 @@ def test_monthly_totals_equal_the_expanded_spans(spark):
 
 def test_history_does_not_depend_on_how_changes_are_loaded(spark):
     day = [date(2024, 1, n) for n in (1, 5, 9)]
-    changes = [(1, 1, day[0], "cook", 10), (1, 2, day[2], None, 30), (1, 4, day[1], "chef", None), (1, 3, day[1], "x", 20)]
+    changes = [
+        (1, 1, day[0], "cook", 10),
+        (1, 2, day[2], None, 30),
+        (1, 4, day[1], "chef", None),
+        (1, 3, day[1], "waiter", 20),
+    ]
     history = None
     for load in (changes[:2], [changes[2], (2, 5, day[0], None, None)], changes[3:], changes[:2]):
         rows = literal_rows(spark, load, "person int, id int, valid_from date, job string, pay int")

@@ -7,13 +7,16 @@ from larder.__main__ import main
 from larder.finance import duckdb_sql as finance_sql
 from larder.finance import jobs as finance
 from larder.finance.incremental import IncrementalStatement
+from larder.marketing import duckdb_sql as marketing_sql
+from larder.marketing import jobs as marketing
 from larder.personnel import duckdb_sql as personnel_sql
 from larder.personnel import jobs as personnel
 from larder.personnel.quality import quality_report
 from larder.plans import company
 from larder.plans.domain import Plan, StepFailed
 from larder.plans.steps import Silver
-from larder.sources.lake import Lake, read_export
+from larder.sources.jdbc import embedded_database
+from larder.sources.lake import AUDIT_COLUMNS, Lake, read_export
 from tests.spoiling import copy_exports
 from tests.support import assert_matches_sql, rows_of
 
@@ -73,12 +76,36 @@ def test_stored_rows_carry_their_lineage_and_no_raw_tax_number(published):
 def test_every_key_of_a_fact_is_in_its_dimension(published):
     lake, _ = published
     absences = lake.table("rh", "gold", "fato_ausencia").read()
-    for role, name in {"aprovador": "colaborador", "cargo": "cargo", "departamento": "departamento", "data_fim": "data"}.items():
+    roles = {"aprovador": "colaborador", "cargo": "cargo", "departamento": "departamento", "data_fim": "data"}
+    for role, name in roles.items():
         used = absences.select(f"{role}_sk").dropna()
         assert not used.isEmpty()
         assert used.subtract(lake.table("rh", "gold", f"dim_{name}").read().select(f"{name}_sk")).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("jobs", "product", "sql"),
+    [
+        (marketing, "gold.dim_perfil_cliente_segmento", marketing_sql.CLIENT_PROFILE),
+        (personnel, "gold.gold_painel_rh_executivo", personnel_sql.EXECUTIVE_PANEL),
+    ],
+    ids=["mkt", "rh"],
+)
+def test_a_product_can_be_rebuilt_from_stored_silver_alone(spark, published, exports, jobs, product, sql):
+    lake, _ = published
+    assert_matches_sql(jobs.plan(spark, "no exports", lake.root).start_from("silver").produce(product), exports, sql)
+
+
+def test_a_source_database_can_stand_in_for_the_exports(spark, lake, published, exports):
+    database, from_database = embedded_database(spark), marketing.plan(spark, "no exports", lake.root)
+    for key in from_database.keys("bronze"):
+        layer, name = key.split(".")
+        rows = published[0].table("mkt", layer, name).read().drop(*AUDIT_COLUMNS)
+        database.overwrite(rows.drop("nome") if name == "cliente_segmento" else rows, name)
+    profile = from_database.start_from_database(database).produce("gold.dim_perfil_cliente_segmento")
+    assert_matches_sql(profile, exports, marketing_sql.CLIENT_PROFILE)
+
+
 def test_a_bad_delivery_is_refused_and_leaves_the_last_statement(spark, lake, exports, tmp_path):
     def negate_amounts(name, table):
         if name != "fin_fluxo_caixa":

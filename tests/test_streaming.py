@@ -45,8 +45,10 @@ def test_contacts_are_stored_once(lake, run_with_a_stop):
 
 
 def test_a_late_contact_revises_its_hour_and_a_known_lead_counts_once(lake, run_with_a_stop):
-    first = [contact(1, 1, "2024-01-01 10:00:00"), contact(2, 1, "2024-01-09 10:00:00"), contact(3, 1, "2025-06-01 08:00:00")]
-    second = [first[0], contact(4, 1, "01/01/2024 10:59:59", " RESERVA "), contact(5, None, "2024-01-01 10:30:00", None)]
+    times = ["2024-01-01 10:00:00", "2024-01-09 10:00:00", "2025-06-01 08:00:00"]
+    first = [contact(number, 1, time) for number, time in enumerate(times)]
+    late = [contact(4, 1, "01/01/2024 10:59:59", " RESERVA "), contact(5, None, "2024-01-01 10:30:00", None)]
+    second = [first[0], *late]
     run_with_a_stop(marketing.campaign_hours, marketing.INTERACTION_SCHEMA, first, second)
     assert rows_of(lake.table("mkt", "gold", marketing.HOURLY_TABLE).read()) == [
         (7, datetime(2024, 1, 1, 10), 3, 1, 1),

@@ -49,7 +49,8 @@ def test_each_version_keeps_its_rows_and_schema(spark, table):
     assert table.read().columns == ["name"]
     table.restore(0)
     assert (ids(table.read()), ids(table.read(0)), table.read(1).count()) == ([0, 1, 2], [0, 1, 2], 0)
-    assert rows_of(table.history().drop("committed_at")) == [(0, "WRITE", False), (1, "WRITE", False), (2, "RESTORE", True)]
+    history = table.history().drop("committed_at")
+    assert rows_of(history) == [(0, "WRITE", False), (1, "WRITE", False), (2, "RESTORE", True)]
     assert table.obsolete_folders(keep=1) == [f"{table.path}/v00000001"]
 
 
