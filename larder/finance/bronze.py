@@ -88,11 +88,10 @@ def csv_table(lines: DataFrame, table: str) -> DataFrame:
     own = lines.where(F.col("arquivo").contains(table) & (table_of_file("arquivo") == table))
     if table != TABLE_WITHOUT_HEADER:
         own = own.where("linha <> 1")
-    return (
-        compute_once(own, ["arquivo", "linha", split_record("texto").alias("campos")])
-        .where(F.size("campos") == len(fields))
-        .selectExpr("arquivo", "linha", *[f"campos[{position}] AS {name}" for position, name in enumerate(fields)])
-    )
+    records = compute_once(own, ["arquivo", "linha", split_record("texto").alias("campos")])
+    # Unlike [], get cannot fail if Spark tests a later condition on a field before the number of fields.
+    values = [f"get(campos, {position}) AS {name}" for position, name in enumerate(fields)]
+    return records.where(F.size("campos") == len(fields)).selectExpr("arquivo", "linha", *values)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None, csv_
         Gold(contracts["fato_movimento_caixa"], gold.cash_fact, "silver.fluxo_caixa", cache=False),
         Gold(contracts["fato_dre_mensal"], gold.income_statement, "gold.fato_movimento_caixa"),
     ]
-    return Plan(Lake(spark, lake_dir), "fin", steps)
+    return Plan(Lake(spark, lake_dir), "fin", steps, compute_first=["raw.fin_csv"] if csv_dir else [])
 
 
 def daily_run(

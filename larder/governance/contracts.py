@@ -23,7 +23,7 @@ from __future__ import annotations
 import functools
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from larder.functions import quoted
 from larder.operators.grouping import measure
-from larder.session import persisted
+from larder.session import literal_rows, persisted
 from larder.sources.tables import Table
 
 try:
@@ -186,3 +186,17 @@ def publish(rows: DataFrame, contract: Contract, table: Table, cache: bool = Tru
                 return Publication(table.write(rows))
     log.warning("%s was not published: %s", contract.name, ", ".join(f"{check} ({column})" for check, column in failed))
     return Publication(rows, failed)
+
+
+def publish_in_turn(candidates: Iterable[DataFrame], contract: Contract, table: Table) -> DataFrame:
+    """Offer a backlog of loads to a table in order, reporting each one's fate and what readers saw after it.
+
+    ``outcome`` is ``published`` or the first check that failed.
+    """
+    attempts = []
+    for attempt, candidate in enumerate(candidates, start=1):
+        rows, refused_for = publish(candidate, contract, table, cache=False)
+        outcome = refused_for[0].check_name if refused_for else "published"
+        attempts.append((attempt, outcome, rows.count(), table.read().count() if table.exists() else 0))
+    schema = "attempt int, outcome string, candidate_rows bigint, visible_rows bigint"
+    return literal_rows(table.spark, attempts, schema)

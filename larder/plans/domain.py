@@ -38,7 +38,7 @@ class Plan:
         self.domain = domain
         self.steps = {step.key: step for step in steps}
         self._compute_first = compute_first
-        self._stored: dict[str, Outcome] = {}
+        self._outcomes: dict[str, Outcome] = {}
 
     def keys(self, *layers: str) -> list[str]:
         """The keys, such as ``silver.lead``, of all steps in these layers."""
@@ -49,7 +49,7 @@ class Plan:
         for key in self.keys(layer):
             table = self.lake.table(self.domain, layer, self.steps[key].name)
             if table.exists():
-                self._stored[key] = Outcome("ok", table.read().drop(*AUDIT_COLUMNS))
+                self._outcomes[key] = Outcome("ok", table.read().drop(*AUDIT_COLUMNS))
         return self
 
     def start_from_database(self, database: Database, schema: str | None = None) -> Plan:
@@ -59,9 +59,11 @@ class Plan:
 
     def needed_for(self, keys: Iterable[str]) -> list[str]:
         """These steps and all they depend on, inputs first."""
-        needed = {self.steps[key].key for key in keys}
+        needed = set(keys)
+        if unknown := needed - set(self.steps):
+            raise ValueError(f"{self.domain} has no table {', '.join(sorted(unknown))}")
         for step in reversed(self.steps.values()):
-            if step.key in needed and step.key not in self._stored:
+            if step.key in needed and not self._is_stored(step.key):
                 needed.update(step.inputs)
         return [key for key in self.steps if key in needed]
 
@@ -69,58 +71,65 @@ class Plan:
         """Store one table and return its rows, also if its contract refuses them."""
         return self.run([key])[key].rows
 
+    def view(self, *keys: str) -> list[DataFrame]:
+        """The rows of these tables, without storing anything in the lake."""
+        outcomes = self.run([], view=keys)
+        return [outcomes[key].rows for key in keys]
+
     def run(self, store: Collection[str], view: Collection[str] = (), keep_going: bool = False) -> dict[str, Outcome]:
         """Store some tables and prepare others for reading; independent ones are built side by side.
 
         A step is skipped if one of its inputs was refused or failed. The first failure stops the
         run with :class:`StepFailed`, unless ``keep_going`` lets the unaffected tables finish.
         """
-        needed = self.needed_for([*store, *view])
+        spark, needed = self.lake.spark, self.needed_for([*store, *view])
         readers = Counter([*view, *(key for reader in needed for key in self.steps[reader].inputs)])
         futures: dict[str, Future[Outcome]] = {}
         stopped = Event()
 
         def carry_out(step: Step) -> Outcome:
-            if step.key in self._stored:
-                return self._stored[step.key]
+            if self._is_stored(step.key):
+                return self._outcomes[step.key]
             inputs = [futures[key].result() for key in step.inputs]
             if stopped.is_set() or any(outcome.status != "ok" for outcome in inputs):
                 return Outcome("skipped")
             try:
-                built = step.build(*[outcome.rows for outcome in inputs])
-                if step.key in store:
-                    return step.store(built, self.lake, self.domain)
-                reused = step.key in self._compute_first or (step.layer == "silver" and readers[step.key] > 1)
-                return step.view(materialize(built, step.name) if reused else built)
+                return self._build(step, inputs, step.key in store, readers[step.key])
             except Exception as error:
                 log.error("%s.%s failed: %s", self.domain, step.key, error)
                 if not keep_going:
                     stopped.set()
                 return Outcome("failed", error=error)
 
-        with defaults(self.lake.spark, BUILD_SETTINGS), ThreadPoolExecutor(len(self.steps)) as pool:
+        with defaults(spark, BUILD_SETTINGS), ThreadPoolExecutor(len(self.steps)) as pool:
             for key in needed:
-                futures[key] = pool.submit(inheritable_thread_target(self.lake.spark)(carry_out), self.steps[key])
+                futures[key] = pool.submit(inheritable_thread_target(spark)(carry_out), self.steps[key])
         outcomes = {key: future.result() for key, future in futures.items()}
-        self._stored.update({key: outcomes[key] for key in store})
+        self._outcomes.update({key: outcomes[key] for key in store})
         for key, outcome in outcomes.items():
             if outcome.error and not keep_going:
                 raise StepFailed(f"{self.domain}.{key} failed: {outcome.error}") from outcome.error
         return outcomes
 
-    def view(self, *keys: str) -> list[DataFrame]:
-        """The rows of these tables, computed from the raw exports without storing anything in the lake."""
-        outcomes = self.run([], view=keys)
-        return [outcomes[key].rows for key in keys]
-
     def report(self) -> DataFrame:
         """For every table this plan was asked to store: ``camada``, ``tabela``, ``status`` and its rows in the lake."""
         labels = [
             (layer, self.steps[key].name, outcome.status)
-            for key, outcome in self._stored.items()
+            for key, outcome in self._outcomes.items()
             for layer in self.steps[key].stored_layers
         ]
         stored = side_by_side(
             self.lake.spark, lambda label: self.lake.read_or_empty(self.domain, *label[:2], "id bigint"), labels
         )
         return row_counts(dict(zip(labels, stored)), "camada string, tabela string, status string")
+
+    def _is_stored(self, key: str) -> bool:
+        return key in self._outcomes and self._outcomes[key].status == "ok"
+
+    def _build(self, step: Step, inputs: Iterable[Outcome], store: bool, readers: int) -> Outcome:
+        built = step.build(*[outcome.rows for outcome in inputs])
+        if store:
+            return step.store(built, self.lake, self.domain)
+        if step.key in self._compute_first or (step.layer == "silver" and readers > 1):
+            built = materialize(built, step.name)
+        return step.view(built)

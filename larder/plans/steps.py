@@ -17,7 +17,7 @@ from larder.functions.keys import row_hash
 from larder.governance.contracts import Contract, cast_to_contract, publish
 from larder.operators.joins import union_all
 from larder.operators.validation import accepted, rejected
-from larder.session import persisted
+from larder.session import persisted, side_by_side
 from larder.sources.lake import Lake, with_ingestion, with_processing
 from larder.sources.tables import Table
 
@@ -123,11 +123,12 @@ class Validated(Step):
         return Outcome("ok", accepted(built), all_rows=built)
 
     def store(self, built: DataFrame, lake: Lake, domain: str) -> Outcome:
-        def write(layer: str, rows: DataFrame) -> DataFrame:
+        def write(layer: str) -> DataFrame:
+            rows = accepted(built) if layer == "silver" else rejected(built)
             return _write(lake.table(domain, layer, self.name), with_processing(rows, self.name, layer), rows.columns)
 
         with persisted(built):
-            silver, quarantine = write("silver", accepted(built)), write("quarantine", rejected(built))
+            silver, quarantine = side_by_side(lake.spark, write, self.stored_layers)
         return Outcome("ok", silver, all_rows=union_all([silver, quarantine]))
 
 

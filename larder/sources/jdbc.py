@@ -7,7 +7,11 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from larder.functions.numbers import total
+from larder.operators.joins import union_all
+from larder.operators.profiling import null_cells
 from larder.session import scratch_dir
 from larder.sources.lake import Lake
 
@@ -78,6 +82,20 @@ def ingest_tables(
     return {name: target.write(database.read(lake.spark, prefix + name)) for name, target in targets.items()}
 
 
+def ingestion_report(domain: str, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Figures by which bronze copies can be compared with their source: rows, different ids and null values."""
+    return union_all(
+        rows.agg(
+            F.lit(domain).alias("dominio"),
+            F.lit(name).alias("tabela"),
+            F.count("*").alias("registros"),
+            F.count_distinct(rows[0]).alias("distinct_ids"),
+            total(null_cells(rows)).alias("null_cells"),
+        )
+        for name, rows in stored.items()
+    )
+
+
 def export_table(database: Database, rows: DataFrame, table: str, attempts: int = 2) -> None:
     """Replace a serving table by stored rows, and fail unless it then holds exactly as many.
 

@@ -16,7 +16,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from larder.operators.joins import split_by_keys
+from larder.operators.joins import drill_across, split_by_keys, union_all
 from larder.session import literal_rows
 from larder.sources.filesystem import FileSystem
 
@@ -75,6 +75,18 @@ class Table:
         found = self.version(version)
         return self._scan(found.schema, found.folders)
 
+    def read_all_versions(self) -> DataFrame:
+        """The rows of every version, each with its ``version`` number, to compare them or trace a row."""
+        return union_all(
+            self._scan(version.schema, version.folders).selectExpr(f"{version.number} AS version", "*")
+            for version in self.versions()
+        )
+
+    def history_with_total(self, amount: str) -> DataFrame:
+        """The history with each version's rows (``registros``) and sum of a column, in which a bad load stands out."""
+        contents = self.read_all_versions().selectExpr("version", "1 AS registros", f"{amount} AS {amount}_total")
+        return self.history().join(drill_across([contents], ["version"]), "version", "left").fillna(0)
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace rows and schema, and return the rows as stored."""
         version = self._commit("WRITE", rows.schema.jsonValue(), self._save(rows))

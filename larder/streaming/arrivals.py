@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.session import defaults
+from larder.session import BUILD_SETTINGS, defaults
 from larder.sources.tables import Table
 
 # No row is ever too late, so the ids seen are remembered for good. That state belongs on disk, not on the heap.
@@ -43,7 +43,7 @@ class Arrivals:
         """Hand each batch of ``rows`` to ``store``. Progress is kept with the table, so a restart resumes there."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(store)
-        with defaults(rows.sparkSession, _STATE_SETTINGS):
+        with defaults(rows.sparkSession, {**BUILD_SETTINGS, **_STATE_SETTINGS}):
             return writer.start(checkpointLocation=f"{table.path}/_progress")
 
 

@@ -5,6 +5,9 @@ from larder.sources.lake import Lake
 from tests.spoiling import copy_exports, spoil
 from tests.support import data_dir
 
+# Thousands of tiny jobs gain nothing from the optimising compiler or a concurrent garbage collector.
+_JVM_FOR_TINY_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,10 +17,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs gain nothing from the JVM's slow optimising compiler.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Dderby.stream.error.file={scratch}/derby.log"
-        ),
+        "spark.driver.extraJavaOptions": f"{_JVM_FOR_TINY_JOBS} -Dderby.stream.error.file={scratch}/derby.log",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.maxPlanStringLength": "20000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
