@@ -75,4 +75,4 @@ def parse_time_of_day(value: ColumnOrName) -> Column:
 
 def year_month(day: ColumnOrName) -> Column:
     """The month of a date or wall-clock time, as ``yyyy-MM``."""
-    return F.date_format(day, "yyyy-MM")
+    return F.substring(F.to_date(day).cast("string"), 1, len("yyyy-MM"))

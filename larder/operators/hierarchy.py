@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.grouping import with_preceding_max
@@ -19,10 +19,9 @@ from larder.session import materialize
 
 
 def _save_and_count(nodes: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """Store one pass, counting on the way the nodes that meet a SQL condition."""
-    seen = Observation()
-    saved = materialize(nodes.observe(seen, F.count_if(F.expr(condition)).alias("nodes")), "hierarchy")
-    return saved, seen.get["nodes"]
+    """Store one pass, and count the nodes that meet a SQL condition."""
+    saved = materialize(nodes, "hierarchy")
+    return saved, saved.where(condition).count()
 
 
 def trace_to_top(nodes: DataFrame) -> DataFrame:

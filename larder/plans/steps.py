@@ -9,8 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from larder.functions import quoted
 from larder.functions.keys import row_hash
@@ -40,9 +39,9 @@ class Outcome:
 
 def _write(table: Table, stamped: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace a table by rows with audit columns, log their number, and return the stored ``columns``."""
-    written = Observation()
-    stored = table.write(stamped.observe(written, F.count("*").alias("rows")))
-    log.info("stored %d rows in %s", written.get["rows"], table.path)
+    stored = table.write(stamped)
+    if log.isEnabledFor(logging.INFO):
+        log.info("stored %d rows in %s", stored.count(), table.path)
     return stored.selectExpr(*map(quoted, columns))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
-Outcome = TypeVar("Outcome")
+Result = TypeVar("Result")
 
 # No setting here changes a result. The first are applied while tables are built, in any session.
 BUILD_SETTINGS = {
@@ -83,7 +83,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them; lost parts are recomputed."""
-    rows.persist()
+    with defaults(rows.sparkSession, BUILD_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -102,8 +103,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType
 
 
 def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Outcome], items: Iterable[Item], at_once: int = 12
-) -> list[Outcome]:
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 12
+) -> list[Result]:
     """Run ``job`` for every item concurrently, so that small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

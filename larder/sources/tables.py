@@ -109,6 +109,12 @@ class Table:
         saved = self._save(kept.unionByName(changes))
         self._commit("UPSERT", schema, [*sorted(set(folders) - set(affected)), *saved])
 
+    def compact(self) -> None:
+        """Gather the many small folders that appends leave into one, as a version with the same rows."""
+        current = self.version()
+        rows = self._scan(current.schema, current.folders).hint("rebalance")
+        self._commit("COMPACT", current.schema, self._save(rows), current.batch)
+
     def restore(self, version: int) -> None:
         """Make an earlier version current again by adding a version that shares its files."""
         earlier = self.version(version)

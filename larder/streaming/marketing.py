@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.functions.temporal import parse_timestamp
+from larder.functions.temporal import parse_timestamp, year_month
 from larder.functions.text import lower_trim
 from larder.marketing import silver
 from larder.operators.cleaning import AS_IS, clean_or_drop
@@ -31,16 +31,16 @@ def interactions_to_silver(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
     return arrivals.start(cleaned, table, lambda rows, batch: append_once(table, with_ingestion(rows, "silver"), batch))
 
 
-def campaign_hours(lake: Lake, arrivals: Arrivals, partition_format: str = "yyyy-MM") -> StreamingQuery:
+def campaign_hours(lake: Lake, arrivals: Arrivals, split_by_day: bool = False) -> StreamingQuery:
     """Keep contacts, different leads and reservations per campaign and hour current; no contact is too late.
 
     An exact count of different leads cannot be updated from the last count, and as stream state
     the leads of all hours would pile up for good. So the contacts are kept in a narrow table, and
     the hours that a batch touches are counted again from it. Repeats, and with them a replayed
-    batch, drop out in that count. Both tables are split by month, or by day with the format
-    ``yyyy-MM-dd``, and a batch reads and rewrites only the partitions it touches.
+    batch, drop out in that count. Both tables are split by month or by day, a choice that is made
+    once, and a batch reads and rewrites only the partitions it touches.
     """
-    period = F.date_format(F.to_date("hour_start"), partition_format)
+    period = F.to_date("hour_start").cast("string") if split_by_day else year_month("hour_start")
     contacts = PartitionedTable(lake.spark, lake.path("mkt", "silver", "interacao_hora"), period)
     hours = PartitionedTable(lake.spark, lake.path("mkt", "gold", HOURLY_TABLE), period)
 

@@ -54,6 +54,16 @@ def test_a_run_can_go_on_with_what_does_not_depend_on_a_failure(plan_with_a_brok
     ]
 
 
+def test_a_run_logs_what_it_stored_and_leaves_the_session_as_it_was(spark, plan_with_a_broken_step, settings, caplog):
+    key = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    settings({key: "true"})
+    spark.conf.unset(key)
+    with caplog.at_level("INFO", logger="larder"):
+        plan_with_a_broken_step.produce("silver.good")
+    assert "stored 3 rows" in caplog.text
+    assert spark.conf.get(key, None) is None
+
+
 def test_all_published_products_keep_their_contracts(published):
     _, audit = published
     assert audit.select("dominio", "tabela").distinct().count() == 31

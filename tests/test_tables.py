@@ -72,6 +72,15 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert ids(months.read_partitions(["01", "09"])) == [1]
 
 
+def test_compacting_keeps_the_rows_and_the_last_batch(spark, table):
+    for batch in range(2):
+        table.append(spark.range(batch + 1, batch + 2), batch)
+    table.compact()
+    assert (ids(table.read()), len(table.version().folders), table.version().batch) == ([1, 2], 1, 1)
+    totals = table.history_with_total("id").select("version", "registros", "id_total")
+    assert rows_of(totals) == [(0, 1, 1), (1, 2, 3), (2, 2, 3)]
+
+
 def test_erasure_reaches_every_file_of_every_version(spark, table):
     table.write(spark.range(3))
     table.append(spark.range(3, 6))
