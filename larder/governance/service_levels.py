@@ -78,11 +78,16 @@ def _completeness_checks(rows: DataFrame, contract: Contract) -> dict[Finding, C
     return {Finding("incomplete", name): shortfall(name, pct) for name, pct in promised if name in rows.columns}
 
 
+def _looks_personal(text: Column) -> Column:
+    # Both forms contain a dot. Testing for that first spares keys and codes the pattern.
+    return text.contains(".") & text.rlike(_PERSONAL_DATA)
+
+
 def _privacy_checks(rows: DataFrame, contract: Contract) -> dict[Finding, Column]:
     checks = {}
     for name in (name for name, data_type in rows.dtypes if data_type == "string"):
         if name not in contract.personal_data:
-            checks[Finding("undeclared_personal_data", name)] = F.count_if(F.rlike(quoted(name), F.lit(_PERSONAL_DATA)))
+            checks[Finding("undeclared_personal_data", name)] = F.count_if(_looks_personal(rows[quoted(name)]))
         elif contract.personal_data[name] == ALREADY_MASKED:
             checks[Finding("unmasked", name)] = F.count_if(~F.contains(quoted(name), F.lit("***")))
     return checks

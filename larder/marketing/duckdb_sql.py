@@ -11,6 +11,11 @@ def _complete(columns: str, source: str, condition: str = "true") -> str:
         WHERE COLUMNS(*) IS NOT NULL AND {condition}"""
 
 
+def _layer_sizes(table: str, raw: str, cleaned: str) -> str:
+    return f"""SELECT 'bronze', '{table}', 'ok', count(*) FROM {raw}
+        UNION ALL SELECT 'silver', '{table}', 'ok', count(*) FROM {cleaned}"""
+
+
 DEFINITIONS = {
     "clean_clients": _complete(
         rf"""id_cliente, lower({trim("nome")}) AS nome, lower({trim("email")}) AS email,
@@ -30,6 +35,9 @@ DEFINITIONS = {
                 replace({slug("nome")}, '/', '_') AS nome_segmento
             FROM raw_memberships)
         WHERE id_segmento IS NOT NULL AND data_inclusao IS NOT NULL""",
+    "clean_segments": f"""
+        SELECT DISTINCT * FROM (SELECT id_segmento, replace({slug("nome")}, '/', '_') AS nome FROM raw_memberships)
+        WHERE COLUMNS(*) IS NOT NULL""",
     "clean_leads": f"""
         SELECT * FROM (
             SELECT DISTINCT id_lead, id_cliente, {slug("status")} AS status, {slug("etapa_funil")} AS etapa_funil,
@@ -130,6 +138,7 @@ _statement = partial(statement, DEFINITIONS)
 
 CLIENTS = _statement("FROM clean_clients")
 MEMBERSHIPS = _statement("FROM clean_memberships")
+SEGMENTS = _statement("FROM clean_segments")
 LEADS = _statement("FROM clean_leads")
 INTERACTIONS = _statement("FROM clean_interactions")
 CAMPAIGNS = _statement("FROM clean_campaigns")
@@ -140,9 +149,23 @@ CAMPAIGN_PERFORMANCE = _statement("FROM scorecard")
 CONVERSION_FUNNEL = _statement("FROM funnel")
 CLIENT_PROFILE = _statement("FROM client_profile")
 
-SEGMENTS = _statement(f"""
-    SELECT DISTINCT * FROM (SELECT id_segmento, replace({slug("nome")}, '/', '_') AS nome FROM raw_memberships)
-    WHERE COLUMNS(*) IS NOT NULL""")
+DAILY_RUN_REPORT = _statement(f"""
+    WITH products(tabela, size) AS (
+        SELECT 'fato_performance_campanha', if(min(least(UNPACK(COLUMNS('^total_')))) < 0, 0, count(*)) FROM scorecard
+        UNION ALL SELECT 'fato_funil_conversao', count(*) FROM funnel
+        UNION ALL SELECT 'dim_perfil_cliente_segmento', count(*) FROM client_profile)
+    SELECT 'gold' AS camada, tabela, if(size > 0, 'ok', 'refused') AS status, size AS registros FROM products
+    UNION ALL SELECT 'silver', 'alcance_mensal', 'ok', count(DISTINCT (id_campanha, date_trunc('month', data_hora)))
+        FROM clean_interactions
+    UNION ALL {_layer_sizes("cliente", "mkt_cliente", "clean_clients")}
+    UNION ALL {_layer_sizes("cliente_segmento", "(SELECT unnest(segmentos) FROM mkt_cliente)", "clean_memberships")}
+    UNION ALL {_layer_sizes("segmento", "(SELECT DISTINCT id_segmento, nome FROM raw_memberships)", "clean_segments")}
+    UNION ALL {_layer_sizes("lead", "mkt_lead", "clean_leads")}
+    UNION ALL {_layer_sizes("interacao", "mkt_interacao", "clean_interactions")}
+    UNION ALL {_layer_sizes("campanha", "mkt_campanha", "clean_campaigns")}
+    UNION ALL {_layer_sizes("anuncio", "mkt_midia WHERE tabela = 'anuncio'", "clean_ads")}
+    UNION ALL {_layer_sizes("email_marketing", "mkt_midia WHERE tabela = 'email_marketing'", "clean_mailings")}
+    UNION ALL {_layer_sizes("rede_social", "mkt_midia WHERE tabela = 'rede_social'", "clean_posts")}""")
 
 SERVED_TOTALS = _statement("""
     SELECT 'fato_performance_campanha' AS tabela, count(*) AS registros,

@@ -6,6 +6,7 @@ import logging
 from collections import Counter
 from collections.abc import Collection, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 from threading import Event
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from larder.operators.profiling import row_counts
 from larder.plans.steps import Outcome, Step
 from larder.session import BUILD_SETTINGS, defaults, materialize, side_by_side
-from larder.sources.jdbc import Database, ingest_tables
+from larder.sources.jdbc import Database
 from larder.sources.lake import AUDIT_COLUMNS, Lake
 
 log = logging.getLogger(__name__)
@@ -53,9 +54,17 @@ class Plan:
         return self
 
     def start_from_database(self, database: Database, schema: str | None = None) -> Plan:
-        """Fill the bronze layer from the like-named tables of a source database, in place of the exports."""
-        ingest_tables(database, self.lake, self.domain, [self.steps[key].name for key in self.keys("bronze")], schema)
-        return self.start_from("bronze")
+        """Fill the bronze layer from the like-named tables of a source database, in place of the exports.
+
+        Tables are read one after the other, so that the database's limit on connections holds.
+        """
+        database.check_connection(self.lake.spark)
+        for key in self.keys("bronze"):
+            step = self.steps[key]
+            table = f"{schema}.{step.name}" if schema else step.name
+            self.steps[key] = type(step)(step.name, partial(database.read, self.lake.spark, table), source=table)
+            self.run([key])
+        return self
 
     def needed_for(self, keys: Iterable[str]) -> list[str]:
         """These steps and all they depend on, inputs first."""

@@ -43,6 +43,7 @@ STATEMENTS = {
     governance.raw_key_audit: governance_sql.RAW_KEY_AUDIT,
     governance.date_format_profile: governance_sql.DATE_FORMAT_PROFILE,
     marketing.serve_products: marketing_sql.SERVED_TOTALS,
+    marketing.daily_run: marketing_sql.DAILY_RUN_REPORT,
     marketing.silver_clients: marketing_sql.CLIENTS,
     marketing.silver_memberships: marketing_sql.MEMBERSHIPS,
     marketing.silver_segments: marketing_sql.SEGMENTS,
