@@ -79,7 +79,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, rows_to_show = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
-    job(build_session(), **options).show(rows_to_show, truncate=False)
+    result = job(build_session(), **options)
+    result.show(rows_to_show, truncate=False)
+    is_run_report = {"camada", "tabela", "status"} <= set(result.columns)
+    if is_run_report and not result.where("status <> 'ok'").isEmpty():
+        raise SystemExit("not every table was stored; see the statuses above")
 
 
 if __name__ == "__main__":

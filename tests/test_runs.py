@@ -160,6 +160,11 @@ def test_overlapping_and_interrupted_loads_add_up_to_a_full_rebuild(spark, lake,
     assert_matches_sql(books.statement.read(), spoiled_exports, finance_sql.INCOME_STATEMENT)
 
 
+def test_the_command_line_fails_if_a_run_leaves_tables_out(spark, lake, tmp_path):
+    with pytest.raises(SystemExit, match="not every table"):
+        main(["marketing", "daily_run", "--source-dir", str(tmp_path / "nothing"), "--lake-dir", lake.root])
+
+
 def test_the_command_line_passes_its_options_to_the_job(spark, lake, exports, capsys):
     as_of = date(2024, 6, 30).isoformat()
     main(["personnel", "vacancy_fact", "--source-dir", exports, "--lake-dir", lake.root, "--as-of", as_of])
