@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from larder.llm.columns import bigint, quotient
 from larder.llm.components import connected_components, local_components
 from larder.llm.count_tree import as_points, candidate_pairs, count_vector, is_similar
 from larder.llm.documents import broadcast_if_small, keyed, row_key, without
-from larder.llm.set_cells import SetBatch, commonest_shingles, leaders_of_sets, with_cells
+from larder.llm.set_cells import SetBatch, cell_members, commonest_shingles
 from larder.llm.shingles import set_digests, shingle_sets
 from larder.operators.joins import lookup
 from larder.session import BUILD_SETTINGS, defaults, materialize
@@ -66,19 +67,19 @@ def _tiles(members: DataFrame, chunk_sets: int) -> DataFrame:
     sized = lookup(members, cells.where("useful"), {"cell": "cell"}, "chunks").where(F.col("chunks").isNotNull())
     own, other = F.pmod(F.xxhash64("node"), F.col("chunks")), F.col("other")
     return sized.withColumn("other", F.explode(F.sequence(bigint(0), F.col("chunks") - 1))).select(
-        "cell",
+        *members.columns,
         (F.least(own, other) * F.col("chunks") + F.greatest(own, other)).alias("tile"),
         (own != other).alias("two_sided"),
         (own > other).alias("far_side"),
-        "node",
-        "copies",
-        "size",
-        "vector",
     )
 
 
 def _candidates(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members that the R-tree finds a partner for, each with a ``slot`` and a bitmap of its ``partners``' slots."""
+    """The members that the R-tree finds a partner for, each with a ``slot`` and a bitmap of its ``partners``' slots.
+
+    Of one leader's cells, a pair belongs to that in which the smaller set is native. Sets with the same
+    home are paired only there.
+    """
 
     def search(tile: pa.Table) -> pa.Table:
         points = as_points(tile["vector"].to_pylist(), tile["size"].to_numpy())
@@ -90,14 +91,16 @@ def _candidates(tiles: DataFrame, threshold: Fraction) -> DataFrame:
         else:
             ones, others = candidate_pairs(points, None, threshold)
         paired = np.zeros((len(tile), len(tile)), bool)
-        paired[ones, others] = True
+        native, home = tile["native"].to_numpy(), tile["home"].to_numpy()
+        belongs = (home[ones] != home[others]) | (home[ones] == tile["leader"][0].as_py())
+        paired[ones, others] = belongs & (native[ones] | native[others])
         hopeful = np.flatnonzero(paired.any(axis=0) | paired.any(axis=1))
         bitmaps = [row.tobytes() for row in np.packbits(paired[hopeful][:, hopeful], axis=1)]
-        found = tile.select(["cell", "tile", "node", "copies"]).take(hopeful)
+        found = tile.select(["cell", "tile", "leader", "home", "node", "copies"]).take(hopeful)
         slots = pa.array(np.arange(len(hopeful)))
         return found.append_column("slot", slots).append_column("partners", pa.array(bitmaps, pa.binary()))
 
-    schema = f"cell long, tile long, node {_KEY}, copies long, slot long, partners binary"
+    schema = f"cell long, tile long, leader long, home long, node {_KEY}, copies long, slot long, partners binary"
     return tiles.groupBy("cell", "tile").applyInArrow(search, schema)
 
 
@@ -120,21 +123,21 @@ def _overlaps(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _verified(candidates: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """For each ``node`` and tile, the documents it has ``links`` with there, and the least node that those reach.
 
-    Two sets may meet in several cells. Their link counts in the least of them.
+    Sets with different homes may meet under several leaders. Their link counts under the least of them.
     """
 
     def pack_sets(batch: pa.Array) -> list[pa.Array]:
         return [pa.array([shingles.tobytes() for shingles in shingle_sets(batch, width)], pa.binary())]
 
     def verify(tile: pa.Table) -> pa.Table:
-        count, cell = len(tile), tile["cell"][0].as_py()
+        count, leader, home = len(tile), tile["leader"][0].as_py(), tile["home"].to_numpy()
         nodes, copies = tile["node"].combine_chunks(), tile["copies"].to_numpy()
         bitmaps = flat_bytes(tile["partners"].combine_chunks())[0].reshape(count, -1)
         paired = np.unpackbits(bitmaps, axis=1)[:, tile["slot"].to_numpy()].astype(bool)
-        earlier = [[other for other in cells if other < cell] for cells in tile["cells"].to_pylist()]
+        earlier = [[other for other in leaders if other < leader] for leaders in tile["leaders"].to_pylist()]
         if any(earlier):
-            met = np.array([other for cells in earlier for other in cells])
-            paired &= _overlaps(met, np.array([len(cells) for cells in earlier])) == 0
+            met_before = _overlaps(np.array([*chain(*earlier)]), np.array([*map(len, earlier)])) > 0
+            paired &= ~met_before | (home[:, None] == home)
         if paired.any():
             data, offsets = flat_bytes(tile["shingles"].combine_chunks())
             sizes = np.diff(offsets) // 8
@@ -143,10 +146,10 @@ def _verified(candidates: DataFrame, texts: DataFrame, width: int, threshold: Fr
         linked, roots = np.flatnonzero(links), local_components(count, *np.nonzero(paired))
         return pa.table({"node": nodes.take(linked), "root": nodes.take(roots[linked]), "links": links[linked]})
 
-    cells = materialize(candidates.groupBy("node").agg(F.collect_set("cell").alias("cells")), "candidate-cells")
-    wanted = texts.join(broadcast_if_small(cells.select(F.col("node").alias("key"))), "key", "left_semi")
+    leaders = materialize(candidates.groupBy("node").agg(F.collect_set("leader").alias("leaders")), "candidate-sets")
+    wanted = texts.join(broadcast_if_small(leaders.select(F.col("node").alias("key"))), "key", "left_semi")
     sets = annotate(wanted, [F.col("key").alias("node")], pack_sets, "shingles binary").dropDuplicates(["node"])
-    members = candidates.join(sets.join(cells, "node"), "node")
+    members = candidates.join(sets.join(leaders, "node"), "node")
     return members.groupBy("cell", "tile").applyInArrow(verify, f"node {_KEY}, root {_KEY}, links long")
 
 
@@ -174,8 +177,7 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
         sets = profiles.where(F.col("size") > 0).groupBy("set_id", "set_check", "size", "vector")
         sets = materialize(sets.agg(F.min("key").alias("node"), F.count("*").alias("copies")), "distinct-sets")
 
-        led = leaders_of_sets(texts.select("text"), common, width, ratio).join(sets.drop("set_check"), "set_id")
-        members = materialize(with_cells(led.drop("set_id"), ratio), "cell-members")
+        members = materialize(cell_members(texts.select("text"), sets.drop("set_check"), common, width, ratio), "cells")
         candidates = materialize(_candidates(_tiles(members, chunk_sets), ratio), "candidates")
         forests = materialize(_verified(candidates, texts, width, ratio), "forests")
 

@@ -1,8 +1,8 @@
 """Dividing shingle sets into small overlapping cells, such that any two similar sets share a cell.
 
 One R-tree over a whole corpus would neither fit a task nor prune well, so each cell gets its own.
-Under any fixed order of all shingles, two similar sets share one of their first few (Chaudhuri et al.,
-2006). Each such shingle sends its sets to the cell of one leader, so that a group of near copies meets
+Under any fixed order of all shingles, two similar sets share several of their first ones (Wang et al.,
+2012). Each such shingle sends its sets to the cell of one leader, so that a group of near copies meets
 in a few cells and not in one for every shingle. Common shingles come last in the order; then a passage
 that many documents share does not bring them together.
 """
@@ -28,6 +28,9 @@ from larder.llm.shingles import set_digests, shingle_sets
 # every task, at 24 bytes each. Both limits affect only the size of cells, never which links are found.
 _COMMON_IN_BATCH = 4
 MAX_COMMON_SHINGLES = 250_000
+# One in this many shingles is posted beyond those that guarantee a match. Similar sets then match in
+# as many more, which rules out the sets that share a shingle here and there by chance.
+_SURPLUS = 32
 
 
 @dataclass(frozen=True)
@@ -64,46 +67,49 @@ def commonest_shingles(found: DataFrame) -> pa.Table:
 
 
 def _postings(texts: DataFrame, common: pa.Table, width: int, threshold: Fraction) -> DataFrame:
-    """The first shingles of every set as ``token`` and ``set_id``. For common ones the token is their leader."""
+    """The first shingles of every set: the ``rare`` ones themselves, and the ``leaders`` of the common ones."""
     common_shingles, common_leaders = common["shingle"].combine_chunks(), common["leader"].to_numpy()
+    lists = pa.list_(pa.int64())
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             sets = shingle_sets(batch["text"], width)
             different = SetBatch.of(sets, set_digests(sets))
             ranks = pc.index_in(different.shingles, common_shingles).fill_null(-1).to_numpy()
-            bounds, rare, leaders = offsets_of(different.sizes).tolist(), [], []
-            for start, end in zip(bounds, bounds[1:]):
-                wanted = end - start - math.ceil(threshold * (end - start)) + 1
-                own = ranks[start:end]
-                rare.append(different.shingles[start:end][own < 0][:wanted])
-                first_common = np.sort(own)[len(rare[-1]) : wanted] if len(rare[-1]) < wanted else own[:0]
-                leaders.append(sorted(set(common_leaders[first_common].tolist())))
-            lists = pa.list_(pa.int64())
-            yield pa.record_batch({"set_id": different.ids, "rare": pa.array(rare, lists), "leaders": pa.array(leaders, lists)})
+            rare, leaders = [], []
+            for start, size in zip(offsets_of(different.sizes).tolist(), different.sizes.tolist()):
+                wanted, own = size - math.ceil(threshold * size) + 1 + size // _SURPLUS, ranks[start : start + size]
+                first = different.shingles[start : start + size][own < 0][:wanted]
+                rare.append(first)
+                leaders.append(common_leaders[np.sort(own)[len(first) : wanted]] if len(first) < wanted else [])
+            columns = [different.ids, pa.array(rare, lists), pa.array(leaders, lists)]
+            yield pa.record_batch(columns, names=["set_id", "rare", "leaders"])
 
     return texts.mapInArrow(post, "set_id long, rare array<long>, leaders array<long>")
 
 
-def leaders_of_sets(texts: DataFrame, common: pa.Table, width: int, threshold: Fraction) -> DataFrame:
-    """Pairs of ``set_id`` and ``leader``, such that similar sets of the ``texts`` have a leader in common.
+def _leaders(postings: DataFrame) -> DataFrame:
+    """For each set its ``leaders``, its ``home`` (the one of most shingles), and how many first shingles are ``shared``.
 
     The leader of a rare shingle is the least set that starts with it. That of a common shingle is known
     beforehand, so such a shingle never becomes a hot key: its rows pass the window by their set's id.
     """
     known = F.when(F.size("leaders") > 0, F.array(F.struct(F.col("set_id").alias("rare"), "leaders")))
     unknown = F.arrays_zip("rare", F.array().cast("array<array<long>>").alias("leaders"))
-    postings = _postings(texts, common, width, threshold).select(
-        "set_id", F.inline(F.when(known.isNull(), unknown).otherwise(F.concat(unknown, known)))
-    )
+    rows = postings.select("set_id", F.inline(F.when(known.isNull(), unknown).otherwise(F.concat(unknown, known))))
     same_shingle = Window.partitionBy("rare")
     least, greatest = F.min("set_id").over(same_shingle), F.max("set_id").over(same_shingle)
-    led = postings.select("set_id", F.coalesce("leaders", F.when(least < greatest, F.array(least))).alias("leaders"))
-    return led.select("set_id", F.explode("leaders").alias("leader")).distinct()
+    led = rows.select("set_id", F.coalesce("leaders", F.when(least < greatest, F.array(least))).alias("leaders"))
+    votes = led.select("set_id", F.explode("leaders").alias("leader")).groupBy("set_id", "leader").count()
+    return votes.groupBy("set_id").agg(
+        F.collect_list("leader").alias("leaders"),
+        F.max(F.struct("count", "leader")).leader.alias("home"),
+        F.sum("count").alias("shared"),
+    )
 
 
-def with_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Repeat rows with a ``leader`` and a ``size`` for each ``cell`` that they belong to.
+def cell_members(texts: DataFrame, sets: DataFrame, common: pa.Table, width: int, threshold: Fraction) -> DataFrame:
+    """The rows of ``sets`` (``set_id``, ``size``), once for each ``cell`` that they are in, with ``leader`` and ``home``.
 
     A leader has a cell for each power of two. A set is in that of its own size, where it is ``native``,
     and in those of all smaller sizes that a similar set can have.
@@ -111,6 +117,11 @@ def with_cells(members: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.col("size")
     smallest_partner = quotient(size * threshold.numerator + threshold.denominator - 1, threshold.denominator)
     own_band = F.length(F.bin(size))
-    banded = members.withColumn("band", F.explode(F.sequence(F.length(F.bin(smallest_partner)), own_band)))
-    cells = banded.withColumns({"cell": F.xxhash64("leader", "band"), "native": F.col("band") == own_band})
-    return cells.drop("leader", "band")
+    return (
+        sets.join(_leaders(_postings(texts, common, width, threshold)), "set_id")
+        .where(F.col("shared") > quotient(smallest_partner, _SURPLUS))
+        .withColumn("leader", F.explode("leaders"))
+        .withColumn("band", F.explode(F.sequence(F.length(F.bin(smallest_partner)), own_band)))
+        .withColumns({"cell": F.xxhash64("leader", "band"), "native": F.col("band") == own_band})
+        .drop("set_id", "leaders", "shared", "band")
+    )
