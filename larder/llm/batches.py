@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 from larder.llm.columns import text_or_empty
 
 BATCH_BYTES = 6 << 20
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def decodable_text() -> Column:
@@ -26,6 +29,24 @@ def decodable_text() -> Column:
     return F.make_valid_utf8(text_or_empty()).alias("text")
 
 
+def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over rows whose last column is a text, in batches of at most ``BATCH_BYTES`` of text or one row.
+
+    A session that leaves the size of Arrow transfers open is set to a little less than that. Spark's
+    default makes buffers of several hundred megabytes outside an executor's heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_TRANSFER_BYTES, None) is None:
+        settings.set(_TRANSFER_BYTES, BATCH_BYTES * 7 // 8)
+
+    def bounded(batches: Batches) -> Batches:
+        for batch in batches:
+            for run in runs_within(pc.binary_length(batch.columns[-1]).to_numpy(), BATCH_BYTES):
+                yield batch[run]
+
+    return rows.mapInArrow(lambda batches: work(bounded(batches)), schema)
+
+
 def annotate(
     docs: DataFrame, carried: Iterable[Column | str], describe: Callable[[pa.Array], Iterable], fields: str
 ) -> DataFrame:
@@ -34,19 +55,12 @@ def annotate(
     schema = StructType(rows.schema.fields[:-1] + StructType.fromDDL(fields).fields)
     names = schema.names
 
-    def annotate_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "_text"):
+    def annotate_partition(batches: Batches) -> Batches:
+        for batch in batches:
             *kept, texts = batch.columns
             yield pa.record_batch([*kept, *describe(texts)], names=names)
 
-    return rows.mapInArrow(annotate_partition, schema)
-
-
-def bounded_batches(batches: Iterable[pa.RecordBatch], text_column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``BATCH_BYTES`` of text; a longer text is a batch of its own."""
-    for batch in batches:
-        for rows in runs_within(pc.binary_length(batch[text_column]).to_numpy(), BATCH_BYTES):
-            yield batch[rows]
+    return map_texts(rows, annotate_partition, schema)
 
 
 def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:

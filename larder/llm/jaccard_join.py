@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 from itertools import chain
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.batches import annotate, bounded_batches, decodable_text, flat_bytes
+from larder.llm.batches import Batches, annotate, decodable_text, flat_bytes, map_texts
 from larder.llm.columns import bigint, quotient
 from larder.llm.components import connected_components, local_components
 from larder.llm.count_tree import as_points, candidate_pairs, count_vector, is_similar
@@ -36,8 +35,8 @@ _MATRIX_CELLS = 1 << 22
 def _profile(texts: DataFrame, width: int) -> DataFrame:
     """The digest, ``size`` and count ``vector`` of each document's set; a batch's first row has its ``common`` shingles."""
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
+    def profile(batches: Batches) -> Batches:
+        for batch in batches:
             sets = shingle_sets(batch["text"], width)
             digests = set_digests(sets)
             common = SetBatch.of(sets, digests).common()
@@ -53,7 +52,7 @@ def _profile(texts: DataFrame, width: int) -> DataFrame:
             )
 
     common = "array<struct<shingle long, sets long, leader long>>"
-    return texts.mapInArrow(profile, f"key {_KEY}, set_id long, set_check long, size long, vector binary, common {common}")
+    return map_texts(texts, profile, f"key {_KEY}, set_id long, set_check long, size long, vector binary, common {common}")
 
 
 def _tiles(members: DataFrame, chunk_sets: int) -> DataFrame:

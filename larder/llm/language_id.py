@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.batches import Words, annotate, bounded_batches, decodable_text, run_sums, runs_within
+from larder.llm.batches import Batches, Words, annotate, decodable_text, map_texts, run_sums, runs_within
 from larder.llm.piece_lattice import Lattice, build_trie
 from larder.llm.vocabulary import read_pieces
 from larder.session import materialize
@@ -66,22 +66,22 @@ def _lattices(words: pa.Array, trie: np.ndarray) -> Iterator[tuple[slice, Lattic
 def _word_counts(labelled: DataFrame) -> DataFrame:
     """How often (``uses``) each ``language`` has each ``word``, counted within each batch before the shuffle."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
             words = Words.of(batch["text"])
             language = np.repeat(batch["language"].to_numpy().astype(np.int64), words.counts)
             pairs, uses = np.unique(language * len(words.distinct) + words.ids, return_counts=True)
             language, word = np.divmod(pairs, len(words.distinct))
             yield pa.record_batch({"language": language, "word": words.distinct.take(word), "uses": uses})
 
-    counted = labelled.mapInArrow(count, "language long, word string, uses long")
+    counted = map_texts(labelled, count, "language long, word string, uses long")
     return counted.groupBy("language", "word").agg(F.sum("uses").alias("uses"))
 
 
 def _expected_counts(word_counts: DataFrame, trie: Broadcast, log_probability: np.ndarray) -> np.ndarray:
     """How often each language uses each piece, if words are segmented as the present model believes."""
 
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expect(batches: Batches) -> Batches:
         counts = np.zeros(log_probability.shape)
         for batch in batches:
             for language in batch["language"].unique().to_pylist():

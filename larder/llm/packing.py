@@ -6,7 +6,7 @@ documents in groups of bounded size, so nothing is shuffled; ``sharding`` is the
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.batches import bounded_batches, decodable_text, offsets_of, ranges
+from larder.llm.batches import Batches, decodable_text, map_texts, offsets_of, ranges
 from larder.llm.tokenizing import Encoder
 from larder.llm.vocabulary import read_pieces
 
@@ -145,14 +145,14 @@ def pack_documents(docs: DataFrame, layout: SequenceFormat) -> DataFrame:
     packed like all others, an empty table gives no sequences, and other columns are ignored.
     """
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_partition(batches: Batches) -> Batches:
         encoder = Encoder(layout.pieces, layout.id_type)
-        for group in bounded_batches(batches):
+        for group in batches:
             yield _pack(group, encoder, layout)
 
     number = F.monotonically_increasing_id()
     texts = docs.select(F.col("doc_id").cast("long"), number.alias("input_row"), decodable_text())
-    return texts.mapInArrow(pack_partition, _SEQUENCES).select(number.alias("sequence_id"), "*")
+    return map_texts(texts, pack_partition, _SEQUENCES).select(number.alias("sequence_id"), "*")
 
 
 def write_packed(docs: DataFrame, layout: SequenceFormat, path: str) -> DataFrame:

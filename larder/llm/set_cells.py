@@ -10,7 +10,6 @@ that many documents share does not bring them together.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.batches import bounded_batches, offsets_of
+from larder.llm.batches import Batches, map_texts, offsets_of
 from larder.llm.columns import quotient
 from larder.llm.shingles import set_digests, shingle_sets
 
@@ -71,8 +70,8 @@ def _postings(texts: DataFrame, common: pa.Table, width: int, threshold: Fractio
     common_shingles, common_leaders = common["shingle"].combine_chunks(), common["leader"].to_numpy()
     lists = pa.list_(pa.int64())
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
+    def post(batches: Batches) -> Batches:
+        for batch in batches:
             sets = shingle_sets(batch["text"], width)
             different = SetBatch.of(sets, set_digests(sets))
             ranks = pc.index_in(different.shingles, common_shingles).fill_null(-1).to_numpy()
@@ -85,7 +84,7 @@ def _postings(texts: DataFrame, common: pa.Table, width: int, threshold: Fractio
             columns = [different.ids, pa.array(rare, lists), pa.array(leaders, lists)]
             yield pa.record_batch(columns, names=["set_id", "rare", "leaders"])
 
-    return texts.mapInArrow(post, "set_id long, rare array<long>, leaders array<long>")
+    return map_texts(texts, post, "set_id long, rare array<long>, leaders array<long>")
 
 
 def _leaders(postings: DataFrame) -> DataFrame:
