@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from larder.llm.documents import read_table
 from larder.session import materialize
@@ -30,5 +32,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert {row["count"] for row in docs.groupBy("shard").count().collect()} == {12, 13}
 
 
-def test_empty_tables_give_an_empty_corpus(spark, empty_exports):
-    assert corpus_pipeline.run(spark, empty_exports).collect() == []
+def test_empty_tables_give_an_empty_corpus(spark, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        pq.write_table(pq.read_schema(f"{data_dir('sf0.001')}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
