@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -36,6 +38,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many open ``defaults`` blocks rely on each setting of each session.
+_borrowers: Counter[tuple[int, str]] = Counter()
+_borrowers_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without ``master``, spark-submit's applies."""
@@ -45,15 +51,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of the settings that the session leaves open."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+    """Apply, for a while, those of the settings that the session leaves open.
+
+    Blocks may overlap, also across threads; a setting is taken back when the last of them ends.
+    """
+    with _borrowers_lock:
+        borrowed = [key for key in settings if _borrowers[id(spark), key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            if not _borrowers[id(spark), key]:
+                spark.conf.set(key, settings[key])
+            _borrowers[id(spark), key] += 1
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        with _borrowers_lock:
+            for key in borrowed:
+                _borrowers[id(spark), key] -= 1
+                if not _borrowers[id(spark), key]:
+                    spark.conf.unset(key)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
