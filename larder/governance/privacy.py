@@ -34,7 +34,8 @@ def erase_subjects(table: Table, requests: DataFrame, key: str) -> DataFrame:
     """Remove the people whose ``key`` is in ``requests`` from the files of every version of a table.
 
     Deleting them from the current version alone would leave them readable in the history. Returns
-    ``erased_rows`` per ``version``. Repeated requests, unknown people and a second run do no harm.
+    ``erased_rows`` per ``version``, null for one that has expired. Repeated requests, unknown people
+    and a second run do no harm.
     """
     with persisted(requests.select(key).dropna().distinct()) as subjects:
         erased = table.purge(subjects)

@@ -50,7 +50,7 @@ class FileSystem:
         self._files.delete(self._path(path), True)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
+def stored_bytes(spark: SparkSession, path: str | list[str]) -> int:
     """The size of the data files at or below ``path``, from their listing; marker files do not count."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.agg(F.sum("length")).first()[0] or 0

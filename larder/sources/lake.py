@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.operators.profiling import row_counts
 from larder.session import literal_rows, scratch_dir
-from larder.sources.tables import Table
+from larder.sources.filesystem import FileSystem
+from larder.sources.sql_names import names_in, withdraw_name
+from larder.sources.tables import PartitionedTable, Table
 
 # Marketing, finance and personnel.
 DOMAINS = ("mkt", "fin", "rh")
@@ -18,11 +22,15 @@ AUDIT_COLUMNS = ("data_ingestao", "fonte_origem", "data_processamento", "data_qu
 
 
 class Lake:
-    """The tables below ``root``. Without a root, a fresh lake is made in shared scratch space."""
+    """The tables below ``root``. SQL finds each as ``<domain>_<layer>.<table>`` as soon as it is published.
+
+    Without a root, a fresh lake is made in shared scratch space; its tables get no SQL names.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = (root or scratch_dir(spark, "lake")).rstrip("/")
+        self._has_names = bool(root)
 
     def path(self, domain: str, layer: str, name: str) -> str:
         if domain not in DOMAINS:
@@ -34,7 +42,26 @@ class Lake:
         return f"{self.root}/{domain}/{layer}/{name}"
 
     def table(self, domain: str, layer: str, name: str) -> Table:
-        return Table(self.spark, self.path(domain, layer, name))
+        return Table(self.spark, self.path(domain, layer, name), self._sql_name(domain, layer, name))
+
+    def partitioned_table(self, domain: str, layer: str, name: str, partition: Column) -> PartitionedTable:
+        path, sql_name = self.path(domain, layer, name), self._sql_name(domain, layer, name)
+        return PartitionedTable(self.spark, path, partition, sql_name)
+
+    def name_tables(self) -> None:
+        """Give this session the SQL names of exactly the tables that the lake holds, without rebuilding any."""
+        for domain, layer in product(DOMAINS, LAYERS):
+            stored = FileSystem(self.spark, self.root).names(f"{self.root}/{domain}/{layer}/*")
+            tables = [*filter(Table.exists, (self.table(domain, layer, name) for name in stored))]
+            for table in tables:
+                table.publish_name()
+            database, published = f"{domain}_{layer}", {table.sql_name for table in tables}
+            for name in names_in(self.spark, database):
+                if (database, name) not in published:
+                    withdraw_name(self.spark, database, name)
+
+    def _sql_name(self, domain: str, layer: str, name: str) -> tuple[str, str] | None:
+        return (f"{domain}_{layer}", re.sub("[^a-z0-9]", "_", name.lower())) if self._has_names else None
 
     def read_or_empty(self, domain: str, layer: str, name: str, schema: StructType | str) -> DataFrame:
         """The current rows of a table or, if it was never stored, no rows with the given schema."""
@@ -42,13 +69,23 @@ class Lake:
         return table.read() if table.exists() else literal_rows(self.spark, [], schema)
 
 
+def named_table_sizes(spark: SparkSession, domain: str) -> DataFrame:
+    """Every ``sql_name`` of a domain, with the rows (``registros``) that SQL now finds under it."""
+    names = [f"{domain}_{layer}.{name}" for layer in LAYERS for name in names_in(spark, f"{domain}_{layer}")]
+    if not names:
+        return literal_rows(spark, [], "sql_name string, registros bigint")
+    return row_counts({(name,): spark.sql(f"SELECT * FROM {name}") for name in names}, "sql_name string")
+
+
 def export_path(source_dir: str, name: str) -> str:
     """Where a source system leaves the Parquet export of a table."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_export(spark: SparkSession, source_dir: str | None, name: str) -> DataFrame:
     """A raw export, with the schema it was delivered in."""
+    if source_dir is None:
+        raise ValueError(f"the export {name} is needed, but no source folder was given")
     return spark.read.parquet(export_path(source_dir, name))
 
 

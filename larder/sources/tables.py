@@ -9,7 +9,7 @@ object stores too. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from larder.operators.joins import drill_across, split_by_keys, union_all
 from larder.session import literal_rows
-from larder.sources.filesystem import FileSystem
+from larder.sources.filesystem import FileSystem, stored_bytes
+from larder.sources.sql_names import point_name
 
 _WORKING_COPY = "working_copy"
 
@@ -27,9 +28,21 @@ class NoSuchVersion(LookupError):
     """The table, or the version that was asked for, does not exist."""
 
 
+class UnsafeAppend(RuntimeError):
+    """Appending these rows would hide columns of the table or repeat its rows."""
+
+
+def _folder(number: int) -> str:
+    return f"v{number:08d}"
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``batch`` is the number of the stream batch that made it, if one did."""
+    """One state of a table. ``batch`` is the number of the stream batch that made it, if one did.
+
+    Its rows are in ``folders`` and in the folders of all versions from ``appended_since`` on, so
+    that its description stays small however many appends have gone before.
+    """
 
     number: int
     operation: str
@@ -37,16 +50,36 @@ class Version:
     schema: dict
     folders: Sequence[str]
     batch: int | None = None
+    appended_since: int | None = None
+
+    @property
+    def _appended(self) -> range:
+        return range(0) if self.appended_since is None else range(self.appended_since, self.number + 1)
+
+    @property
+    def all_folders(self) -> list[str]:
+        return [*self.folders, *map(_folder, self._appended)]
+
+    def folder_patterns(self) -> Iterator[str]:
+        """A few glob patterns for exactly ``all_folders``: ``v000001??`` stands for a hundred appends."""
+        yield from self.folders
+        number = self._appended.start
+        while number in self._appended:
+            digits = max(n for n in range(8) if number % 10**n == 0 and number + 10**n - 1 in self._appended)
+            yield _folder(number)[: 9 - digits] + "?" * digits
+            number += 10**digits
 
 
 class Table:
-    """A versioned Parquet table at ``path``."""
+    """A versioned Parquet table at ``path``. With a ``sql_name``, SQL finds each new version under that name."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, sql_name: tuple[str, str] | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.sql_name = sql_name
         self._files = FileSystem(spark, self.path)
         self._rewrite_note = f"{self.path}/_being_rewritten"
+        self._versions_seen = 0
 
     def exists(self) -> bool:
         return self._files.exists(self._version_file(0))
@@ -73,15 +106,28 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version with that version's own schema, by default the current ones."""
         found = self.version(version)
-        return self._scan(found.schema, found.folders)
+        return self._scan(found.schema, found.all_folders)
 
     def read_all_versions(self) -> DataFrame:
-        """The rows of every version, each with its ``version`` number, to compare them or trace a row."""
+        """The rows of every version that has not expired, each with its ``version`` number, to trace a row."""
         return union_all(
-            self._scan(version.schema, version.folders).selectExpr(f"{version.number} AS version", "*")
+            self._scan(version.schema, version.all_folders).selectExpr(f"{version.number} AS version", "*")
             for version in self.versions()
+            if all(map(self._is_stored, version.all_folders))
         )
 
+    def size_bytes(self) -> int:
+        """The size of the current version's files."""
+        return stored_bytes(self.spark, self._paths(self.version().all_folders))
+
+    def publish_name(self) -> None:
+        """Point the SQL name, if the table has one, at the files of the current version."""
+        if self.sql_name:
+            current = self.version()
+            first, *more = [*current.folder_patterns()] or ["empty"]
+            folders = f"{{{','.join([first, *more])}}}" if more else first
+            point_name(self.spark, *self.sql_name, StructType.fromJson(current.schema), f"{self.path}/{folders}")
+
     def history_with_total(self, amount: str) -> DataFrame:
         """The history with each version's rows (``registros``) and sum of a column, in which a bad load stands out."""
         contents = self.read_all_versions().selectExpr("version", "1 AS registros", f"{amount} AS {amount}_total")
@@ -93,18 +139,29 @@ class Table:
         return self._scan(version.schema, version.folders)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows without touching the stored ones."""
-        earlier = self.version().folders if self.exists() else []
-        self._commit("APPEND", rows.schema.jsonValue(), [*earlier, *self._save(rows)], batch)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Add rows, which must have the table's columns, without touching the stored ones."""
+        folders, appended_since = [], None
+        if self.exists():
+            current = self.version()
+            stored = StructType.fromJson(current.schema).simpleString()
+            if rows.schema.simpleString() != stored:
+                raise UnsafeAppend(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
+            folders, appended_since = current.folders, current.appended_since
+        saved = self._save(rows)
+        if saved == [self._next_folder()]:
+            appended_since = self._next_number() if appended_since is None else appended_since
+        else:
+            folders, appended_since = [*self._current_folders(), *saved], None
+        self._commit("APPEND", rows.schema.jsonValue(), folders, batch, appended_since)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
         """Replace the rows that share their ``keys`` with a change, and add the other changes.
 
-        ``changes`` is read more than once, so persist it if it is costly.
+        ``changes`` is read more than once, so persist it if it is costly. If a change can move a row
+        to another partition, give the rows as they were in ``replaced``.
         """
-        schema = changes.schema.jsonValue()
-        folders = self.version().folders if self.exists() else []
-        affected = self._folders_affected_by(changes, folders)
+        schema, folders = changes.schema.jsonValue(), self._current_folders()
+        affected = self._folders_affected_by(changes if replaced is None else changes.unionByName(replaced), folders)
         _, kept = split_by_keys(self._scan(schema, affected), changes.select(*keys))
         saved = self._save(kept.unionByName(changes))
         self._commit("UPSERT", schema, [*sorted(set(folders) - set(affected)), *saved])
@@ -112,33 +169,38 @@ class Table:
     def compact(self) -> None:
         """Gather the many small folders that appends leave into one, as a version with the same rows."""
         current = self.version()
-        rows = self._scan(current.schema, current.folders).hint("rebalance")
+        rows = self._scan(current.schema, current.all_folders).hint("rebalance")
         self._commit("COMPACT", current.schema, self._save(rows), current.batch)
 
     def restore(self, version: int) -> None:
         """Make an earlier version current again by adding a version that shares its files."""
         earlier = self.version(version)
-        self._commit("RESTORE", earlier.schema, earlier.folders)
+        if not all(map(self._is_stored, earlier.all_folders)):
+            raise NoSuchVersion(f"version {version} of {self.path} has expired")
+        self._commit("RESTORE", earlier.schema, earlier.all_folders)
 
-    def purge(self, keys: DataFrame) -> dict[int, int]:
+    def purge(self, keys: DataFrame) -> dict[int, int | None]:
         """Take the rows that match a row of ``keys`` out of the files of every version; count them per version.
 
-        Only folders that hold such rows are rewritten. If the job stops, run it again.
+        Only folders that hold such rows are rewritten. If the job stops, run it again. A version that
+        has expired has no count, but whatever is left of its files is purged too.
         """
         if self._files.exists(f"{self.path}/{self._next_folder()}"):
             raise RuntimeError(f"{self.path} holds the files of an unfinished write; repeat that write first")
         versions = self.versions()
-        schemas = {folder: version.schema for version in reversed(versions) for folder in version.folders}
+        schemas = {folder: version.schema for version in reversed(versions) for folder in version.all_folders}
         if interrupted := self._folder_being_rewritten():
             self._copy_back(interrupted, schemas[interrupted])
-        purged = {folder: self._purge_folder(folder, schema, keys) for folder, schema in schemas.items()}
-        return {version.number: sum(purged[folder] for folder in version.folders) for version in versions}
+        purged = {folder: self._purge_folder(folder, schemas[folder], keys) for folder in filter(self._is_stored, schemas)}
+        counts = {version.number: [*map(purged.get, version.all_folders)] for version in versions}
+        self.publish_name()
+        return {number: None if None in by_folder else sum(by_folder) for number, by_folder in counts.items()}
 
     def obsolete_folders(self, keep: int) -> list[str]:
         """Folders that the last ``keep`` versions do not use, for the platform's retention job to remove."""
         versions = self.versions()
-        needed = {folder for version in versions[-max(keep, 1) :] for folder in version.folders}
-        stored = {folder for version in versions for folder in version.folders}
+        needed = {folder for version in versions[-max(keep, 1) :] for folder in version.all_folders}
+        stored = {folder for version in versions for folder in version.all_folders}
         return [f"{self.path}/{folder}" for folder in sorted(stored - needed)]
 
     def _purge_folder(self, folder: str, schema: dict, keys: DataFrame) -> int:
@@ -162,10 +224,18 @@ class Table:
     def _folders_affected_by(self, changes: DataFrame, folders: Sequence[str]) -> Sequence[str]:
         return folders
 
-    def _scan(self, schema: dict, folders: Sequence[str]) -> DataFrame:
+    def _current_folders(self) -> list[str]:
+        return self.version().all_folders if self.exists() else []
+
+    def _is_stored(self, folder: str) -> bool:
+        return self._files.exists(*self._paths([folder]))
+
+    def _paths(self, folders: Sequence[str]) -> list[str]:
         rewritten = self._folder_being_rewritten()
-        paths = [f"{self.path}/{_WORKING_COPY if folder == rewritten else folder}" for folder in folders]
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+        return [f"{self.path}/{_WORKING_COPY if folder == rewritten else folder}" for folder in folders]
+
+    def _scan(self, schema: dict, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*self._paths(folders))
 
     def _save(self, rows: DataFrame) -> list[str]:
         folder = self._next_folder()
@@ -176,19 +246,34 @@ class Table:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
 
-    def _commit(self, operation: str, schema: dict, folders: Sequence[str], batch: int | None = None) -> Version:
-        version = Version(self._next_number(), operation, datetime.now(UTC).isoformat(), schema, folders, batch)
+    def _commit(
+        self,
+        operation: str,
+        schema: dict,
+        folders: Sequence[str],
+        batch: int | None = None,
+        appended_since: int | None = None,
+    ) -> Version:
+        now = datetime.now(UTC).isoformat()
+        version = Version(self._next_number(), operation, now, schema, folders, batch, appended_since)
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
+        self.publish_name()
         return version
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"
 
     def _next_number(self) -> int:
-        return self._files.count(f"{self.path}/_versions/*.json")
+        """Versions are numbered without gaps, so ever longer strides find the end without listing them."""
+        while self._files.exists(self._version_file(self._versions_seen)):
+            stride = 1
+            while self._files.exists(self._version_file(self._versions_seen + 2 * stride - 1)):
+                stride *= 2
+            self._versions_seen += stride
+        return self._versions_seen
 
     def _next_folder(self) -> str:
-        return f"v{self._next_number():08d}"
+        return _folder(self._next_number())
 
 
 class PartitionedTable(Table):
@@ -197,8 +282,10 @@ class PartitionedTable(Table):
     ``partition`` must never be null, must suit a folder name, and may have at most a few thousand values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, partition: Column, sql_name: tuple[str, str] | None = None
+    ) -> None:
+        super().__init__(spark, path, sql_name)
         self._partition = partition.alias("part")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -208,7 +295,7 @@ class PartitionedTable(Table):
     def read_partitions(self, labels: Collection[str]) -> DataFrame:
         """The current rows of these partitions; no file of another is listed or opened."""
         current = self.version()
-        return self._scan(current.schema, _with_labels(current.folders, labels))
+        return self._scan(current.schema, _with_labels(current.all_folders, labels))
 
     def _folders_affected_by(self, changes: DataFrame, folders: Sequence[str]) -> Sequence[str]:
         return _with_labels(folders, self.partitions_of(changes)) if folders else []

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,8 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from larder.governance.privacy import erase_subjects
-from larder.session import literal_rows, scratch_dir
-from larder.sources.tables import NoSuchVersion, PartitionedTable, Table
+from larder.session import defaults, literal_rows, scratch_dir
+from larder.sources.lake import Lake
+from larder.sources.sql_names import names_in
+from larder.sources.tables import NoSuchVersion, PartitionedTable, Table, UnsafeAppend, Version
 from tests.support import rows_of
 
 
@@ -113,3 +116,53 @@ def test_erasure_does_not_overlook_the_files_of_an_unfinished_write(spark, table
     spark.range(2).write.parquet(f"{table.path}/v00000001")
     with pytest.raises(RuntimeError, match="unfinished write"):
         table.purge(spark.range(1))
+
+
+def test_erasure_works_after_old_versions_have_expired(spark, table):
+    table.write(spark.range(3))
+    table.write(spark.range(4))
+    for folder in table.obsolete_folders(keep=1):
+        shutil.rmtree(folder)
+    assert rows_of(erase_subjects(table, spark.range(2), "id")) == [(0, None), (1, 2)]
+    assert rows_of(table.read_all_versions()) == [(1, 2), (1, 3)]
+    with pytest.raises(NoSuchVersion, match="expired"):
+        table.restore(0)
+
+
+def test_an_append_needs_the_same_columns_and_lists_no_earlier_ones(spark, table):
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    with pytest.raises(UnsafeAppend):
+        table.append(spark.range(1).withColumn("name", F.lit("x")))
+    assert (ids(table.read()), ids(table.read(1)), table.version().folders) == ([0, 1, 2], [0, 1], [])
+    long_history = Version(210, "APPEND", "", {}, ["v00000007"], appended_since=89)
+    assert [*long_history.folder_patterns()] == ["v00000007", "v00000089", "v0000009?", "v000001??", "v0000020?", "v00000210"]
+
+
+def test_a_sql_name_always_shows_the_current_version(spark, lake, table, tmp_path):
+    def by_name():
+        return rows_of(spark.sql("SELECT * FROM fin_gold.things"))
+
+    table.write(spark.range(2))
+    assert by_name() == [(0,), (1,)]
+    table.append(spark.range(5, 6))
+    assert by_name() == [(0,), (1,), (5,)]
+    table.purge(spark.range(1))
+    assert by_name() == [(1,), (5,)]
+    table.write(spark.range(1).withColumn("name", F.lit("x")))
+    assert by_name() == [(0, "x")]
+
+    Lake(spark, str(tmp_path / "another")).name_tables()
+    assert names_in(spark, "fin_gold") == []
+    lake.name_tables()
+    assert (names_in(spark, "fin_gold"), by_name()) == (["things"], [(0, "x")])
+
+
+def test_overlapping_blocks_keep_a_setting_until_the_last_one_ends(spark):
+    key = "spark.sql.files.minPartitionNum"
+    first, second = defaults(spark, {key: "3"}), defaults(spark, {key: "3"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key, None) == "3"
+    assert spark.conf.get(key, None) is None
