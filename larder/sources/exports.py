@@ -14,7 +14,8 @@ from larder.functions.numbers import total
 from larder.operators.profiling import null_cells
 from larder.session import literal_rows, scratch_dir, side_by_side
 from larder.sources.filesystem import stored_bytes
-from larder.sources.lake import read_export
+from larder.sources.lake import Lake, read_export
+from larder.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -95,19 +96,22 @@ def export_interactions(spark: SparkSession, source_dir: str, target_dir: str |
     return export_formats(read_export(spark, source_dir, "mkt_interacao"), target_dir or scratch_dir(spark, "export"))
 
 
-def _back_up(spark: SparkSession, source_path: str, backup_path: str, codec: str) -> tuple[int, int, int, int]:
+def _back_up(spark: SparkSession, table: Table | str, backup_path: str, codec: str) -> tuple[int, int, int, int]:
     """Copy one table, and give the rows of source and copy, then their bytes."""
-    source = spark.read.parquet(source_path)
+    if isinstance(table, Table):
+        source, source_bytes = table.read(), table.size_bytes()
+    else:
+        source, source_bytes = spark.read.parquet(table), stored_bytes(spark, table)
     stamped = source.withColumns({"_data_ingestao": F.current_timestamp(), "_data_exportacao": F.current_date()})
     stamped.write.mode("overwrite").parquet(backup_path, compression=codec)
     copy = spark.read.schema(stamped.schema).parquet(backup_path)
-    return source.count(), copy.count(), stored_bytes(spark, source_path), stored_bytes(spark, backup_path)
+    return source.count(), copy.count(), source_bytes, stored_bytes(spark, backup_path)
 
 
 def back_up_tables(
-    spark: SparkSession, sources: Mapping[str, str], target_dir: str, codec: str = "snappy"
+    spark: SparkSession, sources: Mapping[str, Table | str], target_dir: str, codec: str = "snappy"
 ) -> DataFrame:
-    """Back up Parquet tables, given by name and path, to ``<target_dir>/<codec>/<name>`` and compare each copy.
+    """Back up tables of the lake or Parquet paths, by name, to ``<target_dir>/<codec>/<name>`` and compare each copy.
 
     A table that fails is reported with its ``error`` and does not stop the others. ``status`` is
     ``OK`` if both sides have the same number of rows, ``VAZIO`` if both are empty, else ``FALHA``.
@@ -135,3 +139,17 @@ def back_up_tables(
         "backup_bytes",
         "error",
     )
+
+
+def back_up_layer(
+    spark: SparkSession,
+    lake_dir: str,
+    domain: str,
+    layer: str,
+    tables: Sequence[str],
+    target_dir: str,
+    codec: str = "snappy",
+) -> DataFrame:
+    """Back up the current version of stored tables as plain Parquet, and verify each backup."""
+    lake = Lake(spark, lake_dir)
+    return back_up_tables(spark, {name: lake.table(domain, layer, name) for name in tables}, target_dir, codec)

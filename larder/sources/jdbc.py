@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
+from decimal import Decimal
+from itertools import pairwise
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import total
@@ -15,8 +21,12 @@ from larder.operators.profiling import null_cells
 from larder.session import scratch_dir
 from larder.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 FETCH_ROWS = 10_000
 BATCH_ROWS = 5_000
+# The types by whose ranges a table can be split, best first.
+_SPLIT_TYPES = (("int", "bigint"), ("decimal",), ("date", "timestamp"))
 
 
 @dataclass(frozen=True)
@@ -39,27 +49,47 @@ class Database:
         if not self.query(spark, probe).collect():
             raise ConnectionError("the database returned no row for the test query")
 
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table can be read; an error if the database does not answer at all."""
+        self.check_connection(spark)
+        try:
+            self._read(spark, dbtable=table)
+        except (PySparkException, Py4JJavaError):
+            return False
+        return True
+
     def read(self, spark: SparkSession, table: str, split_column: str | None = None) -> DataFrame:
-        """A whole table, read in parallel by ranges of a whole-number column: by default, its first such column."""
+        """A whole table, read in parallel by ranges of a column: by default its first number, or else date or time."""
         whole = self._read(spark, dbtable=table)
-        column = split_column or next((name for name, kind in whole.dtypes if kind in ("int", "bigint")), None)
+        suitable = (name for kinds in _SPLIT_TYPES for name, kind in whole.dtypes if kind.startswith(kinds))
+        column = split_column or next(suitable, None)
         if column is None:
+            log.warning("%s has no column to split by and is read over one connection", table)
             return whole
         bounds = f'SELECT min("{column}") AS low, max("{column}") AS high FROM {table}'
         low, high = self.query(spark, bounds).collect()[0]
-        if low is None:
+        if low is None or self.connections < 2:
             return whole
-        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-        return self._read(spark, dbtable=table, partitionColumn=column, **ranges)
+        step = (high - low if isinstance(low, date) else Decimal(high - low)) / self.connections
+        cuts = [low + step * part for part in range(1, self.connections)]
+        cuts = [f"'{cut}'" if isinstance(cut, date) else cut.quantize(Decimal(low)) for cut in cuts]
+        ranges = [
+            f'"{column}" < {cuts[0]} OR "{column}" IS NULL',
+            *[f'"{column}" >= {start} AND "{column}" < {end}' for start, end in pairwise(cuts)],
+            f'"{column}" >= {cuts[-1]}',
+        ]
+        return self._reader(spark).jdbc(self.url, table, predicates=ranges)
 
     def overwrite(self, rows: DataFrame, table: str) -> None:
         """Replace a table, rows and columns, inserting in batches."""
         options = {"batchsize": BATCH_ROWS, "numPartitions": self.connections, **self.options}
         rows.write.format("jdbc").mode("overwrite").options(url=self.url, dbtable=table, **options).save()
 
-    def _read(self, spark: SparkSession, **what: object) -> DataFrame:
-        options = {"fetchsize": FETCH_ROWS, "preferTimestampNTZ": True, **self.options, **what}
-        return spark.read.format("jdbc").options(url=self.url, **options).load()
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.options(**{"fetchsize": FETCH_ROWS, "preferTimestampNTZ": True, **self.options})
+
+    def _read(self, spark: SparkSession, dbtable: str) -> DataFrame:
+        return self._reader(spark).jdbc(self.url, dbtable)
 
 
 def embedded_database(spark: SparkSession) -> Database:

@@ -84,3 +84,23 @@ def test_an_unknown_domain_is_refused_before_connecting(lake):
     assert "made-up" not in repr(database)
     with pytest.raises(ValueError, match="unknown domain"):
         ingest_tables(database, lake, "sales", ["things"])
+
+
+def test_a_stored_layer_is_backed_up_without_its_earlier_versions(spark, lake, tmp_path):
+    for size in (5, 2):
+        lake.table("mkt", "bronze", "lead").write(spark.range(size))
+    report = copies.back_up_layer(spark, lake.root, "mkt", "bronze", ["lead", "never"], str(tmp_path / "backup"))
+    assert rows_of(report.selectExpr("tabela", "backup_rows", "status", "failed", "source_bytes > 0")) == [
+        ("lead", 2, "OK", False, True),
+        ("never", 0, "VAZIO", True, False),
+    ]
+
+
+def test_a_table_without_whole_numbers_is_split_by_amount_day_or_time(spark, awkward):
+    database = embedded_database(spark)
+    spread = awkward.selectExpr("amount * int(id) AS amount", "day + int(id) AS day", "timestampadd(HOUR, id, time) AS time")
+    for column in spread.columns:
+        database.overwrite(spread.select(column), "things")
+        read = database.read(spark, "things")
+        assert rows_of(read) == rows_of(spread.select(column))
+        assert read.selectExpr("spark_partition_id()").distinct().count() > 1
