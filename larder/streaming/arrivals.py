@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.session import BUILD_SETTINGS, defaults
-from larder.sources.tables import Table
+from larder.sources.tables import Table, UnsafeAppend
 
 # No row is ever too late, so the ids seen are remembered for good. That state belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -48,7 +48,12 @@ class Arrivals:
 
 
 def append_once(table: Table, rows: DataFrame, batch: int) -> None:
-    """Append a batch, unless the stream is replaying it because it stopped right after storing it."""
+    """Append a batch, unless the stream is replaying it because it stopped right after storing it.
+
+    A table that a batch job wrote last is refused: the stream does not know its rows and would repeat them.
+    """
+    if table.exists() and table.version().batch is None:
+        raise UnsafeAppend(f"{table.path} was filled by a batch job; a stream would repeat its rows")
     if table.exists() and table.version().batch == batch:
         # The stream saves its state only if the batch is read to the end.
         rows.write.format("noop").mode("overwrite").save()

@@ -21,9 +21,10 @@ DAILY_TABLE = "fato_caixa_diario"
 
 def daily_totals(entries: DataFrame) -> DataFrame:
     """Movements and amounts per day and income statement group, from raw entries in a table or a stream."""
+    # Entries that can count nowhere go before their ids become state.
+    countable = entries.dropna(subset=["data_movimento", "tipo_referencia"])
     return (
-        gold.cash_movements(silver.cash_flow(entries))
-        .where("data IS NOT NULL")
+        gold.cash_movements(silver.cash_flow(countable))
         .groupBy("data", "grupo_dre")
         .agg(
             F.count("*").alias("movements"),

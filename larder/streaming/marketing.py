@@ -13,7 +13,6 @@ from larder.operators.cleaning import AS_IS, clean_or_drop
 from larder.operators.joins import split_by_keys
 from larder.session import persisted
 from larder.sources.lake import Lake, with_ingestion
-from larder.sources.tables import PartitionedTable
 from larder.streaming.arrivals import Arrivals, append_once
 
 INTERACTION_SCHEMA = (
@@ -31,23 +30,25 @@ def interactions_to_silver(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
     return arrivals.start(cleaned, table, lambda rows, batch: append_once(table, with_ingestion(rows, "silver"), batch))
 
 
-def campaign_hours(lake: Lake, arrivals: Arrivals, split_by_day: bool = False) -> StreamingQuery:
+def campaign_hours(lake: Lake, arrivals: Arrivals, split_by_day: bool = True) -> StreamingQuery:
     """Keep contacts, different leads and reservations per campaign and hour current; no contact is too late.
 
     An exact count of different leads cannot be updated from the last count, and as stream state
-    the leads of all hours would pile up for good. So the contacts are kept in a narrow table, and
-    the hours that a batch touches are counted again from it. Repeats, and with them a replayed
-    batch, drop out in that count. Both tables are split by month or by day, a choice that is made
-    once, and a batch reads and rewrites only the partitions it touches.
+    the leads of all hours would pile up for good. So narrow rows of the contacts are added to a folder
+    per day, and the hours that a batch touches are counted again from these. Repeats, and with them a
+    replayed batch, drop out in that count. A batch reads and rewrites only the days it touches. Where
+    batches span years, split by month instead; that choice is made once.
     """
     period = F.to_date("hour_start").cast("string") if split_by_day else year_month("hour_start")
-    contacts = PartitionedTable(lake.spark, lake.path("mkt", "silver", "interacao_hora"), period)
-    hours = PartitionedTable(lake.spark, lake.path("mkt", "gold", HOURLY_TABLE), period)
+    hours = lake.partitioned_table("mkt", "gold", HOURLY_TABLE, period)
+    contacts = f"{hours.path}/contacts"
 
     def store(arrived: DataFrame, _batch: int) -> None:
         with persisted(arrived):
-            contacts.append(arrived)
-            nearby = contacts.read_partitions(contacts.partitions_of(arrived))
+            by_period = arrived.withColumn("part", period).hint("rebalance", "part")
+            by_period.write.mode("append").partitionBy("part").parquet(contacts)
+            touched = [f"{contacts}/part={label}" for label in hours.partitions_of(arrived)]
+            nearby = lake.spark.read.schema(arrived.schema).parquet(*touched)
             known, _ = split_by_keys(nearby, arrived.select(*_HOUR).distinct())
             with persisted(_count_per_hour(known)) as changed_hours:
                 hours.upsert(changed_hours, _HOUR)

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from larder.session import literal_rows
-from larder.sources.tables import Table
+from larder.sources.tables import Table, UnsafeAppend
 from larder.streaming import finance, marketing, personnel
-from larder.streaming.arrivals import Arrivals
+from larder.streaming.arrivals import Arrivals, append_once
 from tests.support import rows_of
 
 
@@ -55,6 +55,15 @@ def test_a_late_contact_revises_its_hour_and_a_known_lead_counts_once(lake, run_
         (7, datetime(2024, 1, 9, 10), 1, 1, 0),
         (7, datetime(2025, 6, 1, 8), 1, 1, 0),
     ]
+    latest = lake.table("mkt", "gold", marketing.HOURLY_TABLE).version()
+    assert [folder[-10:] for folder in latest.folders if int(folder[1:9]) == latest.number] == ["2024-01-01"]
+
+
+def test_a_stream_refuses_a_table_that_a_batch_job_filled(spark, lake):
+    table = lake.table("mkt", "silver", "interacao")
+    table.write(spark.range(2))
+    with pytest.raises(UnsafeAppend, match="batch job"):
+        append_once(table, spark.range(2), 0)
 
 
 def test_a_late_cash_entry_counts_once_on_its_own_day(lake, run_with_a_stop):
