@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
+from dataclasses import replace
 from functools import partial
 from threading import Event
 
@@ -13,8 +14,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from larder.operators.profiling import row_counts
-from larder.plans.steps import Outcome, Step
-from larder.session import BUILD_SETTINGS, defaults, materialize, side_by_side
+from larder.plans.steps import Outcome, Split, Step
+from larder.session import BUILD_SETTINGS, defaults, materialize, scratch_dir, side_by_side
+from larder.sources.filesystem import FileSystem
 from larder.sources.jdbc import Database
 from larder.sources.lake import AUDIT_COLUMNS, Lake
 
@@ -32,13 +34,23 @@ class Plan:
     which then reads only the columns it needs. The exceptions are computed once into scratch space:
     silver tables that several steps read, and those named in ``compute_first``. A table that this
     plan has already stored is read back, not built again.
+
+    Erasure does not reach scratch space, so the ``personal`` columns of a table are left out of its copy.
     """
 
-    def __init__(self, lake: Lake, domain: str, steps: Iterable[Step], compute_first: Collection[str] = ()) -> None:
+    def __init__(
+        self,
+        lake: Lake,
+        domain: str,
+        steps: Iterable[Step],
+        compute_first: Collection[str] = (),
+        personal: Mapping[str, Sequence[str]] | None = None,
+    ) -> None:
         self.lake = lake
         self.domain = domain
         self.steps = {step.key: step for step in steps}
         self._compute_first = compute_first
+        self._personal = personal or {}
         self._outcomes: dict[str, Outcome] = {}
 
     def keys(self, *layers: str) -> list[str]:
@@ -92,10 +104,20 @@ class Plan:
         run with :class:`StepFailed`, unless ``keep_going`` lets the unaffected tables finish.
         """
         spark, needed = self.lake.spark, self.needed_for([*store, *view])
-        readers = Counter([*view, *(key for reader in needed for key in self.steps[reader].inputs)])
+        unbuilt = [self.steps[key] for key in needed if not self._is_stored(key)]
         futures: dict[str, Future[Outcome]] = {}
         stopped = Event()
 
+        def build(step: Step, inputs: Sequence[Outcome]) -> Outcome:
+            built = step.build(*[_rows_for(step, outcome) for outcome in inputs])
+            if step.key in store:
+                return step.store(built, self.lake, self.domain)
+            readers = [reader for reader in unbuilt if step.key in reader.inputs]
+            if isinstance(step, Split) and len(readers) > 1 and step.key not in view:
+                if all(reader.key in store for reader in readers):
+                    return step.view(_written_in_parts(built, step, until_the_end))
+            return self._shared(step, built, readers, step.key in view)
+
         def carry_out(step: Step) -> Outcome:
             if self._is_stored(step.key):
                 return self._outcomes[step.key]
@@ -103,14 +125,14 @@ class Plan:
             if stopped.is_set() or any(outcome.status != "ok" for outcome in inputs):
                 return Outcome("skipped")
             try:
-                return self._build(step, inputs, step.key in store, readers[step.key])
+                return build(step, inputs)
             except Exception as error:
                 log.error("%s.%s failed: %s", self.domain, step.key, error)
                 if not keep_going:
                     stopped.set()
                 return Outcome("failed", error=error)
 
-        with defaults(spark, BUILD_SETTINGS), ThreadPoolExecutor(len(self.steps)) as pool:
+        with ExitStack() as until_the_end, defaults(spark, BUILD_SETTINGS), ThreadPoolExecutor(len(self.steps)) as pool:
             for key in needed:
                 futures[key] = pool.submit(inheritable_thread_target(spark)(carry_out), self.steps[key])
         outcomes = {key: future.result() for key, future in futures.items()}
@@ -132,13 +154,31 @@ class Plan:
         )
         return row_counts(dict(zip(labels, stored)), "camada string, tabela string, status string")
 
+    def left_out(self) -> list[str]:
+        """The tables that this plan was asked to store and did not, each with its status."""
+        return [f"{key} ({outcome.status})" for key, outcome in self._outcomes.items() if outcome.status != "ok"]
+
     def _is_stored(self, key: str) -> bool:
         return key in self._outcomes and self._outcomes[key].status == "ok"
 
-    def _build(self, step: Step, inputs: Iterable[Outcome], store: bool, readers: int) -> Outcome:
-        built = step.build(*[outcome.rows for outcome in inputs])
-        if store:
-            return step.store(built, self.lake, self.domain)
-        if step.key in self._compute_first or (step.layer == "silver" and readers > 1):
+    def _shared(self, step: Step, built: DataFrame, readers: Sequence[Step], is_viewed: bool) -> Outcome:
+        """Hand on the rows of a table that is not stored, through scratch space where that saves work."""
+        if step.key in self._personal:
+            if sum(not reader.reads_personal_data for reader in readers) < 2:
+                return step.view(built)
+            copy = materialize(built.drop(*self._personal[step.key]), step.name)
+            return replace(step.view(built), impersonal_rows=step.view(copy).rows)
+        if step.key in self._compute_first or (step.layer == "silver" and len(readers) + is_viewed > 1):
             built = materialize(built, step.name)
         return step.view(built)
+
+
+def _rows_for(reader: Step, outcome: Outcome) -> DataFrame:
+    return outcome.rows if reader.reads_personal_data or outcome.impersonal_rows is None else outcome.impersonal_rows
+
+
+def _written_in_parts(rows: DataFrame, step: Split, until_the_end: ExitStack) -> DataFrame:
+    spark, path = rows.sparkSession, scratch_dir(rows.sparkSession, step.name)
+    until_the_end.callback(FileSystem(spark, path).remove_folder, path)
+    rows.write.partitionBy(*step.parts).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

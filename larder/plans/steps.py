@@ -6,10 +6,11 @@ The kind of step decides how its table is stored.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from larder.functions import quoted
 from larder.functions.keys import row_hash
@@ -29,26 +30,31 @@ class Outcome:
 
     ``rows`` is what later steps get, without audit columns; it is None if the step failed or was
     skipped. A validated table also has ``all_rows``: accepted and faulty ones, with their faults.
+    ``counts`` has the rows written to bronze, silver or quarantine, by layer. ``impersonal_rows`` is a
+    copy without personal data, if the plan made one to spare its readers the work.
     """
 
     status: str
     rows: DataFrame | None = None
     all_rows: DataFrame | None = None
     error: Exception | None = None
+    counts: Mapping[str, int] = field(default_factory=dict)
+    impersonal_rows: DataFrame | None = None
 
 
-def _write(table: Table, stamped: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace a table by rows with audit columns, log their number, and return the stored ``columns``."""
-    stored = table.write(stamped)
-    if log.isEnabledFor(logging.INFO):
-        log.info("stored %d rows in %s", stored.count(), table.path)
-    return stored.selectExpr(*map(quoted, columns))
+def _write(table: Table, stamped: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """Replace a table by rows with audit columns; return the stored ``columns`` and the number of rows written."""
+    written = Observation()
+    stored = table.write(stamped.observe(written, F.count("*").alias("rows")))
+    log.info("stored %d rows in %s", written.get["rows"], table.path)
+    return stored.selectExpr(*map(quoted, columns)), written.get["rows"]
 
 
 class Step:
     """A table that only feeds other steps and is never stored in the lake."""
 
     layer = "work"
+    reads_personal_data = False
 
     def __init__(self, name: str, build: Callable[..., DataFrame], *inputs: str) -> None:
         self.name = name
@@ -75,6 +81,18 @@ class Raw(Step):
     layer = "raw"
 
 
+class Split(Step):
+    """Rows of which each reader takes its own part, by the columns ``parts``.
+
+    When a run stores several of the readers, the rows are computed once into a folder per part,
+    which is removed when the run ends.
+    """
+
+    def __init__(self, name: str, build: Callable[..., DataFrame], *inputs: str, parts: Sequence[str]) -> None:
+        super().__init__(name, build, *inputs)
+        self.parts = parts
+
+
 class Bronze(Step):
     """A source table as delivered, stored with the time and the ``source`` of the load."""
 
@@ -86,7 +104,8 @@ class Bronze(Step):
 
     def store(self, built: DataFrame, lake: Lake, domain: str) -> Outcome:
         table = lake.table(domain, self.layer, self.name)
-        return Outcome("ok", _write(table, with_ingestion(built, self.layer, self.source), built.columns))
+        rows, count = _write(table, with_ingestion(built, self.layer, self.source), built.columns)
+        return Outcome("ok", rows, counts={self.layer: count})
 
 
 class Fingerprinted(Bronze):
@@ -109,7 +128,8 @@ class Silver(Step):
 
     def store(self, built: DataFrame, lake: Lake, domain: str) -> Outcome:
         table = lake.table(domain, self.layer, self.name)
-        return Outcome("ok", _write(table, with_ingestion(built, self.layer), built.columns))
+        rows, count = _write(table, with_ingestion(built, self.layer), built.columns)
+        return Outcome("ok", rows, counts={self.layer: count})
 
 
 class Validated(Step):
@@ -122,13 +142,13 @@ class Validated(Step):
         return Outcome("ok", accepted(built), all_rows=built)
 
     def store(self, built: DataFrame, lake: Lake, domain: str) -> Outcome:
-        def write(layer: str) -> DataFrame:
+        def write(layer: str) -> tuple[DataFrame, int]:
             rows = accepted(built) if layer == "silver" else rejected(built)
             return _write(lake.table(domain, layer, self.name), with_processing(rows, self.name, layer), rows.columns)
 
         with persisted(built):
-            silver, quarantine = side_by_side(lake.spark, write, self.stored_layers)
-        return Outcome("ok", silver, all_rows=union_all([silver, quarantine]))
+            stored, counts = zip(*side_by_side(lake.spark, write, self.stored_layers))
+        return Outcome("ok", stored[0], all_rows=union_all(stored), counts=dict(zip(self.stored_layers, counts)))
 
 
 class Gold(Step):
@@ -140,6 +160,7 @@ class Gold(Step):
         super().__init__(contract.name, build, *inputs)
         self.contract = contract
         self.cache = cache
+        self.reads_personal_data = bool(contract.personal_data)
 
     def view(self, built: DataFrame) -> Outcome:
         return Outcome("ok", cast_to_contract(built, self.contract))
