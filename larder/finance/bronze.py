@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.delimited import safe_names, split_record, table_of_file
-from larder.operators.cleaning import compute_once
 
 # The fields of each delivered table, in file order. Header names vary between deliveries; this order does not.
 CSV_FIELDS = {
@@ -81,30 +80,46 @@ CSV_FIELDS = {
 TABLE_WITHOUT_HEADER = "contas_pagar"
 
 
-def csv_table(lines: DataFrame, table: str) -> DataFrame:
-    """The well-formed records of one table, with the file and line each came from. Nothing is trimmed or typed."""
-    fields = CSV_FIELDS[table]
-    # The substring test reaches the scan, which then skips the blocks that hold other tables' files.
-    own = lines.where(F.col("arquivo").contains(table) & (table_of_file("arquivo") == table))
-    if table != TABLE_WITHOUT_HEADER:
-        own = own.where("linha <> 1")
-    records = compute_once(own, ["arquivo", "linha", split_record("texto").alias("campos")])
-    # Unlike [], get cannot fail if Spark tests a later condition on a field before the number of fields.
-    values = [f"get(campos, {position}) AS {name}" for position, name in enumerate(fields)]
-    return records.where(F.size("campos") == len(fields)).selectExpr("arquivo", "linha", *values)
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line but the headers, split once: its ``campos`` or, if it is ``malformed``, its ``texto``.
 
-
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines with broken quoting, the wrong number of fields or an unknown table."""
+    A line is malformed if it has broken quoting, the wrong number of fields or an unknown table.
+    ``known_table`` is null for the last.
+    """
     field_counts = F.create_map(*[F.lit(part) for table, fields in CSV_FIELDS.items() for part in (table, len(fields))])
-    well_formed = F.size(split_record("texto")) == F.try_element_at(field_counts, "tabela")
+    table, fields = F.col("tabela"), F.col("campos")
+    well_formed = (F.size(fields) == F.try_element_at(field_counts, table)).eqNullSafe(True)
     return (
         lines.select("arquivo", "linha", table_of_file("arquivo").alias("tabela"), "texto")
-        .where((F.col("linha") != 1) | (F.col("tabela") == TABLE_WITHOUT_HEADER))
-        .where(~well_formed.eqNullSafe(True))
+        .where((F.col("linha") != 1) | (table == TABLE_WITHOUT_HEADER))
+        # Filters on the table pass below a generator, but those on the fields do not, and so cannot split a line again.
+        .withColumn("campos", F.explode(F.array(split_record("texto"))))
+        .select(
+            "arquivo",
+            "linha",
+            "tabela",
+            F.when(well_formed, fields).alias("campos"),
+            F.when(~well_formed, F.col("texto")).alias("texto"),
+            F.when(table.isin(*CSV_FIELDS), table).alias("known_table"),
+            (~well_formed).alias("malformed"),
+        )
     )
 
 
+def csv_table(parsed: DataFrame, table: str) -> DataFrame:
+    """The well-formed records of one table, with the file and line each came from. Nothing is trimmed or typed."""
+    # The substring test reaches the scan, which then skips the blocks that hold other tables' files.
+    own = parsed.where(F.col("arquivo").contains(table) & (F.col("known_table") == table) & ~F.col("malformed"))
+    # Unlike [], get cannot fail if Spark tests a later condition on a field before the number of fields.
+    values = [f"get(campos, {position}) AS {name}" for position, name in enumerate(CSV_FIELDS[table])]
+    return own.selectExpr("arquivo", "linha", *values)
+
+
+def malformed_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that belong in no table."""
+    return parsed.where("malformed").select("arquivo", "linha", "tabela", "texto")
+
+
 def header_names(lines: DataFrame) -> DataFrame:
     """Every name in every file's header, as delivered and as a safe identifier."""
     headers = lines.where((F.col("linha") == 1) & ~F.col("arquivo").endswith(f"{TABLE_WITHOUT_HEADER}.csv"))

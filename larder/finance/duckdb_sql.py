@@ -223,3 +223,17 @@ DAILY_RUN_REPORT = _statement("""
         FROM delivered LEFT JOIN csv_records USING (tabela) GROUP BY tabela
     UNION ALL SELECT 'silver', tabela, 'ok', count(f)
         FROM delivered LEFT JOIN distinct_records USING (tabela) GROUP BY tabela""")
+
+OPEN_ACCOUNTS_AGEING = _statement("""
+    SELECT tabela, month_end,
+        CASE WHEN late <= 0 THEN 'not_due' WHEN late <= 30 THEN '1_30' WHEN late <= 60 THEN '31_60'
+            WHEN late <= 90 THEN '61_90' ELSE 'over_90' END AS age_band,
+        count(*) AS accounts, sum(valor)::DECIMAL(28,2) AS amount
+    FROM (
+        SELECT *, last_day(first_day) AS month_end, last_day(first_day) - data_vencimento AS late
+        FROM (
+            SELECT *, unnest(range(date_trunc('month', data_emissao), DATE '2026-01-01', INTERVAL 1 MONTH)) AS first_day
+            FROM clean_accounts))
+    WHERE valor IS NOT NULL AND late IS NOT NULL AND coalesce(status, '') <> 'cancelado'
+        AND coalesce(data_baixa > month_end, coalesce(status, '') NOT IN ('pago', 'recebido'))
+    GROUP BY ALL""")

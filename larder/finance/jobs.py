@@ -6,7 +6,7 @@ Each reads the raw exports in ``source_dir``. Those that store tables take the l
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 from functools import partial
 
@@ -18,8 +18,9 @@ from larder.finance import bronze, forecast, gold, reports, silver
 from larder.governance.contracts import packaged_contracts
 from larder.operators.joins import union_all
 from larder.plans.domain import Plan
-from larder.plans.steps import Bronze, Gold, Raw, SetAside, Silver
+from larder.plans.steps import Bronze, Gold, Raw, SetAside, Silver, Split
 from larder.sources.csv_files import read_lines
+from larder.sources.jdbc import Database
 from larder.sources.lake import Lake, read_export
 
 _CLEANING = {
@@ -34,21 +35,27 @@ _CLEANING = {
     "contas_receber": silver.receivables,
     "fluxo_caixa": silver.cash_flow,
 }
+# What the two account tables call the columns that mean the same.
+_ACCOUNTS = {
+    "contas_pagar": {"id_conta_pagar": "id_conta", "data_pagamento": "data_baixa"},
+    "contas_receber": {"id_conta_receber": "id_conta", "data_recebimento": "data_baixa"},
+}
 
 
-def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None, csv_dir: str | None = None) -> Plan:
+def plan(spark: SparkSession, source_dir: str | None, lake_dir: str | None = None, csv_dir: str | None = None) -> Plan:
     """All finance tables. The CSV lines come from the files in ``csv_dir`` if given, else from their export."""
     contracts = packaged_contracts(__package__)
     lines = partial(read_lines, spark, csv_dir) if csv_dir else partial(read_export, spark, source_dir, "fin_csv")
     file = F.col("arquivo")
     steps = [
         Raw("fin_csv", lines),
+        Split("linhas", bronze.parsed_lines, "raw.fin_csv", parts=("known_table", "malformed")),
         Bronze("fluxo_caixa", partial(read_export, spark, source_dir, "fin_fluxo_caixa"), source="fin_fluxo_caixa"),
         *[
-            Bronze(name, partial(bronze.csv_table, table=name), "raw.fin_csv", source=file)
+            Bronze(name, partial(bronze.csv_table, table=name), "work.linhas", source=file)
             for name in bronze.CSV_FIELDS
         ],
-        SetAside("linhas_malformadas", bronze.malformed_lines, "raw.fin_csv", source=file),
+        SetAside("linhas_malformadas", bronze.malformed_lines, "work.linhas", source=file),
         *[Silver(name, cleaning, f"bronze.{name}") for name, cleaning in _CLEANING.items()],
         Gold(contracts["dim_categoria"], gold.category_dimension, "silver.categorias_despesa"),
         Gold(contracts["dim_fornecedor"], gold.supplier_dimension, "silver.fornecedores"),
@@ -60,14 +67,22 @@ def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None, csv_
 
 
 def daily_run(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str | None = None,
+    lake_dir: str | None = None,
+    csv_dir: str | None = None,
+    database: Database | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """Rebuild the whole finance domain and report each table's status and stored rows.
+    """Rebuild the whole finance domain, from its exports or its database, and report each table's status and rows.
 
     A table that fails or is refused keeps its previous version and holds up only what depends on it.
     """
     finance = plan(spark, source_dir, lake_dir, csv_dir)
-    finance.run(finance.keys("bronze", "quarantine", "silver", "gold"), keep_going=True)
+    if database:
+        finance.start_from_database(database, schema)
+    landed = [] if database else finance.keys("bronze", "quarantine")
+    finance.run([*landed, *finance.keys("silver", "gold")], keep_going=True)
     return finance.report().where("camada <> 'quarantine'")
 
 
@@ -128,21 +143,27 @@ def silver_purchases(spark: SparkSession, source_dir: str, lake_dir: str | None
 
 def silver_accounts(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the cleaned accounts payable and receivable, and return both as one list."""
-    renames = {
-        "contas_pagar": {"id_conta_pagar": "id_conta", "data_pagamento": "data_baixa"},
-        "contas_receber": {"id_conta_receber": "id_conta", "data_recebimento": "data_baixa"},
-    }
-    return _store_and_stack(plan(spark, source_dir, lake_dir), renames)
+    return _store_and_stack(plan(spark, source_dir, lake_dir), _ACCOUNTS)
 
 
 def _store_and_stack(finance: Plan, renames: Mapping[str, dict[str, str]]) -> DataFrame:
     stored = finance.run([f"silver.{table}" for table in renames])
+    return _stacked([stored[f"silver.{table}"].rows for table in renames], renames)
+
+
+def _stacked(tables: Iterable[DataFrame], renames: Mapping[str, dict[str, str]]) -> DataFrame:
     return union_all(
-        stored[f"silver.{table}"].rows.withColumnsRenamed(names).select(F.lit(table).alias("tabela"), "*")
-        for table, names in renames.items()
+        rows.withColumnsRenamed(names).select(F.lit(table).alias("tabela"), "*")
+        for rows, (table, names) in zip(tables, renames.items(), strict=True)
     )
 
 
+def open_accounts_ageing(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Show what was owed to and by the company at every month's end, by how long it was overdue."""
+    tables = plan(spark, source_dir).view(*[f"silver.{table}" for table in _ACCOUNTS])
+    return reports.open_accounts_ageing(_stacked(tables, _ACCOUNTS), as_of)
+
+
 def category_dimension(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the cleaned expense categories and publish them as a dimension."""
     stored = plan(spark, source_dir, lake_dir).run(["silver.categorias_despesa", "gold.dim_categoria"])
@@ -171,9 +192,7 @@ def income_statement(spark: SparkSession, source_dir: str, lake_dir: str | None
 
 def cash_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find unpaid documents, payments without a document, and payments of the wrong amount."""
-    keys = [f"silver.{table}" for table in reports.DOCUMENT_KINDS]
-    cash_flow, *documents = plan(spark, source_dir).view("silver.fluxo_caixa", *keys)
-    return reports.reconciliation(cash_flow, dict(zip(reports.DOCUMENT_KINDS, documents)))
+    return reports.reconciliation(*plan(spark, source_dir).view("silver.fluxo_caixa", "work.linhas"))
 
 
 def daily_cash_balance(spark: SparkSession, source_dir: str) -> DataFrame:

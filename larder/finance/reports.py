@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.finance.bronze import CSV_FIELDS
 from larder.functions.identity import digits_only, format_tax_id
-from larder.functions.numbers import ratio, total
+from larder.functions.numbers import parse_decimal, parse_id, ratio, total
 from larder.functions.temporal import year_month
+from larder.operators.calendar import Span, monthly_totals
+from larder.operators.cleaning import compute_once
 from larder.operators.grouping import with_group_total
 from larder.operators.joins import lookup, union_all
 from larder.session import materialize
@@ -34,27 +36,67 @@ DOCUMENT_KINDS = {
     "pagamento_funcionarios": DocumentKind("pagamento_funcionario", "id_pagamento", "salario_liquido"),
 }
 
+# The fewest and the most days past the due date in each band; None leaves that end open.
+AGE_BANDS = {"not_due": (None, 0), "1_30": (1, 30), "31_60": (31, 60), "61_90": (61, 90), "over_90": (91, None)}
+
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A KLL sketch of this size takes about 50 KB and misses a rank by about 0.1 % of the group.
 _SKETCH_SIZE = 2048
 
 
-def reconciliation(cash_flow: DataFrame, documents: Mapping[str, DataFrame]) -> DataFrame:
-    """Compare every document, given by table, with what the cash book paid for it.
+def _documents(parsed_lines: DataFrame) -> DataFrame:
+    """The kind, id and amount of every delivered document, straight from the lines of all tables."""
+
+    def by_table(values: list) -> Column:
+        return F.try_element_at(F.map_from_arrays(F.lit([*DOCUMENT_KINDS]), F.lit(values)), "tabela")
+
+    def field(names: list[str]) -> Column:
+        return F.get("campos", by_table([CSV_FIELDS[table].index(name) for table, name in zip(DOCUMENT_KINDS, names)]))
+
+    kinds, id_columns, amount_columns = map(list, zip(*DOCUMENT_KINDS.values()))
+    return compute_once(
+        parsed_lines.where(F.col("tabela").isin(*DOCUMENT_KINDS) & ~F.col("malformed")),
+        [
+            by_table(kinds).alias("tipo_referencia"),
+            parse_id(field(id_columns)).alias("id_referencia"),
+            parse_decimal(field(amount_columns)).alias("document_amount"),
+            F.lit(False).alias("is_payment"),
+        ],
+    )
+
+
+def open_accounts_ageing(accounts: DataFrame, as_of: date) -> DataFrame:
+    """The accounts that were open at each month's end up to ``as_of``, by table and by how long they were overdue.
+
+    An account passes through each band in one span of month ends, so it costs at most five rows,
+    however long it stays open. Cancelled accounts are left out, as are settled ones without a day of settling.
+    """
+    counted = compute_once(accounts, ["tabela", "valor", "data_emissao", "data_vencimento", "data_baixa", "status"])
+    counted = counted.dropna(subset=["data_emissao", "data_vencimento", "valor"]).where(
+        "(status = 'cancelado' OR status IN ('pago', 'recebido') AND data_baixa IS NULL) IS NOT TRUE"
+    )
+
+    def span(band: str, fewest: int | None, most: int | None) -> Column:
+        enters, leaves = (F.date_add("data_vencimento", F.lit(days).cast("int")) for days in (fewest, most))
+        last_day = F.least(leaves, F.date_sub("data_baixa", 1), F.lit(as_of))
+        last_month_end = F.date_sub(F.trunc(F.date_add(last_day, 1), "month"), 1)
+        first_day = F.greatest("data_emissao", enters)
+        return F.struct(F.lit(band).alias("age_band"), first_day.alias("first_day"), last_month_end.alias("last_end"))
+
+    spans = F.inline(F.array(*[span(band, *days) for band, days in AGE_BANDS.items()]))
+    in_band = Span("first_day", "last_end", {"accounts": "1", "amount": "valor"})
+    return monthly_totals(counted.select("tabela", "valor", spans), ["tabela", "age_band"], [in_band]).selectExpr(
+        "tabela", "last_day(date(ano_mes)) AS month_end", "age_band", "accounts", "cast(amount AS decimal(28,2)) AS amount"
+    )
+
+
+def reconciliation(cash_flow: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """Compare every delivered document with what the cash book paid for it.
 
     Both sides are stacked and aggregated once, so a document with very many payments costs no more
-    than any other.
+    than any other. A document that was sent again cannot change its greatest amount, so copies may stay.
     """
-    kinds = [DOCUMENT_KINDS[table] for table in documents]
-    issued = [
-        rows.selectExpr(
-            f"'{kind.name}' AS tipo_referencia",
-            f"{kind.id_column} AS id_referencia",
-            f"{kind.amount_column} AS document_amount",
-            "false AS is_payment",
-        )
-        for kind, rows in zip(kinds, documents.values())
-    ]
+    issued, kinds = _documents(parsed_lines), DOCUMENT_KINDS.values()
     paid = cash_flow.where(F.col("tipo_referencia").isin([kind.name for kind in kinds])).selectExpr(
         "tipo_referencia", "id_referencia", "valor AS paid_amount", "true AS is_payment"
     )
@@ -66,7 +108,7 @@ def reconciliation(cash_flow: DataFrame, documents: Mapping[str, DataFrame]) ->
         .otherwise("differs")
     )
     return (
-        union_all([*issued, paid])
+        union_all([issued, paid])
         .where("id_referencia IS NOT NULL")
         .groupBy("tipo_referencia", "id_referencia")
         .agg(
