@@ -83,16 +83,37 @@ def _flag_found(rows: DataFrame, table: DataFrame, on: Mapping[str, str], flag:
     return lookup(rows, table, on, **{flag: "true"}).withColumn(flag, F.isnotnull(flag))
 
 
-def validate(rows: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def repeated_keys(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The keys that break any of the ``Unique`` rules, each with that rule's ``_position``, from one scan."""
+    unique = {position: rule.columns for position, rule in enumerate(rules) if isinstance(rule, Unique)}
+    names = list(dict.fromkeys(name for columns in unique.values() for name in columns))
+    keys = [
+        f"struct({position} AS _position, {', '.join(f'if({name in columns}, {name}, NULL) AS {name}' for name in names)})"
+        for position, columns in unique.items()
+    ]
+    return rows.selectExpr(f"inline(array({', '.join(keys)}))").groupBy("_position", *names).count().where("count > 1")
+
+
+def validate(
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    parents: Mapping[str, DataFrame] | None = None,
+    repeated: DataFrame | None = None,
+) -> DataFrame:
     """Add the column ``motivo_erro``: the row's faults in the order of the rules, or null if it has none.
 
     ``parents`` holds, by name and with one row per id, the tables that foreign keys point to.
+    ``repeated`` may hold the stored ``repeated_keys``; if they are few, no row is shuffled for them.
     """
     flagged, faults = rows, []
     for position, rule in enumerate(rules):
         flag = f"_rule_{position}"
         if isinstance(rule, Unique):
-            flagged = flag_duplicates(flagged, rule.columns, flag, among=rows)
+            if repeated is None:
+                flagged = flag_duplicates(flagged, rule.columns, flag, among=rows)
+            else:
+                own = repeated.where(f"_position = {position}")
+                flagged = _flag_found(flagged, own, {name: name for name in rule.columns}, flag)
             holds = f"NOT {flag}"
         elif isinstance(rule, ForeignKey):
             flagged = flag_known(flagged, rule.column, (parents or {})[rule.parent], flag)

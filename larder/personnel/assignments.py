@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.operators.history import merge_versions
-from larder.sources.tables import Table
+from larder.operators.joins import split_by_keys
+from larder.session import persisted
+from larder.sources.lake import Lake
+from larder.sources.tables import PartitionedTable
 
 # Each attribute of an assignment, and the column of a move that sets it.
 _SET_BY = {
@@ -16,10 +20,17 @@ _SET_BY = {
 }
 
 
-def merge_moves(history: Table, moves: DataFrame) -> DataFrame:
+def assignment_history(lake: Lake) -> PartitionedTable:
+    """The stored history: current versions in one partition, closed ones by the quarter in which they ended."""
+    period = F.coalesce(F.date_format("valid_to", "yyyy-'Q'Q"), F.lit("current"))
+    return lake.partitioned_table("rh", "gold", "historico_lotacao", period)
+
+
+def merge_moves(history: PartitionedTable, moves: DataFrame) -> DataFrame:
     """Merge a load of accepted moves into the stored history and return its versions.
 
-    Loads may come in any order, bring backdated moves, or be applied again after a stop.
+    Loads may come in any order, bring backdated moves, or be applied again after a stop. Only the
+    partitions in which a version really changes are rewritten.
     """
     changes = moves.selectExpr(
         "id",
@@ -27,5 +38,9 @@ def merge_moves(history: Table, moves: DataFrame) -> DataFrame:
         "coalesce(data_efetivacao, data_movimentacao) AS valid_from",
         *[f"{column} AS {attribute}" for attribute, column in _SET_BY.items()],
     )
-    stored = history.read() if history.exists() else None
-    return history.write(merge_versions(stored, changes, "colaborador_id", "id", list(_SET_BY))).drop("set_by")
+    if not history.exists():
+        return history.write(merge_versions(None, changes, "colaborador_id", "id", list(_SET_BY))).drop("set_by")
+    before, _ = split_by_keys(history.read(), changes.select("colaborador_id").distinct())
+    with persisted(before), persisted(merge_versions(before, changes, "colaborador_id", "id", list(_SET_BY))) as after:
+        history.upsert(after.subtract(before), ["colaborador_id", "valid_from"], replaced=before.subtract(after))
+    return history.read().drop("set_by")

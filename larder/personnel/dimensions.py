@@ -59,17 +59,18 @@ def department(departments: DataFrame, units: DataFrame) -> DataFrame:
 def job(jobs: DataFrame) -> DataFrame:
     """The jobs with their pay ranges."""
     pay = ("salario_base", "faixa_salarial_min", "faixa_salarial_max")
-    return _dimension("cargo", jobs, "nome_cargo", "nivel", "tipo_cargo", "ativo", *pay)
+    return _dimension("cargo", jobs, "nome_cargo", "nivel", "tipo_cargo", "ativo", *pay, "descricao")
 
 
 def shift(shifts: DataFrame) -> DataFrame:
     """The shifts with their hours."""
-    return _dimension("turno", shifts, "nome_turno", "hora_inicio", "hora_fim", "carga_horaria_semanal")
+    hours = ("hora_inicio", "hora_fim", "carga_horaria_semanal")
+    return _dimension("turno", shifts, "nome_turno", *hours, "ativo", "descricao")
 
 
 def course(courses: DataFrame) -> DataFrame:
     """The training courses."""
-    attributes = ("nome_treinamento", "tipo_treinamento", "obrigatorio", "validade_meses", "ativo")
+    attributes = ("nome_treinamento", "tipo_treinamento", "obrigatorio", "validade_meses", "ativo", "descricao")
     return _dimension("treinamento", courses, *attributes)
 
 

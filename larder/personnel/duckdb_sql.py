@@ -673,3 +673,17 @@ DAILY_RUN_REPORT = _statement(
     FROM quality_findings WHERE tipo_checagem = 'contagem_registros'"""
     + "".join(f" UNION ALL SELECT 'gold', '{table}', count(*) FROM {rows}" for table, rows in _GOLD_SIZES.items())
 )
+
+RECORD_FAULTS = _statement(
+    " UNION ALL ".join(f"SELECT '{table}' AS tabela, id, motivo_erro FROM all_{table}" for table in _CHECKED)
+)
+
+TRAINING_GAPS = _statement("""
+    SELECT e.id AS colaborador_id, c.id AS treinamento_id, e.departamento_id,
+        if(count(a.id) > 0, 'expired', 'never_completed') AS gap, max(a.data_realizacao) AS last_completed
+    FROM ok_colaborador e JOIN ok_treinamento c ON c.obrigatorio AND c.ativo
+    LEFT JOIN ok_participacao_treinamento a ON a.colaborador_id = e.id AND a.treinamento_id = c.id
+        AND a.status IN ('concluido', 'vencido') AND a.data_realizacao <= DATE '2025-12-31'
+    WHERE e.data_admissao <= DATE '2025-12-31' AND coalesce(e.data_desligamento >= DATE '2025-12-31', true)
+    GROUP BY 1, 2, 3
+    HAVING count(*) FILTER (a.status = 'concluido' AND coalesce(a.data_validade >= DATE '2025-12-31', true)) = 0""")

@@ -18,11 +18,12 @@ from larder.functions.text import parse_flag
 from larder.operators.cleaning import AS_IS, clean
 from larder.operators.joins import union_all
 from larder.operators.validation import FAULTS
-from larder.personnel import attrition, organisation, quality
+from larder.personnel import attrition, organisation, quality, training
 from larder.personnel.plan import QUALITY_REPORT, plan
-from larder.personnel.source_tables import EMPLOYEES, EXPORTS
-from larder.plans.domain import Plan
+from larder.personnel.source_tables import EMPLOYEES, EXPORTS, SOURCE_TABLES
+from larder.plans.domain import Plan, StepFailed
 from larder.plans.steps import Fingerprinted
+from larder.sources.jdbc import Database
 from larder.sources.lake import Lake, read_export
 
 # Stored in silver, but too long or too personal for the listings that the jobs return.
@@ -30,21 +31,52 @@ _NOT_LISTED = ("descricao", "observacao", "motivo", "requisitos", "data_nascimen
 
 
 def daily_run(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source_dir: str | None = None,
+    lake_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    database: Database | None = None,
+    schema: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Rebuild the whole personnel domain and report the rows stored in each table.
+    """Rebuild the whole personnel domain, from its exports or its database, and report the rows stored in each table.
 
     Dimensions are published before facts, so that a reader never meets a key it cannot look up.
+    If a product is refused, a ``strict`` run publishes the others and then fails.
     """
     personnel = plan(spark, source_dir, lake_dir, as_of)
+    if database:
+        personnel.start_from_database(database, schema)
     personnel.run(personnel.keys("bronze", "silver"))
     *products, report = personnel.keys("gold")
     for kind in ("gold.dim_", "gold.fato_", "gold.gold_"):
         personnel.run([key for key in products if key.startswith(kind)])
     personnel.run([report])
+    if strict and personnel.left_out():
+        raise StepFailed(f"not every table was stored: {', '.join(personnel.left_out())}")
     return personnel.report().drop("status")
 
 
+def load_csv_delivery(
+    spark: SparkSession, csv_dir: str, lake_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Land a delivery of CSV files as all-text bronze, validate it into silver and quarantine, and list every record.
+
+    Each source table comes with headers, as ``<table>.csv``, as numbered files or in a folder of its name.
+    """
+    personnel = plan(spark, None, lake_dir, as_of, csv_dir)
+    stored = personnel.run(personnel.keys("bronze", "silver"))
+    return union_all(
+        stored[f"silver.{table.name}"].all_rows.selectExpr(f"'{table.name}' AS tabela", "id", FAULTS)
+        for table in SOURCE_TABLES
+    )
+
+
+def rebuild_product(spark: SparkSession, lake_dir: str, product: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Publish one product, such as gold_painel_rh_executivo, from stored silver, without validating anything again."""
+    return plan(spark, None, lake_dir, as_of).start_from("silver").produce(f"gold.{product}")
+
+
 def ingest_exports(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the five exports unchanged in bronze, with a hash and lineage on every row, and list the hashes."""
     steps = [Fingerprinted(name, partial(read_export, spark, source_dir, name), source=name) for name in EXPORTS]
@@ -290,6 +322,12 @@ def shared_identities(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.shared_identities(*plan(spark, source_dir).view("silver.colaborador", "silver.candidato"))
 
 
+def mandatory_training_gaps(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """List the mandatory courses that each present employee has never completed or must renew."""
+    tables = ("silver.colaborador", "silver.treinamento", "silver.participacao_treinamento")
+    return training.training_gaps(as_of, *plan(spark, source_dir, as_of=as_of).view(*tables))
+
+
 def reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow every employee's managers to the top, finding depth, broken chains and cycles."""
     return organisation.reporting_chains(read_export(spark, source_dir, EMPLOYEES.export))

@@ -7,33 +7,56 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder import DEFAULT_AS_OF
 from larder.governance.contracts import packaged_contracts
 from larder.personnel import bronze, dimensions, facts, indicators, quality, silver
-from larder.personnel.source_tables import EXPORTS, SOURCE_TABLES
+from larder.personnel.source_tables import EXPORTS, SOURCE_TABLES, UNITS, SourceTable
 from larder.plans.domain import Plan
-from larder.plans.steps import Fingerprinted, Gold, Raw, Step, Validated
+from larder.plans.steps import Bronze, Fingerprinted, Gold, Raw, Step, Validated
+from larder.sources.csv_files import files_of_table, read_as_text
 from larder.sources.lake import Lake, read_export
 
 QUALITY_REPORT = "gold_qualidade_dados"
 
 # Spark cannot tell how small a validated catalogue is. Computed first, it has a real size and gets broadcast.
 _CATALOGUES = ("silver.departamento", "silver.cargo", "silver.turno")
+# So do the few repeated keys of a large table, which then needs no shuffle to flag them.
+_REPEATS = tuple(f"work.{table.name}_repeats" for table in SOURCE_TABLES if table.export != UNITS.export)
+_PERSONAL = {
+    "silver.colaborador": ("nome", "telefone", "email", "cpf", "matricula", "data_nascimento", "observacao"),
+    "silver.candidato": ("nome", "telefone", "email"),
+    "silver.ausencia": ("motivo", "observacao"),
+}
 
 
-def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None, as_of: date = DEFAULT_AS_OF) -> Plan:
-    """All personnel tables as of a report day."""
+def plan(
+    spark: SparkSession,
+    source_dir: str | None,
+    lake_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    csv_dir: str | None = None,
+) -> Plan:
+    """All personnel tables as of a report day, from the CSV files in ``csv_dir`` if given, else from the exports."""
+
+    def landing(table: SourceTable) -> Bronze:
+        if csv_dir:
+            files = files_of_table(csv_dir, table.name)
+            return Bronze(table.name, partial(read_as_text, spark, files), source=F.col("arquivo"))
+        return Fingerprinted(table.name, partial(bronze.source_rows, table), f"raw.{table.export}", source=table.export)
+
     lake = Lake(spark, lake_dir)
     steps: list[Step] = [Raw(export, partial(read_export, spark, source_dir, export)) for export in EXPORTS]
     for table in SOURCE_TABLES:
-        parents = [f"silver.{parent}" for parent in table.parents]
+        cleaned, parents = f"work.{table.name}", [f"silver.{parent}" for parent in table.parents]
         steps += [
-            Fingerprinted(table.name, partial(bronze.source_rows, table), f"raw.{table.export}", source=table.export),
+            landing(table),
             Step(table.name, partial(silver.cleaned, table, as_of), f"bronze.{table.name}"),
-            Validated(table.name, partial(silver.validated, table), f"work.{table.name}", *parents),
+            Step(f"{table.name}_repeats", partial(silver.repeats, table), cleaned),
+            Validated(table.name, partial(silver.validated, table), cleaned, f"{cleaned}_repeats", *parents),
         ]
-    return Plan(lake, "rh", [*steps, *_products(lake, as_of)], compute_first=_CATALOGUES)
+    return Plan(lake, "rh", [*steps, *_products(lake, as_of)], (*_CATALOGUES, *_REPEATS), _PERSONAL)
 
 
 def _product(name: str, build: Callable[..., DataFrame], *silver_tables: str, cache: bool = True) -> Gold:

@@ -6,23 +6,30 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from larder.operators.cleaning import clean
-from larder.operators.validation import validate
-from larder.personnel.source_tables import SourceTable
+from larder.operators.cleaning import AS_IS, clean
+from larder.operators.validation import repeated_keys, validate
+from larder.personnel.source_tables import SourceTable, identifier
 
 
 def cleaned(table: SourceTable, as_of: date, rows: DataFrame) -> DataFrame:
     """Every row with typed values and the table's derived columns."""
     day = f"DATE '{as_of.isoformat()}'"
     derived = [f"{formula.format(as_of=day)} AS {name}" for name, formula in table.derived.items()]
-    return clean(rows, table.columns).selectExpr("*", *derived)
+    typed = {name for name, data_type in rows.dtypes if data_type == "bigint"}
+    typed_ids = {name: AS_IS for name, cleaner in table.columns.items() if cleaner is identifier and name in typed}
+    return clean(rows, {**table.columns, **typed_ids}).selectExpr("*", *derived)
 
 
-def validated(table: SourceTable, rows: DataFrame, *parents: DataFrame) -> DataFrame:
+def repeats(table: SourceTable, rows: DataFrame) -> DataFrame:
+    """The keys that the cleaned rows repeat although they must not."""
+    return repeated_keys(rows, table.rules)
+
+
+def validated(table: SourceTable, rows: DataFrame, repeated: DataFrame, *parents: DataFrame) -> DataFrame:
     """The cleaned rows with their faults. ``parents`` are the accepted rows of ``table.parents``.
 
     A key into the table itself is sought among all its rows, so that one faulty manager does not
     take everyone below into quarantine.
     """
     known = {**dict(zip(table.parents, parents, strict=True)), table.name: rows.select("id").distinct()}
-    return validate(rows, table.rules, known)
+    return validate(rows, table.rules, known, repeated)

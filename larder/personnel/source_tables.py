@@ -18,7 +18,7 @@ from larder.functions.identity import CPF_DIGITS, digits_only
 from larder.functions.numbers import parse_decimal, parse_whole_number
 from larder.functions.temporal import ALL_DATE_FORMATS, parse_date, parse_time_of_day
 from larder.functions.text import clean_code, clean_text, parse_flag, upper_letters
-from larder.operators.cleaning import AS_IS, Cleaners
+from larder.operators.cleaning import Cleaners
 from larder.operators.validation import Check, ForeignKey, Rule, Unique, if_present, implies, one_of, required
 
 
@@ -50,6 +50,11 @@ class SourceTable:
         return [rule.required_column for rule in self.rules if isinstance(rule, Check) and rule.required_column]
 
 
+def identifier(column: str) -> Column:
+    """An id or a reference: an optional sign and digits within 64 bits, else null."""
+    return parse_whole_number(F.col(column).cast("string"), "bigint")
+
+
 def _date(column: str) -> Column:
     return parse_date(F.trim(column), ALL_DATE_FORMATS)
 
@@ -84,7 +89,7 @@ UNITS = SourceTable(
     "unidade_restaurante",
     export="rh_cadastro",
     columns={
-        "id": AS_IS,
+        "id": identifier,
         "nome_unidade": clean_text,
         "tipo_unidade": clean_code,
         "cidade": clean_text,
@@ -107,12 +112,12 @@ DEPARTMENTS = SourceTable(
     "departamento",
     export="rh_cadastro",
     columns={
-        "id": AS_IS,
+        "id": identifier,
         "nome_departamento": clean_text,
         "tipo_departamento": clean_code,
         "ativo": parse_flag,
         "descricao": clean_text,
-        "unidade_id": AS_IS,
+        "unidade_id": identifier,
     },
     rules=(
         *_IDENTIFIED,
@@ -131,7 +136,7 @@ JOBS = SourceTable(
     "cargo",
     export="rh_cadastro",
     columns={
-        "id": AS_IS,
+        "id": identifier,
         "nome_cargo": clean_text,
         "nivel": clean_text,
         "tipo_cargo": clean_code,
@@ -159,7 +164,7 @@ SHIFTS = SourceTable(
     "turno",
     export="rh_cadastro",
     columns={
-        "id": AS_IS,
+        "id": identifier,
         "nome_turno": clean_text,
         "ativo": parse_flag,
         "hora_inicio": parse_time_of_day,
@@ -183,7 +188,7 @@ COURSES = SourceTable(
     "treinamento",
     export="rh_cadastro",
     columns={
-        "id": AS_IS,
+        "id": identifier,
         "nome_treinamento": clean_text,
         "tipo_treinamento": clean_code,
         "obrigatorio": parse_flag,
@@ -209,7 +214,7 @@ EMPLOYEES = SourceTable(
     "colaborador",
     export="rh_colaborador",
     columns={
-        "id": AS_IS,
+        "id": identifier,
         "nome": clean_text,
         "telefone": _digits,
         "data_admissao": _date,
@@ -222,10 +227,10 @@ EMPLOYEES = SourceTable(
         "salario_atual": _money,
         "data_desligamento": _date,
         "observacao": clean_text,
-        "gerente_id": AS_IS,
-        "cargo_id": AS_IS,
-        "departamento_id": AS_IS,
-        "turno_id": AS_IS,
+        "gerente_id": identifier,
+        "cargo_id": identifier,
+        "departamento_id": identifier,
+        "turno_id": identifier,
     },
     rules=(
         *_IDENTIFIED,
@@ -252,9 +257,9 @@ ABSENCES = SourceTable(
     "ausencia",
     export="rh_evento",
     columns={
-        "id": AS_IS,
-        "colaborador_id": AS_IS,
-        "aprovador_id": AS_IS,
+        "id": identifier,
+        "colaborador_id": identifier,
+        "aprovador_id": identifier,
         "tipo_ausencia": clean_code,
         "status_aprovacao": clean_code,
         "data_solicitacao": _date,
@@ -291,17 +296,17 @@ MOVES = SourceTable(
     "movimentacao_colaborador",
     export="rh_evento",
     columns={
-        "id": AS_IS,
-        "colaborador_id": AS_IS,
+        "id": identifier,
+        "colaborador_id": identifier,
         "tipo_movimentacao": clean_code,
         "data_movimentacao": _date,
         "data_efetivacao": _date,
         "salario_anterior": _money,
         "salario_novo": _money,
-        "cargo_anterior_id": AS_IS,
-        "cargo_novo_id": AS_IS,
-        "departamento_origem_id": AS_IS,
-        "departamento_destino_id": AS_IS,
+        "cargo_anterior_id": identifier,
+        "cargo_novo_id": identifier,
+        "departamento_origem_id": identifier,
+        "departamento_destino_id": identifier,
         "motivo": clean_text,
         "observacao": clean_text,
     },
@@ -336,9 +341,9 @@ ATTENDANCE = SourceTable(
     "participacao_treinamento",
     export="rh_evento",
     columns={
-        "id": AS_IS,
-        "colaborador_id": AS_IS,
-        "treinamento_id": AS_IS,
+        "id": identifier,
+        "colaborador_id": identifier,
+        "treinamento_id": identifier,
         "status": clean_code,
         "data_realizacao": _date,
         "data_validade": _date,
@@ -364,7 +369,7 @@ VACANCIES = SourceTable(
     "recrutamento_vaga",
     export="rh_vaga",
     columns={
-        "id": AS_IS,
+        "id": identifier,
         "titulo": clean_text,
         "descricao": clean_text,
         "requisitos": clean_text,
@@ -374,8 +379,8 @@ VACANCIES = SourceTable(
         "quantidade_vagas": parse_whole_number,
         "tipo_vinculo": clean_code,
         "salario_ofertado": _money,
-        "departamento_id": AS_IS,
-        "turno_id": AS_IS,
+        "departamento_id": identifier,
+        "turno_id": identifier,
     },
     derived={"dias_aberta": "datediff(coalesce(data_fechamento, {as_of}), data_abertura) + 1"},
     rules=(
@@ -395,7 +400,7 @@ VACANCIES = SourceTable(
 CANDIDATES = SourceTable(
     "candidato",
     export="rh_candidatura",
-    columns={"id": AS_IS, "nome": clean_text, "email": clean_code, "telefone": _digits, "data_cadastro": _date},
+    columns={"id": identifier, "nome": clean_text, "email": clean_code, "telefone": _digits, "data_cadastro": _date},
     rules=(
         *_IDENTIFIED,
         required("nome obrigatorio", "nome"),
@@ -408,9 +413,9 @@ APPLICATIONS = SourceTable(
     "candidatura",
     export="rh_candidatura",
     columns={
-        "id": AS_IS,
-        "vaga_id": AS_IS,
-        "candidato_id": AS_IS,
+        "id": identifier,
+        "vaga_id": identifier,
+        "candidato_id": identifier,
         "data_candidatura": _date,
         "origem_candidatura": clean_code,
         "status_candidatura": clean_code,

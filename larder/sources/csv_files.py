@@ -29,6 +29,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.selectExpr("arquivo", "serial + shift AS linha", "texto")
 
 
+def files_of_table(folder: str, table: str) -> str:
+    """A pattern for a table's files in a delivery: ``cargo.csv``, numbered ones like ``03_cargo.csv``, or ``cargo/``."""
+    numbered = [f"{'[0-9]' * digits}_{table}.csv" for digits in range(1, 7)]
+    return f"{folder.rstrip('/')}/{{{','.join([table, f'{table}.csv', *numbered])}}}"
+
+
 def read_as_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """CSV files that share a header, as an all-text table with safe column names and the file in ``arquivo``.
 
