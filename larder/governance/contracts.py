@@ -16,6 +16,8 @@ A contract is a YAML document::
     completeness: {id_fornecedor: 100}
 
 Only ``name`` and ``columns`` are required. Completeness defaults to 100 % of every key column.
+A document without a name sets defaults for those after it, such as a domain's ``owner`` and its
+``glossary``, which describes columns by their name or by a pattern like ``flag_*``.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field
 from datetime import timedelta
+from fnmatch import fnmatchcase
 from importlib import resources
 from typing import NamedTuple
 
@@ -82,6 +85,10 @@ class Contract:
     completeness: Mapping[str, float] = field(default_factory=dict)
     classification: str = "internal"
     description: str = ""
+    version: str = "1.0.0"
+    owner: str = ""
+    status: str = "active"
+    glossary: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if undeclared := {*self.key, *self.personal_data, *self.completeness} - set(self.columns):
@@ -101,12 +108,22 @@ class Contract:
         """The share of rows, per column, that must have a value."""
         return self.completeness or dict.fromkeys(self.key, 100)
 
+    def describe(self, column: str) -> str | None:
+        """What the first fitting entry of the glossary says about a column."""
+        return next((text for pattern, text in self.glossary.items() if fnmatchcase(column, pattern)), None)
+
 
 def parse_contracts(text: str) -> dict[str, Contract]:
     """The contracts in a YAML text of one or more documents, by name."""
     if yaml is None:
         raise ImportError("reading data contracts needs the PyYAML package")
-    return {document["name"]: Contract(**document) for document in yaml.safe_load_all(text)}
+    contracts, shared = {}, {}
+    for document in yaml.safe_load_all(text):
+        if "name" in document:
+            contracts[document["name"]] = Contract(**{**shared, **document})
+        else:
+            shared = document
+    return contracts
 
 
 @functools.cache

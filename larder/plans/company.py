@@ -11,6 +11,7 @@ from larder import DEFAULT_AS_OF
 from larder.finance import jobs as finance
 from larder.functions.numbers import ratio
 from larder.functions.temporal import year_month
+from larder.governance.catalogue import describe_products, store_columns
 from larder.governance.contracts import Contract, packaged_contracts
 from larder.governance.service_levels import audit_product
 from larder.marketing import jobs as marketing
@@ -19,7 +20,7 @@ from larder.operators.calendar import monthly_totals
 from larder.operators.joins import drill_across
 from larder.personnel import jobs as personnel
 from larder.personnel.indicators import on_staff
-from larder.session import BUILD_SETTINGS, defaults, literal_rows, side_by_side
+from larder.session import literal_rows, side_by_side
 from larder.sources.lake import Lake
 
 _JOBS = {"fin": finance, "mkt": marketing, "rh": personnel}
@@ -72,16 +73,33 @@ def audit_lake(lake: Lake, now: datetime | None = None) -> DataFrame:
     )
 
 
-def publish_and_audit(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, as_of: date = DEFAULT_AS_OF
-) -> DataFrame:
-    """Run all three domains into one lake, then audit every published product against its contract."""
+def catalogue_products(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Store the catalogue of all products' columns, and list the products with what the lake holds of each."""
+    lake = Lake(spark, lake_dir)
+    store_columns(lake, products())
+    return describe_products(lake, products())
+
+
+def _publish_all(spark: SparkSession, source_dir: str, lake_dir: str | None, as_of: date) -> Lake:
     lake = Lake(spark, lake_dir)
     runs = [
         lambda: finance.daily_run(spark, source_dir, lake.root),
         lambda: marketing.daily_run(spark, source_dir, lake.root),
         lambda: personnel.daily_run(spark, source_dir, lake.root, as_of),
     ]
-    with defaults(spark, BUILD_SETTINGS):
-        side_by_side(spark, lambda run: run(), runs)
-    return audit_lake(lake)
+    side_by_side(spark, lambda run: run(), runs)
+    return lake
+
+
+def publish_and_audit(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run all three domains into one lake, then audit every published product against its contract."""
+    return audit_lake(_publish_all(spark, source_dir, lake_dir, as_of))
+
+
+def publish_and_catalogue(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run all three domains into one lake, then catalogue their products."""
+    return catalogue_products(spark, _publish_all(spark, source_dir, lake_dir, as_of).root)
