@@ -11,6 +11,49 @@ from larder.functions.temporal import parse_date
 from larder.functions.text import lower_trim
 from larder.operators.joins import union_all
 
+# The closed code lists of the source database, by table and column.
+_TRAFFIC_SOURCES = ("instagram", "facebook", "indicacao", "indicação", "site", "google", "whatsapp", "tiktok")
+CODE_LISTS = {
+    "cliente": {"origem": _TRAFFIC_SOURCES},
+    "lead": {
+        "fonte": _TRAFFIC_SOURCES,
+        "status": ("novo", "em_contato", "convertido", "perdido", "inativo"),
+        "etapa_funil": ("prospeccao", "interesse", "qualificacao", "proposta", "conversao", "perdido"),
+    },
+    "campanha": {
+        "tipo": ("paga", "organica", "email", "social", "influencer"),
+        "objetivo": ("awareness", "conversao", "engajamento", "retencao", "trafego"),
+        "status": ("ativa", "encerrada", "pausada", "rascunho"),
+    },
+    "interacao": {
+        "tipo": ("ligacao", "email", "whatsapp", "visita", "reserva", "reclamacao"),
+        "canal": ("telefone", "email", "whatsapp", "presencial", "app", "site"),
+    },
+    "anuncio": {
+        "plataforma": ("meta_ads", "google_ads", "tiktok_ads", "linkedin_ads"),
+        "formato": ("imagem", "video", "carrossel", "story", "reels", "banner"),
+    },
+    "rede_social": {
+        "plataforma": ("instagram", "facebook", "tiktok", "twitter/x", "youtube"),
+        "tipo_conteudo": ("post", "reels", "story", "carrossel", "live", "video"),
+    },
+    "email_marketing": {"template": ("promocional", "newsletter", "boas-vindas", "reengajamento", "aniversario")},
+}
+
+
+def code_list_offences(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count the cleaned rows that hold a code outside its closed list, or an e-mail address of several clients."""
+
+    def suspects(table: str) -> DataFrame:
+        values = {name: F.when(~F.col(name).isin(*codes), F.col(name)) for name, codes in CODE_LISTS[table].items()}
+        if table == "cliente":
+            values["email"] = F.col("email")
+        cells = tables[table].withColumns(values).unpivot([], list(values), "coluna", "valor")
+        return cells.dropna().select(F.lit(table).alias("tabela"), "*")
+
+    counted = union_all(map(suspects, CODE_LISTS)).groupBy("tabela", "coluna", "valor").agg(F.count("*").alias("registros"))
+    return counted.where("coluna <> 'email' OR registros > 1")
+
 
 def constraint_violations(ads: DataFrame, mailings: DataFrame, campaigns: DataFrame, leads: DataFrame) -> DataFrame:
     """One row per cleaned row and consistency rule of the source database that it breaks, with the ``excess``."""

@@ -47,8 +47,3 @@ def clients(export: DataFrame) -> DataFrame:
 def memberships(export: DataFrame) -> DataFrame:
     """One row per entry in a client's list of segments."""
     return export.select("id_cliente", F.inline("segmentos"))
-
-
-def segments(export: DataFrame) -> DataFrame:
-    """The segment catalogue, as far as the clients' lists reveal it."""
-    return memberships(export).select("id_segmento", "nome").distinct()

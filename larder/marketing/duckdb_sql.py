@@ -36,7 +36,10 @@ DEFINITIONS = {
             FROM raw_memberships)
         WHERE id_segmento IS NOT NULL AND data_inclusao IS NOT NULL""",
     "clean_segments": f"""
-        SELECT DISTINCT * FROM (SELECT id_segmento, replace({slug("nome")}, '/', '_') AS nome FROM raw_memberships)
+        SELECT DISTINCT * FROM (
+            SELECT id_segmento, replace({slug("nome")}, '/', '_') AS nome,
+                {slug("replace(descricao, 'Segmento: ', '')")} AS descricao, {slug("criterio")} AS criterio
+            FROM mkt_segmento)
         WHERE COLUMNS(*) IS NOT NULL""",
     "clean_leads": f"""
         SELECT * FROM (
@@ -155,11 +158,9 @@ DAILY_RUN_REPORT = _statement(f"""
         UNION ALL SELECT 'fato_funil_conversao', count(*) FROM funnel
         UNION ALL SELECT 'dim_perfil_cliente_segmento', count(*) FROM client_profile)
     SELECT 'gold' AS camada, tabela, if(size > 0, 'ok', 'refused') AS status, size AS registros FROM products
-    UNION ALL SELECT 'silver', 'alcance_mensal', 'ok', count(DISTINCT (id_campanha, date_trunc('month', data_hora)))
-        FROM clean_interactions
     UNION ALL {_layer_sizes("cliente", "mkt_cliente", "clean_clients")}
     UNION ALL {_layer_sizes("cliente_segmento", "(SELECT unnest(segmentos) FROM mkt_cliente)", "clean_memberships")}
-    UNION ALL {_layer_sizes("segmento", "(SELECT DISTINCT id_segmento, nome FROM raw_memberships)", "clean_segments")}
+    UNION ALL {_layer_sizes("segmento", "mkt_segmento", "clean_segments")}
     UNION ALL {_layer_sizes("lead", "mkt_lead", "clean_leads")}
     UNION ALL {_layer_sizes("interacao", "mkt_interacao", "clean_interactions")}
     UNION ALL {_layer_sizes("campanha", "mkt_campanha", "clean_campaigns")}
@@ -168,11 +169,42 @@ DAILY_RUN_REPORT = _statement(f"""
     UNION ALL {_layer_sizes("rede_social", "mkt_midia WHERE tabela = 'rede_social'", "clean_posts")}""")
 
 SERVED_TOTALS = _statement("""
-    SELECT 'fato_performance_campanha' AS tabela, count(*) AS registros,
-        coalesce(sum(total_interacoes), 0)::BIGINT AS control_total FROM scorecard
-    UNION ALL SELECT 'fato_funil_conversao', count(*), coalesce(sum(total_leads), 0)::BIGINT FROM funnel
-    UNION ALL SELECT 'dim_perfil_cliente_segmento', count(*), coalesce(sum(total_interacoes), 0)::BIGINT
-        FROM client_profile""")
+    SELECT tabela, if(size > 0, 'ok', 'refused') AS status, size AS registros,
+        if(size > 0, control, 0)::BIGINT AS control_total
+    FROM (
+        SELECT 'fato_performance_campanha', if(min(least(UNPACK(COLUMNS('^total_')))) < 0, 0, count(*)),
+            sum(total_interacoes) FROM scorecard
+        UNION ALL SELECT 'fato_funil_conversao', count(*), sum(total_leads) FROM funnel
+        UNION ALL SELECT 'dim_perfil_cliente_segmento', count(*), sum(total_interacoes) FROM client_profile
+    ) products(tabela, size, control)""")
+
+
+def _outside(table: str, cleaned: str, column: str, codes: str) -> str:
+    return f"""SELECT '{table}', '{column}', {column}, count(*) FROM {cleaned}
+        WHERE NOT list_contains(string_split('{codes}', ' '), {column}) GROUP BY {column}"""
+
+
+_SOURCES = "instagram facebook indicacao indicação site google whatsapp tiktok"
+_CODES = [
+    ("cliente", "clean_clients", "origem", _SOURCES),
+    ("lead", "clean_leads", "fonte", _SOURCES),
+    ("lead", "clean_leads", "status", "novo em_contato convertido perdido inativo"),
+    ("lead", "clean_leads", "etapa_funil", "prospeccao interesse qualificacao proposta conversao perdido"),
+    ("campanha", "clean_campaigns", "tipo", "paga organica email social influencer"),
+    ("campanha", "clean_campaigns", "objetivo", "awareness conversao engajamento retencao trafego"),
+    ("campanha", "clean_campaigns", "status", "ativa encerrada pausada rascunho"),
+    ("interacao", "clean_interactions", "tipo", "ligacao email whatsapp visita reserva reclamacao"),
+    ("interacao", "clean_interactions", "canal", "telefone email whatsapp presencial app site"),
+    ("anuncio", "clean_ads", "plataforma", "meta_ads google_ads tiktok_ads linkedin_ads"),
+    ("anuncio", "clean_ads", "formato", "imagem video carrossel story reels banner"),
+    ("rede_social", "clean_posts", "plataforma", "instagram facebook tiktok twitter/x youtube"),
+    ("rede_social", "clean_posts", "tipo_conteudo", "post reels story carrossel live video"),
+    ("email_marketing", "clean_mailings", "template", "promocional newsletter boas-vindas reengajamento aniversario"),
+]
+CODE_LIST_OFFENCES = _statement(f"""
+    SELECT 'cliente' AS tabela, 'email' AS coluna, email AS valor, count(*) AS registros
+    FROM clean_clients GROUP BY email HAVING count(*) > 1
+    UNION ALL {" UNION ALL ".join(_outside(*codes) for codes in _CODES)}""")
 
 CONSTRAINT_VIOLATIONS = _statement("""
     SELECT * FROM (

@@ -67,9 +67,12 @@ def conversion_funnel(leads: DataFrame, interactions: DataFrame, clients: DataFr
     attributed = leads.join(first_campaigns, "id_lead", "left").fillna(
         {"fonte": NO_TRAFFIC_SOURCE, "id_campanha": NO_CAMPAIGN}
     )
+    # Most leads have no client. Their own id spreads them over the join, where null would gather them in one key.
+    spread = attributed.withColumn("clientless", F.when(F.isnull("id_cliente"), F.col("id_lead")))
+    by_client = {"id_cliente": "id_cliente", "clientless": "nullif(id_cliente, id_cliente)"}
     days_to_sign_up = F.datediff("data_cadastro", "data_entrada")
     funnel = (
-        lookup(attributed, clients, {"id_cliente": "id_cliente"}, "data_cadastro")
+        lookup(spread, clients, by_client, "data_cadastro")
         .groupBy(F.col("data_entrada").alias("data_referencia"), F.col("fonte").alias("fonte_trafego"), "id_campanha")
         .agg(
             F.count("*").alias("total_leads"),

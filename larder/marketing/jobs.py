@@ -6,6 +6,7 @@ Each reads the raw exports in ``source_dir``. Those that store tables take the l
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from larder.governance.contracts import packaged_contracts
 from larder.governance.privacy import view_for_group
-from larder.marketing import audits, bronze, conversion, gold, reach, silver
+from larder.marketing import audits, bronze, conversion, erasure, gold, reach, silver
 from larder.operators.joins import union_all
 from larder.plans.domain import Plan
 from larder.plans.steps import Bronze, Gold, Outcome, Raw, Silver
@@ -39,9 +40,15 @@ _CLEANING = {
     "email_marketing": silver.mailings,
     "rede_social": silver.posts,
 }
+_PERSONAL = {
+    "silver.cliente": ("nome", "email", "telefone", "cidade"),
+    "silver.lead": ("observacoes",),
+    "silver.interacao": ("descricao",),
+}
+_REACH_SKETCHES = "silver.alcance_mensal"
 
 
-def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> Plan:
+def plan(spark: SparkSession, source_dir: str | None, lake_dir: str | None = None) -> Plan:
     """All marketing tables."""
     contracts = packaged_contracts(__package__)
     read = partial(read_export, spark, source_dir)
@@ -52,7 +59,7 @@ def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> P
         Raw("mkt_midia", partial(read, "mkt_midia")),
         Bronze("cliente", bronze.clients, "raw.mkt_cliente", source="mkt_cliente"),
         Bronze("cliente_segmento", bronze.memberships, "raw.mkt_cliente", source="mkt_cliente"),
-        Bronze("segmento", bronze.segments, "raw.mkt_cliente", source="mkt_cliente"),
+        Bronze("segmento", partial(read, "mkt_segmento"), source="mkt_segmento"),
         Bronze("lead", partial(read, "mkt_lead"), source="mkt_lead"),
         Bronze("interacao", partial(read, "mkt_interacao"), source="mkt_interacao"),
         Bronze("campanha", partial(read, "mkt_campanha"), source="mkt_campanha"),
@@ -67,19 +74,37 @@ def plan(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> P
         Gold(contracts[FUNNEL], gold.conversion_funnel, *contacts, "silver.cliente"),
         Gold(contracts[CLIENT_PROFILE], gold.client_profile, "silver.cliente", "silver.cliente_segmento", *contacts),
     ]
-    return Plan(Lake(spark, lake_dir), "mkt", steps)
+    return Plan(Lake(spark, lake_dir), "mkt", steps, personal=_PERSONAL)
+
+
+def _daily_tables(marketing: Plan) -> list[str]:
+    return [key for key in marketing.keys("bronze", "silver", "gold") if key != _REACH_SKETCHES]
 
 
-def daily_run(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Rebuild the whole marketing domain and report each table's status and stored rows.
+def daily_run(
+    spark: SparkSession,
+    source_dir: str | None = None,
+    lake_dir: str | None = None,
+    database: Database | None = None,
+    schema: str | None = None,
+) -> DataFrame:
+    """Rebuild the whole marketing domain, from its exports or its database, and report each table's status and rows.
 
     A table that fails or is refused keeps its previous version and holds up only what depends on it.
     """
     marketing = plan(spark, source_dir, lake_dir)
-    marketing.run(marketing.keys("bronze", "silver", "gold"), keep_going=True)
+    if database:
+        marketing.start_from_database(database, schema)
+    marketing.run(_daily_tables(marketing), keep_going=True)
     return marketing.report()
 
 
+def erase_clients(spark: SparkSession, lake_dir: str, requests: DataFrame) -> DataFrame:
+    """Erase the clients in a table of requests (id_cliente) from the whole stored domain, and report on each table."""
+    marketing = plan(spark, None, lake_dir)
+    return erasure.erase_clients(marketing.lake, requests, [tuple(key.split(".")) for key in _daily_tables(marketing)])
+
+
 def silver_clients(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the clients who have a usable e-mail address, phone and origin."""
     return plan(spark, source_dir, lake_dir).produce("silver.cliente")
@@ -91,7 +116,7 @@ def silver_memberships(spark: SparkSession, source_dir: str, lake_dir: str | Non
 
 
 def silver_segments(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the catalogue of the segments that clients belong to, with normalised names."""
+    """Store the segment catalogue with normalised names, descriptions and criteria."""
     return plan(spark, source_dir, lake_dir).produce("silver.segmento")
 
 
@@ -155,23 +180,36 @@ def serve_products(
     Without a ``database`` this is a trial run against an embedded one, which works in local mode only.
     """
     marketing = plan(spark, source_dir, lake_dir)
-    marketing.run(marketing.keys("gold"))
-    return export_products(marketing.lake, database or embedded_database(spark))
+    outcomes = marketing.run(marketing.keys("gold"))
+    refused = [product for product in _CONTROL_COLUMNS if outcomes[f"gold.{product}"].status != "ok"]
+    return export_products(marketing.lake, database or embedded_database(spark), refused=refused)
 
 
-def export_products(lake: Lake, database: Database, schema: str = "gold") -> DataFrame:
-    """Replace the serving tables by the published products, and measure rows and a control total there."""
-    contracts = packaged_contracts(__package__)
+def export_products(lake: Lake, database: Database, schema: str = "gold", refused: Collection[str] = ()) -> DataFrame:
+    """Replace the serving tables by the published products, and measure rows and a control total there.
+
+    The serving table of a product that was ``refused``, or never published, stays as it is.
+    """
 
     def export(product: str) -> tuple:
-        published = lake.read_or_empty("mkt", "gold", product, contracts[product].schema)
-        export_table(database, published, f"{schema}.{product}")
+        published, served_as = lake.table("mkt", "gold", product), f"{schema}.{product}"
+        status = "ok" if published.exists() and product not in refused else "refused"
+        if status == "ok":
+            export_table(database, published.read(), served_as)
+        elif not database.has_table(lake.spark, served_as):
+            return product, status, 0, 0
         measures = f'count(*) AS served, coalesce(sum("{_CONTROL_COLUMNS[product]}"), 0) AS control'
-        served, control = database.query(lake.spark, f"SELECT {measures} FROM {schema}.{product}").collect()[0]
-        return product, served, int(control)
+        served, control = database.query(lake.spark, f"SELECT {measures} FROM {served_as}").collect()[0]
+        return product, status, served, int(control)
 
     totals = [export(product) for product in _CONTROL_COLUMNS]
-    return literal_rows(lake.spark, totals, "tabela string, registros bigint, control_total bigint")
+    return literal_rows(lake.spark, totals, "tabela string, status string, registros bigint, control_total bigint")
+
+
+def code_list_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find cleaned values outside the source database's closed code lists, and e-mail addresses that clients share."""
+    tables = plan(spark, source_dir).view(*[f"silver.{table}" for table in audits.CODE_LISTS])
+    return audits.code_list_offences(dict(zip(audits.CODE_LISTS, tables)))
 
 
 def source_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,7 +225,7 @@ def null_policy_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def campaign_reach(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store a sketch of the leads per campaign and month, and estimate monthly and overall reach from those."""
-    return reach.estimate_reach(plan(spark, source_dir, lake_dir).produce("silver.alcance_mensal"))
+    return reach.estimate_reach(plan(spark, source_dir, lake_dir).produce(_REACH_SKETCHES))
 
 
 def lead_conversion_scores(spark: SparkSession, source_dir: str, since: date = date(2025, 7, 1)) -> DataFrame:

@@ -60,14 +60,14 @@ def memberships(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def segments(rows: DataFrame) -> DataFrame:
-    """The segment catalogue. Description and criterion are cleaned where the source delivers them."""
+    """The segment catalogue, with how each segment is described and how its members are chosen."""
     cleaners = {
         "id_segmento": AS_IS,
         "nome": _segment_name,
         "descricao": lambda column: slugify(replace_literal(column, "Segmento: ")),
         "criterio": slugify,
     }
-    return clean_or_drop(rows, {name: cleaner for name, cleaner in cleaners.items() if name in rows.columns}).distinct()
+    return clean_or_drop(rows, cleaners).dropDuplicates(["id_segmento"])
 
 
 def leads(rows: DataFrame) -> DataFrame:
