@@ -5,8 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -16,8 +18,10 @@ from larder.governance import jobs as governance
 from larder.marketing import jobs as marketing
 from larder.personnel import jobs as personnel
 from larder.plans import company
+from larder.plans.domain import StepFailed
 from larder.session import build_session
 from larder.sources import exports
+from larder.sources.jdbc import Database
 
 AREAS = {
     "finance": finance,
@@ -28,6 +32,12 @@ AREAS = {
     "exports": exports,
 }
 
+
+def _database(settings_file: str) -> Database:
+    """Connection settings come from a TOML file with ``url`` and ``options``, so that no password is on a command line."""
+    return Database(**tomllib.loads(Path(settings_file).read_text(encoding="utf-8")))
+
+
 # The parameter types that can be given as an option, and how each is read.
 _OPTION_TYPES = {
     "str": str,
@@ -35,15 +45,18 @@ _OPTION_TYPES = {
     "int": int,
     "date": date.fromisoformat,
     "datetime": datetime.fromisoformat,
+    "Sequence[str]": lambda names: names.split(","),
+    "Database | None": _database,
+    "DataFrame": lambda path: build_session().read.parquet(path),
 }
 
 
 def _jobs(module: ModuleType) -> Iterator[Callable[..., DataFrame]]:
-    """The module's own public functions that take a session and a source folder and return rows."""
+    """The module's own public functions that take a session and a source or lake folder and return rows."""
     for name, function in inspect.getmembers(module, inspect.isfunction):
         signature = inspect.signature(function)
         is_own = function.__module__ == module.__name__ and not name.startswith("_")
-        if is_own and "source_dir" in signature.parameters and signature.return_annotation == "DataFrame":
+        if is_own and {"source_dir", "lake_dir"} & set(signature.parameters) and signature.return_annotation == "DataFrame":
             yield function
 
 
@@ -59,7 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--show", type=int, default=60, help="rows to print (default: 60)")
             for name, parameter in inspect.signature(job).parameters.items():
                 if parameter.annotation in _OPTION_TYPES:
-                    required = parameter.default is parameter.empty
+                    # A scheduled run must say which day it is for, or it would report the same day for ever.
+                    required = parameter.default is parameter.empty or (job.__name__, name) == ("daily_run", "as_of")
                     command.add_argument(
                         f"--{name.replace('_', '-')}",
                         type=_OPTION_TYPES[parameter.annotation],
@@ -79,9 +93,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, rows_to_show = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    if "strict" in inspect.signature(job).parameters:
+        options["strict"] = True
+    try:
+        result = job(build_session(), **options)
+    except StepFailed as failure:
+        raise SystemExit(str(failure)) from failure
     result.show(rows_to_show, truncate=False)
-    is_run_report = {"camada", "tabela", "status"} <= set(result.columns)
+    is_run_report = {"tabela", "status", "registros"} <= set(result.columns) and "published" not in result.columns
     if is_run_report and not result.where("status <> 'ok'").isEmpty():
         raise SystemExit("not every table was stored; see the statuses above")
 

@@ -37,6 +37,7 @@ STATEMENTS = {
     finance.cash_reconciliation: finance_sql.RECONCILIATION,
     finance.daily_cash_balance: finance_sql.DAILY_BALANCE,
     finance.supplier_spend: finance_sql.SUPPLIER_SPEND,
+    finance.open_accounts_ageing: finance_sql.OPEN_ACCOUNTS_AGEING,
     governance.table_profile: governance_sql.TABLE_PROFILE,
     governance.cash_book_contract_report: governance_sql.CASH_BOOK_CONTRACT_REPORT,
     governance.service_level_report: governance_sql.SERVICE_LEVEL_REPORT,
@@ -59,6 +60,8 @@ STATEMENTS = {
     marketing.clients_by_reader_group: marketing_sql.CLIENTS_BY_READER_GROUP,
     marketing.source_constraint_audit: marketing_sql.CONSTRAINT_VIOLATIONS,
     marketing.null_policy_comparison: marketing_sql.NULL_POLICY_SURVIVORS,
+    marketing.code_list_audit: marketing_sql.CODE_LIST_OFFENCES,
+    personnel.mandatory_training_gaps: personnel_sql.TRAINING_GAPS,
     personnel.ingest_exports: personnel_sql.ROW_HASHES,
     personnel.cleaned_values: personnel_sql.CLEANED_VALUES,
     personnel.flags_and_times: personnel_sql.FLAGS_AND_TIMES,

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
@@ -7,6 +8,7 @@ from larder.__main__ import main
 from larder.finance import duckdb_sql as finance_sql
 from larder.finance import jobs as finance
 from larder.finance.incremental import IncrementalStatement
+from larder.governance.catalogue import PERSONAL_DATA_TAGS, column_catalogue
 from larder.marketing import duckdb_sql as marketing_sql
 from larder.marketing import jobs as marketing
 from larder.personnel import duckdb_sql as personnel_sql
@@ -115,6 +117,33 @@ def test_a_source_database_can_stand_in_for_the_exports(spark, lake, published,
     profile = from_database.start_from_database(database).produce("gold.dim_perfil_cliente_segmento")
     assert_matches_sql(profile, exports, marketing_sql.CLIENT_PROFILE)
 
+    connection = Path(lake.root, "source.toml")
+    connection.write_text(f'url = "{database.url}"\nconnections = 2')
+    main(["marketing", "daily_run", "--database", str(connection), "--lake-dir", lake.root])
+    assert_matches_sql(spark.table("mkt_gold.fato_funil_conversao"), exports, marketing_sql.CONVERSION_FUNNEL)
+
+
+def test_the_catalogue_measures_the_products_and_describes_every_column(spark, published):
+    lake, _ = published
+    products = {row.tabela: row for row in company.catalogue_products(spark, lake.root).collect()}
+    profile = products["dim_perfil_cliente_segmento"]
+    assert len(products) == 31 and all(row.published and row.registros and row.owner for row in products.values())
+    assert profile.registros == lake.table("mkt", "gold", profile.tabela).read().count()
+    assert (profile.pii_columns, profile.pii_values) == (["nome", "email", "telefone"], 3 * profile.registros)
+    assert [name for name, row in products.items() if row.version != "1.0.0"] == ["fato_dre_mensal"]
+    assert sum(row.classification == "confidential" for row in products.values()) == 15
+    columns = column_catalogue(lake).read().collect()
+    assert [row.coluna for row in columns if not row.description] == []
+    assert [row.tags for row in columns if row.tags] == [PERSONAL_DATA_TAGS] * 11
+
+
+def test_catalogue_dimensions_hold_every_cleaned_attribute(published):
+    lake, _ = published
+    for source in ("unidade_restaurante", "cargo", "turno", "treinamento"):
+        cleaned = lake.table("rh", "silver", source).read().drop("id", *AUDIT_COLUMNS)
+        stored = lake.table("rh", "gold", f"dim_{source.partition('_')[0]}").read()
+        assert rows_of(stored.to(cleaned.schema)) == rows_of(cleaned)
+
 
 def test_a_bad_delivery_is_refused_and_leaves_the_last_statement(spark, lake, exports, tmp_path):
     def negate_amounts(name, table):
