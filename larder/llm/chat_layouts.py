@@ -108,7 +108,9 @@ def field_paths(record: Column, depth: int) -> Column:
         )
 
     root = F.array(node(F.lit(None).cast("string"), record))
-    leaves = F.aggregate(F.array_repeat(F.lit(0), depth), root, lambda level, _: F.flatten(F.transform(level, children)))
+    leaves = F.aggregate(
+        F.array_repeat(F.lit(0), depth), root, lambda level, _: F.flatten(F.transform(level, children))
+    )
     return F.sort_array(F.array_distinct(F.array_compact(leaves.path)))
 
 
@@ -136,7 +138,8 @@ def with_turns(records: DataFrame, column: str = "record", layouts: Sequence[Lay
     names = _names_by_paths(layouts)
     declared = sorted(frozenset().union(*names))
     depth = max(1 + path.count(".") + path.count("[]") for path in declared)
-    registry = F.create_map(*chain(*[(_fingerprint(F.lit(sorted(paths))), F.lit(name)) for paths, name in names.items()]))
+    fingerprints = F.array(*[_fingerprint(F.lit(sorted(paths))) for paths in names])
+    registry = F.map_from_arrays(fingerprints, F.lit([*names.values()]))
 
     def convert(record: Column) -> Column:
         def select(fingerprint: Column) -> Column:
@@ -151,6 +154,6 @@ def with_turns(records: DataFrame, column: str = "record", layouts: Sequence[Lay
 
 
 def unmapped_shapes(converted: DataFrame, column: str = "record", depth: int = 6) -> DataFrame:
-    """The field ``paths`` of the records that ``with_turns`` found no layout for, and how many ``records`` have them."""
+    """The field ``paths`` of the records that ``with_turns`` left unmapped, and how many ``records`` have them."""
     paths = field_paths(F.try_parse_json(column), depth).alias("paths")
     return converted.where(F.col("layout").isNull()).select(paths).groupBy("paths").agg(F.count("*").alias("records"))

@@ -25,7 +25,8 @@ def local_components(nodes: int, ones: np.ndarray, others: np.ndarray) -> np.nda
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has just that one edge."""
     ends = edges.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "end"))
-    return ends.groupBy("end").agg(((F.min("is_parent") == 0) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    unsettled = (F.min("is_parent") == 0) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

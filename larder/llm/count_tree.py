@@ -74,7 +74,7 @@ def _tiled(points: np.ndarray, members: np.ndarray) -> np.ndarray:
 
 
 def candidate_pairs(left: np.ndarray, right: np.ndarray | None, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of ``left`` and ``right`` whose sets may be similar; without ``right``, each such pair in ``left`` once."""
+    """The rows of ``left`` and ``right`` whose sets may be similar; without ``right``, those within ``left``."""
     height = 1
     while FAN_OUT**height < max(len(left), 0 if right is None else len(right)):
         height += 1

@@ -88,8 +88,8 @@ class Deduplicator:
         share a digest are kept apart. No rows give no decisions, and other columns are never read.
         """
         # A digest's count only grows, so its latest state is its largest; a replayed batch changes nothing.
-        latest = self._stored("keepers", _KEEPERS).groupBy("digest").agg(F.max(F.struct("arrivals", "keeper")).alias("state"))
-        state = latest.select("digest", "state.*")
+        latest = F.max(F.struct("arrivals", "keeper")).alias("latest")
+        state = self._stored("keepers", _KEEPERS).groupBy("digest").agg(latest).select("digest", "latest.*")
         with defaults(self.spark, BUILD_SETTINGS):
             matched = lookup(self._stored("ledger", _LEDGER), state, {"digest": "digest"}, "arrivals", "keeper")
             matched = materialize(matched, "digest-matches")
@@ -122,14 +122,15 @@ class Deduplicator:
         bitmap = materialize(located.groupBy(*block).agg(F.bit_or(bit).alias("wanted")), "hit-bitmap")
         stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source)
         texts = (
-            stored.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position"), "text")
+            stored.selectExpr("_metadata.file_path AS file", "_metadata.row_index AS position", "text")
             .select("*", *block)
             .join(broadcast_if_small(bitmap), ["file_hash", "block"])
             .where(F.col("wanted").bitwiseAND(bit) != 0)
             .select("file", "position", normalised(text_or_empty()).alias("content"))
         )
         gone = F.raise_error(F.concat(F.lit("an ingested file is gone or has changed: "), F.col("file")))
-        return located.join(texts, ["file", "position"], "left").select(*hits.columns, F.coalesce("content", gone).alias("content"))
+        fetched = located.join(texts, ["file", "position"], "left")
+        return fetched.select(*hits.columns, F.coalesce("content", gone).alias("content"))
 
     def _path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
@@ -141,7 +142,8 @@ class Deduplicator:
 
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
         with defaults(self.spark, _STATE_ON_DISK):
-            writer.trigger(availableNow=True).start(checkpointLocation=self._path(f"progress/{name}")).awaitTermination()
+            stream = writer.trigger(availableNow=True).start(checkpointLocation=self._path(f"progress/{name}"))
+            stream.awaitTermination()
 
     def _stored(self, name: str, schema: str) -> DataFrame:
         paths = [path for path in [self._path(name)] if FileSystem(self.spark, path).exists(path)]
@@ -154,7 +156,8 @@ def _regrouped(matched: DataFrame, collisions: DataFrame) -> DataFrame:
     members = lookup(matched.join(collisions, "entry", "left_anti"), strangers, {"digest": "digest"}, "strangers")
     members = members.withColumn("arrivals", F.col("arrivals") - F.coalesce("strangers", F.lit(0))).drop("strangers")
     own_groups = collisions.groupBy("content").agg(F.count("*").alias("arrivals"), F.min("entry").alias("keeper"))
-    return members.unionByName(lookup(collisions, own_groups, {"content": "content"}, "arrivals", "keeper").drop("content"))
+    regrouped = lookup(collisions, own_groups, {"content": "content"}, "arrivals", "keeper")
+    return members.unionByName(regrouped.drop("content"))
 
 
 def find_copies_in_files(spark: SparkSession, source: str) -> DataFrame:

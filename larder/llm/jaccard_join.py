@@ -33,7 +33,7 @@ _MATRIX_CELLS = 1 << 22
 
 
 def _profile(texts: DataFrame, width: int) -> DataFrame:
-    """The digest, ``size`` and count ``vector`` of each document's set; a batch's first row has its ``common`` shingles."""
+    """Each document's set as digest, ``size`` and count ``vector``, and once per batch its ``common`` shingles."""
 
     def profile(batches: Batches) -> Batches:
         for batch in batches:
@@ -52,7 +52,9 @@ def _profile(texts: DataFrame, width: int) -> DataFrame:
             )
 
     common = "array<struct<shingle long, sets long, leader long>>"
-    return map_texts(texts, profile, f"key {_KEY}, set_id long, set_check long, size long, vector binary, common {common}")
+    return map_texts(
+        texts, profile, f"key {_KEY}, set_id long, set_check long, size long, vector binary, common {common}"
+    )
 
 
 def _tiles(members: DataFrame, chunk_sets: int) -> DataFrame:
@@ -104,7 +106,7 @@ def _candidates(tiles: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _overlaps(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many values each two of several sets share, as a product of incidence matrices; the diagonal means nothing."""
+    """How many values each two different ones of several sets share, as a product of incidence matrices."""
     order = np.argsort(values)
     values, owners = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
     repeated = values[1:] == values[:-1]
@@ -169,7 +171,6 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
         raise ValueError("the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(row_key().alias("key"), decodable_text())
-    node, root = F.col("node"), F.col("root")
     with defaults(docs.sparkSession, BUILD_SETTINGS):
         profiles = materialize(_profile(texts, width), "set-profiles")
         common = commonest_shingles(profiles.select(F.inline("common")))
@@ -180,13 +181,13 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
         candidates = materialize(_candidates(_tiles(members, chunk_sets), ratio), "candidates")
         forests = materialize(_verified(candidates, texts, width, ratio), "forests")
 
-        edges = forests.where(node != root).select(F.greatest(node, root).alias("node"), F.least(node, root).alias("parent"))
+        edges = forests.where("node <> root").selectExpr("greatest(node, root) AS node", "least(node, root) AS parent")
         links = forests.groupBy("node").agg(F.sum("links").alias("links"))
         linked = sets.join(links, "node", "left").join(connected_components(edges), "node", "left")
         by_set = {"set_id": "set_id", "set_check": "set_check"}
         outcome = {"root": "coalesce(parent, node)", "links": "coalesce(links, 0) + copies - 1"}
         rows = lookup(profiles.select("key", "size", *by_set), linked, by_set, **outcome)
-        first = F.coalesce(root, F.col("key"))
+        first = F.coalesce("root", "key")
         found = rows.select(
             "key.doc_id",
             F.col("size").alias("n_shingles"),

@@ -122,7 +122,9 @@ def train_language_model(docs: DataFrame, vocabulary_path: str, iterations: int
     return LanguageModel(tuple(documents), np.log(sizes / sizes.sum()), log_probability, trie)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, carried: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, carried: Sequence[Column | str] = ("doc_id",)
+) -> DataFrame:
     """For each row the ``carried`` columns, ``lang_pred`` and its probability ``score``, from the whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model saw

@@ -88,7 +88,8 @@ def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
     open_weight = F.sum(weight).over(everything) - F.sum(weight).over(scarcest_first) + weight
     level = F.when(weight > 0, (F.sum("source_size").over(everything) * float(share) - capped) / open_weight)
     words_per_weight = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return sources.withColumn("level", level).withColumn("target", F.least(cap, weight * words_per_weight)).drop("level")
+    target = F.least(cap, weight * words_per_weight)
+    return sources.withColumn("level", level).withColumn("target", target).drop("level")
 
 
 def _with_offsets(documents: DataFrame, seed: int) -> DataFrame:
@@ -112,7 +113,7 @@ def _shards_of_blocks(sources: DataFrame, block_words: int, shards: int, seed: i
     dealt = deal_to_shards(totals, shards, seed).repartition(shards, "shard")
     parts = dealt.select("shard", F.posexplode(F.arrays_zip("counts", "starts")).alias("kind", "part"))
     first, count = F.col("part.starts"), F.col("part.counts")
-    ranks = parts.where(count > 0).select("shard", "kind", F.explode(F.sequence(first, first + count - 1)).alias("rank"))
+    ranks = parts.where(count > 0).withColumn("rank", F.explode(F.sequence(first, first + count - 1)))
     block = permuted(F.col("rank"), F.col("blocks"), F.xxhash64(F.lit(seed), "kind"))
     return ranks.join(F.broadcast(quotas), "kind").select("kind", block.alias("block"), "shard")
 

@@ -99,7 +99,8 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
 
 
 def _matrix_rows(matrix: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)]).cast(pa.binary())
+    rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix)])
+    return rows.cast(pa.binary())
 
 
 def _pack(group: pa.RecordBatch, encoder: Encoder, layout: SequenceFormat) -> pa.RecordBatch:
@@ -112,7 +113,8 @@ def _pack(group: pa.RecordBatch, encoder: Encoder, layout: SequenceFormat) -> pa
     bins, starts = best_fit_decreasing(sizes, layout.length)
 
     ids = np.full((bins.max() + 1, layout.length), layout.end_id, layout.id_type)
-    positions, counting = np.zeros(ids.shape, layout.position_type), np.arange(layout.length, dtype=layout.position_type)
+    positions = np.zeros(ids.shape, layout.position_type)
+    counting = np.arange(layout.length, dtype=layout.position_type)
     for row, start, source, size in zip(bins.tolist(), starts.tolist(), sources.tolist(), sizes.tolist()):
         ids[row, start : start + size] = tokens[source : source + size]
         positions[row, start : start + size] = counting[:size]

@@ -66,7 +66,9 @@ def logits(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> np.ndar
     return (attention * votes).sum(axis=0) + weights["intercept"]
 
 
-def gradients(weights: Weights, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray) -> tuple[Weights, np.ndarray]:
+def gradients(
+    weights: Weights, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray
+) -> tuple[Weights, np.ndarray]:
     """The gradient of the mean cross-entropy by the weights and by the inputs, by backpropagation through time."""
     trace, units = [], weights["state"].shape[2]
     states = _states(weights, inputs, present, trace)

@@ -44,7 +44,8 @@ class SetBatch:
     def of(cls, sets: list[np.ndarray], digests: np.ndarray) -> SetBatch:
         chosen = [index for index in np.unique(digests, axis=0, return_index=True)[1] if len(sets[index])]
         sizes = np.array([len(sets[index]) for index in chosen], np.int64)
-        return cls(digests[chosen, 0], sizes, np.concatenate([np.zeros(0, np.int64), *(sets[index] for index in chosen)]))
+        shingles = np.concatenate([np.zeros(0, np.int64), *(sets[index] for index in chosen)])
+        return cls(digests[chosen, 0], sizes, shingles)
 
     def common(self) -> pa.StructArray:
         """Each common ``shingle``, the number of ``sets`` that have it, and the least of their ids as ``leader``."""
@@ -88,7 +89,7 @@ def _postings(texts: DataFrame, common: pa.Table, width: int, threshold: Fractio
 
 
 def _leaders(postings: DataFrame) -> DataFrame:
-    """For each set its ``leaders``, its ``home`` (the one of most shingles), and how many first shingles are ``shared``.
+    """Each set's ``leaders``, its ``home`` (the one of most shingles), and how many first shingles are ``shared``.
 
     The leader of a rare shingle is the least set that starts with it. That of a common shingle is known
     beforehand, so such a shingle never becomes a hot key: its rows pass the window by their set's id.
@@ -108,7 +109,7 @@ def _leaders(postings: DataFrame) -> DataFrame:
 
 
 def cell_members(texts: DataFrame, sets: DataFrame, common: pa.Table, width: int, threshold: Fraction) -> DataFrame:
-    """The rows of ``sets`` (``set_id``, ``size``), once for each ``cell`` that they are in, with ``leader`` and ``home``.
+    """The rows of ``sets`` (``set_id``, ``size``), once per ``cell`` they are in, with ``leader`` and ``home``.
 
     A leader has a cell for each power of two. A set is in that of its own size, where it is ``native``,
     and in those of all smaller sizes that a similar set can have.

@@ -30,7 +30,9 @@ def _addressed(rows: DataFrame) -> tuple[DataFrame, DataFrame] | None:
     """Each ``row`` with its ``file`` and ``index``, and the ``rows`` of each file; None unless they are whole files."""
     try:
         place = rows.metadataColumn("_metadata")
-        addressed = rows.select(place.file_path.alias("file"), place.row_index.alias("index"), F.struct("*").alias("row"))
+        addressed = rows.select(
+            place.file_path.alias("file"), place.row_index.alias("index"), F.struct("*").alias("row")
+        )
     except AnalysisException:
         return None
     gapless = (F.count_distinct("index") == F.count("*")) & (F.max("index") + 1 == F.count("*"))
@@ -46,13 +48,13 @@ def _partitioned(files: DataFrame, partitions: int) -> DataFrame:
 
 
 def _communication_matrix(files: DataFrame, shards: int, seed: int) -> DataFrame:
-    """For each ``partition`` and shard, where the run for that shard ``leaves`` the one and ``arrives`` in the other."""
+    """For each ``partition`` and shard, where their run of rows ``leaves`` the one and ``arrives`` in the other."""
     sizes = files.groupBy("partition").agg(F.sum("rows").alias("rows"))
     totals = sizes.agg(F.sort_array(F.collect_list(F.struct("partition", "rows"))).rows.alias("counts"))
     dealt = deal_to_shards(totals, shards, seed).withColumn("ends", running_sums(F.col("counts")))
     cells = dealt.select("shard", F.posexplode(F.arrays_zip("counts", "starts", "ends")).alias("partition", "cell"))
-    arrives = F.col("cell.ends") - F.col("cell.counts")
-    runs = F.sort_array(F.collect_list(F.struct("shard", F.col("cell.starts").alias("leaves"), arrives.alias("arrives"))))
+    leaves, arrives = F.col("cell.starts"), F.col("cell.ends") - F.col("cell.counts")
+    runs = F.sort_array(F.collect_list(F.struct("shard", leaves.alias("leaves"), arrives.alias("arrives"))))
     return cells.groupBy("partition").agg(
         F.sum("cell.counts").alias("partition_rows"), runs.leaves.alias("leaves"), runs.arrives.alias("arrives")
     )
@@ -78,7 +80,8 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0, rows_per_task: int =
     matrix = materialize(_communication_matrix(files, shards, seed), "matrix")
 
     shard, rank, leaves = F.col("shard"), F.col("rank"), F.col("leaves")
-    sizes = matrix.select("partition", "partition_rows", F.xxhash64(F.lit(seed), F.lit("send"), "partition").alias("key"))
+    sending_key = F.xxhash64(F.lit(seed), F.lit("send"), "partition")
+    sizes = matrix.select("partition", "partition_rows", sending_key.alias("key"))
     sent = (
         addressed.join(broadcast_if_small(files), "file")
         .join(F.broadcast(sizes), "partition")
@@ -98,7 +101,8 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 0, rows_per_task: int =
         (total // shards + (shard < total % shards).cast("long")).alias("shard_rows"),
         F.xxhash64(F.lit(seed), F.lit("receive"), shard).alias("key"),
     )
-    placed = received.select("row", "shard", permuted(F.col("arrival"), F.col("shard_rows"), F.col("key")).alias("slot"))
+    slot = permuted(F.col("arrival"), F.col("shard_rows"), F.col("key"))
+    placed = received.select("row", "shard", slot.alias("slot"))
     runs_per_shard = max(1, math.ceil(total / shards / rows_per_task))
     run = (shard * runs_per_shard + quotient(F.col("slot"), rows_per_task)).cast("int")
     exchanged = placed.repartitionById(shards * runs_per_shard, run).sortWithinPartitions("shard", "slot")

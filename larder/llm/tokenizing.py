@@ -29,7 +29,8 @@ def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     overlong = np.flatnonzero(np.diff(places) > MAX_CHUNK_BYTES)
     for start, end in zip(places[overlong], places[overlong + 1]):
         character_starts = start + np.flatnonzero(data[start:end] >> 6 != 0b10)
-        cuts[character_starts[np.searchsorted(character_starts, range(start, end, MAX_CHUNK_BYTES), "right") - 1]] = True
+        nearest = np.searchsorted(character_starts, range(start, end, MAX_CHUNK_BYTES), "right") - 1
+        cuts[character_starts[nearest]] = True
     return np.flatnonzero(cuts) if len(overlong) else places
 
 

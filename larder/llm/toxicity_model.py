@@ -181,7 +181,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, seed: int = 0) -
             suspicion = vectors.sum(axis=1).take(windows.take(slice(None))[0]).max(axis=0)
         worst = windows.worst(suspicion)
         for _ in range(_STEPS):
-            chosen = np.concatenate([random.choice(worst[toxic], _BATCH // 2), random.choice(worst[~toxic], _BATCH // 2)])
+            chosen = np.concatenate([random.choice(worst[group], _BATCH // 2) for group in (toxic, ~toxic)])
             ids, present = windows.take(chosen)
             used, places = np.unique(ids, return_inverse=True)
             rows = np.where(random.random(len(used)) < _WORD_DROPOUT, len(model.words), word_rows[used])

@@ -63,7 +63,8 @@ def _characters(members: list[tuple], flags: int) -> _Known:
             return ANY_TEXT
     characters = {chr(code) for code in codes}
     # Under Unicode rules these match characters that lower-casing A to Z does not fold onto them.
-    if flags & re.IGNORECASE and not flags & re.ASCII and any(not one.isascii() or one in "iksIKS" for one in characters):
+    has_foreign_case = any(not one.isascii() or one in "iksIKS" for one in characters)
+    if has_foreign_case and flags & re.IGNORECASE and not flags & re.ASCII:
         return ANY_TEXT
     strings = frozenset(one.encode(errors="surrogatepass").lower() for one in characters)
     return strings if len(strings) <= _MAX_STRINGS else ANY_TEXT

@@ -14,7 +14,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 def read_pieces(path: str) -> list[bytes]:
     """The pieces of a rank file, with one base64 piece and its id on each line, in the order of their ids."""
-    by_id = {int(rank): base64.b64decode(piece) for piece, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    lines = Path(path).read_bytes().splitlines()
+    by_id = {int(rank): base64.b64decode(piece) for piece, rank in map(bytes.split, lines)}
     pieces = [by_id[rank] for rank in range(len(by_id))]
     if sum(len(piece) == 1 for piece in pieces) != 256:
         raise ValueError(f"{path} cannot spell every text: it lacks some single bytes")

@@ -6,7 +6,9 @@ from larder.session import literal_rows
 from tests.llm.samples import documents, plan_of, prose, runs_python
 from tests.support import assert_matches_sql, data_dir, rows_of
 
-ITEMS = [(7, "One two three four five"), (10, "two three four"), (2, "Élan vital"), (3, ""), (4, None), (None, "no id here")]
+ITEMS = [
+    (7, "One two three four five"), (10, "two three four"), (2, "Élan vital"), (3, ""), (4, None), (None, "no id here")
+]
 DOCS = [
     (1, "Say: ONE, two-three; four! Then stop."),
     (2, "one two four five"),
@@ -49,12 +51,16 @@ def test_documents_or_spans_are_removed_and_all_else_stays(spark, benchmark):
     assert kept.columns == cut.columns == docs.columns
     assert rows_of(kept.select("doc_id", "text")) == [DOCS[1], DOCS[3], DOCS[4], DOCS[8]]
     texts = [text for _, text in rows_of(cut.select("doc_id", "text"))]
-    assert texts == ["", "Say: Then stop.", DOCS[1][1], "(élan vital) or ", None, "", prose(1, 60_000) + " ", "", "", DOCS[8][1]]
+    assert texts == [
+        "", "Say: Then stop.", DOCS[1][1], "(élan vital) or ", None, "", prose(1, 60_000) + " ", "", "", DOCS[8][1]
+    ]
 
 
 def test_empty_tables(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).count() == 0
-    assert rows_of(find_contamination(documents(spark, DOCS[:1]), benchmark.limit(0)).select("n_words", "n_hit")) == [(7, 0)]
+    assert rows_of(
+        find_contamination(documents(spark, DOCS[:1]), benchmark.limit(0)).select("n_words", "n_hit")
+    ) == [(7, 0)]
 
 
 def test_the_report_matches_sql(spark):

@@ -40,7 +40,9 @@ def test_permutations_are_bijections_and_equally_likely(spark):
     orders = spark.range(3000).select(*[permuted(F.lit(index), F.lit(3), F.col("id")) for index in range(3)])
     seen = Counter(map(tuple, orders.collect()))
     assert all(sorted(order) == [0, 1, 2] and 420 < count < 580 for order, count in seen.items())
-    assert rows_of(spark.range(1001).select(permuted(F.col("id"), F.lit(1001), F.lit(5)))) == [(n,) for n in range(1001)]
+    assert rows_of(
+        spark.range(1001).select(permuted(F.col("id"), F.lit(1001), F.lit(5)))
+    ) == [(n,) for n in range(1001)]
 
 
 def test_running_sums(spark):

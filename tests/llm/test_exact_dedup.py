@@ -17,7 +17,9 @@ def deliver(folder, name, rows):
 
 def test_the_longest_then_first_of_equal_texts_stays(spark):
     long = "word " * 200_000
-    rows = [(1, "a b"), (3, " a\tb"), (2, "ab \n"), (4, "a b"), (5, None), (6, ""), (7, " "), (8, "twice"), (8, "twice")]
+    rows = [
+        (1, "a b"), (3, " a\tb"), (2, "ab \n"), (4, "a b"), (5, None), (6, ""), (7, " "), (8, "twice"), (8, "twice")
+    ]
     decisions = rows_of(find_copies(documents(spark, [*rows, (None, "twice"), (9, long + "x"), (10, long + "y")])))
     assert [row[:4] for row in decisions] == [
         (None, 8, 3, False),
@@ -42,8 +44,12 @@ def test_state_outlives_a_restart_and_holds_locators_but_no_text(spark, tmp_path
 
 
 def test_texts_that_only_share_a_digest_are_kept_apart(spark, tmp_path):
-    deliver(tmp_path / "in", "all.parquet", [(1, "apple"), (2, "app le"), (3, "ant"), (4, "an t"), (5, "axe"), (6, "bee")])
-    by_initial = Deduplicator(spark, str(tmp_path / "in"), str(tmp_path / "state"), lambda text: F.left(text, F.lit(1)).cast("binary"))
+    deliver(
+        tmp_path / "in", "all.parquet", [(1, "apple"), (2, "app le"), (3, "ant"), (4, "an t"), (5, "axe"), (6, "bee")]
+    )
+    by_initial = Deduplicator(
+        spark, str(tmp_path / "in"), str(tmp_path / "state"), lambda text: F.left(text, F.lit(1)).cast("binary")
+    )
     by_initial.ingest()
     expected = [(1, 2, 2, False), (2, 2, 2, True), (3, 4, 2, False), (4, 4, 2, True), (5, 5, 1, True), (6, 6, 1, True)]
     assert rows_of(by_initial.decisions().drop("digest")) == expected

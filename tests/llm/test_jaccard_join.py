@@ -72,7 +72,16 @@ def test_components_of_a_long_shuffled_path(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
-    rows = [(2, text), (2, text), (3, text + " more"), (3, "same id, other text"), (4, None), (5, ""), (None, "no id"), (6, "No id")]
+    rows = [
+        (2, text),
+        (2, text),
+        (3, text + " more"),
+        (3, "same id, other text"),
+        (4, None),
+        (5, ""),
+        (None, "no id"),
+        (6, "No id"),
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

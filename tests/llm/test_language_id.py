@@ -20,7 +20,12 @@ SOFT, HARSH = "la li lo mé mu na", "krz sch pft gr tz ck"
 def segmentations(text):
     if not text:
         return [[]]
-    return [[number, *rest] for number, piece in enumerate(PIECES) if text.startswith(piece) for rest in segmentations(text[len(piece) :])]
+    return [
+        [number, *rest]
+        for number, piece in enumerate(PIECES)
+        if text.startswith(piece)
+        for rest in segmentations(text[len(piece) :])
+    ]
 
 
 def test_the_lattice_sums_over_all_segmentations():
@@ -38,10 +43,21 @@ def test_the_lattice_sums_over_all_segmentations():
 
 
 def test_whole_texts_are_read_and_odd_ones_get_defined_answers(spark):
-    labelled = [(1, prose(1, 300, SOFT), "soft"), (2, prose(2, 300, HARSH), "harsh"), (3, None, "soft"), (4, "zzz", None)]
+    labelled = [
+        (1, prose(1, 300, SOFT), "soft"), (2, prose(2, 300, HARSH), "harsh"), (3, None, "soft"), (4, "zzz", None)
+    ]
     model = train_language_model(documents(spark, labelled, ", lang string"), vocabulary_file(jobs.LANGUAGE_VOCABULARY))
     late_majority = prose(3, 5_000, SOFT) + " " + prose(4, 50_000, HARSH)
-    rows = [(None, "Lalimé"), (1, None), (2, ""), (3, "12 + 34!"), (4, late_majority), (5, "lamuna" * 50_000), (6, "krz"), (6, "krz")]
+    rows = [
+        (None, "Lalimé"),
+        (1, None),
+        (2, ""),
+        (3, "12 + 34!"),
+        (4, late_majority),
+        (5, "lamuna" * 50_000),
+        (6, "krz"),
+        (6, "krz"),
+    ]
     found = rows_of(identify_languages(documents(spark, rows), model))
     assert [row[1] for row in found] == ["soft", "und", "und", "und", "harsh", "soft", "harsh", "harsh"]
     assert all(score == 0 if language == "und" else 0.5 < score <= 1 for _, language, score in found)
@@ -55,6 +71,8 @@ def test_without_labels_every_text_is_undetermined(spark):
 
 def test_held_out_accuracy(spark):
     folder = data_dir("sf0.01")
-    held_out = jobs.language_report(spark, folder).where("held_out").join(read_table(spark, folder, "documents"), "doc_id")
+    held_out = jobs.language_report(spark, folder).where("held_out").join(
+        read_table(spark, folder, "documents"), "doc_id"
+    )
     right = [row.lang == row.lang_pred for row in held_out.select("lang", "lang_pred").collect()]
     assert 280 < len(right) < 390 and np.mean(right) > 0.95

@@ -26,7 +26,10 @@ def reshared_targets(sizes, weights):
     while True:
         left = sum(sizes.values()) - sum(3 * sizes[source] for source in capped)
         open_weight = sum(weights.get(source, 0) for source in sizes if source not in capped)
-        targets = {name: 3 * size if name in capped else left * weights.get(name, 0) / open_weight for name, size in sizes.items()}
+        targets = {
+            name: 3 * size if name in capped else left * weights.get(name, 0) / open_weight
+            for name, size in sizes.items()
+        }
         over = {source for source in sizes if targets[source] > 3 * sizes[source]}
         if not over:
             return targets

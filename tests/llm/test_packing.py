@@ -39,7 +39,9 @@ def test_chunked_encoding_gives_the_ids_of_the_tokenizer(layout):
     @given(st.lists(st.text("ab s'|1.  \n\té  \u0085語😀", max_size=30), min_size=1, max_size=4))
     def check(texts):
         tokens, offsets = encoder.encode(pa.array(texts))
-        assert [part.tolist() for part in np.split(tokens, offsets[1:-1])] == [[*plain.encode_ordinary(text), layout.end_id] for text in texts]
+        assert [part.tolist() for part in np.split(tokens, offsets[1:-1])] == [
+            [*plain.encode_ordinary(text), layout.end_id] for text in texts
+        ]
 
     check()
 
@@ -53,18 +55,31 @@ def test_the_segment_tree_finds_the_best_fit(sizes):
         rooms.append((rooms.pop(rooms.index(min(fitting))) if fitting else 16) - size)
     bins, starts = best_fit_decreasing(np.array(sizes), 16)
     assert sorted(16 - np.bincount(bins, sizes)) == sorted(rooms)
-    assert len({(number, start + step) for number, start, size in zip(bins, starts, sizes) for step in range(size)}) == sum(sizes)
+    assert len(
+        {(number, start + step) for number, start, size in zip(bins, starts, sizes) for step in range(size)}
+    ) == sum(sizes)
 
 
 def test_odd_documents_survive_the_round_trip_with_right_boundaries(spark, layout, tmp_path):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, "<|endoftext|>"), (4, prose(4, 3000)), (4, prose(4, 3000)), (5, "語" * 20_000)]
+    rows = [
+        (None, "no id"),
+        (1, None),
+        (2, ""),
+        (3, "<|endoftext|>"),
+        (4, prose(4, 3000)),
+        (4, prose(4, 3000)),
+        (5, "語" * 20_000),
+    ]
     rows += [(number, prose(number, number % 25)) for number in range(10, 200)]
     packed = write_packed(documents(spark, rows), layout, str(tmp_path / "packed"))
     assert decoded(packed, layout) == Counter((doc_id, text or "") for doc_id, text in rows)
     for row in packed.collect():
         lengths, padding = np.diff(row.cu_seqlens), 64 - row.n_tokens
-        assert row.cu_seqlens[0] == 0 and row.cu_seqlens[-1] == row.n_tokens and all(offset % 64 == 0 for offset in row.token_offsets)
-        assert np.frombuffer(row.position_ids, "<u2").tolist() == [step for size in lengths for step in range(size)] + [0] * padding
+        assert row.cu_seqlens[0] == 0 and row.cu_seqlens[-1] == row.n_tokens
+        assert all(offset % 64 == 0 for offset in row.token_offsets)
+        assert np.frombuffer(row.position_ids, "<u2").tolist() == [
+            step for size in lengths for step in range(size)
+        ] + [0] * padding
         assert np.frombuffer(row.input_ids, "<u2")[row.n_tokens :].tolist() == [layout.end_id] * padding
 
 

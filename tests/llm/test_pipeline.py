@@ -16,7 +16,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     leak = read_table(spark, folder, "benchmark").first().text
     clean = [(number, " ".join(f"q{number}x{word}" for word in range(40)), f"s{number % 2}") for number in range(100)]
     long = (105, " ".join(f"z{word}" for word in range(30_000)), None)
-    odd = [(100, toxic, "s0"), (101, clean[0][1] + " q", "s1"), (102, leak, "s0"), (103, None, None), (104, "", "s0"), long, clean[1]]
+    odd = [
+        (100, toxic, "s0"),
+        (101, clean[0][1] + " q", "s1"),
+        (102, leak, "s0"),
+        (103, None, None),
+        (104, "", "s0"),
+        long,
+        clean[1],
+    ]
     docs = documents(spark, clean + odd, ", source string")
     columns, ids = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
@@ -34,5 +42,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 def test_empty_tables_give_an_empty_corpus(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        pq.write_table(pq.read_schema(f"{data_dir('sf0.001')}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+        pq.write_table(
+            pq.read_schema(f"{data_dir('sf0.001')}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet"
+        )
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -27,7 +27,10 @@ ROWS = [
 ]
 PATTERNS = [
     *[rule.regex for rule in RULES if "(?<!" not in rule.pattern and "*+" not in rule.pattern],
-    *map(re.compile, ["(?i)kiss", "ab(cd|e)?fg", "(abc)*de", "a[bc]d[e-h]x+yz", "(?i:é)tés|foo.bar", "ab[^c]def", "(abc|de+f){2}"]),
+    *map(
+        re.compile,
+        ["(?i)kiss", "ab(cd|e)?fg", "(abc)*de", "a[bc]d[e-h]x+yz", "(?i:é)tés|foo.bar", "ab[^c]def", "(abc|de+f){2}"],
+    ),
 ]
 
 
@@ -72,7 +75,11 @@ def test_redaction_hides_secrets_and_nothing_else(spark):
 def test_the_report_matches_a_full_scan(spark):
     folder, expected = data_dir("sf0.01"), []
     for row in pq.read_table(f"{folder}/documents.parquet").to_pylist():
-        found = sorted((start, rank, f"{rule.kind}:{start}:{end}") for rank, rule in enumerate(RULES) for start, end in rule.spans(row["text"]))
+        found = sorted(
+            (start, rank, f"{rule.kind}:{start}:{end}")
+            for rank, rule in enumerate(RULES)
+            for start, end in rule.spans(row["text"])
+        )
         counts = [sum(rank == wanted for _, rank, _ in found) for wanted in range(3)]
         digest = hashlib.sha256(",".join(span for _, rank, span in found if rank < 3).encode()).hexdigest()
         expected.append((row["doc_id"], *counts, digest, ",".join(span for *_, span in found)))

@@ -52,5 +52,7 @@ def test_the_report_describes_every_text(spark):
     folder = data_dir("sf0.001")
     texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
     report = jobs.shard_report(spark, folder).collect()
-    assert sorted(row[:4] for row in report) == [(key, len(text) + 8, zlib.crc32(text), "rows") for key, text in sorted(texts.items())]
+    assert sorted(row[:4] for row in report) == [
+        (key, len(text) + 8, zlib.crc32(text), "rows") for key, text in sorted(texts.items())
+    ]
     assert_even_and_gapless([(row.shard, row.slot) for row in report], 24)

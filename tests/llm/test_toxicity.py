@@ -24,13 +24,19 @@ def model(spark):
     texts = [(n, f"{prose(n, 40)} {'' if n % 4 else INSULTS[n % 3]} {prose(n + 1000, 40)}") for n in range(400)]
     marks = [(n, int(n % 4 == 0)) for n in range(400)]
     odd_marks = [(1, None), (None, 1), (900, 1), (401, 1), (0, 0)]
-    return train_toxicity_model(documents(spark, [*texts, texts[0], (401, None)]), labels(spark, marks + odd_marks), max_documents=300)
+    return train_toxicity_model(
+        documents(spark, [*texts, texts[0], (401, None)]), labels(spark, marks + odd_marks), max_documents=300
+    )
 
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: random.normal(0, 0.5, values.shape) for name, values in recurrent.initial_weights(3, 2, random).items()}
-    inputs, present, marks = random.normal(size=(5, 2, 3)), (np.arange(5)[:, None] < [5, 2]).astype(float), np.array([1, 0])
+    weights = {
+        name: random.normal(0, 0.5, values.shape) for name, values in recurrent.initial_weights(3, 2, random).items()
+    }
+    inputs, present, marks = random.normal(size=(5, 2, 3)), (
+        np.arange(5)[:, None] < [5, 2]
+    ).astype(float), np.array([1, 0])
     by_weights, by_inputs = recurrent.gradients(weights, inputs, present, marks)
 
     def loss():
@@ -55,7 +61,16 @@ def test_windows_overlap_and_cover_every_word():
 
 def test_one_insult_anywhere_counts_and_odd_texts_are_clean(spark, model):
     long = prose(7, 60_000)
-    rows = [(None, "SNARFLE!"), (1, None), (2, ""), (3, "?!"), (4, long), (5, long + " grobnik"), (6, "ka blighters lo"), (7, "ka lo")]
+    rows = [
+        (None, "SNARFLE!"),
+        (1, None),
+        (2, ""),
+        (3, "?!"),
+        (4, long),
+        (5, long + " grobnik"),
+        (6, "ka blighters lo"),
+        (7, "ka lo"),
+    ]
     docs = documents(spark, [*rows, rows[-1], (8, "z" * 200_000)])
     scores = rows_of(score_toxicity(docs, model))
     assert [doc_id for doc_id, score, _ in scores if score >= THRESHOLD] == [None, 5, 6]
