@@ -34,7 +34,7 @@ AREAS = {
 
 
 def _database(settings_file: str) -> Database:
-    """Connection settings come from a TOML file with ``url`` and ``options``, so that no password is on a command line."""
+    """Settings come from a TOML file with ``url`` and ``options``, so that no password is on a command line."""
     return Database(**tomllib.loads(Path(settings_file).read_text(encoding="utf-8")))
 
 
@@ -56,7 +56,8 @@ def _jobs(module: ModuleType) -> Iterator[Callable[..., DataFrame]]:
     for name, function in inspect.getmembers(module, inspect.isfunction):
         signature = inspect.signature(function)
         is_own = function.__module__ == module.__name__ and not name.startswith("_")
-        if is_own and {"source_dir", "lake_dir"} & set(signature.parameters) and signature.return_annotation == "DataFrame":
+        takes_folder = {"source_dir", "lake_dir"} & set(signature.parameters)
+        if is_own and takes_folder and signature.return_annotation == "DataFrame":
             yield function
 
 

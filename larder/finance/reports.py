@@ -86,7 +86,7 @@ def open_accounts_ageing(accounts: DataFrame, as_of: date) -> DataFrame:
     spans = F.inline(F.array(*[span(band, *days) for band, days in AGE_BANDS.items()]))
     in_band = Span("first_day", "last_end", {"accounts": "1", "amount": "valor"})
     return monthly_totals(counted.select("tabela", "valor", spans), ["tabela", "age_band"], [in_band]).selectExpr(
-        "tabela", "last_day(date(ano_mes)) AS month_end", "age_band", "accounts", "cast(amount AS decimal(28,2)) AS amount"
+        "tabela", "last_day(date(ano_mes)) AS month_end", "age_band", "accounts", "amount::decimal(28,2) AS amount"
     )
 
 

@@ -51,8 +51,8 @@ def code_list_offences(tables: Mapping[str, DataFrame]) -> DataFrame:
         cells = tables[table].withColumns(values).unpivot([], list(values), "coluna", "valor")
         return cells.dropna().select(F.lit(table).alias("tabela"), "*")
 
-    counted = union_all(map(suspects, CODE_LISTS)).groupBy("tabela", "coluna", "valor").agg(F.count("*").alias("registros"))
-    return counted.where("coluna <> 'email' OR registros > 1")
+    by_value = union_all(map(suspects, CODE_LISTS)).groupBy("tabela", "coluna", "valor")
+    return by_value.agg(F.count("*").alias("registros")).where("coluna <> 'email' OR registros > 1")
 
 
 def constraint_violations(ads: DataFrame, mailings: DataFrame, campaigns: DataFrame, leads: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _BY_CLIENT = [
 
 
 def erase_clients(lake: Lake, requests: DataFrame, report_on: Sequence[Place]) -> DataFrame:
-    """Erase the clients whose ``id_cliente`` is in ``requests``, with their leads and contacts, from all stored versions.
+    """Erase the clients whose ``id_cliente`` is in ``requests``, with their leads and contacts, from every version.
 
     Contacts go first, while the leads that point to them are still there. A run that stops can
     therefore simply be repeated. The lists of ids are never written anywhere. The result tells, for
@@ -39,7 +39,7 @@ def erase_clients(lake: Lake, requests: DataFrame, report_on: Sequence[Place]) -
 
     erased = {}
     with persisted(requests.select("id_cliente").dropna().distinct()) as clients:
-        leads = [lake.table("mkt", *place).read_all_versions().select("id_lead", "id_cliente") for place in stored(_LEADS)]
+        leads = [lake.table("mkt", *place).read_all_versions() for place in stored(_LEADS)]
         if leads:
             theirs = union_all(leads).join(clients, "id_cliente", "left_semi")
             with persisted(theirs.select("id_lead").dropna().distinct()) as lead_ids:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
@@ -87,11 +87,12 @@ def repeated_keys(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The keys that break any of the ``Unique`` rules, each with that rule's ``_position``, from one scan."""
     unique = {position: rule.columns for position, rule in enumerate(rules) if isinstance(rule, Unique)}
     names = list(dict.fromkeys(name for columns in unique.values() for name in columns))
-    keys = [
-        f"struct({position} AS _position, {', '.join(f'if({name in columns}, {name}, NULL) AS {name}' for name in names)})"
-        for position, columns in unique.items()
-    ]
-    return rows.selectExpr(f"inline(array({', '.join(keys)}))").groupBy("_position", *names).count().where("count > 1")
+
+    def key(position: int) -> Column:
+        values = [F.when(F.lit(name in unique[position]), F.col(name)).alias(name) for name in names]
+        return F.struct(F.lit(position).alias("_position"), *values)
+
+    return rows.select(F.inline(F.array(*map(key, unique)))).groupBy("_position", *names).count().where("count > 1")
 
 
 def validate(

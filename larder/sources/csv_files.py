@@ -30,7 +30,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def files_of_table(folder: str, table: str) -> str:
-    """A pattern for a table's files in a delivery: ``cargo.csv``, numbered ones like ``03_cargo.csv``, or ``cargo/``."""
+    """A pattern for a table's delivered files: ``cargo.csv``, numbered ones like ``03_cargo.csv``, or ``cargo/``."""
     numbered = [f"{'[0-9]' * digits}_{table}.csv" for digits in range(1, 7)]
     return f"{folder.rstrip('/')}/{{{','.join([table, f'{table}.csv', *numbered])}}}"
 

@@ -191,7 +191,8 @@ class Table:
         schemas = {folder: version.schema for version in reversed(versions) for folder in version.all_folders}
         if interrupted := self._folder_being_rewritten():
             self._copy_back(interrupted, schemas[interrupted])
-        purged = {folder: self._purge_folder(folder, schemas[folder], keys) for folder in filter(self._is_stored, schemas)}
+        remaining = filter(self._is_stored, schemas)
+        purged = {folder: self._purge_folder(folder, schemas[folder], keys) for folder in remaining}
         counts = {version.number: [*map(purged.get, version.all_folders)] for version in versions}
         self.publish_name()
         return {number: None if None in by_folder else sum(by_folder) for number, by_folder in counts.items()}

@@ -31,9 +31,12 @@ def test_the_scorecard_adds_up_channels_without_multiplying_them(table):
     )
     ads = table("id_campanha long, impressoes int, cliques int, custo int", (1, 150, 5, 7), (1, 50, 5, 3), (9, 1, 1, 1))
     mailings = table(
-        "id_campanha long, total_enviados int, total_abertos int, total_cliques int, descadastros int", (1, 40, 10, 2, 1)
+        "id_campanha long, total_enviados int, total_abertos int, total_cliques int, descadastros int",
+        (1, 40, 10, 2, 1),
+    )
+    posts = table(
+        "id_campanha long, curtidas int, comentarios int, compartilhamentos int, alcance int", (1, 4, 3, 2, 80)
     )
-    posts = table("id_campanha long, curtidas int, comentarios int, compartilhamentos int, alcance int", (1, 4, 3, 2, 80))
     contacts = table("id_campanha long, id_lead long", (1, 5), (1, 5), (1, 6))
     scorecard = marketing.campaign_performance(campaigns, ads, mailings, posts, contacts)
     totals = ("custo_anuncios", "total_alcance", "total_interacoes", "leads_gerados")
@@ -63,7 +66,9 @@ def test_the_funnel_credits_the_first_campaign(table):
 
 def test_segments_lose_their_prefix_and_incomplete_rows(table):
     whole = (1, "Família/Kids", "Segmento: Famílias com crianças", " Mais de 3 visitas")
-    raw = table("id_segmento long, nome string, descricao string, criterio string", whole, whole, (2, "VIP", "N/A", "x"))
+    raw = table(
+        "id_segmento long, nome string, descricao string, criterio string", whole, whole, (2, "VIP", "N/A", "x")
+    )
     assert rows_of(segments(raw)) == [(1, "familia_kids", "familias_com_criancas", "mais_de_3_visitas")]
 
 

@@ -98,7 +98,9 @@ def test_a_stored_layer_is_backed_up_without_its_earlier_versions(spark, lake, t
 
 def test_a_table_without_whole_numbers_is_split_by_amount_day_or_time(spark, awkward):
     database = embedded_database(spark)
-    spread = awkward.selectExpr("amount * int(id) AS amount", "day + int(id) AS day", "timestampadd(HOUR, id, time) AS time")
+    spread = awkward.selectExpr(
+        "amount * int(id) AS amount", "day + int(id) AS day", "timestampadd(HOUR, id, time) AS time"
+    )
     for column in spread.columns:
         database.overwrite(spread.select(column), "things")
         read = database.read(spark, "things")

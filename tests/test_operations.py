@@ -44,7 +44,9 @@ def test_an_erasure_that_stops_is_completed_by_a_rerun(spark, lake, exports, mon
     for _ in range(2):
         marketing.plan(spark, exports, lake.root).run(["bronze.lead", "bronze.interacao", "silver.cliente"])
     theirs = read_export(spark, exports, "mkt_lead").where("id_cliente % 2 = 0")
-    gone = {"id_cliente": {row.id_cliente for row in theirs.collect()}, "id_lead": {row.id_lead for row in theirs.collect()}}
+    gone = {
+        "id_cliente": {row.id_cliente for row in theirs.collect()}, "id_lead": {row.id_lead for row in theirs.collect()}
+    }
     purge = Table.purge
 
     def stop_at_the_clients(table, keys):
@@ -72,7 +74,9 @@ def test_an_indicator_leaves_no_personal_data_in_scratch_space(spark, exports):
 
 def test_text_ids_are_typed_or_quarantined_and_counts_need_no_logging(spark, lake, tmp_path):
     ids = [" +1 ", "", "N/A", "9" * 20, "2.0", "3", "3"]
-    lines = ["id,nome_unidade,tipo_unidade,cidade,estado,status", *[f'{own},"A,\nB",delivery,X,SP,ativa' for own in ids]]
+    lines = [
+        "id,nome_unidade,tipo_unidade,cidade,estado,status", *[f'{own},"A,\nB",delivery,X,SP,ativa' for own in ids]
+    ]
     (tmp_path / "01_unidade_restaurante.csv").write_text("\n".join(lines))
     tables = ["bronze.unidade_restaurante", "silver.unidade_restaurante", "gold.dim_unidade"]
     bronze, silver, gold = map(personnel.plan(spark, None, lake.root, csv_dir=str(tmp_path)).run(tables).get, tables)
@@ -116,5 +120,7 @@ def test_a_small_load_of_moves_leaves_other_periods_untouched(spark, lake):
     history = assignment_history(lake)
     merge_moves(history, moves((1, 7, date(2020, 1, 1), Decimal(1)), (2, 7, date(2021, 1, 1), Decimal(2))))
     merged = merge_moves(history, moves((3, 7, date(2025, 6, 1))))
-    assert sorted(history.version().folders) == ["v00000000/part=2020-Q4", "v00000001/part=2025-Q2", "v00000001/part=current"]
+    assert sorted(history.version().folders) == [
+        "v00000000/part=2020-Q4", "v00000001/part=2025-Q2", "v00000001/part=current"
+    ]
     assert rows_of(merged.select("valid_to", "salario")) == [(None, 2), (date(2020, 12, 31), 1), (date(2025, 5, 31), 2)]

@@ -136,7 +136,9 @@ def test_an_append_needs_the_same_columns_and_lists_no_earlier_ones(spark, table
         table.append(spark.range(1).withColumn("name", F.lit("x")))
     assert (ids(table.read()), ids(table.read(1)), table.version().folders) == ([0, 1, 2], [0, 1], [])
     long_history = Version(210, "APPEND", "", {}, ["v00000007"], appended_since=89)
-    assert [*long_history.folder_patterns()] == ["v00000007", "v00000089", "v0000009?", "v000001??", "v0000020?", "v00000210"]
+    assert [*long_history.folder_patterns()] == [
+        "v00000007", "v00000089", "v0000009?", "v000001??", "v0000020?", "v00000210"
+    ]
 
 
 def test_a_sql_name_always_shows_the_current_version(spark, lake, table, tmp_path):
