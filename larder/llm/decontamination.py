@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.columns import ascii_lower, bind, text_or_empty
 from larder.llm.documents import keyed, row_key, without
-from larder.operators.joins import union_all
+from larder.operators.joins import lookup, union_all
 from larder.session import materialize
 
 # Everything in ASCII but letters and digits separates words.
@@ -22,6 +22,7 @@ _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD, _GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]*"
 # What a broadcast row takes besides its letters, for itself, for each word and for each item.
 _ROW_BYTES, _WORD_BYTES, _ITEM_BYTES = 160, 16, 16
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def _words() -> Column:
@@ -44,7 +45,7 @@ def _broadcast_bytes(windows: DataFrame) -> int:
 
 
 def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """A row for each verified hit, and at least one row, perhaps without a hit, for each document."""
+    """A row for each verified hit, and one row without a ``span`` for each row of ``docs``."""
     # The first word tells which window lengths are worth hashing at a position, mostly none or one.
     openers = windows.select(F.xxhash64(F.col("ngram")[0]).alias("opener"), F.size("ngram").alias("length")).distinct()
     hash_set = windows.groupBy(F.xxhash64("ngram").alias("hash")).agg(
@@ -52,20 +53,28 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
     )
     start, length = F.col("start"), F.col("length")
     seen = F.slice("words", start + 1, length)
+    # An empty word after the last one opens no window, and so stands for the document itself.
+    is_end = F.col("word") == ""
     probed = (
         docs.select(row_key().alias("key"), _words())
-        .select("*", F.posexplode_outer("words").alias("start", "word"))
+        .select("*", F.posexplode_outer(F.array_append("words", "")).alias("start", "word"))
         .join(F.broadcast(openers), F.xxhash64("word") == F.col("opener"), "left")
         .join(F.broadcast(hash_set), F.xxhash64(seen) == F.col("hash"), "left")
-        .where(F.col("hash").isNotNull() | (F.coalesce(start, F.lit(0)) == 0))
-        .select("key", F.size("words").alias("n_words"), "start", "length", seen.alias("seen"), "bucket")
+        .where(F.col("hash").isNotNull() | is_end)
+        .select("key", F.size("words").cast("long").alias("n_words"), "start", "word", seen.alias("seen"), "bucket")
         .select("*", F.inline_outer("bucket"))
     )
-    verified = F.col("seen") == F.col("ngram")
+    verified = probed.where((F.col("seen") == F.col("ngram")) | is_end)
     span = F.struct(start.alias("start"), (start + F.size("ngram")).alias("end"))
-    return probed.select(
-        "key", "n_words", F.when(verified, span).alias("span"), F.when(verified, F.col("items")).alias("items")
-    )
+    return verified.select("key", "n_words", F.when(~is_end, span).alias("span"), "items")
+
+
+def _scans(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_bytes: int) -> list[DataFrame]:
+    """A stored scan for each part of the benchmark; there are as many parts as keep a broadcast within its bound."""
+    windows = materialize(_benchmark_windows(benchmark, window), "benchmark-windows")
+    parts = max(1, math.ceil(_broadcast_bytes(windows) / max_broadcast_bytes))
+    part_of = F.pmod(F.hash("ngram"), F.lit(parts))
+    return [materialize(_scan(docs, windows.where(part_of == part)), "hits") for part in range(parts)]
 
 
 def _merged(spans: Column) -> Column:
@@ -80,8 +89,17 @@ def _merged(spans: Column) -> Column:
     return bind(F.sort_array(F.array_distinct(positions)), runs)
 
 
+def _hits_by_document(scans: list[DataFrame]) -> DataFrame:
+    """The ``items`` and ``spans`` of each ``key`` with a hit. They are sets, so repeats of a row add nothing."""
+    hits = union_all(scans).where(F.col("span").isNotNull())
+    return hits.groupBy("key").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        _merged(F.collect_set("span")).alias("spans"),
+    )
+
+
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_broadcast_bytes: int = 64 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """For each document, where it repeats ``window`` consecutive words of a benchmark item, or all of a shorter one.
 
@@ -93,28 +111,19 @@ def find_contamination(
     that size, and the corpus is scanned once for each; the result is the same.
 
     Null and empty texts have no words, on either side; long ones are scanned whole. An item without id
-    marks words but is not listed. Rows equal in id and text give one result row, a null id is an id like
-    any other, empty tables give no rows or no hits, and further columns are ignored.
+    marks words but is not listed. Repeated rows stay repeated, a null id is an id like any other, empty
+    tables give no rows or no hits, and further columns are ignored.
     """
-    windows = materialize(_benchmark_windows(benchmark, window), "benchmark-windows")
-    parts = math.ceil(_broadcast_bytes(windows) / max_broadcast_bytes)
-    if parts <= 1:
-        hits = _scan(docs, windows)
-    else:
-        part_of = F.pmod(F.hash("ngram"), F.lit(parts))
-        hits = union_all(materialize(_scan(docs, windows.where(part_of == part)), "hits") for part in range(parts))
-
-    found = hits.groupBy("key").agg(
-        F.max("n_words").cast("long").alias("n_words"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-        _merged(F.collect_list("span")).alias("spans"),
-    )
+    scans = _scans(docs, benchmark, window, max_broadcast_bytes)
+    rows = scans[0].where(F.col("span").isNull()).select("key", "n_words")
+    found = lookup(rows, _hits_by_document(scans), {"key": "key"}, "items", "spans")
+    found = found.withColumns({name: F.coalesce(name, F.array()) for name in ("items", "spans")})
     n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start).cast("long")
     return found.select("key.doc_id", "n_words", n_hit.alias("n_hit"), "items", "spans", "key")
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int, *columns: str) -> DataFrame:
-    found = find_contamination(docs, benchmark, window).where(F.col("n_hit") > 0)
+    found = _hits_by_document(_scans(docs, benchmark, window, MAX_BROADCAST_BYTES))
     return materialize(found.select("key", *columns), "contaminated")
 
 

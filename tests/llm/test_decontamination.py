@@ -1,6 +1,6 @@
 import pytest
 
-from larder.llm import duckdb_sql, jobs
+from larder.llm import decontamination, duckdb_sql, jobs
 from larder.llm.decontamination import cut_contaminated_spans, drop_contaminated, find_contamination
 from larder.session import literal_rows
 from tests.llm.samples import documents, plan_of, prose, runs_python
@@ -29,7 +29,7 @@ def benchmark(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 700])
-def test_hits_are_found_whole_also_with_a_benchmark_in_parts(spark, benchmark, max_broadcast_bytes, capsys):
+def test_hits_are_found_whole_also_with_a_benchmark_in_parts(spark, benchmark, max_broadcast_bytes):
     found = find_contamination(documents(spark, DOCS), benchmark, 3, max_broadcast_bytes).drop("key")
     assert rows_of(found) == [
         (None, 3, 3, [7, 10], [(0, 3)]),
@@ -41,8 +41,20 @@ def test_hits_are_found_whole_also_with_a_benchmark_in_parts(spark, benchmark, m
         (6, 60_003, 3, [7], [(60_000, 60_003)]),
         (7, 3, 0, [], []),
         (7, 3, 3, [], [(0, 3)]),
+        (7, 3, 3, [], [(0, 3)]),
     ]
-    assert not runs_python(plan_of(found, capsys))
+
+
+def test_no_step_runs_python(spark, benchmark, monkeypatch, capsys):
+    monkeypatch.setattr(decontamination, "materialize", lambda rows, _: rows)
+    plan = plan_of(find_contamination(documents(spark, DOCS), benchmark, 3), capsys)
+    assert "BroadcastHashJoin" in plan and not runs_python(plan)
+
+
+def test_every_copy_of_a_much_repeated_row_is_reported(spark, benchmark):
+    docs = spark.range(30_000).selectExpr("1L AS doc_id", "'so two three four' AS text")
+    found = find_contamination(docs, benchmark, 3)
+    assert rows_of(found.groupBy("n_words", "n_hit", "items").count()) == [(4, 3, [7, 10], 30_000)]
 
 
 def test_documents_or_spans_are_removed_and_all_else_stays(spark, benchmark):
