@@ -20,34 +20,37 @@ from pyspark.sql import functions as F
 from larder.llm.columns import NOT_SPACE, SPACE, bigint, quotient, text_or_empty
 from larder.llm.documents import keyed, row_key
 from larder.llm.draws import deal_to_shards, permuted
+from larder.operators.joins import lookup
 from larder.session import materialize
 
 # Sources are the entries of a training recipe. Their table is broadcast, and every tree node holds a count for each.
 MAX_SOURCES = 50_000
 _MIN_SHARDS, _SHARD_WORDS = 16, 1 << 22
+_REPEATS_AT_ONCE = 1 << 12
 
 
 @dataclass(frozen=True)
 class Mix:
     """A planned mix.
 
-    ``documents`` has the ``key``, ``source``, ``size``, ``source_size`` and ``target`` of each input
-    document. ``draws`` has a row for each time one is taken: its ``key`` and ``size``, the ``words``
-    taken, the ``shard`` and the ``order`` within it.
+    A document is known by its ``key`` and by its ``repeat``, which numbers rows with equal keys from 0.
+    ``documents`` has the ``source``, ``size``, ``source_size`` and ``target`` of each. ``draws`` has a row
+    for each time one is taken: its ``size``, the ``words`` taken, the ``shard`` and the ``order`` within it.
     """
 
     documents: DataFrame
     draws: DataFrame
     shards: int
+    has_repeats: bool
 
     def report(self) -> DataFrame:
         """For every document, drawn or not: the words ``taken``, in how many ``copies``, and into which ``shards``."""
-        drawn = self.draws.groupBy("key").agg(
+        drawn = self.draws.groupBy("key", "repeat").agg(
             F.sum("words").alias("taken"),
             F.count("*").alias("copies"),
             F.sort_array(F.collect_list("shard")).alias("shards"),
         )
-        return self.documents.join(drawn, "key", "left").select(
+        return self.documents.join(drawn, ["key", "repeat"], "left").select(
             "key.doc_id",
             "size",
             "source_size",
@@ -61,12 +64,17 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus, with the columns of the ``docs`` that it was planned for; each partition is a shard."""
         copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-        once = keyed(docs, "source").withColumn("copy", copy).where(F.col("copy") == 1)
+        once = keyed(docs, "source").withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+        drawn = once.join(self.draws.where(F.col("repeat") == 0), "key")
+        if self.has_repeats:
+            # Only these draws can share a hot key, so only their texts take the join that can split one.
+            repeated = once.join(self.documents.where(F.col("repeat") == 1), "key", "left_semi")
+            drawn = drawn.unionByName(lookup(self.draws.where(F.col("repeat") > 0), repeated, {"key": "key"}, "row"))
         text, words = F.col("row.text"), F.col("words")
         beginning = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"{SPACE}*+{NOT_SPACE}*"), 0), 1, words), "")
         row = F.col("row").withField("text", F.when(words < F.col("size"), beginning).otherwise(text))
-        drawn = once.join(self.draws, "key").select("shard", "order", row.alias("row"))
-        return drawn.repartitionById(self.shards, "shard").sortWithinPartitions("order").select("row.*")
+        placed = drawn.select("shard", "order", row.alias("row"))
+        return placed.repartitionById(self.shards, "shard").sortWithinPartitions("order").select("row.*")
 
 
 def weights_by_name(weights: Mapping[str | None, float]) -> Column:
@@ -75,6 +83,14 @@ def weights_by_name(weights: Mapping[str | None, float]) -> Column:
     return F.coalesce(*cases, F.lit(0.0))
 
 
+def _repeated(counted: DataFrame) -> DataFrame:
+    """Each row ``count`` times, numbered from 0 in ``repeat``. They are made in runs, so no task makes them all."""
+    count, first = F.col("count"), F.col("first")
+    runs = counted.withColumn("first", F.explode(F.sequence(bigint(0), count - 1, bigint(_REPEATS_AT_ONCE))))
+    numbers = F.sequence(first, F.least(first + _REPEATS_AT_ONCE, count) - 1)
+    return runs.repartition("key", "first").withColumn("repeat", F.explode(numbers)).drop("first")
+
+
 def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
     """Share the words by weight; what a source cannot give within ``max_epochs`` goes to the others.
 
@@ -97,11 +113,12 @@ def _with_offsets(documents: DataFrame, seed: int) -> DataFrame:
 
     A source of n documents is summed in about √n buckets of √n documents, so no task gets a whole source.
     """
-    luck = F.xxhash64(F.lit(seed), "key")
+    luck = F.xxhash64(F.lit(seed), "key", "repeat")
     bucketed = documents.withColumn("bucket", F.pmod(luck, F.ceil(F.sqrt("documents"))))
     buckets = bucketed.groupBy("kind", "bucket").agg(F.sum("size").alias("words"))
     before_bucket = F.sum("words").over(Window.partitionBy("kind").orderBy("bucket")) - F.col("words")
-    within_bucket = F.sum("size").over(Window.partitionBy("kind", "bucket").orderBy(luck, "key")) - F.col("size")
+    by_luck = Window.partitionBy("kind", "bucket").orderBy(luck, "key", "repeat")
+    within_bucket = F.sum("size").over(by_luck) - F.col("size")
     located = bucketed.join(buckets.select("kind", "bucket", before_bucket.alias("before")), ["kind", "bucket"])
     return located.withColumn("offset", F.col("before") + within_bucket)
 
@@ -137,23 +154,29 @@ def plan_mix(
     By default a shard holds about four million words.
 
     A null source is a source. Documents without words are never drawn, and a long one stays in one
-    piece, in the block where it starts. Rows equal in id, source and text are one document; a null id
-    is an id like any other. An empty table gives an empty mix, and further columns pass through
-    ``Mix.apply`` whatever their names. The plan depends on the rows and the seed, not on partitioning.
+    piece, in the block where it starts. Each copy of a repeated row is a document of its own, and a null
+    id is an id like any other. An empty table gives an empty mix. Further columns pass through
+    ``Mix.apply`` whatever their names; rows equal in id, source and text all get those of one of them.
+    The plan depends on the rows and the seed, not on partitioning.
     """
     size = F.regexp_count(text_or_empty(), F.lit(f"{NOT_SPACE}+")).cast("long")
     measured = docs.select(row_key("source").alias("key"), "source", size.alias("size"))
-    sizes = materialize(measured.distinct(), "document-sizes")
+    counted = materialize(measured.groupBy(*measured.columns).count(), "document-sizes")
 
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    totals = counted.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("count")).alias("source_size"),
+        F.sum("count").alias("documents"),
+        F.bool_or(F.col("count") > 1).alias("has_repeats"),
+    )
     weighed = totals.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     numbers = {"kind": F.row_number().over(Window.orderBy("source")) - 1, "quota": F.round("target").cast("long")}
     sources = materialize(_targets(weighed, share, max_epochs).withColumns(numbers), "source-targets")
-    source_count, mix_words = sources.agg(F.count("*"), F.sum("quota")).first()
+    source_count, mix_words, has_repeats = sources.agg(F.count("*"), F.sum("quota"), F.bool_or("has_repeats")).first()
     if source_count > MAX_SOURCES:
         raise ValueError(f"{source_count} sources are more than the {MAX_SOURCES} that a mix can weigh; group them")
     shards = shards or max(_MIN_SHARDS, math.ceil((mix_words or 0) / _SHARD_WORDS))
 
+    sizes = materialize(_repeated(counted), "repeats") if has_repeats else counted.withColumn("repeat", bigint(0))
     by_name = F.broadcast(sources.withColumnRenamed("source", "name"))
     documents = sizes.join(by_name, F.col("source").eqNullSafe(F.col("name")))
     size, start, quota = F.col("size"), F.col("start"), F.col("quota")
@@ -163,9 +186,11 @@ def plan_mix(
         taken = placed.where(start + size / 2 < quota).withColumn("words", size)
     else:
         taken = placed.where(start < quota).withColumn("words", F.least(size, quota - start))
+    order = F.xxhash64(F.lit(seed), "epoch", "key", "repeat")
     draws = (
         taken.withColumn("block", quotient(start, block_words))
         .join(_shards_of_blocks(sources, block_words, shards, seed), ["kind", "block"])
-        .select("key", "size", "words", "shard", F.xxhash64(F.lit(seed), "epoch", "key").alias("order"))
+        .select("key", "repeat", "size", "words", "shard", order.alias("order"))
     )
-    return Mix(documents.select("key", "source", "size", "source_size", "target"), draws, shards)
+    described = documents.select("key", "repeat", "source", "size", "source_size", "target")
+    return Mix(described, materialize(draws, "draws") if has_repeats else draws, shards, bool(has_repeats))

@@ -53,14 +53,14 @@ def test_targets_are_met_to_the_word_and_the_corpus_is_what_was_planned(spark, c
     docs = documents(spark, ROWS, ", source string")
     mix = plan_mix(docs, weights_by_name(WEIGHTS), shards=4, block_words=64)
     report, mixed = mix.report().collect(), mix.apply(docs)
-    assert len(report) == len(ROWS) - 1
+    assert len(report) == len(ROWS)
     assert_meets_targets(report, lambda _: WEIGHTS)
 
     words, texts = Counter(), {doc_id: text for doc_id, text, _ in ROWS}
     for row in mixed.collect():
         assert texts[row.doc_id].startswith(row.text) and row.words == "own words"
         words[row.doc_id] += len(row.text.split())
-    assert words == Counter({row.doc_id: row.taken for row in report})
+    assert words == sum((Counter({row.doc_id: row.taken}) for row in report), Counter())
     assert mixed.columns == docs.columns and not runs_python(plan_of(mixed, capsys))
 
     by_shard = defaultdict(Counter)
@@ -80,6 +80,16 @@ def test_whole_documents_are_never_cut(spark):
         assert abs(sum(row.taken for row in own) - own[0].target) <= 23
 
 
+def test_every_copy_of_a_much_repeated_row_counts_and_is_drawn(spark):
+    rows = [(1, "ka lo", "web")] * 9000 + [(number, "mi nu", "books") for number in range(3000)]
+    docs = documents(spark, rows, ", source string")
+    mix = plan_mix(docs, weights_by_name({"web": 1, "books": 1}), shards=2)
+    report = mix.report().collect()
+    assert len(report) == 12_000
+    assert_meets_targets(report, lambda _: {"web": 1, "books": 1})
+    assert rows_of(mix.apply(docs).groupBy("text").count()) == [("ka lo", 6000), ("mi nu", 6000)]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [], ", source string")
     mix = plan_mix(docs, jobs.source_weights(), shards=2)
