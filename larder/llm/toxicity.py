@@ -26,8 +26,9 @@ def train_toxicity_model(
     """Fit the classifier to the documents for which ``labels`` (``doc_id``, ``toxic``) says 0 or 1.
 
     Training uses a seeded sample of whole texts: at most ``max_documents`` and ``max_bytes``, half of
-    each for either label. Equal texts count once. A document with conflicting labels is toxic, and null
-    labels, null ids and labels of unknown documents are left out. Other columns are ignored.
+    each for either label. Equal texts count once, and of several texts with one id the first in sort order
+    is used. A document with conflicting labels is toxic, and null labels, null ids and labels of unknown
+    documents are left out. Other columns are ignored.
     """
     labelled = (
         labels.where(F.col("toxic").isNotNull())
@@ -40,7 +41,8 @@ def train_toxicity_model(
     chosen = union_all(
         labelled.where(F.col("toxic") == label).orderBy("luck").limit(max_documents // 2) for label in (False, True)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "luck", decodable_text())
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = texts.groupBy("toxic", "luck").agg(F.min("text").alias("text")).withColumn("text", decodable_text())
     texts = materialize(texts.withColumn("digest", F.xxhash64("text")), "labelled-texts")
 
     sizes = texts.groupBy("digest").agg(
@@ -49,7 +51,7 @@ def train_toxicity_model(
     so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("luck", "digest"))
     fitting = sizes.where(F.col("bytes") <= max_bytes // 2).withColumn("so_far", so_far)
     within = fitting.where(F.col("so_far") <= max_bytes // 2).select("digest", "luck", "toxic")
-    sample = texts.drop("toxic").join(F.broadcast(within), ["digest", "luck"]).distinct().toArrow()
+    sample = texts.drop("toxic").join(F.broadcast(within), ["digest", "luck"]).toArrow()
     sample = sample.sort_by([("luck", "ascending"), ("digest", "ascending")])
     toxic_share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, seed)

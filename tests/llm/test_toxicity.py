@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from larder.llm import jobs, recurrent
+from larder.llm import jobs, recurrent, toxicity
 from larder.llm.batches import Words
 from larder.llm.documents import read_table
 from larder.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity_model
@@ -80,6 +80,13 @@ def test_one_insult_anywhere_counts_and_odd_texts_are_clean(spark, model):
     assert drop_toxic(documents(spark, []), model).collect() == []
 
 
+def test_the_sample_keeps_its_bound_when_many_texts_share_an_id(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, *_: texts.to_pylist())
+    docs = documents(spark, [(number % 2, f"text {number:03}") for number in range(200)] + [(1, None)])
+    sample = train_toxicity_model(docs, labels(spark, [(0, 0), (1, 1)]), max_documents=2)
+    assert sorted(sample) == ["text 000", "text 001"]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = train_toxicity_model(documents(spark, []), labels(spark, []))
     assert score_toxicity(documents(spark, [(1, "grobnik")]), untrained).first().score < 0.01
