@@ -9,6 +9,10 @@ the mix repeats documents on purpose. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm import jobs
@@ -16,9 +20,10 @@ from larder.llm.decontamination import drop_contaminated
 from larder.llm.documents import read_table
 from larder.llm.jaccard_join import drop_near_duplicates
 from larder.llm.mixing import plan_mix
-from larder.llm.sharding import shard_rows
+from larder.llm.resuming import stored_once
+from larder.llm.sharding import shard_rows, write_shards
 from larder.llm.toxicity import drop_toxic
-from larder.session import materialize
+from larder.session import build_session, scratch_dir
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +60,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is stored as Parquet in shared scratch space."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and store each one's result as Parquet in the shared folder ``work_dir``.
+
+    Given the ``work_dir`` of a run that was stopped, it goes on after the last stage that finished, so new
+    input needs a new folder. By default that is a new one in scratch space.
+    """
+    work_dir = work_dir or scratch_dir(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = stored_once(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder with documents, labels and benchmark")
+    parser.add_argument("--output-dir", required=True, help="a new folder for the shards")
+    parser.add_argument("--work-dir", help="where stages are kept; give it again to go on with a stopped run")
+    options = parser.parse_args(arguments)
+    write_shards(run(build_session(), options.data_dir, options.work_dir), options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
