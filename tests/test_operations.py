@@ -72,6 +72,21 @@ def test_an_indicator_leaves_no_personal_data_in_scratch_space(spark, exports):
     assert "data_admissao" in columns and not columns & {"nome", "cpf", "email", "telefone", "data_nascimento"}
 
 
+def test_delivered_csv_lines_do_not_stay_in_scratch_space(spark, lake, tmp_path):
+    # A made-up employee and tax number.
+    lines = ["id,nome,cpf,cargo,salario,admissao,status", "1,Ana,11122233344,chef,10,2024-01-01,ativo", "2,cut short"]
+    (tmp_path / "03_funcionarios.csv").write_text("\n".join(lines))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("*.parquet"))
+    tables = ["bronze.funcionarios", "quarantine.linhas_malformadas"]
+    staff, malformed = map(finance.plan(spark, None, lake.root, csv_dir=str(tmp_path)).run(tables).get, tables)
+    assert rows_of(staff.rows.select("linha", "cpf")) == [(2, "11122233344")]
+    assert rows_of(malformed.rows.select("linha")) == [(3,)]
+    (alone,) = finance.plan(spark, None, lake.root, csv_dir=str(tmp_path)).view(tables[0])
+    assert rows_of(alone.select("linha", "cpf")) == [(2, "11122233344")]
+    assert set(scratch.rglob("*.parquet")) == before
+
+
 def test_text_ids_are_typed_or_quarantined_and_counts_need_no_logging(spark, lake, tmp_path):
     ids = [" +1 ", "", "N/A", "9" * 20, "2.0", "3", "3"]
     lines = [
