@@ -7,6 +7,7 @@ character n-grams, so unseen spellings of a known stem count too. A text is as t
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +49,17 @@ def _grams(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.array(np.stack(codes, axis=1).ravel()), offsets_of(places * len(_GRAM_BYTES))
 
 
+def _spellings(words: pa.Array) -> Words:
+    """The n-grams of words, numbered as ``Words`` numbers the words of texts. Few words are spelled at a time."""
+    runs = [words[run] for run in runs_within(pc.binary_length(words).to_numpy() + 1, _WORD_BYTES_AT_ONCE)] or [words]
+    grams = np.concatenate([_distinct(_grams(run)[0]).copy() for run in runs])
+    grams.sort()
+    grams = np.append(grams[:1], grams[1:][grams[1:] != grams[:-1]])
+    numbered = [(np.searchsorted(grams, own).astype(np.int32), np.diff(offsets)) for own, offsets in map(_grams, runs)]
+    ids, counts = map(np.concatenate, zip(*numbered))
+    return Words(pa.array(grams), ids, offsets_of(counts))
+
+
 def _rows_in(values: pa.Array, known: pa.Array) -> np.ndarray:
     """The embedding row of each value; unknown ones get the last row, which stays zero."""
     return pc.index_in(values, known).fill_null(len(known)).to_numpy()
@@ -75,6 +87,14 @@ class Windows:
         places = self.starts[chosen] + np.minimum(positions, lengths - 1)
         return self.word_ids.take(places), (positions < lengths).astype(np.float32)
 
+    def rated(self, rate: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """A number for every window, from ``rate`` applied to what ``take`` gives for a few windows at a time."""
+        ratings = np.empty(len(self.starts), np.float32)
+        for first in range(0, len(ratings), _WINDOWS_AT_ONCE):
+            chosen = slice(first, first + _WINDOWS_AT_ONCE)
+            ratings[chosen] = rate(*self.take(chosen))
+        return ratings
+
     def worst(self, scores: np.ndarray) -> np.ndarray:
         """The window with the highest score in each text that has words."""
         counts = np.diff(self.offsets)
@@ -103,12 +123,7 @@ class ToxicityModel:
         return vectors
 
     def window_logits(self, windows: Windows, vectors: np.ndarray) -> np.ndarray:
-        logits = np.empty(len(windows.starts), np.float32)
-        for first in range(0, len(logits), _WINDOWS_AT_ONCE):
-            chosen = slice(first, first + _WINDOWS_AT_ONCE)
-            ids, present = windows.take(chosen)
-            logits[chosen] = recurrent.logits(self.weights, vectors.take(ids, axis=0), present)
-        return logits
+        return windows.rated(lambda ids, present: recurrent.logits(self.weights, vectors.take(ids, axis=0), present))
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the probability of its most toxic window (0 without words) and its number of windows."""
@@ -120,26 +135,30 @@ class ToxicityModel:
         return scores, counts
 
 
-def _initial_vectors(features: list[np.ndarray], toxic: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _initial_vectors(
+    features_of: Callable[[int], np.ndarray], toxic: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``size`` features enough documents have, and first embeddings for those and for unknown ones.
 
     Document labels do not say which window is toxic, so the first coordinate starts as a guess: the odds
     that a document with the feature is toxic. A toxic document counts towards a feature only as far as
     no stronger one explains it, which clears the harmless words of toxic documents and of their copies.
     """
-    accused, cleared = np.zeros(size), np.zeros(size)
-    for present, is_toxic in zip(features, toxic):
-        (accused if is_toxic else cleared)[present] += 1
+    accused, cleared = np.zeros((2, size), np.int32)
+    for document, is_toxic in enumerate(toxic):
+        (accused if is_toxic else cleared)[features_of(document)] += 1
     known = accused + cleared >= _MIN_DOCUMENTS
-    odds = known * accused / (1 + cleared)
+    rows, accused, cleared = np.cumsum(known, dtype=np.int32) - 1, accused[known], cleared[known]
+    suspects = [rows[features[known[features]]] for features in map(features_of, np.flatnonzero(toxic))]
+    odds = accused / (1 + cleared)
     for _ in range(2):
-        blame = np.zeros(size)
-        for present in (present for present, is_toxic in zip(features, toxic) if is_toxic):
+        blame = np.zeros(len(odds))
+        for present in suspects:
             own = odds[present]
-            blame[present] += np.minimum(1, 2 * own / max(own.max(), 1))
+            blame[present] += np.minimum(1, 2 * own / own.max(initial=1))
         odds = blame / (1 + cleared)
-    vectors = np.zeros((known.sum() + 1, _EMBEDDING), np.float32)
-    vectors[:-1, 0] = 2 * odds[known] / (odds[known] + np.sqrt(odds.max(initial=1)))
+    vectors = np.zeros((len(odds) + 1, _EMBEDDING), np.float32)
+    vectors[:-1, 0] = 2 * odds / (odds + np.sqrt(odds.max(initial=1)))
     return known, vectors
 
 
@@ -151,34 +170,38 @@ def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, seed: int = 0) -
     """
     random = np.random.default_rng(seed)
     words = _words(texts)
+    # Arrow would keep the memory that splitting took, where numpy cannot use it.
+    pa.default_memory_pool().release_unused()
     windows, toxic = Windows.over(words), toxic[words.counts > 0]
-    grams, gram_offsets = _grams(words.distinct)
-    grams, grams_per_word = grams.dictionary_encode(), np.diff(gram_offsets)
-    gram_ids = grams.indices.to_numpy()
+    grams = _spellings(words.distinct)
+    grams_per_word, documents = grams.counts, [ids for ids in np.split(words.ids, words.offsets[1:]) if len(ids)]
+
+    def words_of(document: int) -> np.ndarray:
+        return _distinct(documents[document])
 
     def grams_of(word_ids: np.ndarray) -> np.ndarray:
-        return gram_ids.take(ranges(gram_offsets[word_ids], grams_per_word[word_ids]))
+        return grams.ids.take(ranges(grams.offsets[word_ids], grams_per_word[word_ids]))
+
+    def spellings_of(document: int) -> np.ndarray:
+        return _distinct(grams_of(words_of(document)))
 
-    vocabularies = [_distinct(ids) for ids in np.split(words.ids, words.offsets[1:]) if len(ids)]
-    known_words, word_vectors = _initial_vectors(vocabularies, toxic, len(words.distinct))
-    spellings = [_distinct(grams_of(ids)) for ids in vocabularies]
-    known_grams, gram_vectors = _initial_vectors(spellings, toxic, len(grams.dictionary))
+    known_words, word_vectors = _initial_vectors(words_of, toxic, len(words.distinct))
+    known_grams, gram_vectors = _initial_vectors(spellings_of, toxic, len(grams.distinct))
     weights = recurrent.initial_weights(2 * _EMBEDDING, _UNITS, random)
     model = ToxicityModel(
-        words.distinct.filter(known_words), grams.dictionary.filter(known_grams), word_vectors, gram_vectors, weights
+        words.distinct.filter(known_words), grams.distinct.filter(known_grams), word_vectors, gram_vectors, weights
     )
     if toxic.all() or not toxic.any():
         weights["intercept"] -= 10
         return model
 
-    word_rows, gram_rows = _rows_in(words.distinct, model.words), _rows_in(grams.dictionary, model.grams)
+    word_rows, gram_rows = _rows_in(words.distinct, model.words), _rows_in(grams.distinct, model.grams)
     optimiser, labels = recurrent.Adam(_RATE), np.repeat(np.float32([1, 0]), _BATCH // 2)
+    first_guess = model.embed(words.distinct).sum(axis=1)
+    suspicion = windows.rated(lambda ids, _: first_guess.take(ids).max(axis=0))
     for epoch in range(_EPOCHS):
-        vectors = model.embed(words.distinct)
         if epoch:
-            suspicion = model.window_logits(windows, vectors)
-        else:
-            suspicion = vectors.sum(axis=1).take(windows.take(slice(None))[0]).max(axis=0)
+            suspicion = model.window_logits(windows, model.embed(words.distinct))
         worst = windows.worst(suspicion)
         for _ in range(_STEPS):
             chosen = np.concatenate([random.choice(worst[group], _BATCH // 2) for group in (toxic, ~toxic)])
