@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from larder.llm.chat_layouts import LAYOUTS, Layout, with_turns
 from larder.llm.columns import bind, running_sums, text_or_empty
 
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -75,7 +77,13 @@ class ChatTemplate:
 
     def trained_text(self, formatted: Column, loss_mask: Column) -> Column:
         """All text under the loss mask, unescaped."""
-        masked = F.transform(loss_mask, lambda span: F.substring(formatted, span.start + 1, span.end - span.start))
+
+        # With four bytes to a code point, a span is found without counting through all text before it.
+        def under(span: Column, encoded: Column) -> Column:
+            piece = F.substring(encoded, 4 * span.start + 1, 4 * (span.end - span.start))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
+
+        masked = bind(F.encode(formatted, "UTF-32"), lambda whole: F.transform(loss_mask, lambda at: under(at, whole)))
         return self.unescape(F.array_join(masked, ""))
 
 

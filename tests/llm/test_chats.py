@@ -1,12 +1,13 @@
 """All chat turns here are made up."""
 
+import hashlib
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from larder.llm.chat_layouts import LAYOUTS, Layout, OneTurn, unmapped_shapes, with_turns
-from larder.llm.chat_template import DEFAULT_TEMPLATE, ChatTemplate, format_chats, gather_turns
+from larder.llm.chat_template import DEFAULT_TEMPLATE, ChatTemplate, audit_formatted, format_chats, gather_turns
 from larder.session import literal_rows
 from tests.llm.samples import plan_of, runs_python
 
@@ -106,3 +107,12 @@ def test_ambiguous_declarations_are_refused(spark):
         with_turns(records(spark, []), layouts=[*LAYOUTS, twin])
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(role_end="\n")
+
+
+def test_the_trained_text_of_a_conversation_with_very_many_turns_is_read_back(spark):
+    # Made-up turns, with a byte order mark and a character beyond 16 bits.
+    answers = [f"\ufeff{number} \U0001f600 {'é' * 100}" for number in range(5000)]
+    turns = [{"role": role, "content": answer} for answer in answers for role in ("user", "assistant")]
+    records = literal_rows(spark, [(1, json.dumps({"messages": turns}))], "conv_id long, record string")
+    audit = audit_formatted(format_chats(records)).first()
+    assert audit.n_turns == 10_000 and audit.loss_sha256 == hashlib.sha256("".join(answers).encode()).hexdigest()
