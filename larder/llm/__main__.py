@@ -11,11 +11,15 @@ from larder.session import build_session
 
 JOBS = (
     jobs.contamination_report,
+    jobs.decontaminated_documents,
+    jobs.distinct_documents,
     jobs.exact_copy_report,
+    jobs.formatted_chats,
     jobs.language_report,
     jobs.mix_report,
     jobs.near_duplicate_report,
     jobs.packed_sequences,
+    jobs.redacted_documents,
     jobs.secret_report,
     jobs.shard_report,
     jobs.toxicity_report,

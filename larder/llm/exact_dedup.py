@@ -87,6 +87,24 @@ class Deduplicator:
         Null, empty and blank texts are all equal, long texts are compared in full, and texts that only
         share a digest are kept apart. No rows give no decisions, and other columns are never read.
         """
+        return self._groups().select(
+            "entry.doc_id",
+            F.col("keeper.doc_id").alias("keep_id"),
+            F.col("arrivals").alias("group_size"),
+            (F.col("entry") == F.col("keeper")).alias("kept"),
+            F.lower(F.hex("digest")).alias("digest"),
+        )
+
+    def kept_documents(self) -> DataFrame:
+        """The rows that ``decisions`` keeps, with all their columns; files that are not yet ingested give none.
+
+        They are fetched by locator, so ids may be null or repeat. The source needs at least one file.
+        """
+        kept = self._groups().where(F.col("entry") == F.col("keeper"))
+        return _rows_at(self.spark.read.parquet(self.source), kept).select("row.*")
+
+    def _groups(self) -> DataFrame:
+        """Each ``entry`` with its ``digest``, and the ``keeper`` and the number of ``arrivals`` of its text."""
         # A digest's count only grows, so its latest state is its largest; a replayed batch changes nothing.
         latest = F.max(F.struct("arrivals", "keeper")).alias("latest")
         state = self._stored("keepers", _KEEPERS).groupBy("digest").agg(latest).select("digest", "latest.*")
@@ -94,14 +112,7 @@ class Deduplicator:
             matched = lookup(self._stored("ledger", _LEDGER), state, {"digest": "digest"}, "arrivals", "keeper")
             matched = materialize(matched, "digest-matches")
         collisions = self._collisions(matched.where(F.col("arrivals") > 1))
-        groups = matched if collisions.isEmpty() else _regrouped(matched, collisions)
-        return groups.select(
-            "entry.doc_id",
-            F.col("keeper.doc_id").alias("keep_id"),
-            F.col("arrivals").alias("group_size"),
-            (F.col("entry") == F.col("keeper")).alias("kept"),
-            F.lower(F.hex("digest")).alias("digest"),
-        )
+        return matched if collisions.isEmpty() else _regrouped(matched, collisions)
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """The hits whose ``content`` differs from their keeper's. A large group is compared in many tasks."""
@@ -115,21 +126,11 @@ class Deduplicator:
         return materialize(differing.select("digest", "entry", "content"), "collisions")
 
     def _with_content(self, hits: DataFrame) -> DataFrame:
-        """Add the normalised text at each entry's locator. A bitmap of the wanted rows drops all others early."""
-        block = [F.xxhash64("file").alias("file_hash"), F.shiftright("position", 6).alias("block")]
-        bit = F.call_function("shiftleft", bigint(1), (F.col("position") % 64).cast("int"))
-        located = hits.select("*", "entry.file", "entry.position")
-        bitmap = materialize(located.groupBy(*block).agg(F.bit_or(bit).alias("wanted")), "hit-bitmap")
-        stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source)
-        texts = (
-            stored.selectExpr("_metadata.file_path AS file", "_metadata.row_index AS position", "text")
-            .select("*", *block)
-            .join(broadcast_if_small(bitmap), ["file_hash", "block"])
-            .where(F.col("wanted").bitwiseAND(bit) != 0)
-            .select("file", "position", normalised(text_or_empty()).alias("content"))
-        )
+        """Add the normalised text at each entry's locator."""
+        rows = _rows_at(self.spark.read.schema("text string").parquet(self.source), hits)
+        texts = rows.select("file", "position", normalised(text_or_empty("row.text")).alias("content"))
         gone = F.raise_error(F.concat(F.lit("an ingested file is gone or has changed: "), F.col("file")))
-        fetched = located.join(texts, ["file", "position"], "left")
+        fetched = hits.select("*", "entry.file", "entry.position").join(texts, ["file", "position"], "left")
         return fetched.select(*hits.columns, F.coalesce("content", gone).alias("content"))
 
     def _path(self, name: str) -> str:
@@ -150,6 +151,22 @@ class Deduplicator:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+def _rows_at(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``row`` at the ``file`` and ``position`` of each entry. A bitmap of wanted rows drops all others early."""
+    block = [F.xxhash64("file").alias("file_hash"), F.shiftright("position", 6).alias("block")]
+    bit = F.call_function("shiftleft", bigint(1), (F.col("position") % 64).cast("int"))
+    locators = entries.select("entry.file", "entry.position")
+    bitmap = materialize(locators.groupBy(*block).agg(F.bit_or(bit).alias("wanted")), "row-bitmap")
+    place = stored.metadataColumn("_metadata")
+    return (
+        stored.select(place.file_path.alias("file"), place.row_index.alias("position"), F.struct("*").alias("row"))
+        .select("*", *block)
+        .join(broadcast_if_small(bitmap), ["file_hash", "block"])
+        .where(F.col("wanted").bitwiseAND(bit) != 0)
+        .select("file", "position", "row")
+    )
+
+
 def _regrouped(matched: DataFrame, collisions: DataFrame) -> DataFrame:
     """Take the texts that only share a digest out of its group, and group them by their full content."""
     strangers = collisions.groupBy("digest").agg(F.count("*").alias("strangers"))
@@ -160,15 +177,34 @@ def _regrouped(matched: DataFrame, collisions: DataFrame) -> DataFrame:
     return members.unionByName(regrouped.drop("content"))
 
 
-def find_copies_in_files(spark: SparkSession, source: str) -> DataFrame:
-    """``Deduplicator.decisions`` for stored documents, with state that is used once."""
+def _ingested_once(spark: SparkSession, source: str) -> Deduplicator:
     deduplicator = Deduplicator(spark, source, scratch_dir(spark, "dedup-state"))
     deduplicator.ingest()
-    return deduplicator.decisions()
+    return deduplicator
+
+
+def _as_files(docs: DataFrame) -> str:
+    source = scratch_dir(docs.sparkSession, "dedup-source")
+    typed = {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
+    docs.withColumns(typed).write.parquet(source)
+    return source
+
+
+def find_copies_in_files(spark: SparkSession, source: str) -> DataFrame:
+    """``Deduplicator.decisions`` for stored documents, with state that is used once."""
+    return _ingested_once(spark, source).decisions()
+
+
+def drop_copies_in_files(spark: SparkSession, source: str) -> DataFrame:
+    """``Deduplicator.kept_documents`` for stored documents, with state that is used once."""
+    return _ingested_once(spark, source).kept_documents()
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
     """``Deduplicator.decisions`` for any DataFrame, which is first stored so that its texts have locators."""
-    source = scratch_dir(docs.sparkSession, "dedup-source")
-    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).write.parquet(source)
-    return find_copies_in_files(docs.sparkSession, source)
+    return find_copies_in_files(docs.sparkSession, _as_files(docs.select("doc_id", "text")))
+
+
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """The rows that ``find_copies`` keeps, with all their columns, whatever their names."""
+    return drop_copies_in_files(docs.sparkSession, _as_files(docs))

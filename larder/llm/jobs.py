@@ -1,6 +1,7 @@
 """The corpus operators as jobs over stored tables, with the settings that production uses.
 
-``data_dir`` holds ``documents``, ``labels`` and ``benchmark``, each as ``<name>.parquet``.
+``data_dir`` holds ``documents``, ``labels`` and ``benchmark``, each as ``<name>.parquet``, and chat
+records as ``chats.jsonl``. Each may be a file or a folder of files.
 """
 
 from __future__ import annotations
@@ -8,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.llm.chat_template import format_chats
 from larder.llm.columns import text_or_empty
-from larder.llm.decontamination import find_contamination
+from larder.llm.decontamination import cut_contaminated_spans, find_contamination
 from larder.llm.documents import in_fold, read_table, table_path
-from larder.llm.exact_dedup import find_copies_in_files
+from larder.llm.exact_dedup import drop_copies_in_files, find_copies_in_files
 from larder.llm.jaccard_join import find_near_duplicates
 from larder.llm.language_id import identify_languages, train_language_model
 from larder.llm.mixing import plan_mix
 from larder.llm.packing import SequenceFormat, write_packed
-from larder.llm.secret_scan import BASE_RULES, find_secrets
+from larder.llm.secret_scan import BASE_RULES, find_secrets, redact_secrets
 from larder.llm.sharding import shard_rows
 from larder.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
 from larder.llm.toxicity_model import ToxicityModel
@@ -29,6 +31,13 @@ TRAINING_VOCABULARY = "byte_bpe_50k.tiktoken"
 _RECORD_HEADER_BYTES = 8
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chat record as training text with its loss mask; a line of no known layout is kept as ``unmapped``."""
+    lines = spark.read.text(f"{data_dir.rstrip('/')}/chats.jsonl").withColumnRenamed("value", "record")
+    chats = format_chats(lines.where(F.trim("record") != ""))
+    return chats.withColumn("unmapped", F.when(F.isnull("layout"), F.col("record"))).drop("record")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many of its words repeat a benchmark item, and which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -42,6 +51,11 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decontaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with the passages that repeat a benchmark item cut out."""
+    return cut_contaminated_spans(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def source_weights() -> Column:
     """The recipe: sources in the order of their names, with null last, weigh 1, 2, 3, 1, 2, 3 and so on."""
     return (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % 3 + 1
@@ -65,6 +79,11 @@ def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies_in_files(spark, table_path(data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
 
 
+def distinct_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole document of all whose texts are equal but for white space."""
+    return drop_copies_in_files(spark, table_path(data_dir, "documents"))
+
+
 def _held_out_from_toxicity() -> Column:
     return in_fold(2, 4)
 
@@ -126,3 +145,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with their secrets masked."""
+    return redact_secrets(read_table(spark, data_dir, "documents"))

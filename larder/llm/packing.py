@@ -175,5 +175,6 @@ def unpack_documents(packed: DataFrame, layout: SequenceFormat) -> DataFrame:
         F.struct(F.get("token_offsets", index), ids.alias("ids")).alias("segment"),
     )
     in_order = F.sort_array(F.collect_list("segment")).ids
-    whole = F.aggregate(in_order, F.lit(b""), lambda before, part: F.concat(before, part))
+    # These casts leave the bytes as they are, and only strings can be joined in one pass.
+    whole = F.array_join(in_order.cast("array<string>"), "").cast("binary")
     return segments.groupBy("input_row", "doc_id").agg(whole.alias("input_ids")).drop("input_row")
