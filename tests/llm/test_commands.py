@@ -1,3 +1,5 @@
+import json
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +25,33 @@ def test_a_job_stores_its_result_and_overwrites_nothing(spark, folders):
     assert pq.read_table(folders[-1]).sort_by("doc_id")["spans"].to_pylist() == ["assign:11:22", "", ""]
 
 
+@pytest.mark.parametrize(
+    ("job", "texts"),
+    [
+        ("redacted_documents", ["token: [SECRET]", "ka lo mi", "kalomi", None]),
+        ("decontaminated_documents", ["token: notarealone", "ka mi", "kalomi", None]),
+        ("distinct_documents", ["token: notarealone", "ka lo mi", None]),
+    ],
+)
+def test_cleaning_jobs_store_whole_documents(spark, folders, tmp_path, job, texts):
+    # The token is made up.
+    docs = {"doc_id": [1, 2, 3, 4], "text": ["token: notarealone", "ka lo mi", "kalomi", None], "source": ["web"] * 4}
+    pq.write_table(pa.table(docs), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": ["Lo"]}), tmp_path / "benchmark.parquet")
+    main([job, *folders])
+    stored = pq.read_table(folders[-1]).sort_by("doc_id")
+    assert stored.column_names == [*docs] and stored["text"].to_pylist() == texts
+
+
+def test_chat_files_are_formatted_and_unknown_lines_kept(spark, folders, tmp_path):
+    # The chat is made up.
+    (tmp_path / "chats.jsonl").write_text(json.dumps({"prompt": "ka?", "completion": "lo"}) + "\n\n{cut short\n")
+    main(["formatted_chats", *folders])
+    chat, unknown = pq.read_table(folders[-1]).sort_by("layout").to_pylist()
+    assert [chat["formatted"][span["start"] : span["end"]] for span in chat["loss_mask"]] == ["lo"]
+    assert (chat["unmapped"], unknown["unmapped"], unknown["formatted"]) == (None, "{cut short", None)
+
+
 def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, folders, tmp_path, monkeypatch):
     calls = []
 

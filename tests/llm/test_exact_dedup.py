@@ -5,8 +5,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from larder.llm import duckdb_sql, jobs
-from larder.llm.exact_dedup import Deduplicator, find_copies
-from tests.llm.samples import documents
+from larder.llm.exact_dedup import Deduplicator, drop_copies, find_copies
+from tests.llm.samples import documents, plan_of, runs_python
 from tests.support import assert_matches_sql, data_dir, rows_of
 
 
@@ -53,10 +53,24 @@ def test_texts_that_only_share_a_digest_are_kept_apart(spark, tmp_path):
     by_initial.ingest()
     expected = [(1, 2, 2, False), (2, 2, 2, True), (3, 4, 2, False), (4, 4, 2, True), (5, 5, 1, True), (6, 6, 1, True)]
     assert rows_of(by_initial.decisions().drop("digest")) == expected
+    deliver(tmp_path / "in", "not_yet_ingested.parquet", [(7, "bee")])
+    assert rows_of(by_initial.kept_documents()) == [(2, "app le"), (4, "an t"), (5, "axe"), (6, "bee")]
+
+
+def test_surviving_rows_keep_their_columns_although_ids_repeat_or_are_null(spark, capsys):
+    staying = [(None, "no id"), (1, "a b"), (1, "other"), (2, None), (4, "twice"), (5, "word " * 200_000)]
+    going = [(1, "ab"), (3, ""), (4, "twice"), (None, "twice"), (6, "word" * 200_000)]
+    docs = documents(spark, going + staying).withColumn("_metadata", F.lit("own"))
+    kept = drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert rows_of(kept) == [(*row, "own") for row in rows_of(documents(spark, staying))]
+    plan = plan_of(kept, capsys)
+    assert "Exchange hashpartitioning" not in plan and not runs_python(plan)
 
 
 def test_no_rows_give_no_decisions(spark):
     assert find_copies(documents(spark, [])).collect() == []
+    assert drop_copies(documents(spark, [])).collect() == []
 
 
 def test_the_report_matches_sql(spark):

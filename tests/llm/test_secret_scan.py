@@ -72,6 +72,13 @@ def test_redaction_hides_secrets_and_nothing_else(spark):
     assert [row[1] for row in rows_of(redacted)] == ["Bearer *", "😀 Token = '*' *", ROWS[2][1], None, ""]
 
 
+def test_redaction_of_a_long_text_full_of_secrets_of_repeats_and_of_no_rows(spark):
+    docs = documents(spark, [(1, f"é {HEX} " * 100_000), *ROWS[-2:]])
+    texts = [row[1] for row in rows_of(redact_secrets(docs, mask="*"))]
+    assert texts == ["é * " * 100_000, "secret=*", "secret=*"]
+    assert redact_secrets(documents(spark, [])).collect() == []
+
+
 def test_the_report_matches_a_full_scan(spark):
     folder, expected = data_dir("sf0.01"), []
     for row in pq.read_table(f"{folder}/documents.parquet").to_pylist():
