@@ -24,6 +24,8 @@ QUALITY_REPORT = "gold_qualidade_dados"
 _CATALOGUES = ("silver.departamento", "silver.cargo", "silver.turno")
 # So do the few repeated keys of a large table, which then needs no shuffle to flag them.
 _REPEATS = tuple(f"work.{table.name}_repeats" for table in SOURCE_TABLES if table.export != UNITS.export)
+# Of these parents a foreign key needs only the accepted ids. While those measure small, its table is not shuffled.
+_ACCEPTED_IDS = {parent: f"work.{parent}_ids" for parent in ("recrutamento_vaga", "candidato")}
 _PERSONAL = {
     "silver.colaborador": ("nome", "telefone", "email", "cpf", "matricula", "data_nascimento", "observacao"),
     "silver.candidato": ("nome", "telefone", "email"),
@@ -49,14 +51,18 @@ def plan(
     lake = Lake(spark, lake_dir)
     steps: list[Step] = [Raw(export, partial(read_export, spark, source_dir, export)) for export in EXPORTS]
     for table in SOURCE_TABLES:
-        cleaned, parents = f"work.{table.name}", [f"silver.{parent}" for parent in table.parents]
+        cleaned = f"work.{table.name}"
+        parents = [_ACCEPTED_IDS.get(parent, f"silver.{parent}") for parent in table.parents]
         steps += [
             landing(table),
             Step(table.name, partial(silver.cleaned, table, as_of), f"bronze.{table.name}"),
             Step(f"{table.name}_repeats", partial(silver.repeats, table), cleaned),
             Validated(table.name, partial(silver.validated, table), cleaned, f"{cleaned}_repeats", *parents),
         ]
-    return Plan(lake, "rh", [*steps, *_products(lake, as_of)], (*_CATALOGUES, *_REPEATS), _PERSONAL)
+        if table.name in _ACCEPTED_IDS:
+            steps.append(Step(f"{table.name}_ids", lambda accepted: accepted.select("id"), f"silver.{table.name}"))
+    compute_first = (*_CATALOGUES, *_REPEATS, *_ACCEPTED_IDS.values())
+    return Plan(lake, "rh", [*steps, *_products(lake, as_of)], compute_first, _PERSONAL)
 
 
 def _product(name: str, build: Callable[..., DataFrame], *silver_tables: str, cache: bool = True) -> Gold:

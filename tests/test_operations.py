@@ -124,6 +124,27 @@ def test_the_delivered_lines_are_scanned_once(spark, lake, exports, capsys, monk
     assert inputs and not any("fin_csv" in file or Path(file.removeprefix("file://")).exists() for file in inputs)
 
 
+@pytest.fixture
+def panel_plan(spark, lake, exports, settings, capsys):
+    def explained(broadcast_threshold):
+        settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold, "spark.sql.maxPlanStringLength": "9m"})
+        (panel,) = personnel.plan(spark, exports, lake.root).view("gold.gold_painel_rh_executivo")
+        panel.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
+def test_the_panel_shuffles_no_table_to_check_it_against_few_keys(panel_plan):
+    plan = panel_plan("10m")
+    assert "SortMergeJoin" not in plan and plan.count(" Exchange") <= 4
+
+
+def test_the_panel_keeps_to_its_scans_and_shuffles_without_broadcasts(panel_plan):
+    plan = panel_plan("-1")
+    assert 0 < plan.count("FileScan") <= 16 and plan.count("Exchange") <= 28
+
+
 def test_a_small_load_of_moves_leaves_other_periods_untouched(spark, lake):
     def moves(*rows):
         schema = (
