@@ -22,7 +22,7 @@ def test_a_job_stores_its_result_and_overwrites_nothing(spark, folders):
     main(["secret_report", *folders])
     with pytest.raises(AnalysisException, match="already exists"):
         main(["packed_sequences", *folders])
-    assert pq.read_table(folders[-1]).sort_by("doc_id")["spans"].to_pylist() == ["assign:11:22", "", ""]
+    assert pq.read_table(folders[-1]).sort_by("doc_id")["spans"].to_pylist() == ["assign:0:22", "", ""]
 
 
 @pytest.mark.parametrize(

@@ -55,12 +55,12 @@ def test_the_index_rules_out_texts_without_the_trigrams():
 def test_spans_count_code_points_and_odd_texts_have_none(spark):
     assert rows_of(find_secrets(documents(spark, ROWS))) == [
         (None, [("bearer", 7, 27)]),
-        (1, [("assign", 11, 43), ("hex", 11, 43), ("access", 45, 62)]),
+        (1, [("assign", 2, 43), ("hex", 11, 43), ("access", 45, 62)]),
         (2, []),
         (3, []),
         (4, []),
-        (5, [("assign", 800_007, 800_019)]),
-        *[(6, [("assign", 7, 25)])] * 2,
+        (5, [("assign", 800_000, 800_019)]),
+        *[(6, [("assign", 0, 25)])] * 2,
     ]
     assert find_secrets(documents(spark, [])).collect() == []
 
@@ -79,6 +79,22 @@ def test_redaction_of_a_long_text_full_of_secrets_of_repeats_and_of_no_rows(spar
     assert redact_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_report_spans_whole_assignments_whose_value_is_long_enough(spark, tmp_path):
+    # Made-up credentials, each with its counts and spans.
+    cases = [
+        ("é passwd: 12345678", (1, 0, 0), "assign:2:18"),
+        ("password = 1234567", (0, 0, 0), ""),
+        (f'"api_key": "{ACCESS}"', (1, 1, 0), "assign:1:29,access:12:29"),
+        (f"{HEX} TOKEN={HEX}", (1, 0, 2), "hex:0:32,assign:33:71,hex:39:71"),
+    ]
+    texts = pa.table({"doc_id": range(len(cases)), "text": [text for text, *_ in cases]})
+    pq.write_table(texts, tmp_path / "documents.parquet")
+    assert rows_of(jobs.secret_report(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_the_report_matches_a_full_scan(spark):
     folder, expected = data_dir("sf0.01"), []
     for row in pq.read_table(f"{folder}/documents.parquet").to_pylist():
