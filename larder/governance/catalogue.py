@@ -42,17 +42,17 @@ def store_columns(lake: Lake, products: Products) -> DataFrame:
 def describe_products(lake: Lake, products: Products) -> DataFrame:
     """One row per product as declared, with whether it is ``published``, its rows and its filled personal values."""
     declared, measured = [], []
-    for domain, contract in products:
+    for number, (domain, contract) in enumerate(products):
         promises = (contract.version, contract.owner, contract.status, contract.classification, contract.freshness)
         published = lake.table(domain, "gold", contract.name).exists()
-        declared.append((domain, contract.name, *promises, [*contract.personal_data], published))
+        declared.append((number, domain, contract.name, *promises, [*contract.personal_data], published))
         rows = lake.read_or_empty(domain, "gold", contract.name, contract.schema)
         filled = [f"int({quoted(name)} IS NOT NULL)" for name in contract.personal_data if name in rows.columns]
-        labels = (f"'{domain}' AS dominio", f"'{contract.name}' AS tabela")
-        measured.append(rows.selectExpr(*labels, "1 AS registros", f"{' + '.join(['0', *filled])} AS pii_values"))
+        counts = ("1 AS registros", f"{' + '.join(['0', *filled])} AS pii_values")
+        measured.append(rows.selectExpr(f"{number} AS number", *counts))
     schema = (
-        "dominio string, tabela string, version string, owner string, status string, classification string, "
-        "freshness string, pii_columns array<string>, published boolean"
+        "number int, dominio string, tabela string, version string, owner string, status string, "
+        "classification string, freshness string, pii_columns array<string>, published boolean"
     )
-    product = ["dominio", "tabela"]
-    return literal_rows(lake.spark, declared, schema).join(drill_across(measured, product), product, "left").fillna(0)
+    totals = drill_across(measured, ["number"])
+    return literal_rows(lake.spark, declared, schema).join(totals, "number", "left").fillna(0).drop("number")

@@ -54,15 +54,19 @@ def audit_links(tables: Mapping[str, DataFrame], links: Sequence[Link]) -> DataF
 
     ``tabela``, ``colunas`` and ``parent`` name the link; ``checked_rows`` is the table's size.
     """
+    # Parent columns go by number, since their names would be hashed, shuffled and sorted with every value.
+    targets = sorted({(link.parent, link.parent_column) for link in links})
     used = union_all(
         tables[link.table].selectExpr(
-            f"{check} AS check", f"'{link.parent}.{link.parent_column}' AS target", f"{link.column} AS value"
+            f"{check} AS check",
+            f"{targets.index((link.parent, link.parent_column))} AS target",
+            f"{link.column} AS value",
         )
         for check, link in enumerate(links)
     )
     offered = union_all(
-        tables[parent].selectExpr(f"'{parent}.{column}' AS target", f"{column} AS value", "true AS found")
-        for parent, column in sorted({(link.parent, link.parent_column) for link in links})
+        tables[parent].selectExpr(f"{target} AS target", f"{column} AS value", "true AS found")
+        for target, (parent, column) in enumerate(targets)
     )
     counted = (
         used.groupBy("check", "target", "value")

@@ -14,7 +14,7 @@ from larder.governance.contracts import packaged_contracts
 from larder.personnel import bronze, dimensions, facts, indicators, quality, silver
 from larder.personnel.source_tables import EXPORTS, SOURCE_TABLES, UNITS, SourceTable
 from larder.plans.domain import Plan
-from larder.plans.steps import Bronze, Fingerprinted, Gold, Raw, Step, Validated
+from larder.plans.steps import Bronze, Detailed, Fingerprinted, Gold, Raw, Step, Validated
 from larder.sources.csv_files import files_of_table, read_as_text
 from larder.sources.lake import Lake, read_export
 
@@ -70,6 +70,10 @@ def _product(name: str, build: Callable[..., DataFrame], *silver_tables: str, ca
     return Gold(packaged_contracts(__package__)[name], build, *inputs, cache=cache)
 
 
+def _detail(name: str, build: Callable[..., DataFrame], *silver_tables: str) -> Gold:
+    return Detailed(packaged_contracts(__package__)[name], build, *[f"silver.{table}" for table in silver_tables])
+
+
 def _products(lake: Lake, as_of: date) -> list[Gold]:
     site = ("departamento", "unidade_restaurante")
     posts = ("colaborador", *site, "cargo")
@@ -83,14 +87,14 @@ def _products(lake: Lake, as_of: date) -> list[Gold]:
         _product("dim_turno", dimensions.shift, "turno"),
         _product("dim_colaborador", dimensions.employee, "colaborador", "cargo", "departamento", "turno"),
         _product("dim_treinamento", dimensions.course, "treinamento"),
-        _product("dim_candidato", dimensions.candidate, "candidato"),
+        _detail("dim_candidato", dimensions.candidate, "candidato"),
         _product("dim_vaga", dimensions.vacancy, vacancies, "departamento", "turno"),
         _product("fato_quadro_colaboradores_mensal", partial(facts.staff_monthly, as_of), "colaborador", cache=False),
-        _product("fato_ausencia", facts.absence, "ausencia", "colaborador"),
-        _product("fato_movimentacao_colaborador", facts.move, "movimentacao_colaborador"),
-        _product("fato_participacao_treinamento", facts.attendance, attendance, "colaborador"),
-        _product("fato_recrutamento_candidatura", facts.application, "candidatura", vacancies),
-        _product("fato_recrutamento_vaga", facts.vacancy, vacancies),
+        _detail("fato_ausencia", facts.absence, "ausencia", "colaborador"),
+        _detail("fato_movimentacao_colaborador", facts.move, "movimentacao_colaborador"),
+        _detail("fato_participacao_treinamento", facts.attendance, attendance, "colaborador"),
+        _detail("fato_recrutamento_candidatura", facts.application, "candidatura", vacancies),
+        _detail("fato_recrutamento_vaga", facts.vacancy, vacancies),
         _product("gold_headcount_mensal", partial(indicators.headcount, as_of), *posts),
         _product("gold_turnover_mensal", partial(indicators.turnover, as_of), "colaborador", *site),
         _product("gold_absenteismo_mensal", indicators.absenteeism, "ausencia", "colaborador", *site),

@@ -111,7 +111,8 @@ class Plan:
         def build(step: Step, inputs: Sequence[Outcome]) -> Outcome:
             built = step.build(*[_rows_for(step, outcome) for outcome in inputs])
             if step.key in store:
-                return step.store(built, self.lake, self.domain)
+                from_lake = all(key in store or self._is_stored(key) for key in step.inputs)
+                return (step.on_stored_inputs() if from_lake else step).store(built, self.lake, self.domain)
             readers = [reader for reader in unbuilt if step.key in reader.inputs]
             if isinstance(step, Split) and len(readers) > 1 and step.key not in view:
                 if all(reader.key in store for reader in readers):

@@ -17,12 +17,15 @@ from larder.functions.keys import row_hash
 from larder.governance.contracts import Contract, cast_to_contract, publish
 from larder.operators.joins import union_all
 from larder.operators.validation import accepted, rejected
-from larder.session import persisted, side_by_side
+from larder.session import defaults, persisted
 from larder.sources.lake import Lake, with_ingestion, with_processing
 from larder.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# Compressing narrow rows costs more than it saves if they are kept for just two reads.
+_PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -66,6 +69,10 @@ class Step:
     def stored_layers(self) -> tuple[str, ...]:
         return (self.layer,)
 
+    def on_stored_inputs(self) -> Step:
+        """The step to take when all its inputs lie in the lake, and so are cheap to read again."""
+        return self
+
     def view(self, built: DataFrame) -> Outcome:
         """Hand later steps the rows without storing them."""
         return Outcome("ok", built)
@@ -146,8 +153,9 @@ class Validated(Step):
             rows = accepted(built) if layer == "silver" else rejected(built)
             return _write(lake.table(domain, layer, self.name), with_processing(rows, self.name, layer), rows.columns)
 
-        with persisted(built):
-            stored, counts = zip(*side_by_side(lake.spark, write, self.stored_layers))
+        # The first write fills the cache. Beside it, the second would wait for the same rows or validate them again.
+        with defaults(lake.spark, _PLAIN_CACHE), persisted(built):
+            stored, counts = zip(*map(write, self.stored_layers))
         return Outcome("ok", stored[0], all_rows=union_all(stored), counts=dict(zip(self.stored_layers, counts)))
 
 
@@ -169,3 +177,13 @@ class Gold(Step):
         table = lake.table(domain, self.layer, self.name)
         rows, refused_for = publish(cast_to_contract(built, self.contract), self.contract, table, self.cache)
         return Outcome("refused" if refused_for else "ok", rows)
+
+
+class Detailed(Gold):
+    """A product with a wide row for each row of its first input, such as a fact with several surrogate keys.
+
+    Reading its few checked columns from stored inputs costs less than caching all of it until it is written.
+    """
+
+    def on_stored_inputs(self) -> Step:
+        return Gold(self.contract, self.build, *self.inputs, cache=False)

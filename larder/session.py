@@ -27,6 +27,8 @@ BUILD_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cleaning many columns in one generated method would make it too long for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every stored row carries the time of its load, which is cheaper to write as a number than as Spark's twelve bytes.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 RECOMMENDED_SETTINGS = {
     **BUILD_SETTINGS,
