@@ -6,7 +6,7 @@ channels from multiplying each other, and the always-on campaign from weighing o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import ratio_or_zero, rounded_ratio
@@ -59,11 +59,22 @@ def campaign_performance(
     )
 
 
+def contact_summary(interactions: DataFrame) -> DataFrame:
+    """One row per lead with the campaign that first reached it and its number of contacts (``lead_contacts``).
+
+    The funnel and the client profile need no more of the interactions, and take a stored summary in their place.
+    """
+    if "lead_contacts" in interactions.columns:
+        return interactions
+    return interactions.groupBy("id_lead").agg(
+        F.min_by("id_campanha", F.struct("data_hora", "id_interacao")).alias("id_campanha"),
+        F.count("*").alias("lead_contacts"),
+    )
+
+
 def conversion_funnel(leads: DataFrame, interactions: DataFrame, clients: DataFrame) -> DataFrame:
     """Leads per day of entry, traffic source and the campaign that first reached them, and what became of them."""
-    first_campaigns = interactions.groupBy("id_lead").agg(
-        F.min_by("id_campanha", F.struct("data_hora", "id_interacao")).alias("id_campanha")
-    )
+    first_campaigns = contact_summary(interactions).select("id_lead", "id_campanha")
     attributed = leads.join(first_campaigns, "id_lead", "left").fillna(
         {"fonte": NO_TRAFFIC_SOURCE, "id_campanha": NO_CAMPAIGN}
     )
@@ -81,9 +92,9 @@ def conversion_funnel(leads: DataFrame, interactions: DataFrame, clients: DataFr
             rounded_ratio(F.sum(days_to_sign_up), F.count(days_to_sign_up), 1).alias("tempo_medio_conversao_dias"),
         )
     )
-    days = leads.groupBy("data_entrada").count()
+    # However many leads a day has, its window holds just one row per source and campaign.
     return (
-        lookup(funnel, days, {"data_referencia": "data_entrada"}, leads_of_day="count")
+        funnel.withColumn("leads_of_day", F.sum("total_leads").over(Window.partitionBy("data_referencia")))
         .withColumns(
             {
                 "porcentagem_representacao_fonte": rounded_ratio(100 * F.col("total_leads"), "leads_of_day", 2),
@@ -96,14 +107,14 @@ def conversion_funnel(leads: DataFrame, interactions: DataFrame, clients: DataFr
 
 def client_profile(clients: DataFrame, memberships: DataFrame, leads: DataFrame, interactions: DataFrame) -> DataFrame:
     """One row per client with the source of their first lead and their numbers of contacts and segments."""
-    contacts = interactions.groupBy("id_lead").count()
+    contacts = contact_summary(interactions).select("id_lead", "lead_contacts")
     from_leads = (
         leads.where("id_cliente IS NOT NULL")
         .join(contacts, "id_lead", "left")
         .groupBy("id_cliente")
         .agg(
             F.min_by("fonte", F.struct("data_entrada", "id_lead")).alias("fonte"),
-            F.sum("count").alias("total_interacoes"),
+            F.sum("lead_contacts").alias("total_interacoes"),
         )
     )
     segments = memberships.groupBy("id_cliente").agg(F.count("nome_segmento").alias("quantidade_segmentos"))

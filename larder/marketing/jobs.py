@@ -18,7 +18,7 @@ from larder.governance.privacy import view_for_group
 from larder.marketing import audits, bronze, conversion, erasure, gold, reach, silver
 from larder.operators.joins import union_all
 from larder.plans.domain import Plan
-from larder.plans.steps import Bronze, Gold, Outcome, Raw, Silver
+from larder.plans.steps import Bronze, Gold, Outcome, Raw, Shared, Silver
 from larder.session import literal_rows
 from larder.sources.jdbc import Database, embedded_database, export_table
 from larder.sources.lake import Lake, read_export
@@ -53,7 +53,7 @@ def plan(spark: SparkSession, source_dir: str | None, lake_dir: str | None = Non
     contracts = packaged_contracts(__package__)
     read = partial(read_export, spark, source_dir)
     channels = [f"silver.{name}" for name in (*bronze.MEDIA_COLUMNS, "interacao")]
-    contacts = ("silver.lead", "silver.interacao")
+    contacts = ("silver.lead", "work.contact_summary")
     steps = [
         Raw("mkt_cliente", partial(read, "mkt_cliente")),
         Raw("mkt_midia", partial(read, "mkt_midia")),
@@ -70,6 +70,7 @@ def plan(spark: SparkSession, source_dir: str | None, lake_dir: str | None = Non
         *[Silver(name, cleaning, f"bronze.{name}") for name, cleaning in _CLEANING.items()],
         Silver("cliente_segmento", silver.memberships, "bronze.cliente_segmento", "bronze.segmento"),
         Silver("alcance_mensal", reach.monthly_sketches, "silver.interacao"),
+        Shared("contact_summary", gold.contact_summary, "silver.interacao"),
         Gold(contracts[SCORECARD], gold.campaign_performance, "silver.campanha", *channels),
         Gold(contracts[FUNNEL], gold.conversion_funnel, *contacts, "silver.cliente"),
         Gold(contracts[CLIENT_PROFILE], gold.client_profile, "silver.cliente", "silver.cliente_segmento", *contacts),
@@ -153,7 +154,7 @@ def silver_posts(spark: SparkSession, source_dir: str, lake_dir: str | None = No
 def _run_all_layers(marketing: Plan, *products: str) -> list[Outcome]:
     """Store gold products together with the bronze and silver tables they are made from."""
     keys = [f"gold.{product}" for product in products]
-    outcomes = marketing.run(set(marketing.needed_for(keys)) - set(marketing.keys("raw")))
+    outcomes = marketing.run(set(marketing.needed_for(keys)) - set(marketing.keys("raw", "work")))
     return [outcomes[key] for key in keys]
 
 

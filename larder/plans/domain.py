@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from larder.operators.profiling import row_counts
-from larder.plans.steps import Outcome, Split, Step
+from larder.plans.steps import Outcome, Shared, Split, Step
 from larder.session import BUILD_SETTINGS, defaults, materialize, scratch_dir, side_by_side
 from larder.sources.filesystem import FileSystem
 from larder.sources.jdbc import Database
@@ -32,8 +32,8 @@ class Plan:
 
     A run stores only the tables it is asked for. Their inputs become part of the same Spark query,
     which then reads only the columns it needs. The exceptions are computed once into scratch space:
-    silver tables that several steps read, and those named in ``compute_first``. A table that this
-    plan has already stored is read back, not built again.
+    silver and shared tables that several steps read, and those named in ``compute_first``. A table
+    that this plan has already stored is read back, not built again.
 
     Erasure does not reach scratch space, so the ``personal`` columns of a table are left out of its copy.
     """
@@ -169,7 +169,8 @@ class Plan:
                 return step.view(built)
             copy = materialize(built.drop(*self._personal[step.key]), step.name)
             return replace(step.view(built), impersonal_rows=step.view(copy).rows)
-        if step.key in self._compute_first or (step.layer == "silver" and len(readers) + is_viewed > 1):
+        is_costly = step.layer == "silver" or isinstance(step, Shared)
+        if step.key in self._compute_first or (is_costly and len(readers) + is_viewed > 1):
             built = materialize(built, step.name)
         return step.view(built)
 

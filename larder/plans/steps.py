@@ -88,6 +88,13 @@ class Raw(Step):
     layer = "raw"
 
 
+class Shared(Step):
+    """Rows that several tables start from. When a run builds more than one of those, they are computed once.
+
+    That copy lies in scratch space, so the rows must hold no personal columns.
+    """
+
+
 class Split(Step):
     """Rows of which each reader takes its own part, by the columns ``parts``.
 

@@ -58,6 +58,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def scans_in(frame: DataFrame) -> int:
+    """How many reads of stored files are left in the optimised plan."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(leaves.apply(position).nodeName() == "LogicalRelation" for position in range(leaves.size()))
+
+
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, data_type: str = "string") -> list:
     """The value of an expression over the column ``v`` for each input value."""
     frame = literal_rows(spark, [(value,) for value in values], f"v {data_type}")

@@ -1,15 +1,19 @@
-"""What a build keeps on the executors and writes for each row."""
+"""What a build reads, keeps on the executors and writes for each row."""
 
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from larder.governance.contracts import Contract
+from larder.marketing import gold
+from larder.marketing import jobs as marketing
 from larder.plans.domain import Plan
 from larder.plans.steps import Detailed, Silver, Validated
+from larder.session import literal_rows, materialize
 from larder.sources.tables import Table
-from tests.support import rows_of
+from tests.support import rows_of, scans_in
 
 
 def plan_with_fact(spark, lake, first_id):
@@ -50,3 +54,39 @@ def test_the_time_of_a_load_is_stored_as_a_number(spark, lake):
     files = Path(lake.path("rh", "silver", "events")).rglob("*.parquet")
     columns = [column for file in files for column in pq.ParquetFile(file).schema]
     assert {column.physical_type for column in columns if column.name == "data_ingestao"} == {"INT64"}
+
+
+def test_the_funnel_and_the_profile_share_one_pass_over_the_contacts(spark, lake, exports):
+    plan = marketing.plan(spark, exports, lake.root)
+    plan.run(["silver.lead", "silver.interacao", "silver.cliente", "silver.cliente_segmento"])
+    funnel, profile = plan.view(f"gold.{marketing.FUNNEL}", f"gold.{marketing.CLIENT_PROFILE}")
+    assert not any("/silver/interacao/" in file for file in [*funnel.inputFiles(), *profile.inputFiles()])
+    assert scans_in(funnel) == 3
+
+
+@pytest.mark.parametrize("is_summed_up", [False, True])
+def test_null_and_repeated_ids_count_alike_in_contacts_and_their_summary(spark, is_summed_up):
+    day, early, late = date(2025, 1, 1), datetime(2025, 1, 2), datetime(2025, 1, 3)
+    leads = literal_rows(
+        spark,
+        [*[(1, 7, "convertido", day, "site")] * 2, (2, 8, "perdido", day, None), (None, 7, "novo", None, None)],
+        "id_lead long, id_cliente long, status string, data_entrada date, fonte string",
+    )
+    contacts = literal_rows(
+        spark,
+        [(1, 1, 20, late), *[(2, 1, 10, early)] * 2, (3, None, 30, early), (4, 9, None, None)],
+        "id_interacao long, id_lead long, id_campanha long, data_hora timestamp_ntz",
+    )
+    if is_summed_up:
+        contacts = materialize(gold.contact_summary(contacts), "summary")
+    texts = [f"'' AS {name}" for name in ("nome", "email", "telefone", "cidade", "origem")]
+    clients = spark.range(7, 9).selectExpr("id AS id_cliente", *texts, "DATE '2025-01-05' AS data_cadastro")
+    assert rows_of(gold.conversion_funnel(leads, contacts, clients)) == [
+        (None, gold.NO_TRAFFIC_SOURCE, 0, 1, 0, 0, None, 100, 0),
+        (day, gold.NO_TRAFFIC_SOURCE, 0, 1, 1, 0, 4, 33.33, 0),
+        (day, "site", 10, 2, 0, 2, 4, 66.67, 100),
+    ]
+    no_segments = literal_rows(spark, [], "id_cliente long, nome_segmento string")
+    profile = gold.client_profile(clients, no_segments, leads, contacts)
+    assert rows_of(profile.select("id_cliente", "total_interacoes")) == [(7, 6), (8, 0)]
+    assert gold.conversion_funnel(leads.limit(0), contacts, clients).isEmpty()
