@@ -51,10 +51,11 @@ def daily_run(
     *products, report = personnel.keys("gold")
     for kind in ("gold.dim_", "gold.fato_", "gold.gold_"):
         personnel.run([key for key in products if key.startswith(kind)])
-    personnel.run([report])
+    findings = personnel.produce(report)
     if strict and personnel.left_out():
         raise StepFailed(f"not every table was stored: {', '.join(personnel.left_out())}")
-    return personnel.report().drop("status")
+    # As the last step, the quality report has just read back the size of every table below gold.
+    return quality.layer_sizes(findings).unionByName(personnel.report("gold").drop("status"))
 
 
 def load_csv_delivery(

@@ -143,12 +143,16 @@ class Plan:
                 raise StepFailed(f"{self.domain}.{key} failed: {outcome.error}") from outcome.error
         return outcomes
 
-    def report(self) -> DataFrame:
-        """For every table this plan was asked to store: ``camada``, ``tabela``, ``status`` and its rows in the lake."""
+    def report(self, *layers: str) -> DataFrame:
+        """For every table this plan was asked to store: ``camada``, ``tabela``, ``status`` and its rows in the lake.
+
+        Given ``layers``, only their tables are read and listed.
+        """
         labels = [
             (layer, self.steps[key].name, outcome.status)
             for key, outcome in self._outcomes.items()
             for layer in self.steps[key].stored_layers
+            if layer in layers or not layers
         ]
         stored = side_by_side(
             self.lake.spark, lambda label: self.lake.read_or_empty(self.domain, *label[:2], "id bigint"), labels

@@ -163,6 +163,12 @@ def test_daily_runs_over_empty_exports(spark, empty_exports, jobs, sql):
     assert_matches_sql(jobs.daily_run(spark, empty_exports), empty_exports, sql.DAILY_RUN_REPORT)
 
 
+def test_the_personnel_run_counts_no_table_again_after_its_quality_report(spark, lake, exports):
+    report = personnel.daily_run(spark, exports, lake.root)
+    assert all("/rh/gold/" in file for file in report.inputFiles())
+    assert_matches_sql(report, exports, personnel_sql.DAILY_RUN_REPORT)
+
+
 def test_the_quality_report_counts_missing_tables_as_empty(lake):
     checks = quality_report(lake).groupBy("tipo_checagem", "quantidade").count()
     assert rows_of(checks) == [
