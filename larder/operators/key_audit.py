@@ -6,6 +6,7 @@ that takes the same few shuffles, and each carries one pre-aggregated row per ke
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -52,27 +53,27 @@ def audit_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFram
 def audit_links(tables: Mapping[str, DataFrame], links: Sequence[Link]) -> DataFrame:
     """One row per link: the values that no parent row holds (``bad_keys``) and the rows with them (``bad_rows``).
 
-    ``tabela``, ``colunas`` and ``parent`` name the link; ``checked_rows`` is the table's size.
+    ``tabela``, ``colunas`` and ``parent`` name the link; ``checked_rows`` is the table's size. Each table
+    is scanned once, for all the values it uses and offers, and the two meet in one aggregation.
     """
-    # Parent columns go by number, since their names would be hashed, shuffled and sorted with every value.
-    targets = sorted({(link.parent, link.parent_column) for link in links})
-    used = union_all(
-        tables[link.table].selectExpr(
-            f"{check} AS check",
-            f"{targets.index((link.parent, link.parent_column))} AS target",
-            f"{link.column} AS value",
-        )
-        for check, link in enumerate(links)
-    )
-    offered = union_all(
-        tables[parent].selectExpr(f"{target} AS target", f"{column} AS value", "true AS found")
-        for target, (parent, column) in enumerate(targets)
-    )
+    # Parent columns go by number, since their names would be hashed and shuffled with every value. The links into
+    # one are numbered in a row: it takes the number of the first (target), and they count on from there (slot).
+    links = sorted(links, key=lambda link: (link.parent, link.parent_column))
+    targets = [(link.parent, link.parent_column) for link in links]
+    roles = defaultdict(list)
+    for check, (link, parent) in enumerate(zip(links, targets)):
+        target = targets.index(parent)
+        roles[link.table].append(f"struct({target} AS target, {check - target} AS slot, {link.column} AS value)")
+        if check == target:
+            roles[link.parent].append(f"struct({target} AS target, NULL AS slot, {link.parent_column} AS value)")
+    stacked = union_all(tables[table].selectExpr(f"inline(array({', '.join(own)}))") for table, own in roles.items())
+    uses = [F.count_if(F.col("slot") == slot) for slot in range(max(map(targets.count, targets)))]
     counted = (
-        used.groupBy("check", "target", "value")
-        .count()
-        .join(offered.distinct(), ["target", "value"], "left")
-        .withColumn("bad", F.expr("value IS NOT NULL AND found IS NULL"))
+        stacked.groupBy("target", "value")
+        .agg(F.bool_or(F.isnull("slot")).alias("found"), F.array(*uses).alias("uses"))
+        .select("*", F.posexplode("uses").alias("slot", "count"))
+        .where("count > 0")
+        .selectExpr("target + slot AS check", "count", "value IS NOT NULL AND NOT found AS bad")
     )
     names = [(link.table, link.column, link.parent) for link in links]
     return _findings(counted, names, "tabela string, colunas string, parent string")
