@@ -59,25 +59,23 @@ def campaign_performance(
     )
 
 
-def contact_summary(interactions: DataFrame) -> DataFrame:
-    """One row per lead with the campaign that first reached it and its number of contacts (``lead_contacts``).
+def with_contacts(leads: DataFrame, interactions: DataFrame | None) -> DataFrame:
+    """The leads with the campaign that first reached each and its ``lead_contacts``; both null if it had none.
 
-    The funnel and the client profile need no more of the interactions, and take a stored summary in their place.
+    The funnel and the client profile both start from this. To share it, give them its rows and no ``interactions``.
     """
-    if "lead_contacts" in interactions.columns:
-        return interactions
-    return interactions.groupBy("id_lead").agg(
+    if interactions is None:
+        return leads
+    per_lead = interactions.groupBy("id_lead").agg(
         F.min_by("id_campanha", F.struct("data_hora", "id_interacao")).alias("id_campanha"),
         F.count("*").alias("lead_contacts"),
     )
+    return leads.select("id_lead", "id_cliente", "status", "data_entrada", "fonte").join(per_lead, "id_lead", "left")
 
 
-def conversion_funnel(leads: DataFrame, interactions: DataFrame, clients: DataFrame) -> DataFrame:
+def conversion_funnel(leads: DataFrame, interactions: DataFrame | None, clients: DataFrame) -> DataFrame:
     """Leads per day of entry, traffic source and the campaign that first reached them, and what became of them."""
-    first_campaigns = contact_summary(interactions).select("id_lead", "id_campanha")
-    attributed = leads.join(first_campaigns, "id_lead", "left").fillna(
-        {"fonte": NO_TRAFFIC_SOURCE, "id_campanha": NO_CAMPAIGN}
-    )
+    attributed = with_contacts(leads, interactions).fillna({"fonte": NO_TRAFFIC_SOURCE, "id_campanha": NO_CAMPAIGN})
     # Most leads have no client. Their own id spreads them over the join, where null would gather them in one key.
     spread = attributed.withColumn("clientless", F.when(F.isnull("id_cliente"), F.col("id_lead")))
     by_client = {"id_cliente": "id_cliente", "clientless": "nullif(id_cliente, id_cliente)"}
@@ -105,12 +103,13 @@ def conversion_funnel(leads: DataFrame, interactions: DataFrame, clients: DataFr
     )
 
 
-def client_profile(clients: DataFrame, memberships: DataFrame, leads: DataFrame, interactions: DataFrame) -> DataFrame:
+def client_profile(
+    clients: DataFrame, memberships: DataFrame, leads: DataFrame, interactions: DataFrame | None
+) -> DataFrame:
     """One row per client with the source of their first lead and their numbers of contacts and segments."""
-    contacts = contact_summary(interactions).select("id_lead", "lead_contacts")
     from_leads = (
-        leads.where("id_cliente IS NOT NULL")
-        .join(contacts, "id_lead", "left")
+        with_contacts(leads, interactions)
+        .where("id_cliente IS NOT NULL")
         .groupBy("id_cliente")
         .agg(
             F.min_by("fonte", F.struct("data_entrada", "id_lead")).alias("fonte"),

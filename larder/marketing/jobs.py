@@ -53,7 +53,14 @@ def plan(spark: SparkSession, source_dir: str | None, lake_dir: str | None = Non
     contracts = packaged_contracts(__package__)
     read = partial(read_export, spark, source_dir)
     channels = [f"silver.{name}" for name in (*bronze.MEDIA_COLUMNS, "interacao")]
-    contacts = ("silver.lead", "work.contact_summary")
+    contacted = ("work.contacted_leads", "silver.cliente")
+
+    def funnel(leads: DataFrame, clients: DataFrame) -> DataFrame:
+        return gold.conversion_funnel(leads, None, clients)
+
+    def profile(leads: DataFrame, clients: DataFrame, memberships: DataFrame) -> DataFrame:
+        return gold.client_profile(clients, memberships, leads, None)
+
     steps = [
         Raw("mkt_cliente", partial(read, "mkt_cliente")),
         Raw("mkt_midia", partial(read, "mkt_midia")),
@@ -70,10 +77,10 @@ def plan(spark: SparkSession, source_dir: str | None, lake_dir: str | None = Non
         *[Silver(name, cleaning, f"bronze.{name}") for name, cleaning in _CLEANING.items()],
         Silver("cliente_segmento", silver.memberships, "bronze.cliente_segmento", "bronze.segmento"),
         Silver("alcance_mensal", reach.monthly_sketches, "silver.interacao"),
-        Shared("contact_summary", gold.contact_summary, "silver.interacao"),
+        Shared("contacted_leads", gold.with_contacts, "silver.lead", "silver.interacao"),
         Gold(contracts[SCORECARD], gold.campaign_performance, "silver.campanha", *channels),
-        Gold(contracts[FUNNEL], gold.conversion_funnel, *contacts, "silver.cliente"),
-        Gold(contracts[CLIENT_PROFILE], gold.client_profile, "silver.cliente", "silver.cliente_segmento", *contacts),
+        Gold(contracts[FUNNEL], funnel, *contacted),
+        Gold(contracts[CLIENT_PROFILE], profile, *contacted, "silver.cliente_segmento"),
     ]
     return Plan(Lake(spark, lake_dir), "mkt", steps, personal=_PERSONAL)
 

@@ -61,7 +61,7 @@ def test_the_funnel_and_the_profile_share_one_pass_over_the_contacts(spark, lake
     plan.run(["silver.lead", "silver.interacao", "silver.cliente", "silver.cliente_segmento"])
     funnel, profile = plan.view(f"gold.{marketing.FUNNEL}", f"gold.{marketing.CLIENT_PROFILE}")
     assert not any("/silver/interacao/" in file for file in [*funnel.inputFiles(), *profile.inputFiles()])
-    assert scans_in(funnel) == 3
+    assert (scans_in(funnel), scans_in(profile)) == (2, 3)
 
 
 @pytest.mark.parametrize("is_summed_up", [False, True])
@@ -78,7 +78,7 @@ def test_null_and_repeated_ids_count_alike_in_contacts_and_their_summary(spark,
         "id_interacao long, id_lead long, id_campanha long, data_hora timestamp_ntz",
     )
     if is_summed_up:
-        contacts = materialize(gold.contact_summary(contacts), "summary")
+        leads, contacts = materialize(gold.with_contacts(leads, contacts), "leads"), None
     texts = [f"'' AS {name}" for name in ("nome", "email", "telefone", "cidade", "origem")]
     clients = spark.range(7, 9).selectExpr("id AS id_cliente", *texts, "DATE '2025-01-05' AS data_cadastro")
     assert rows_of(gold.conversion_funnel(leads, contacts, clients)) == [
