Jaccard join: keep sets out of cells they reach only by chance

Symptom: the near-duplicate search of op9 grew faster than the corpus, because every shingle shared by chance sent a set and its count vector to one more cell.
Evidence: from 0.10 to 0.51 GB, cell memberships rose from 36,923 to 265,188 and the shuffle of the search from 16 to 173 MB.
Fix: a set skips its weakest cells as long as they hold at most half of its surplus shingles, so similar sets still always meet. Cells in which no pair can count are not searched.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 627 -> 636 s, shuffle 1.39 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.95 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 7610 -> 4875 s, shuffle 35.05 -> 22.12 GB, spill 0.00 -> 0.00 GB, read 20.89 -> 20.39 GB, longest task 33 -> 49 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 520 -> 520 s, shuffle 0.87 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 103 -> 105 MB.

@@ -63,7 +63,8 @@ def _tiles(members: DataFrame, chunk_sets: int) -> DataFrame:
     In a tile of two chunks, the members of the later one are on the ``far_side``.
     """
     chunks = 1 + F.greatest(quotient(F.count("*") - 1, chunk_sets), quotient(F.sum("size"), _CHUNK_SHINGLES))
-    useful = (F.count("*") > 1) & F.bool_or("native")
+    may_pair_here = (F.min("home") < F.max("home")) | F.bool_or(F.col("home") == F.col("leader"))
+    useful = (F.count("*") > 1) & F.bool_or("native") & may_pair_here
     cells = members.groupBy("cell").agg(F.least(chunks, F.count("*")).alias("chunks"), useful.alias("useful"))
     sized = lookup(members, cells.where("useful"), {"cell": "cell"}, "chunks").where(F.col("chunks").isNotNull())
     own, other = F.pmod(F.xxhash64("node"), F.col("chunks")), F.col("other")

@@ -89,7 +89,9 @@ def _postings(texts: DataFrame, common: pa.Table, width: int, threshold: Fractio
 
 
 def _leaders(postings: DataFrame) -> DataFrame:
-    """Each set's ``leaders``, its ``home`` (the one of most shingles), and how many first shingles are ``shared``.
+    """Each ``leader`` of each set, its ``home`` (the one of most shingles), and how many first shingles are ``shared``.
+
+    ``at_stake`` counts the set's shingles under this leader and all weaker ones, which have fewer of them.
 
     The leader of a rare shingle is the least set that starts with it. That of a common shingle is known
     beforehand, so such a shingle never becomes a hot key: its rows pass the window by their set's id.
@@ -101,10 +103,14 @@ def _leaders(postings: DataFrame) -> DataFrame:
     least, greatest = F.min("set_id").over(same_shingle), F.max("set_id").over(same_shingle)
     led = rows.select("set_id", F.coalesce("leaders", F.when(least < greatest, F.array(least))).alias("leaders"))
     votes = led.select("set_id", F.explode("leaders").alias("leader")).groupBy("set_id", "leader").count()
-    return votes.groupBy("set_id").agg(
-        F.collect_list("leader").alias("leaders"),
-        F.max(F.struct("count", "leader")).leader.alias("home"),
-        F.sum("count").alias("shared"),
+    weakest_first = Window.partitionBy("set_id").orderBy("count", "leader")
+    whole_set = weakest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return votes.select(
+        "set_id",
+        "leader",
+        F.last("leader").over(whole_set).alias("home"),
+        F.sum("count").over(whole_set).alias("shared"),
+        F.sum("count").over(weakest_first).alias("at_stake"),
     )
 
 
@@ -113,15 +119,19 @@ def cell_members(texts: DataFrame, sets: DataFrame, common: pa.Table, width: int
 
     A leader has a cell for each power of two. A set is in that of its own size, where it is ``native``,
     and in those of all smaller sizes that a similar set can have.
+
+    The larger a corpus, the more leaders a set gets through a shingle or two that it shares by chance.
+    It stays away from its weakest leaders as long as that costs it at most half the surplus. Two
+    similar sets match in more shingles than the surplus, so they still meet under the leader of one.
     """
     size = F.col("size")
     smallest_partner = quotient(size * threshold.numerator + threshold.denominator - 1, threshold.denominator)
+    surplus = quotient(smallest_partner, _SURPLUS)
     own_band = F.length(F.bin(size))
     return (
         sets.join(_leaders(_postings(texts, common, width, threshold)), "set_id")
-        .where(F.col("shared") > quotient(smallest_partner, _SURPLUS))
-        .withColumn("leader", F.explode("leaders"))
+        .where((F.col("shared") > surplus) & (2 * F.col("at_stake") > surplus))
         .withColumn("band", F.explode(F.sequence(F.length(F.bin(smallest_partner)), own_band)))
         .withColumns({"cell": F.xxhash64("leader", "band"), "native": F.col("band") == own_band})
-        .drop("set_id", "leaders", "shared", "band")
+        .drop("set_id", "shared", "at_stake", "band")
     )

@@ -1,15 +1,18 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from larder.llm import duckdb_sql, jobs
+from larder.llm import duckdb_sql, jaccard_join, jobs
 from larder.llm.components import connected_components
 from larder.llm.count_tree import candidate_pairs
 from larder.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
-from larder.session import literal_rows
+from larder.llm.shingles import shingle_sets
+from larder.session import literal_rows, materialize
 from tests.llm.samples import documents, prose
 from tests.support import assert_matches_sql, data_dir, rows_of
 
@@ -53,6 +56,44 @@ def test_components_and_links_match_brute_force(spark, threshold, width, chunk_s
     assert rows_of(found.drop("key", "root")) == brute_force(texts, threshold, width)
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """By label, the query of each intermediate result of the join and its stored rows."""
+    seen = {}
+
+    def record(rows, label):
+        seen[label] = rows, materialize(rows, label)
+        return seen[label][1]
+
+    monkeypatch.setattr(jaccard_join, "materialize", record)
+    return seen
+
+
+def test_words_shared_by_chance_bring_a_set_into_no_further_cells(spark, steps):
+    texts = []
+    for family in range(8):
+        own = [f"own{family}x{word}" for word in range(700)]
+        by_chance = [f"both{min(family, other)}x{max(family, other)}" for other in range(8)]
+        texts += [" ".join([*own, *by_chance, f"end{family}x{copy}"]) for copy in range(2)]
+    found = find_near_duplicates(documents(spark, [*enumerate(texts)]).repartition(16, "doc_id"), width=1)
+    assert rows_of(found.drop("key", "root")) == brute_force(texts, 0.75, 1)
+    assert steps["cells"][1].count() == len(texts)
+
+
+def test_sets_at_the_threshold_meet_although_all_their_leaders_are_weak(spark):
+    texts = [None, ""]
+    for family in range(6):
+        # The longer text's own words come first in the order of hashes, so the two match in the fewest possible.
+        words = [f"word{family}x{word}" for word in range(256)]
+        hashes = np.concatenate(shingle_sets(pa.array(words), 1))
+        words = [words[index] for index in np.argsort(hashes)]
+        texts += [" ".join(words), " ".join(words[64:]), *words[60:120]]
+    rows = [*enumerate(texts), (2, texts[2]), (None, None)]
+    expected = brute_force([text for _, text in rows], 0.75, 1)
+    found = find_near_duplicates(documents(spark, rows), width=1).drop("key", "root")
+    assert Counter(rows_of(found)) == Counter([*expected[:-2], expected[2], (None, 0, None, 0)])
+
+
 def test_the_tree_finds_exactly_the_pairs_that_the_bound_allows():
     chance = np.random.default_rng(0)
     points = chance.poisson(4, (12, 16))[chance.integers(12, size=150)] + chance.poisson(0.7, (150, 16))
