Jaccard join: drop a repeated shuffle of the shingle sets

Symptom: once the candidates of op9 were too many to broadcast, their whole shingle sets were shuffled twice in a row by the same key.
Evidence: verification shuffled 50 MB at 0.10 GB but 354 MB at 0.51 GB. The plan showed a cast of the join key that changed only whether a field may be null.
Fix: the key gets its stored type before copies are removed, so the join reuses that partitioning.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 627 -> 636 s, shuffle 1.39 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.95 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 7610 -> 4875 s, shuffle 35.05 -> 22.12 GB, spill 0.00 -> 0.00 GB, read 20.89 -> 20.39 GB, longest task 33 -> 49 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 520 -> 520 s, shuffle 0.87 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 103 -> 105 MB.

@@ -150,7 +150,9 @@ def _verified(candidates: DataFrame, texts: DataFrame, width: int, threshold: Fr
 
     leaders = materialize(candidates.groupBy("node").agg(F.collect_set("leader").alias("leaders")), "candidate-sets")
     wanted = texts.join(broadcast_if_small(leaders.select(F.col("node").alias("key"))), "key", "left_semi")
-    sets = annotate(wanted, [F.col("key").alias("node")], pack_sets, "shingles binary").dropDuplicates(["node"])
+    # Stored keys have nullable fields. If the join had to cast to their type, it would shuffle the sets once more.
+    node = F.col("key").cast(_KEY).alias("node")
+    sets = annotate(wanted, [node], pack_sets, "shingles binary").dropDuplicates(["node"])
     members = candidates.join(sets.join(leaders, "node"), "node")
     return members.groupBy("cell", "tile").applyInArrow(verify, f"node {_KEY}, root {_KEY}, links long")
 

@@ -94,6 +94,16 @@ def test_sets_at_the_threshold_meet_although_all_their_leaders_are_weak(spark):
     assert Counter(rows_of(found)) == Counter([*expected[:-2], expected[2], (None, 0, None, 0)])
 
 
+def test_fetched_sets_are_shuffled_once_on_the_way_to_their_candidates(spark, steps, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = prose(1, 100)
+    found = find_near_duplicates(documents(spark, [(None, text), (1, f"{text} more"), (1, f"{text} more"), (2, None)]))
+    assert rows_of(found.select("doc_id", "n_links")) == [(None, 2), (1, 2), (1, 2), (2, 0)]
+    steps["forests"][0].explain()
+    # The sets, their leaders and the candidates by node, and the joined rows by tile.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 4
+
+
 def test_the_tree_finds_exactly_the_pairs_that_the_bound_allows():
     chance = np.random.default_rng(0)
     points = chance.poisson(4, (12, 16))[chance.integers(12, size=150)] + chance.poisson(0.7, (150, 16))
